@@ -14,10 +14,10 @@ from storefeed.functions.measures import or_zero
 from storefeed.operators.joins import union_all
 from storefeed.plans.datasets import Dataset
 from storefeed.sources.schemas import SchemaError
-from storefeed.storage import files, task_files
+from storefeed.storage import files
 from storefeed.storage.scratch import materialize
 from storefeed.storage.tables import Partitioning, VersionedTable
-from storefeed.storage.task_files import Record
+from storefeed.storage.task_files import Record, map_files, parquet_schema, read_bytes, write_bytes
 
 
 class DropFolder:
@@ -35,11 +35,11 @@ class DropFolder:
         folder = self.path
 
         def copy(file: Record) -> Record:
-            task_files.write_bytes(f"{folder}/{file['file_name']}", task_files.read_bytes(file["path"]))
+            write_bytes(f"{folder}/{file['file_name']}", read_bytes(file["path"]))
             return file
 
         wanted = manifest.select("path", "file_name")
-        return task_files.map_files(self._spread(wanted), copy, "file_name string").count()
+        return map_files(self._spread(wanted), copy, "file_name string").count()
 
     def listing(self, run_at: datetime | None = None) -> DataFrame:
         """One row per file. ``run_at`` and ``chunk_number`` are null where its name doesn't fit."""
@@ -80,12 +80,12 @@ class DropFolder:
 
         def inspect(file: Record) -> Record:
             try:
-                found = task_files.parquet_schema(file["path"]).simpleString()
+                found = parquet_schema(file["path"]).simpleString()
             except (ValueError, TypeError) as error:
                 found = f"no readable schema ({error})"
             return {"path": file["path"], "found": found}
 
-        inspected = task_files.map_files(self._spread(listing.select("path")), inspect, "path string, found string")
+        inspected = map_files(self._spread(listing.select("path")), inspect, "path string, found string")
         count, example = (
             inspected.where(F.col("found") != expected)
             .agg(F.count("*"), F.min(F.struct("path", "found")))

@@ -26,7 +26,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def map_files(listing: DataFrame, work: Callable[[Record], Record], schema: str) -> DataFrame:
     """Run ``work`` on the executors for each row of a listing that has one row per file."""
-    # The package travels with the task, so executors need no copy of it.
+    # What `work` uses of this package travels with the task, so executors need no copy of it.
+    # It must name functions and classes directly: a whole module can't be sent this way.
     cloudpickle.register_pickle_by_value(storefeed)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

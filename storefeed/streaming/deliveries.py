@@ -30,7 +30,7 @@ class CompletionStream(FileStream):
         self.table = VersionedTable(spark, f"{self.root}/whole_deliveries", buckets, self.SCHEMA)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        """Record the attempts and judge their deliveries anew; one that grew longer is withdrawn."""
+        """Record the attempts and assess their deliveries anew; one that grew longer is withdrawn."""
         failed_attempt = F.when(~succeeded(), F.col("attempt_id")).alias("failed_attempt")
         attempts = batch.select(*DELIVERY, "chunk_number", failed_attempt, "total_chunks", "sent_at")
         self.progress.merge(attempts, _condense, load)
