@@ -30,7 +30,8 @@ def _extract_sum(measure: str) -> Column:
 
 def _closing_units(warehouse: Warehouse) -> DataFrame:
     """Each group's stock in the inventory extract on the last day that the period's extract has."""
-    daily = extract_rows(warehouse, INVENTORY).groupBy("period", "group_id", "day_key").agg(F.sum("Cantidad").alias("units"))
+    rows = extract_rows(warehouse, INVENTORY, labels=["group_id", "day_key"])
+    daily = rows.groupBy("period", "group_id", "day_key").agg(F.sum("Cantidad").alias("units"))
     return daily.groupBy("period", "group_id").agg(
         F.max("day_key").alias("last_day"), F.max_by("units", "day_key").alias("last_units")
     )
@@ -79,9 +80,8 @@ def sales_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     levels = ["CATEGORIA", "DESC_LINEA", "DESC_MARCA"]
     totals = {"extract_rows": F.lit(1), "cantidad": "Cantidad", "cajas": "Cajas", "valor_venta": "ValorVenta"}
     brands = (
-        extract_rows(Warehouse.open(spark, source), SALES)
-        .select(*SALES.partner_columns())
-        .groupBy("Periodo", *levels)
+        extract_rows(Warehouse.open(spark, source), SALES, labels=[SALES.labels[name] for name in levels])
+        .groupBy(*(F.col(SALES.labels[name]).alias(name) for name in ("Periodo", *levels)))
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     )
     depth = F.lit(len(levels)) - F.bit_count(F.grouping_id())

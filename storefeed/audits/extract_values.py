@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
-from storefeed.functions.measures import AMOUNT_SCALE, amount, or_zero, sum_or_zero, times
+from storefeed.functions.measures import AMOUNT_SCALE, EXPORT_DECIMAL, or_zero, sum_or_zero, times
 from storefeed.functions.periods import period_label
 from storefeed.operators.joins import union_all
-from storefeed.plans.datasets import DATASETS, SALES, Dataset
+from storefeed.plans.datasets import DATASETS, INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import VARIANT_COLUMNS
-from storefeed.plans.extracts import extract_rows, labelled_cells, with_labels
+from storefeed.plans.extracts import extract_rows, with_labels
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
 
@@ -45,40 +47,54 @@ def barcode_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain each month's exported sale value: source - dropped + multiplied + rounding.
+def reconcile(warehouse: Warehouse, dataset: Dataset, measure_name: str) -> DataFrame:
+    """Explain each month's exported total of a measure: source - dropped + multiplied + rounding.
 
     The facts' side and the extract's side are computed apart, so that the equation is a real check.
     """
-    warehouse = Warehouse.open(spark, source)
-    cells = materialize(warehouse["sales_fact"].groupBy(*SALES.fact_keys).agg(F.sum(amount("sale_value")).alias("value")))
-    matches = with_labels(cells, warehouse, SALES).select(*cells.columns, "copies")
-    value, copies = F.col("value"), F.col("copies")
+    (measure,) = (measure for measure in dataset.measures if measure.name == measure_name)
+    value, copies, scale = F.col(measure.name), F.col("copies"), measure.scale
+    cells = materialize(warehouse[dataset.fact_table].groupBy(*dataset.fact_keys).agg(measure.over_facts()))
+    labelled = with_labels(cells, warehouse, dataset)
     facts = (
-        union_all([cells, matches])
-        .groupBy(*cells.columns)
-        .agg(or_zero(F.sum("copies")).alias("copies"))
+        union_all([cells, labelled.select(*dataset.fact_keys, copies)])
+        .groupBy(*dataset.fact_keys)
+        .agg(F.max(value).alias(measure.name), or_zero(F.sum(copies)).alias("copies"))
         .groupBy(period_label().alias("periodo"))
         .agg(
-            sum_or_zero(value, AMOUNT_SCALE).alias("source_value"),
-            sum_or_zero(F.when(copies == 0, value), AMOUNT_SCALE).alias("dropped_value"),
-            sum_or_zero(F.when(copies > 1, times(value, copies - 1, AMOUNT_SCALE)), AMOUNT_SCALE).alias("multiplied_value"),
+            sum_or_zero(value, scale).alias("source_value"),
+            sum_or_zero(F.when(copies == 0, value), scale).alias("dropped_value"),
+            sum_or_zero(F.when(copies > 1, times(value, copies - 1, scale)), scale).alias("multiplied_value"),
         )
     )
-    rounded = F.round("ValorVenta", 2)
+    in_file = F.round(value, EXPORT_DECIMAL.scale)
     exported = (
-        extract_rows(warehouse, SALES)
-        .groupBy(F.col("period").alias("periodo"))
-        .agg(F.sum(rounded - F.col("ValorVenta")).alias("rounding"), F.sum(rounded).alias("value"), F.count("*").alias("rows"))
+        labelled.groupBy(F.col("period").alias("periodo"), *dataset.row_id())
+        .agg(replace(measure, places=scale).over_cells())
+        .groupBy("periodo")
+        .agg(F.sum(in_file - value).alias("rounding"), F.sum(in_file).alias("total"), F.count("*").alias("rows"))
     )
     return facts.join(exported, "periodo", "left").select(
         *facts.columns,
-        or_zero("rounding").cast("decimal(38,8)").alias("rounding_value"),
-        or_zero("value").cast("decimal(38,2)").alias("exported_value"),
+        or_zero("rounding").cast(DecimalType(38, scale)).alias("rounding_value"),
+        or_zero("total").cast(DecimalType(38, EXPORT_DECIMAL.scale)).alias("exported_value"),
         or_zero("rows").alias("exported_rows"),
     )
 
 
+def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Month by month, the gap between the sale value in the warehouse and in the exported files."""
+    return reconcile(Warehouse.open(spark, source), SALES, "ValorVenta")
+
+
+def inventory_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Month by month, the gap between the booked units in the warehouse and in the exported files.
+
+    Days are added up here, which makes a control total and not a stock.
+    """
+    return reconcile(Warehouse.open(spark, source), INVENTORY, "Cantidad")
+
+
 def _merged_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Each extract row's period and quantity, and for each kind of id whether it holds several."""
     kinds = {"merged_products": "product_id", "merged_branches": "branch_id", "merged_warehouses": "warehouse_id"}
@@ -86,11 +102,7 @@ def _merged_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
         (F.min(key) != F.max(key) if key in dataset.fact_keys else F.lit(False)).alias(name)
         for name, key in kinds.items()
     ]
-    rows = (
-        labelled_cells(warehouse, dataset)
-        .groupBy("period", *dataset.grain)
-        .agg(*flags, *(measure.over_cells() for measure in dataset.measures))
-    )
+    rows = extract_rows(warehouse, dataset, labels=[], more=flags)
     merged = F.expr(" OR ".join(kinds))
     return rows.groupBy(F.lit(dataset.tipo).alias("tipo"), F.col("period").alias("Periodo")).agg(
         F.count("*").alias("extract_rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storefeed.functions.periods import date_of, period_of
 from storefeed.operators.joins import union_all
 from storefeed.plans.datasets import DATASETS, Dataset
 from storefeed.sources.warehouse import Source, Warehouse
@@ -48,3 +49,33 @@ def branch_feed_check(spark: SparkSession, source: Source) -> DataFrame:
         .select("tipo", "branch_id", "day_key", "sent.*")
         .fillna({"fact_rows": 0, "distinct_rows": 0, "status": "missing"})
     )
+
+
+def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """How complete each month was on every day on which facts for it arrived.
+
+    A run with period 'auto' leaves a month at its last day. ``days_after_month`` counts from there,
+    and ``share_loaded`` tells how long the month must still be refreshed to catch its late facts.
+    """
+    warehouse = Warehouse.open(spark, source)
+    arrivals = union_all(
+        warehouse[dataset.fact_table]
+        .where(date_of().isNotNull())
+        .groupBy(
+            F.lit(dataset.tipo).alias("tipo"),
+            F.last_day(date_of()).alias("month_end"),
+            F.col("loaded_at").cast("date").alias("load_date"),
+        )
+        .agg(F.count("*").alias("fact_rows"), F.max("day_key").alias("day_key"))
+        for dataset in DATASETS
+    )
+    month = Window.partitionBy("tipo", "month_end")
+    loaded_so_far = F.sum("fact_rows").over(month.orderBy("load_date"))
+    return arrivals.select(
+        "tipo",
+        period_of().alias("periodo"),
+        "load_date",
+        F.datediff("load_date", "month_end").alias("days_after_month"),
+        "fact_rows",
+        (loaded_so_far / F.sum("fact_rows").over(month)).alias("share_loaded"),
+    )

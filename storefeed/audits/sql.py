@@ -1,6 +1,6 @@
 """The audits as plain DuckDB SQL, against which the Spark jobs are tested."""
 
-from storefeed.functions.sql import PERIOD, lookup_join, same_name
+from storefeed.functions.sql import FACT_DATE, PERIOD, lookup_join, same_name
 from storefeed.plans.datasets import SALES
 from storefeed.plans.sql import PRODUCT_MASTER_COLLAPSE, inventory_rows, sales_rows
 
@@ -66,19 +66,34 @@ BARCODE_FANOUT_AUDIT = f"""
         USING (product_code)
     WHERE inventory_factor >= 2"""
 
-SALES_RECONCILIATION = f"""
-    WITH facts AS MATERIALIZED (
-        SELECT *, row_number() OVER () AS fact_id, coalesce(round(sale_value, 8), 0) AS worth FROM sales_fact),
-    exported AS ({sales_rows("facts", "list(fact_id) AS fact_ids")}),
-    uses AS (SELECT fact_id, count(*) AS times FROM (SELECT unnest(fact_ids) AS fact_id FROM exported) GROUP BY ALL),
-    sources AS (
-        SELECT coalesce({PERIOD}, 'none') AS periodo, sum(worth) AS source_value,
-            sum(if(times IS NULL, worth, 0)) AS dropped_value,
-            sum(worth * (coalesce(times, 1) - 1)) AS multiplied_value
-        FROM facts LEFT JOIN uses USING (fact_id) GROUP BY ALL)
-    SELECT sources.*, coalesce(sum(round(ValorVenta, 2) - ValorVenta), 0) AS rounding_value,
-        coalesce(sum(round(ValorVenta, 2)), 0) AS exported_value, count(RowNum) AS exported_rows
-    FROM sources LEFT JOIN exported ON exported.Periodo = sources.periodo GROUP BY ALL"""
+
+def _reconciliation(facts: str, worth: str, rows: str, measure: str) -> str:
+    return f"""
+        WITH facts AS MATERIALIZED (
+            SELECT *, row_number() OVER () AS fact_id, coalesce({worth}, 0) AS worth FROM {facts}),
+        exported AS ({rows}),
+        uses AS (
+            SELECT fact_id, count(*) AS times
+            FROM (SELECT unnest(fact_ids) AS fact_id FROM exported) GROUP BY ALL),
+        sources AS (
+            SELECT coalesce({PERIOD}, 'none') AS periodo, sum(worth) AS source_value,
+                sum(if(times IS NULL, worth, 0)) AS dropped_value,
+                sum(worth * (coalesce(times, 1) - 1)) AS multiplied_value
+            FROM facts LEFT JOIN uses USING (fact_id) GROUP BY ALL)
+        SELECT sources.*, coalesce(sum(round({measure}, 2) - unrounded), 0) AS rounding_value,
+            coalesce(sum(round({measure}, 2)), 0) AS exported_value, count(RowNum) AS exported_rows
+        FROM sources LEFT JOIN exported ON exported.Periodo = sources.periodo GROUP BY ALL"""
+
+
+_BEHIND_THE_ROW = "list(fact_id) AS fact_ids, sum(worth) AS unrounded"
+
+SALES_RECONCILIATION = _reconciliation(
+    "sales_fact", "round(sale_value, 8)", sales_rows("facts", more=_BEHIND_THE_ROW), "ValorVenta"
+)
+
+INVENTORY_RECONCILIATION = _reconciliation(
+    "inventory_fact", "quantity", inventory_rows("facts", more=_BEHIND_THE_ROW), "Cantidad"
+)
 
 _SEVERAL = "count(DISTINCT product_id) > 1 AS products, count(DISTINCT branch_id) > 1 AS branches"
 
@@ -129,6 +144,15 @@ BRANCH_FEED_CHECK = f"""
         CASE WHEN count(copies) = 0 THEN 'missing' WHEN min(copies) > 1 THEN 'doubled' ELSE 'ok' END AS status
     FROM due LEFT JOIN different USING (tipo, branch_id, day_key) GROUP BY ALL"""
 
+LATE_ARRIVAL_PROFILE = f"""
+    SELECT *, sum(fact_rows) OVER (whole_month ORDER BY load_date) / sum(fact_rows) OVER whole_month
+        AS share_loaded
+    FROM (
+        SELECT tipo, {PERIOD} AS periodo, loaded_at::DATE AS load_date,
+            (loaded_at::DATE - last_day({FACT_DATE}))::INT AS days_after_month, count(*) AS fact_rows
+        FROM ({_BOTH_FACTS}) WHERE {FACT_DATE} IS NOT NULL GROUP BY ALL)
+    WINDOW whole_month AS (PARTITION BY tipo, periodo)"""
+
 
 def _profile(name: str) -> str:
     if name in ("FECHA", "ID_PROVEEDOR", "Cantidad", "Cajas", "ValorVenta"):

@@ -46,14 +46,21 @@ class ExportRun:
     def start(
         cls, spark: SparkSession, root: str, period: str, chunk_size: int, clock: datetime | None = None
     ) -> ExportRun:
-        """Check and store the settings of a new run. 'auto' is resolved here, once and for all."""
+        """Check and store the settings of a run. 'auto' is resolved here, once and for all.
+
+        A second start at the same clock reading and with the same settings is the same run.
+        """
         clock = clock or datetime.now()
         settings = {
             "period": resolve_period(period, clock),
             "chunk_size": require_at_least("chunk size", chunk_size, 1),
         }
         run_id = clock.strftime(STAMP_FORMAT)
-        files.publish_json(spark, f"{root}/_runs/{run_id}/settings.json", settings)
+        path = f"{root}/_runs/{run_id}/settings.json"
+        if not files.exists(spark, path):
+            files.publish_json(spark, path, settings)
+        elif files.read_json(spark, path) != settings:
+            raise ValueError(f"run {run_id} was already started with other settings")
         return cls(spark, root, run_id)
 
     def attempt(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefeed.delivery.receipts import SUCCESS_STATUSES
@@ -130,6 +130,22 @@ def run_settings_check(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def missed_run_report(spark: SparkSession, source: Source) -> DataFrame:
+    """The stretches of days, between two valid runs, on which a site made no run with valid settings.
+
+    Where one ``spans_month_end``, no run with period 'auto' ever exported that month's last days.
+    """
+    day = F.col("started_at").cast("date").alias("day")
+    run_days = _valid_runs(Warehouse.open(spark, source)).select("site_id", day).distinct()
+    next_run = F.lead("day").over(Window.partitionBy("site_id").orderBy("day"))
+    return (
+        run_days.select("site_id", F.date_add("day", 1).alias("first_day"), F.date_sub(next_run, 1).alias("last_day"))
+        .where("first_day <= last_day")
+        .withColumn("missed_days", F.datediff("last_day", "first_day") + 1)
+        .withColumn("spans_month_end", F.last_day("first_day") <= F.col("last_day"))
+    )
+
+
 def stale_period_report(spark: SparkSession, source: Source) -> DataFrame:
     """For each site and month it exported, the facts that were loaded after its last run.
 

@@ -66,6 +66,15 @@ _VALID_RUNS = f"""
     SELECT run_id, site_id, periodo, started_at
     FROM export_runs JOIN ({RUN_SETTINGS_CHECK}) USING (run_id) WHERE verdict = 'ok'"""
 
+MISSED_RUN_REPORT = f"""
+    WITH days AS (SELECT DISTINCT site_id, started_at::DATE AS run_day FROM ({_VALID_RUNS})),
+    gaps AS (
+        SELECT a.site_id, a.run_day + 1 AS first_day, min(b.run_day) - 1 AS last_day
+        FROM days a JOIN days b ON a.site_id = b.site_id AND a.run_day < b.run_day GROUP BY ALL)
+    SELECT *, (last_day - first_day + 1)::INT AS missed_days,
+        date_trunc('month', first_day) < date_trunc('month', last_day + 1) AS spans_month_end
+    FROM gaps WHERE missed_days > 0"""
+
 _MISSED = f"WHERE {PERIOD} = periodo AND loaded_at > last_run_at"
 
 STALE_PERIOD_REPORT = f"""

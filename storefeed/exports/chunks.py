@@ -2,9 +2,9 @@
 
 Under the export root each dataset has a versioned table, partitioned by period::
 
-    ventas/<version>/period=202403/part-....parquet     one file per chunk
-    ventas/<version>/_manifest/period=202403/           written after the files
-    ventas/_commits/                                    publishes both at once
+    ventas/<version>/export_period=202403/part-....parquet    one file per chunk
+    ventas/<version>/_manifest/export_period=202403/          written after the files
+    ventas/_commits/                                          publishes both at once
 
 A period's current folder is therefore always the whole of one export and never holds a chunk of
 another. The timestamped name under which a file is delivered is kept in the manifest.
@@ -12,21 +12,23 @@ another. The timestamped name under which a file is delivered is kept in the man
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType, TimestampType
 
 from storefeed.functions.text import column, fingerprint
+from storefeed.operators.joins import union_all
 from storefeed.operators.ordering import ROW_NUMBER, chunk_of
 from storefeed.session import session_setting
 from storefeed.settings import require_at_least
-from storefeed.sources.schemas import SchemaError
 from storefeed.storage import files
 from storefeed.storage.tables import Partitioning, Version, VersionedTable
 
@@ -34,11 +36,14 @@ from storefeed.storage.tables import Partitioning, Version, VersionedTable
 FILE_NAME = "%s_data_%s_chunk_%d.parquet"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+PERIOD_FOLDER = "export_period"
+RECIPIENT_FOLDER = "export_recipient"
+ADDED_COLUMNS = (ROW_NUMBER, "chunk_number", PERIOD_FOLDER, RECIPIENT_FOLDER)
+
 MANIFEST_SCHEMA = """
     tipo string, periodo string, recipient string, chunk_number bigint, total_chunks bigint,
-    chunk_size bigint, row_count bigint, first_row bigint, last_row bigint,
-    control_totals map<string, decimal(38,10)>, checksum bigint, size_bytes bigint,
-    file_name string, path string"""
+    row_count bigint, first_row bigint, last_row bigint, control_totals map<string, decimal(38,10)>,
+    checksum bigint, size_bytes bigint, file_name string, path string"""
 
 
 def control_total(name: str) -> Column:
@@ -53,34 +58,36 @@ class Export:
     table: VersionedTable
     folders: Sequence[str]
 
-    @property
-    def _manifest_folders(self) -> list[str]:
-        return [folder.replace("/", "/_manifest/", 1) for folder in self.folders]
-
     def manifest(self) -> DataFrame:
         """One row per file: its numbers, control totals, checksum, delivery name and path."""
-        stored = self.table.scan(self._manifest_folders, MANIFEST_SCHEMA)
+        stored = self.table.scan(self._manifest_folders(), MANIFEST_SCHEMA)
         return stored.withColumn("path", F.concat(F.lit(f"{self.table.path}/"), "path"))
 
     def rows(self) -> DataFrame:
         """The rows read back from the files, each with its file's ``chunk_number``."""
-        stored = self.table.scan(self.folders, StructType.fromJson(self.table.current().schema))
-        # A period has one chunk size, so this has no more rows than there are folders.
-        sizes = self.manifest().selectExpr("periodo AS _period", "chunk_size AS _chunk_size").distinct()
-        return stored.join(F.broadcast(sizes), self.table.partitioning.value == F.col("_period")).select(
-            stored["*"], chunk_of(F.col("_chunk_size")).alias("chunk_number")
-        )
+        if not self.folders:
+            return self.table.read(partitions=[]).withColumn("chunk_number", F.lit(None).cast("bigint"))
+        versions = []
+        for version, folders in groupby(sorted(self.folders), posixpath.dirname):
+            layout = files.read_json(self.table.spark, f"{self.table.path}/{version}/_layout.json")
+            stored = self.table.scan(folders, StructType.fromJson(layout["schema"]))
+            versions.append(stored.withColumn("chunk_number", chunk_of(F.lit(layout["chunk_size"]))))
+        return union_all(versions)
 
     def is_complete(self) -> bool:
         """Whether every file of the manifest is still in place, at its recorded size."""
         spark, root = self.table.spark, self.table.path
-        if not all(files.exists(spark, f"{root}/{name}") for name in (*self.folders, *self._manifest_folders)):
+        needed = (*self.folders, *self._manifest_folders())
+        if not all(files.exists(spark, f"{root}/{folder}") for folder in needed):
             return False
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = listing.load([f"{root}/{folder}" for folder in self.folders])
         found = found.select("path", F.col("length").alias("size_bytes"))
         return self.manifest().join(found, found.columns, "left_anti").isEmpty()
 
+    def _manifest_folders(self) -> list[str]:
+        return [folder.replace("/", "/_manifest/", 1) for folder in self.folders]
+
 
 class ChunkStore:
     """The chunk files of one dataset, in the folder ``<root>/<tipo>``.
@@ -88,11 +95,20 @@ class ChunkStore:
     Rows name their period in the column ``Periodo``, unless one ``period`` is given for all.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tipo: str, file_prefix: str, period: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tipo: str,
+        file_prefix: str,
+        schema: StructType,
+        period: str | None = None,
+    ):
         self._tipo = tipo
         self._file_prefix = file_prefix
         self._period = F.col("Periodo") if period is None else F.lit(period)
-        self.table = VersionedTable(spark, f"{root}/{tipo}", Partitioning("period", self._period))
+        by_period = Partitioning(PERIOD_FOLDER, self._period)
+        self.table = VersionedTable(spark, f"{root}/{tipo}", by_period, schema)
 
     def current(self, periods: Collection[str] | None = None) -> Export:
         """The current files of the given periods, or of all."""
@@ -112,23 +128,23 @@ class ChunkStore:
         column is a recipient with a subfolder and row numbers of its own.
         """
         require_at_least("chunk size", chunk_size, 1)
-        taken = {"period", "recipient", "chunk_number"} & {name.lower() for name in numbered.columns}
-        if taken:
-            raise SchemaError(f"these column names are reserved for the export: {sorted(taken)}")
         version = self.table.write(numbered, save=partial(_write_chunks, chunk_size, split_by))
-        manifest = self._describe(version, chunk_size, clock or datetime.now(), split_by)
-        manifest.withColumn("period", F.col("periodo")).write.partitionBy("period").parquet(
-            f"{self.table.path}/{version.name}/_manifest"
-        )
+        manifest = self._manifest(self._contents(version, split_by), chunk_size, clock or datetime.now())
+        by_period = manifest.withColumn(PERIOD_FOLDER, F.col("periodo")).write.partitionBy(PERIOD_FOLDER)
+        by_period.parquet(f"{version.home.path}/_manifest")
+        layout = {"chunk_size": chunk_size, "schema": version.schema.jsonValue()}
+        files.publish_json(self.table.spark, f"{version.home.path}/_layout.json", layout)
         self.table.commit(version, replacing=periods)
         return Export(self.table, list(version.folders.values()))
 
-    def _describe(self, version: Version, chunk_size: int, clock: datetime, split_by: str | None) -> DataFrame:
-        """The manifest of a version, from the content of its files."""
+    def _contents(self, version: Version, split_by: str | None) -> DataFrame:
+        """What each file of a version holds, found by reading it back."""
         decimals = [field.name for field in version.schema if isinstance(field.dataType, DecimalType)]
         sums = [F.sum(column(name)).try_cast(DecimalType(38, 10)) for name in decimals]
         recipient = column(split_by) if split_by else F.lit(None)
-        written = (
+        # Spark gives the path as a URI, in which a plus sign is no space.
+        below_home = F.replace(F.substring_index("path", version.home.name, -1), F.lit("+"), F.lit("%2B"))
+        return (
             self.table.scan(version.folders.values(), version.schema)
             .groupBy(
                 F.col("_metadata.file_path").alias("path"),
@@ -143,24 +159,25 @@ class ChunkStore:
                 F.map_from_arrays(F.lit(decimals), F.array(*sums)).alias("control_totals"),
                 F.bit_xor(fingerprint(version.schema.names)).alias("checksum"),
             )
+            .withColumn("path", F.concat(F.lit(version.home.name), F.url_decode(below_home)))
         )
-        number, total = chunk_of(F.lit(chunk_size), "first_row"), F.col("total_chunks")
-        is_one_chunk = (number == chunk_of(F.lit(chunk_size), "last_row")) & (
-            (F.col("row_count") == chunk_size) | (number == total)
-        )
-        fault = F.concat(F.lit("row numbers have gaps or repeats around "), "path")
-        inside_version = F.replace(F.substring_index("path", version.name, -1), F.lit("+"), F.lit("%2B"))
-        stamp = clock.strftime(STAMP_FORMAT)
+
+    def _manifest(self, contents: DataFrame, chunk_size: int, clock: datetime) -> DataFrame:
+        """Number and name the files, and fail unless each of them is exactly one chunk."""
+        number, last_number = (chunk_of(F.lit(chunk_size), end) for end in ("first_row", "last_row"))
+        is_full_or_last = (F.col("row_count") == chunk_size) | (number == F.col("total_chunks"))
+        fault = F.raise_error(F.concat(F.lit("row numbers have gaps or repeats around "), "path"))
+        stamp = F.lit(clock.strftime(STAMP_FORMAT))
         details = {
             "tipo": F.lit(self._tipo),
-            "chunk_number": F.when(is_one_chunk, number).otherwise(F.raise_error(fault)),
-            "chunk_size": F.lit(chunk_size),
-            "file_name": F.format_string(FILE_NAME, F.lit(self._file_prefix), F.lit(stamp), number),
-            "path": F.concat(F.lit(version.name), F.url_decode(inside_version)),
+            "chunk_number": F.when((number == last_number) & is_full_or_last, number).otherwise(fault),
+            "file_name": F.format_string(FILE_NAME, F.lit(self._file_prefix), stamp, number),
         }
-        counted = written.withColumn("total_chunks", F.count("*").over(Window.partitionBy("periodo", "recipient")))
-        fields = StructType.fromDDL(MANIFEST_SCHEMA)
-        return counted.withColumns(details).select(*(F.col(f.name).cast(f.dataType) for f in fields))
+        return (
+            contents.withColumn("total_chunks", F.count("*").over(Window.partitionBy("periodo", "recipient")))
+            .withColumns(details)
+            .select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MANIFEST_SCHEMA)))
+        )
 
 
 def _write_chunks(chunk_size: int, split_by: str | None, rows: DataFrame, path: str) -> None:
@@ -169,13 +186,20 @@ def _write_chunks(chunk_size: int, split_by: str | None, rows: DataFrame, path:
     A task gets whole chunks and sorts them, so a folder's one short chunk comes last. Starting a
     new file every ``chunk_size`` rows then cuts exactly between chunks.
     """
-    folders = ["period"]
+    chunk = chunk_of(F.lit(chunk_size))
     if split_by:
-        rows = rows.withColumn("recipient", column(split_by))
-        folders.append("recipient")
-    arranged = rows.repartition(*folders, chunk_of(F.lit(chunk_size))).sortWithinPartitions(*folders, ROW_NUMBER)
+        # Most recipients get one small file, and files cost more than their bytes suggest. Naming
+        # the number of tasks keeps Spark from merging them by size.
+        spark = rows.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        folders = [PERIOD_FOLDER, RECIPIENT_FOLDER]
+        rows = rows.withColumn(RECIPIENT_FOLDER, column(split_by)).repartition(tasks, *folders, chunk)
+    else:
+        folders = [PERIOD_FOLDER]
+        rows = rows.repartition(*folders, chunk)
+    writer = rows.sortWithinPartitions(*folders, ROW_NUMBER).write.option("maxRecordsPerFile", chunk_size)
     with _instants_in_milliseconds(rows):
-        arranged.write.option("maxRecordsPerFile", chunk_size).partitionBy(*folders).parquet(path)
+        writer.mode("append").partitionBy(*folders).parquet(path)
 
 
 def _instants_in_milliseconds(rows: DataFrame) -> AbstractContextManager:

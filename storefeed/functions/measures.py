@@ -24,6 +24,11 @@ def cases(units: Column, pack_factor: str = "pack_factor") -> Column:
     return F.coalesce(F.round(quotient, CASE_SCALE), F.lit(0))
 
 
+def full_cases(units: Column, pack_factor: str = "pack_factor") -> Column:
+    """The full cases in some units, as a source with whole-number columns would divide them."""
+    return or_zero(F.call_function("div", units, F.nullifzero(pack_factor)))
+
+
 def times(value: Column, count: Column, scale: int) -> Column:
     """A decimal of the given scale times a count, with every place kept.
 
@@ -44,6 +49,11 @@ def sum_or_zero(value: Column | str, scale: int) -> Column:
     return or_zero(F.sum(value)).cast(DecimalType(38, scale))
 
 
+def stable_sum(value: Column) -> Column:
+    """A sum of doubles, to six places, that is the same in whatever order the rows arrive."""
+    return F.sum(F.rint(value * 1e6).cast("bigint").cast(DecimalType(20, 0))).cast("double") / 1e6
+
+
 def rounded_to(value: Column, target: DecimalType = EXPORT_DECIMAL) -> Column:
     """A decimal rounded to a narrower type, null where it does not fit."""
     return value.try_cast(target)

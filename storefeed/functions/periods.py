@@ -14,6 +14,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storefeed.settings import require_month
+
 NO_PERIOD = "none"
 LARGEST_INT = 2**31 - 1
 
@@ -30,7 +32,7 @@ def period_label(day_key: str = "day_key") -> Column:
 
 def day_key_ranges(period: str) -> list[tuple[int, int]]:
     """The closed ranges of all integers whose text starts with a yyyyMM period, one per length."""
-    if period.startswith("0"):
+    if require_month(period).startswith("0"):
         return []
     lead = int(period)
     scales = (10**digits for digits in range(5))

@@ -8,9 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even where the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -28,7 +32,8 @@ def name_key(name: str) -> Column:
     return F.lower(F.rtrim(name))
 
 
-def fingerprint(names: Iterable[str]) -> Column:
+def fingerprint(names: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Spark's hash skips nulls, so each adds a flag of its own."""
-    values = [column(name) for name in names]
-    return F.xxhash64(*values, *(value.isNull() for value in values))
+    values = [_quoted(name) for name in names]
+    flags = [f"{value} IS NULL" for value in values]
+    return F.expr(f"xxhash64({seed}, {', '.join(values + flags)})")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.plans.datasets import SALES, Dataset
+from storefeed.plans.datasets import ROW_ID, SALES, Dataset
 from storefeed.plans.extracts import extract_rows
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import output_folder
@@ -25,13 +25,14 @@ def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFra
     keys = ["period", *dataset.grain]
     measures = [measure.name for measure in dataset.measures]
     before, after = (
-        state.select(F.struct(*keys).alias("key"), F.struct(*measures).alias(name))
+        state.select(*dataset.row_id(), F.struct(*keys).alias(f"{name}_key"), F.struct(*measures).alias(name))
         for name, state in (("old", old), ("new", new))
     )
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        after.join(before, "key", "full")
+        after.join(before, list(ROW_ID), "full")
         .where("NOT new <=> old")
+        .withColumn("key", F.coalesce("new_key", "old_key"))
         .select(change_type.alias("change_type"), "key.*", "new.*", "old")
         .select(
             "change_type",

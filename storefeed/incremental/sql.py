@@ -2,6 +2,7 @@
 
 from storefeed.plans.sql import sales_rows
 
+_EARLIER_FACTS = "(FROM sales_fact WHERE loaded_at < '2024-03-15')"
 _HIDDEN_KEYS = "day_key, barcode, date_text"
 _SAME_ROW = " AND ".join(
     f"now.{key} IS NOT DISTINCT FROM was.{key}"
@@ -14,6 +15,6 @@ SALES_DELTA_EXPORT = f"""
         now.* EXCLUDE (RowNum, {_HIDDEN_KEYS}),
         was.Cantidad AS old_cantidad, was.Cajas AS old_cajas, was.ValorVenta AS old_valor_venta
     FROM ({sales_rows(more=_HIDDEN_KEYS)}) now
-    LEFT JOIN ({sales_rows("(FROM sales_fact WHERE loaded_at < '2024-03-15')", _HIDDEN_KEYS)}) was ON {_SAME_ROW}
+    LEFT JOIN ({sales_rows(_EARLIER_FACTS, more=_HIDDEN_KEYS)}) was ON {_SAME_ROW}
     WHERE was.RowNum IS NULL OR now.Cantidad IS DISTINCT FROM was.Cantidad
         OR now.Cajas IS DISTINCT FROM was.Cajas OR now.ValorVenta IS DISTINCT FROM was.ValorVenta"""

@@ -1,19 +1,21 @@
-"""What customers will buy, what they would have bought, and how they respond to price."""
+"""A two-week forecast of each product's daily units.
+
+Only the twelve weeks around the last known day are read, so a product's history is a short list.
+"""
 
 from __future__ import annotations
 
-from datetime import date
-from itertools import product
-from statistics import fmean
+from collections.abc import Mapping
+from datetime import date, timedelta
+from itertools import chain
+from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.analytics.stock import SERIES, daily_sales_and_stock
-from storefeed.functions.measures import or_zero
+from storefeed.functions.measures import or_zero, stable_sum
 from storefeed.functions.periods import date_of
-from storefeed.operators.joins import with_group_totals
-from storefeed.plans.dimensions import product_categories
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
 
@@ -22,172 +24,97 @@ WEEK = 7
 HORIZON_DAYS = 14
 ACTIVE_DAYS = 28
 
-# The forecasts that are tried: how many days halve a sale's weight, and the units taken off the
-# mean. Most daily sales are skewed, and absolute error is least at their median, below the mean.
-HALF_LIVES = (14, 7, 28)
-DEDUCTIONS = (0.5, 0.0, 1.0, 1.5)
+# The lengths of history that are tried; the first is used where they do equally well.
+HISTORY_DAYS = (28, 14, 56)
 
-# A branch's own rate of sale is blended with this many days at the product's rate in all branches.
-BORROWED_DAYS = 3.0
 
-# Below this sum of squared deviations of log price, a category's slope would be noise.
-LEAST_PRICE_VARIATION = 0.001
+def _daily_units(warehouse: Warehouse, last_known_day: date) -> DataFrame:
+    """Each product's ``units`` and till ``lines`` by ``day``, counted from the last known day."""
+    offsets = (1 - max(HISTORY_DAYS) - HORIZON_DAYS, HORIZON_DAYS)
+    first, last = (int(f"{last_known_day + timedelta(offset):%Y%m%d}") for offset in offsets)
+    return (
+        warehouse["sales_fact"]
+        .where(F.col("day_key").between(first, last))
+        .dropna(subset=["product_id", "quantity"])
+        .groupBy("product_id", F.datediff(date_of(), F.lit(last_known_day)).alias("day"))
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
+        .dropna(subset="day")
+    )
 
 
-def weekday_factors(days: DataFrame, units: str) -> Column:
-    """Learn how each weekday's sales compare with the average day's; apply that to ``fact_date``.
+class _MedianModel(NamedTuple):
+    """A forecast from ``length`` days of history up to day ``origin``.
 
-    A weekday is represented by its median date, so one holiday or doubled load doesn't move it.
+    ``traffic`` is the chain's till lines on each day. A product's rate is the median over those
+    days of its units per line of traffic, and a day's expected traffic is the median of the same
+    weekday. Medians give the least absolute error, and no outlier or doubled load moves them.
     """
-    totals = days.groupBy("fact_date").agg(F.sum(F.greatest(units, F.lit(0))).cast("double").alias("units"))
-    typical = dict(totals.where("units > 0").groupBy(F.weekday("fact_date")).agg(F.median("units")).collect())
-    average = fmean(typical.values()) if typical else 1.0
-    return F.lit([typical.get(weekday, average) / average for weekday in range(WEEK)])[F.weekday("fact_date")]
 
+    origin: int
+    length: int
+    traffic: Mapping[int, int]
+
+    @property
+    def days(self) -> list[int]:
+        return [day for day in self.traffic if self.origin - self.length < day <= self.origin]
 
-def _levels(origin: int, history_days: int, weekday: Column) -> Column:
-    """For each half-life, a product's smoothed units on an average day, as known on day ``origin``."""
-    age = origin - F.col("day")
-    levels = []
-    for half_life in HALF_LIVES:
-        decay = 0.5 ** (1 / half_life)
-        all_weights = (1 - decay ** max(history_days + origin, 1)) / (1 - decay)
-        weighted = F.when(age >= 0, F.greatest("units", F.lit(0)) / weekday * F.pow(F.lit(decay), age))
-        # Decimals add up to the same value in any order, which doubles don't.
-        levels.append(or_zero(F.sum(weighted.cast("decimal(28,6)"))).cast("double") / all_weights)
-    return F.array(*levels)
+    def rate(self) -> Column:
+        """The aggregate that gives a product's rate. Days without sales are zeros at the list's end."""
+        sold = F.col("day").between(self.origin - self.length + 1, self.origin) & (F.col("units") > 0)
+        descending = F.sort_array(F.collect_list(F.when(sold, F.col("rate"))), asc=False)
+        upper, lower = (or_zero(F.get(descending, (len(self.days) - odd) // 2)) for odd in (1, 0))
+        return (upper + lower) / 2
+
+    def expected_traffic(self) -> Column:
+        """The traffic to expect on the row's ``day``."""
+        weekdays = ([self.traffic[day] for day in self.days if day % WEEK == slot] for slot in range(WEEK))
+        return F.lit([float(median(seen or [0])) for seen in weekdays])[F.pmod("day", F.lit(WEEK))]
 
 
 def _units_on(day: Column) -> Column:
     return or_zero(F.try_element_at("units_by_day", day))
 
 
-def demand_forecast(spark: SparkSession, source: Source, last_known_day: date = DEFAULT_LAST_KNOWN_DAY) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, source: Source, last_known_day: date = DEFAULT_LAST_KNOWN_DAY
+) -> DataFrame:
     """Forecast two weeks of daily units for each product that sold in the last four known weeks.
 
-    The forecast is the product's smoothed level times the chain's weekday pattern, less a
-    deduction. Smoothing and deduction are those that would have best forecast the last two known
-    weeks. Beside it stand the actual units and, as a baseline, the last known same weekday's.
+    The length of history is the one that would have best forecast the last two known weeks. Beside
+    the forecast stand the actual units and, as a baseline, those of the last known same weekday.
     """
-    origin, day = F.lit(last_known_day), F.col("day")
-    daily = materialize(
-        Warehouse.open(spark, source)["sales_fact"]
-        .dropna(subset=["product_id", "quantity"])
-        .groupBy("product_id", "day_key")
-        .agg(F.sum("quantity").alias("units"))
-        .select("product_id", "units", date_of().alias("fact_date"), F.datediff(date_of(), origin).alias("day"))
-        .where(day <= HORIZON_DAYS)
-    )
-    known = daily.where(day <= 0)
-    weekday = weekday_factors(known, "units")
-    (history_days,) = known.agg(or_zero(1 - F.min(day))).first()
+    day = F.col("day")
+    daily = materialize(_daily_units(Warehouse.open(spark, source), last_known_day))
+    traffic = dict(daily.where(day <= 0).groupBy(day).agg(F.sum("lines")).collect())
+    traffic_on = F.create_map(*map(F.lit, chain(*traffic.items()))).cast("map<int, bigint>")
+    trials = [_MedianModel(-HORIZON_DAYS, length, traffic) for length in HISTORY_DAYS]
+    finals = [trial._replace(origin=0) for trial in trials]
+    near_days = F.collect_list(F.when(day > -HORIZON_DAYS, F.struct(day, "units")))
     products = materialize(
-        daily.groupBy("product_id")
+        daily.withColumn("rate", F.col("units").cast("double") / F.try_element_at(traffic_on, day))
+        .groupBy("product_id")
         .agg(
             F.bool_or(day.between(1 - ACTIVE_DAYS, 0)).alias("active"),
-            _levels(-HORIZON_DAYS, history_days, weekday).alias("trial_levels"),
-            _levels(0, history_days, weekday).alias("levels"),
-            # At most 28 entries: the two weeks on either side of the last known day.
-            F.map_from_entries(F.collect_list(F.when(day > -HORIZON_DAYS, F.struct(day, "units")))).alias("units_by_day"),
+            F.array(*(model.rate() for model in trials)).alias("trial_rates"),
+            F.array(*(model.rate() for model in finals)).alias("rates"),
+            F.map_from_entries(near_days).alias("units_by_day"),
         )
         .where("active")
     )
 
-    def days_from(first: int) -> DataFrame:
-        days = products.withColumn("day", F.explode(F.lit(list(range(first, first + HORIZON_DAYS)))))
-        return days.withColumns({"fact_date": F.date_add(origin, day), "actual_units": _units_on(day)})
-
-    def forecast(levels: str, smoothing: int, deduction: float) -> Column:
-        return F.greatest(F.col(levels)[smoothing] * weekday - deduction, F.lit(0.0))
+    def days_after(origin: int) -> DataFrame:
+        return products.withColumn("day", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + HORIZON_DAYS))))
 
-    candidates = list(product(range(len(HALF_LIVES)), DEDUCTIONS))
-    misses = (F.abs(forecast("trial_levels", *candidate) - F.col("actual_units")) for candidate in candidates)
-    errors = days_from(1 - HORIZON_DAYS).agg(*(or_zero(F.sum(miss.cast("decimal(28,4)"))) for miss in misses)).first()
-    best = candidates[errors.index(min(errors))]
-    return days_from(1).select(
+    errors = [
+        stable_sum(F.abs(F.col("trial_rates")[position] * model.expected_traffic() - _units_on(day)))
+        for position, model in enumerate(trials)
+    ]
+    missed = days_after(-HORIZON_DAYS).agg(*map(or_zero, errors)).first()
+    best = missed.index(min(missed))
+    return days_after(0).select(
         "product_id",
-        F.col("fact_date").alias("forecast_date"),
-        "actual_units",
+        F.date_add(F.lit(last_known_day), day).alias("forecast_date"),
+        _units_on(day).alias("actual_units"),
         _units_on((day - 1) % WEEK + 1 - WEEK).alias("baseline_units"),
-        forecast("levels", *best).alias("forecast_units"),
-    )
-
-
-def lost_sales_estimate(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the units and value that each product lost in each branch while it was out of stock.
-
-    Normal demand is learnt from the days that ended with stock, allowing for weekdays, and leans on
-    the product's other branches where a branch has few such days. A day that ended without stock
-    lost what normal demand exceeds its sales by, valued at the average price on normal days. The
-    estimates are null for a product that never had stock, and the value if it never sold then.
-    """
-    days = daily_sales_and_stock(Warehouse.open(spark, source)).dropna(subset="stock_units")
-    priced = (F.col("sold_units") > 0) & (F.col("sale_value") > 0)
-    days = materialize(
-        days.select(
-            *SERIES,
-            "fact_date",
-            (F.col("stock_units") > 0).alias("normal"),
-            F.greatest("sold_units", F.lit(0)).alias("units"),
-            F.when(priced, F.col("sold_units")).alias("priced_units"),
-            F.when(priced, F.col("sale_value")).alias("value"),
-        )
-    )
-    normal = F.col("normal")
-    days = days.withColumn("exposure", weekday_factors(days.where(normal), "units").cast("decimal(12,6)"))
-    evidence = ["units", "exposure", "priced_units", "value"]
-    branches = days.groupBy(*SERIES).agg(
-        F.count_if(normal).alias("normal_days"), *(F.sum(F.when(normal, F.col(name))).alias(name) for name in evidence)
-    )
-    pooled = with_group_totals(branches, ["product_id"], "branch_id", {f"all_{name}": (F.sum, name) for name in evidence})
-    own, everywhere = ({name: or_zero(prefix + name).cast("double") for name in evidence} for prefix in ("", "all_"))
-    product_rate = F.try_divide(everywhere["units"], everywhere["exposure"])
-    rates = pooled.select(
-        *SERIES,
-        "normal_days",
-        ((own["units"] + BORROWED_DAYS * product_rate) / (own["exposure"] + BORROWED_DAYS)).alias("daily_demand"),
-        F.coalesce(*(F.try_divide(sums["value"], sums["priced_units"]) for sums in (own, everywhere))).alias("unit_price"),
-    )
-    shortfall = F.col("daily_demand") * F.col("exposure") - F.col("units")
-    lost = F.sum(F.when(shortfall < 0, 0).otherwise(shortfall).cast("decimal(28,6)")).cast("double")
-    return (
-        days.where(~normal)
-        .join(rates, SERIES)
-        .groupBy(*rates.columns)
-        .agg(F.count("*").alias("out_days"), lost.alias("lost_units"))
-        .withColumn("lost_value", F.expr("if(lost_units = 0, 0D, lost_units * unit_price)"))
-    )
-
-
-def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
-    """For each category, the slope of log units on log price, within each product and branch.
-
-    Co-moments per product and branch give the centred sums directly, so no mean is joined back.
-    The slope is null where prices hardly varied.
-    """
-    warehouse = Warehouse.open(spark, source)
-    units, value = (F.sum(name).cast("double") for name in ("quantity", "sale_value"))
-    series = (
-        warehouse["sales_fact"]
-        .dropna(subset=["day_key", *SERIES])
-        .where("quantity > 0 AND sale_value > 0")
-        .groupBy("day_key", *SERIES)
-        .agg(F.log(value / units).alias("x"), F.log(units).alias("y"))
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("days"),
-            (F.covar_pop("x", "y") * F.count("*")).alias("xy"),
-            (F.var_pop("x") * F.count("*")).alias("xx"),
-        )
-    )
-    return (
-        series.groupBy("product_id")
-        .agg(*(F.sum(name).alias(name) for name in ("days", "xy", "xx")))
-        .join(product_categories(warehouse).dropna(), "product_id")
-        .groupBy("category_id")
-        .agg(
-            F.sum("days").alias("observations"),
-            F.count("*").alias("products"),
-            F.when(F.sum("xx") >= LEAST_PRICE_VARIATION, F.sum("xy") / F.sum("xx")).alias("elasticity"),
-        )
+        (F.col("rates")[best] * finals[best].expected_traffic()).alias("forecast_units"),
     )

@@ -86,7 +86,7 @@ def join_salted(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner or left shuffle join that spreads each hot key, null too, over enough tasks.
+    """An inner or left-sided shuffle join that spreads each hot key, null too, over enough tasks.
 
     Only the lookup rows of hot keys are repeated. A hot key holds more than ``HOT_KEY_SHARE`` of
     the rows, which bounds the number of hot keys and so the size of their broadcast list.

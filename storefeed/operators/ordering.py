@@ -49,13 +49,23 @@ def number_groups(
     return _number_slices(grouped, keys, within)
 
 
+def _store_slices(sliced: DataFrame, within: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """The stored rows with their ``_slice``, and the columns that name their group."""
+    marks = {"_slice": F.spark_partition_id()}
+    if not within:
+        # The table is one group. Naming it avoids Spark's warning about windows without
+        # partitions, which is misleading for a window over one row per slice.
+        marks["_table"], within = F.lit(0), ["_table"]
+    return materialize(sliced.withColumns(marks)), within
+
+
 def _earlier_slices(within: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _number_slices(sliced: DataFrame, keys: Sequence[Column], within: Sequence[str]) -> DataFrame:
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    stored = materialize(sliced.sortWithinPartitions(*keys).withColumns(places))
+    placed = sliced.sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    stored, within = _store_slices(placed, within)
     sizes = stored.groupBy("_slice", *within).agg(
         F.min("_place").alias("_first"), F.count("*").alias("_rows")
     )
@@ -64,19 +74,18 @@ def _number_slices(sliced: DataFrame, keys: Sequence[Column], within: Sequence[s
     return (
         join_null_safe(stored, shifts, ["_slice", *within])
         .withColumn(ROW_NUMBER, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
+        .drop("_slice", "_table", "_place", "_shift")
     )
 
 
 def running_totals(
-    rows: DataFrame, order_by: Sequence[Column | str], values: Sequence[str], within: Sequence[str]
+    rows: DataFrame, order_by: Sequence[Column | str], values: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<value>``, the sum up to and including the row, and ``total_<value>``.
 
     Both are taken in each ``within`` group, with nulls as 0. ``order_by`` must leave no ties.
     """
-    sliced = rows.repartitionByRange(*within, *order_by)
-    stored = materialize(sliced.withColumn("_slice", F.spark_partition_id()))
+    stored, within = _store_slices(rows.repartitionByRange(*within, *order_by), within)
     sums = stored.groupBy("_slice", *within).agg(*(F.sum(name).alias(name) for name in values))
     earlier, whole = _earlier_slices(within), Window.partitionBy(*within)
     offsets = sums.select(
@@ -98,10 +107,10 @@ def running_totals(
             kind = DecimalType(37, kind.scale)
         inside = or_zero(F.sum(name).over(so_far))
         running[f"running_{name}"] = F.col(f"running_{name}").cast(kind) + inside.cast(kind)
-    return join_null_safe(stored, offsets, ["_slice", *within]).withColumns(running).drop("_slice")
+    return join_null_safe(stored, offsets, ["_slice", *within]).withColumns(running).drop("_slice", "_table")
 
 
-def even_bounds(histogram: DataFrame, key: str, slices: int, within: Sequence[str]) -> DataFrame:
+def even_bounds(histogram: DataFrame, key: str, slices: int, within: Sequence[str] = ()) -> DataFrame:
     """The exact keys that cut each ``within`` group into ``slices`` parts of equal row count.
 
     ``histogram`` has one row per group and key, with its ``row_count``. The result has the group,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructType
 
 from storefeed.functions.measures import AMOUNT_SCALE, CASE_SCALE, EXPORT_DECIMAL, amount, cases, times
+from storefeed.functions.text import fingerprint
 from storefeed.operators.ordering import ROW_NUMBER
 from storefeed.plans.dimensions import Barcodes
 from storefeed.sources.schemas import FACT_KEYS
@@ -17,6 +18,8 @@ from storefeed.sources.schemas import FACT_KEYS
 # What the partner sees for a product without a barcode.
 NO_BARCODE = "0"
 
+ROW_ID = ("row_id_high", "row_id_low")
+
 
 @dataclass(frozen=True)
 class Total:
@@ -80,6 +83,10 @@ class Dataset:
         """Whether a product's category must have a world for its facts to be kept."""
         return "world_name" in self.grain
 
+    def row_id(self) -> list[Column]:
+        """A 128-bit hash of the grain, in two halves, that can stand in for it in a shuffle."""
+        return [fingerprint(self.grain, seed).alias(name) for seed, name in enumerate(ROW_ID)]
+
     def partner_columns(self) -> list[Column]:
         """The labels and measures under the names, and in the order, that the partner expects."""
         defaulted = {"barcode": F.coalesce("barcode", F.lit(NO_BARCODE))}

@@ -10,11 +10,20 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storefeed.operators.joins import Lookup
 from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups
 from storefeed.plans.datasets import INVENTORY, SALES, Dataset
-from storefeed.plans.dimensions import Barcodes, lookup, product_labels, with_branch, with_calendar
+from storefeed.plans.dimensions import (
+    Barcodes,
+    lookup,
+    product_groups,
+    product_labels,
+    with_branch,
+    with_calendar,
+)
 from storefeed.settings import DEFAULT_CHUNK_SIZE, DEFAULT_PERIOD, resolve_period
 from storefeed.sources.schemas import LOOKUP_TABLES
 from storefeed.sources.warehouse import Source, Warehouse
@@ -43,16 +52,25 @@ def labelled_cells(
 ) -> DataFrame:
     """The labelled cells of the given periods, or of all, with their measures still unrounded."""
     facts = warehouse.read(dataset.fact_table, periods)
+    if supplier_groups is not None:
+        # The labels would drop other groups' facts too, but only after they had been shuffled.
+        chosen = product_groups(warehouse).where(F.col("group_id").isin(list(supplier_groups)))
+        facts = Lookup(chosen.select("product_id")).join(facts, "product_id", "left_semi")
     cells = facts.groupBy(*dataset.fact_keys).agg(*(measure.over_facts() for measure in dataset.measures))
     return with_labels(cells, warehouse, dataset, supplier_groups)
 
 
 def extract_rows(
-    warehouse: Warehouse, dataset: Dataset, periods: Sequence[str] | None = None
+    warehouse: Warehouse, dataset: Dataset, labels: Sequence[str] | None = None, more: Sequence[Column] = ()
 ) -> DataFrame:
-    """The extract without numbers, for further analysis: ``period``, the grain and the measures."""
-    cells = labelled_cells(warehouse, dataset, periods)
-    return cells.groupBy("period", *dataset.grain).agg(*(m.over_cells() for m in dataset.measures))
+    """The extract of every period without numbers: ``period``, the labels and the measures.
+
+    A report that names the few ``labels`` it needs gets the same rows, but the other labels stay
+    out of the shuffle. ``more`` adds aggregates over the cells behind each row.
+    """
+    keys = dataset.grain if labels is None else [*dataset.row_id(), *labels]
+    measures = [measure.over_cells() for measure in dataset.measures]
+    return labelled_cells(warehouse, dataset).groupBy("period", *keys).agg(*measures, *more)
 
 
 def numbered_extract(
@@ -98,6 +116,23 @@ def supplier_sales_extract(
     return numbered_extract(warehouse, SALES, [resolve_period(period)], supplier_groups)
 
 
+def supplier_inventory_extract(
+    spark: SparkSession,
+    source: Source,
+    period: str = DEFAULT_PERIOD,
+    supplier_groups: Collection[int] = DEFAULT_SUPPLIER_GROUPS,
+) -> DataFrame:
+    """A month of stock of chosen supplier groups, for a partner who may see only their own."""
+    warehouse = Warehouse.open(spark, source)
+    return numbered_extract(warehouse, INVENTORY, [resolve_period(period)], supplier_groups)
+
+
+def sales_extract_unique_barcode(spark: SparkSession, source: Source) -> DataFrame:
+    """Every month of sales with one barcode per product, so that the master multiplies nothing."""
+    dataset = replace(SALES, barcodes=Barcodes.PER_PRODUCT)
+    return numbered_extract(Warehouse.open(spark, source), dataset)
+
+
 def inventory_extract_unique_barcode(spark: SparkSession, source: Source) -> DataFrame:
     """Every month of stock with one barcode per product, so that the master multiplies nothing."""
     dataset = replace(INVENTORY, barcodes=Barcodes.PER_PRODUCT)

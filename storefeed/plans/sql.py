@@ -22,20 +22,27 @@ PRODUCT_MASTER_COLLAPSE = """
         max(sku) AS sku, max_factor, max(avg_cost) AS avg_cost
     FROM product_master GROUP BY ALL"""
 
-PRODUCT_DIMENSION = f"""
+_CATALOGUE = f"""
     SELECT product_id, product_code, product_name, brand_row.lookup_name AS brand_name,
         line_row.lookup_name AS line_name, category_row.lookup_name AS category_name,
-        world_row.lookup_name AS world_name, world_row.kind IS NOT NULL AS has_world, group_id, group_name
+        category_row.parent_id AS world_id, group_id, group_name
     FROM dim_product
     JOIN ({SUPPLIER_DIMENSION}) USING (supplier_id)
     {lookup_join("brand", "brand_id")}
     {lookup_join("line", "line_id")}
-    {lookup_join("category", "line_row.parent_id")}
-    {lookup_join("world", "category_row.parent_id", "LEFT")}"""
+    {lookup_join("category", "line_row.parent_id")}"""
+
+PRODUCT_DIMENSION = f"""
+    SELECT product_id, product_code, product_name, brand_name, line_name, category_name,
+        world_row.lookup_name AS world_name, world_row.kind IS NOT NULL AS has_world, group_id, group_name
+    FROM ({_CATALOGUE}) {lookup_join("world", "world_id", "LEFT")}"""
 
 PRODUCT_GROUPS = f"""
     SELECT DISTINCT product_id, group_id FROM dim_product JOIN ({SUPPLIER_DIMENSION}) USING (supplier_id)"""
 
+_VARIANTS = f"({PRODUCT_MASTER_COLLAPSE})"
+_ONE_BARCODE = "(SELECT product_code, max(barcode) AS barcode FROM product_master GROUP BY ALL)"
+
 
 def _labelled(facts: str, master: str) -> str:
     return f"""
@@ -46,13 +53,13 @@ def _labelled(facts: str, master: str) -> str:
         JOIN dim_day USING (day_key)
         {lookup_join("month", "month_id")}
         {lookup_join("year", "month_row.parent_id")}
-        JOIN ({PRODUCT_DIMENSION}) product USING (product_id)
+        JOIN ({_CATALOGUE}) product USING (product_id)
         JOIN dim_branch USING (branch_id)
         {lookup_join("format", "format_id")}
         LEFT JOIN {master} USING (product_code)"""
 
 
-def sales_rows(facts: str = "sales_fact", more: str = "") -> str:
+def sales_rows(facts: str = "sales_fact", master: str = _VARIANTS, more: str = "") -> str:
     """The numbered sales rows of every period, perhaps with ``more`` columns after them."""
     grain = """
         day_key, date_text, month_name, year_name, category_name, product_code, product_name, group_id,
@@ -67,7 +74,7 @@ def sales_rows(facts: str = "sales_fact", more: str = "") -> str:
             branch_code AS COD_SUCURSAL, coalesce(barcode, '0') AS CODIGOBARRAS,
             sum(round(quantity, 8))::DECIMAL(28,8) AS Cantidad, {case_sum("case_units")} AS Cajas,
             sum(round(sale_value, 8))::DECIMAL(28,8) AS ValorVenta, {_row_number(grain)}, {more}
-        FROM ({_labelled(facts, f"({PRODUCT_MASTER_COLLAPSE})")})
+        FROM ({_labelled(facts, master)})
         GROUP BY period, {grain}"""
 
 
@@ -75,7 +82,7 @@ def inventory_rows(facts: str = "inventory_fact", master: str = "product_master"
     """The numbered inventory rows of every period, perhaps with ``more`` columns after them."""
     grain = """
         day_key, date_text, group_id, group_name, brand_name, line_name, warehouse_row.lookup_name,
-        branch_name, category_name, product_code, product_name, month_name, year_name, world_name,
+        branch_name, category_name, product_code, product_name, month_name, year_name, world_row.lookup_name,
         format_name, branch_code, barcode"""
     totals = {"StockFisico": "physical_stock", "TCP": "tcp", "CUC": "cuc", "CPC": "cpc", "TUC": "tuc", "Cantidad": "quantity"}
     sums = ", ".join(f"round(sum(stock.{column}), 2)::DECIMAL(28,2) AS {name}" for name, column in totals.items())
@@ -83,12 +90,13 @@ def inventory_rows(facts: str = "inventory_fact", master: str = "product_master"
         SELECT period AS Periodo, date_text AS FECHA, group_id AS ID_PROVEEDOR, group_name AS DESC_PROVEEDOR,
             brand_name AS Marca, line_name AS Linea, warehouse_row.lookup_name AS Almacen,
             branch_name AS Sucursal, category_name AS Categoria, product_code AS CodProducto,
-            product_name AS Producto, month_name AS Mes, year_name AS Anio, world_name AS Mundo,
+            product_name AS Producto, month_name AS Mes, year_name AS Anio, world_row.lookup_name AS Mundo,
             format_name AS Formato, branch_code AS COD_SUCURSAL, coalesce(barcode, '0') AS CODIGOBARRAS,
             max(pack_factor) AS FactorMax, {sums}, {case_sum("round(quantity)")} AS Cajas,
             {_row_number(grain)}, {more}
-        FROM ({_labelled(facts, master)}) stock {lookup_join("warehouse", "warehouse_id")}
-        WHERE has_world
+        FROM ({_labelled(facts, master)}) stock
+        {lookup_join("warehouse", "warehouse_id")}
+        {lookup_join("world", "world_id")}
         GROUP BY period, {grain}"""
 
 
@@ -105,8 +113,12 @@ SUPPLIER_SALES_EXTRACT = f"""
     SELECT * REPLACE (row_number() OVER (ORDER BY RowNum) AS RowNum)
     FROM ({SALES_EXTRACT}) WHERE ID_PROVEEDOR = 252"""
 
-INVENTORY_EXTRACT_UNIQUE_BARCODE = inventory_rows(
-    master="(SELECT product_code, max(barcode) AS barcode FROM product_master GROUP BY ALL)"
-)
+SUPPLIER_INVENTORY_EXTRACT = f"""
+    SELECT * REPLACE (row_number() OVER (ORDER BY RowNum) AS RowNum)
+    FROM ({INVENTORY_EXTRACT}) WHERE ID_PROVEEDOR = 252"""
+
+SALES_EXTRACT_UNIQUE_BARCODE = sales_rows(master=_ONE_BARCODE)
+
+INVENTORY_EXTRACT_UNIQUE_BARCODE = inventory_rows(master=_ONE_BARCODE)
 
 EXTRACT_PAGE = f"SELECT * FROM ({SALES_EXTRACT}) ORDER BY RowNum LIMIT 2500 OFFSET 100"

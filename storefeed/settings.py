@@ -16,11 +16,14 @@ HISTORY_CHUNK_SIZE = 5000
 
 def resolve_period(setting: str, clock: datetime | None = None) -> str:
     """Return the yyyyMM month that a setting names; 'auto' is the month of the local clock."""
-    if setting == AUTO:
-        return (clock or datetime.now()).strftime("%Y%m")
-    if not isinstance(setting, str) or not re.fullmatch(PERIOD_PATTERN, setting):
-        raise ValueError(f"period must be yyyyMM or '{AUTO}', not {setting!r}")
-    return setting
+    return (clock or datetime.now()).strftime("%Y%m") if setting == AUTO else require_month(setting)
+
+
+def require_month(period: str) -> str:
+    """Return ``period``, or reject it unless it is a month written as yyyyMM."""
+    if not isinstance(period, str) or not re.fullmatch(PERIOD_PATTERN, period):
+        raise ValueError(f"period must be a month written as yyyyMM, not {period!r}")
+    return period
 
 
 def require_at_least(name: str, value: int, least: int) -> int:

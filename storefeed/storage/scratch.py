@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,19 @@ from storefeed.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session that runs in a single process may leave it unset, and gets a temporary one.
+    Only a session that runs on a single machine may leave it unset, and gets a temporary one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="storefeed-"))
     return context.getCheckpointDir()
@@ -34,9 +38,23 @@ def output_folder(spark: SparkSession, root: str | os.PathLike | None = None) ->
     return files.qualified(spark, root or f"{shared_folder(spark)}/storefeed-output-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a temporary Parquet table and return a scan of it."""
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute the rows once into a temporary Parquet table and return a scan of it.
+
+    The table goes at the end of the enclosing ``scratch_scope``. Outside of one, or if it is
+    ``lasting``, it goes when the application ends.
+    """
     spark = rows.sparkSession
-    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.OwnFolder(spark, shared_folder(spark), "storefeed-temporary")
+    if not lasting and (cleanup := _cleanup.get()):
+        cleanup.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the temporary tables that a block makes, once it has stored its results elsewhere."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -6,7 +6,8 @@ to a new version folder, and a small commit file, written last, names the folder
     <table>/<version>/period=202403/part-....parquet
     <table>/_commits/0000000007.json
 
-Readers see the state before a write or after it and nothing else. Nothing is ever deleted:
+Readers see the state before a write or after it and nothing else. A version that a stopped job never
+published is removed as that job's application ends. Published files are never deleted:
 ``obsolete_folders`` lists what a retention job may remove. A table takes one writer at a time.
 """
 
@@ -16,7 +17,6 @@ import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from storefeed.storage import files
 
 _WHOLE_TABLE = ""
-_VERSION_NAME = re.compile("v([0-9]+)-[0-9a-f]{8}")
+_VERSION_NAME = re.compile("v([0-9]+)-[0-9a-f]{32}")
 
 
 class Partitioning(NamedTuple):
@@ -65,7 +65,7 @@ class Version:
     """Files that are written but that no reader sees yet."""
 
     base: Commit
-    name: str
+    home: files.OwnFolder
     schema: StructType
     folders: dict[str, str]
 
@@ -148,22 +148,21 @@ class VersionedTable:
         """Write a version without publishing it.
 
         ``save`` takes over the writing of the files: it gets the rows, with the partition column
-        added, and the version's folder.
+        added, and the version's empty folder.
         """
         base = base or self.current()
-        name = f"v{base.number + 1:06d}-{uuid4().hex[:8]}"
-        path = f"{self.path}/{name}"
+        home = files.OwnFolder(self.spark, self.path, f"v{base.number + 1:06d}")
         if self.partitioning is None:
-            rows.write.parquet(path)
-            return Version(base, name, rows.schema, {_WHOLE_TABLE: name})
+            rows.write.mode("append").parquet(home.path)
+            return Version(base, home, rows.schema, {_WHOLE_TABLE: home.name})
         placed = rows.withColumn(*self.partitioning)
         if save:
-            save(placed, path)
+            save(placed, home.path)
         else:
-            placed.write.partitionBy(self.partitioning.name).parquet(path)
-        written = files.list_names(self.spark, path)
-        folders = {folder.partition("=")[2]: f"{name}/{folder}" for folder in written}
-        return Version(base, name, rows.schema, folders)
+            placed.write.mode("append").partitionBy(self.partitioning.name).parquet(home.path)
+        written = files.list_names(self.spark, home.path)
+        folders = {folder.partition("=")[2]: f"{home.name}/{folder}" for folder in written}
+        return Version(base, home, rows.schema, folders)
 
     def commit(
         self, version: Version, replacing: Collection[str] | None, load: Load | None = None
@@ -177,16 +176,21 @@ class VersionedTable:
         loads = {**base.loads, load.source: load.sequence} if load else base.loads
         commit = Commit(base.number + 1, version.schema.jsonValue(), folders, loads)
         path = f"{self.path}/_commits/{commit.number:010d}.json"
+        version.home.keep()
         files.publish_json(self.spark, path, asdict(commit))
 
     def obsolete_folders(self) -> list[str]:
-        """The version folders that were replaced or never published, without any being written."""
+        """The folders that were replaced or abandoned. A write that is under way is never listed."""
         commit = self.current()
-        live = {folder.partition("/")[0] for folder in commit.folders_of()}
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if (found := _VERSION_NAME.fullmatch(name))
-            and int(found[1]) <= commit.number
-            and name not in live
-        ]
+        live = set(commit.folders_of())
+        live_versions = {folder.partition("/")[0] for folder in live}
+        obsolete = []
+        for name in files.list_names(self.spark, self.path):
+            version = _VERSION_NAME.fullmatch(name)
+            if not version or int(version[1]) > commit.number or name in live:
+                continue
+            if name in live_versions:
+                obsolete += [f"{name}/{part}" for part in files.list_names(self.spark, f"{self.path}/{name}")]
+            else:
+                obsolete.append(name)
+        return [f"{self.path}/{folder}" for folder in obsolete if folder not in live]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +62,10 @@ class IngestStream(FileStream):
         A repeat has the month and load time of its original, so only stored rows that share the
         batch's months and span of load times are read.
         """
-        earliest, latest = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        if earliest is None:
-            return
-        same_span = F.col("loaded_at").between(clock_reading(earliest), clock_reading(latest))
+        span = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        same_span = F.isnull("loaded_at")
+        if all(span):
+            same_span |= F.col("loaded_at").between(*map(clock_reading, span))
         usable, unusable = self.landed.sort_out(batch)
         for table, rows, months in (
             (self.landed.table, usable, self.landed.table.partitions_of(usable)),
@@ -97,7 +97,7 @@ class SupplierSalesStream(FileStream):
 
     @cached_property
     def _product_groups(self) -> DataFrame:
-        return materialize(product_groups(self._lookups))
+        return materialize(product_groups(self._lookups), lasting=True)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Add the batch to its days. It is summed by product first, so no product is hot in the join."""
@@ -110,7 +110,8 @@ class SupplierSalesStream(FileStream):
             F.col("loaded_at").alias("last_loaded_at"),
         )
         by_product = self._daily_totals(facts, "product_id").join(self._product_groups, "product_id")
-        self.table.merge(by_product.drop("product_id"), lambda rows: self._daily_totals(rows, "group_id"), load)
+        by_group = partial(self._daily_totals, key="group_id")
+        self.table.merge(materialize(by_group(by_product)), by_group, load)
 
     def read(self) -> DataFrame:
         """One row per day and supplier group."""
@@ -142,8 +143,8 @@ class CurrentStockStream(FileStream):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Insert or replace rows: the later day wins, then the later load, then the greater quantity."""
-        snapshots = batch.select(*self.KEYS, date_of().alias("stock_date"), "quantity", "loaded_at").dropna()
-        self.table.merge(snapshots, self._latest, load)
+        snapshots = batch.select(*self.KEYS, date_of().alias("stock_date"), "quantity", "loaded_at")
+        self.table.merge(materialize(self._latest(snapshots.dropna())), self._latest, load)
 
     def read(self) -> DataFrame:
         """One row per product, branch and warehouse."""

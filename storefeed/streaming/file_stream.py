@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storefeed.sources.schemas import declared_schema
 from storefeed.storage import files
+from storefeed.storage.scratch import scratch_scope
 from storefeed.storage.tables import Load
 
 
@@ -41,7 +42,7 @@ class FileStream(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             reader.parquet(str(inbox))
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Load("stream", number)))
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -50,3 +51,7 @@ class FileStream(ABC):
     def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Take in the files that have arrived since the last stop, then stop again."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, Load("stream", number))

@@ -1,8 +1,13 @@
 """Comparing Spark results with DuckDB's, by column name, type and value."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from storefeed.sources.schemas import TABLES
 
@@ -44,8 +49,31 @@ def assert_matches_sql(frame, folder, statement):
     assert_same_rows(frame, run_sql(folder, statement))
 
 
+def nulls_first(row):
+    """A key that sorts rows as Spark does."""
+    return [(value is not None, value) for value in row]
+
+
 def values(frame, *columns):
     """The rows as tuples in ascending order, nulls first; a single column as plain values."""
     chosen = frame.select(*columns) if columns else frame
-    rows = chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()
+    rows = sorted(chosen.collect(), key=nulls_first)
     return [row[0] if len(row) == 1 else tuple(row) for row in rows]
+
+
+def against_sql(statements, *queries):
+    """Parametrize a test with each query and the statement of the same name in a module."""
+    cases = [pytest.param(q, getattr(statements, q.__name__.upper()), id=q.__name__) for q in queries]
+    return pytest.mark.parametrize("query, statement", cases)
+
+
+def plan_of(frame):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def local(path):
+    """A path that Spark gave, as a local one."""
+    return Path(path.removeprefix("file:"))

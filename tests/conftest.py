@@ -5,6 +5,8 @@ import os
 import pytest
 
 from storefeed.session import build_session
+from storefeed.sources.warehouse import Warehouse
+from tests.building import write_messy_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -14,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -28,6 +32,30 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The folder that holds the sample tables, in one subfolder per scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample():
+    """A folder of realistic tables, large enough for several chunks per month."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(spark, tmp_path_factory):
+    """A folder of small tables full of nulls, repeats, unknown keys and extreme values."""
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture(params=["sample", "messy"])
+def tables(request):
+    """Each of the two folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def warehouse_of(spark, tmp_path_factory):
+    """Builds a warehouse in which the named tables hold the given rows, and the others one sound row."""
+    return lambda **rows: Warehouse.open(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+
+@pytest.fixture
+def root(tmp_path):
+    """An output folder that doesn't exist yet, with characters that a URI must escape."""
+    return str(tmp_path / "out put+1")
