@@ -28,15 +28,18 @@ PRICE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def _size_estimate(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     cells = warehouse[dataset.fact_table].groupBy(*dataset.fact_keys).count()
+    joined_rows = F.sum(F.col("count") * F.col("copies"))
     distinct_labels = F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint(dataset.grain), SKETCH_BITS))
     return (
         with_labels(cells, warehouse, dataset)
-        .groupBy(F.lit(dataset.tipo).alias("tipo"), F.col("period").alias("periodo"))
-        .agg(F.sum(F.col("count") * F.col("copies")).alias("joined_rows"), distinct_labels.alias("estimated_rows"))
+        .groupBy(dataset.tipo_column(), F.col("period").alias("periodo"))
+        .agg(joined_rows.alias("joined_rows"), distinct_labels.alias("estimated_rows"))
     )
 
 
-def export_size_estimate(spark: SparkSession, source: Source, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+def export_size_estimate(
+    spark: SparkSession, source: Source, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
     """Estimate each extract's rows and chunks by month, reading no measure and shuffling no label."""
     require_at_least("chunk size", chunk_size, 1)
     warehouse = Warehouse.open(spark, source)
@@ -90,7 +93,7 @@ def balanced_read_bounds(spark: SparkSession, source: Source, slices: int = 32)
     histogram = union_all(
         warehouse[dataset.fact_table]
         .dropna(subset="product_id")
-        .groupBy(F.lit(dataset.tipo).alias("tipo"), "product_id")
+        .groupBy(dataset.tipo_column(), "product_id")
         .agg(F.count("*").alias("row_count"))
         for dataset in DATASETS
     )

@@ -28,19 +28,9 @@ def _extract_sum(measure: str) -> Column:
     return F.sum(times(F.col(measure), F.col("copies"), AMOUNT_SCALE))
 
 
-def _closing_units(warehouse: Warehouse) -> DataFrame:
-    """Each group's stock in the inventory extract on the last day that the period's extract has."""
-    rows = extract_rows(warehouse, INVENTORY, labels=["group_id", "day_key"])
-    daily = rows.groupBy("period", "group_id", "day_key").agg(F.sum("Cantidad").alias("units"))
-    return daily.groupBy("period", "group_id").agg(
-        F.max("day_key").alias("last_day"), F.max_by("units", "day_key").alias("last_units")
-    )
-
-
-def supplier_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Each supplier group's month: sales, share, reach, closing stock and last month's sales."""
-    warehouse = Warehouse.open(spark, source)
-    sales = (
+def _group_sales(warehouse: Warehouse) -> DataFrame:
+    """Each group's value, units, products and branches in each period of the sales extract."""
+    return (
         labelled_cells(warehouse, SALES)
         .groupBy("period", "group_id", "product_code", "branch_code")
         .agg(_extract_sum("ValorVenta").alias("value"), _extract_sum("Cantidad").alias("units"))
@@ -52,21 +42,40 @@ def supplier_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame
             F.count_distinct("branch_code").alias("branches"),
         )
     )
+
+
+def _group_last_stock(warehouse: Warehouse) -> DataFrame:
+    """Each group's last day in each period of the inventory extract, and its units on that day."""
+    rows = extract_rows(warehouse, INVENTORY, labels=["group_id", "day_key"])
+    daily = rows.groupBy("period", "group_id", "day_key").agg(F.sum("Cantidad").alias("units"))
+    return daily.groupBy("period", "group_id").agg(
+        F.max("day_key").alias("last_day"), F.max_by("units", "day_key").alias("last_units")
+    )
+
+
+def supplier_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Each supplier group's month: sales, share, reach, closing stock and last month's sales.
+
+    Stock closes on the last day that the period's inventory extract has for any group.
+    """
+    warehouse = Warehouse.open(spark, source)
     figures = ["sale_value", "sold_units", "products", "branches"]
-    months = sales.join(_closing_units(warehouse), ["period", "group_id"], "full")
+    months = _group_sales(warehouse).join(_group_last_stock(warehouse), ["period", "group_id"], "full")
     months = with_group_totals(
         materialize(months.withColumns({name: or_zero(name) for name in figures})),
         keys=["period"],
         spread_by="group_id",
         totals={"period_value": (F.sum, "sale_value"), "closing_day": (F.max, "last_day")},
     )
-    month = F.when(matches(F.col("period"), PERIOD_PATTERN), F.expr("int(period) div 100 * 12 + int(period) % 100"))
+    months_since_year_zero = F.expr("int(period) div 100 * 12 + int(period) % 100")
+    month = F.when(matches(F.col("period"), PERIOD_PATTERN), months_since_year_zero)
     month_before = Window.partitionBy("group_id").orderBy(month).rangeBetween(-1, -1)
+    closing_units = F.when(F.col("last_day") == F.col("closing_day"), F.col("last_units"))
     return months.select(
         F.col("period").alias("Periodo"),
         F.col("group_id").alias("ID_PROVEEDOR"),
         *figures,
-        or_zero(F.when(F.col("last_day") == F.col("closing_day"), F.col("last_units"))).alias("closing_units"),
+        or_zero(closing_units).alias("closing_units"),
         F.expr("try_divide(double(sale_value), double(period_value))").alias("value_share"),
         F.when(month.isNotNull(), F.max("sale_value").over(month_before)).alias("previous_value"),
     )
@@ -99,16 +108,17 @@ def supplier_top_products(spark: SparkSession, source: Source, top: int = 10) ->
     product = ["period", "group_id", "product_code"]
     value = F.col("value")
     best_first = F.struct((-value).alias("rank"), "branch_code", value)
-    place = F.row_number().over(Window.partitionBy("period", "group_id").orderBy(F.desc("sale_value"), "product_code"))
+    best_branch = F.min(F.when(F.isnotnull("branch_code"), best_first))
+    by_value = Window.partitionBy("period", "group_id").orderBy(F.desc("sale_value"), "product_code")
     return (
         labelled_cells(Warehouse.open(spark, source), SALES)
         .dropna(subset=["product_code", "ValorVenta"])
         .groupBy(*product, "branch_code")
         .agg(_extract_sum("ValorVenta").alias("value"))
         .groupBy(*product)
-        .agg(F.sum(value).alias("sale_value"), F.min(F.when(F.isnotnull("branch_code"), best_first)).alias("best"))
+        .agg(F.sum(value).alias("sale_value"), best_branch.alias("best"))
         # Spark applies this limit in each task before the shuffle, so no group is gathered whole.
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(by_value))
         .where(F.col("place") <= top)
         .selectExpr(
             "period AS Periodo",
@@ -131,9 +141,11 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("sale_value").alias("sale_value"), F.lit(1).alias("products"))
         .where("sale_value > 0")
     )
-    ranked = running_totals(values, [F.desc("sale_value"), "product_id"], ["sale_value", "products"], ["periodo"])
+    best_first = [F.desc("sale_value"), "product_id"]
+    ranked = running_totals(values, best_first, ["sale_value", "products"], within=["periodo"])
     # At 33 digits, the subtraction and the percentages below keep all ten places.
-    so_far, total = (F.col(name).cast("decimal(33,10)") for name in ("running_sale_value", "total_sale_value"))
+    so_far = F.col("running_sale_value").cast("decimal(33,10)")
+    total = F.col("total_sale_value").cast("decimal(33,10)")
     percent_before = (so_far - F.col("sale_value")) * 100
     classes = [F.when(percent_before < total * limit, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(

@@ -31,18 +31,21 @@ SALES_STOCK_DAILY = f"""
 
 CLOSING_STOCK = f"""
     SELECT strftime(fact_date, '%Y%m') AS periodo, product_id, branch_id, count(*) AS days_seen,
-        min(fact_date) AS first_day, max(fact_date) AS last_day, arg_min(stock_units, fact_date) AS opening_units,
+        min(fact_date) AS first_day, max(fact_date) AS last_day,
+        arg_min(stock_units, fact_date) AS opening_units,
         arg_max(stock_units, fact_date) AS closing_units, avg(stock_units)::DOUBLE AS average_units
     FROM ({DAILY_STOCK}) GROUP BY ALL"""
 
 DAYS_OF_COVER = f"""
     SELECT *,
-        CASE WHEN stock_units <= 0 THEN 0 WHEN sold_28d > 0 THEN 28 * stock_units::DOUBLE / sold_28d END AS cover_days,
+        CASE WHEN stock_units <= 0 THEN 0
+            WHEN sold_28d > 0 THEN 28 * stock_units::DOUBLE / sold_28d END AS cover_days,
         cover_days IS NULL AS dead_stock
     FROM (
         SELECT stock.*, coalesce(sum(sold_units), 0) AS sold_28d
         FROM ({DAILY_STOCK}) stock
-        LEFT JOIN ({_DAILY_SALES}) sales ON sales.product_id = stock.product_id AND sales.branch_id = stock.branch_id
+        LEFT JOIN ({_DAILY_SALES}) sales ON sales.product_id = stock.product_id
+            AND sales.branch_id = stock.branch_id
             AND sales.fact_date BETWEEN stock.fact_date - 27 AND stock.fact_date
         GROUP BY ALL)"""
 
@@ -52,13 +55,16 @@ STOCKOUT_SPELLS = f"""
     starts AS (
         SELECT product_id, branch_id, fact_date, fact_date AS first_day
         FROM out_days
-        ANTI JOIN (SELECT * REPLACE (fact_date + 1 AS fact_date) FROM out_days) USING (product_id, branch_id, fact_date)),
+        ANTI JOIN (SELECT * REPLACE (fact_date + 1 AS fact_date) FROM out_days)
+            USING (product_id, branch_id, fact_date)),
     spells AS (
-        SELECT product_id, branch_id, first_day, max(out_days.fact_date) AS last_day, count(*)::INT AS spell_days,
+        SELECT product_id, branch_id, first_day, max(out_days.fact_date) AS last_day,
+            count(*)::INT AS spell_days,
             min(stock_units) AS lowest_units
         FROM out_days ASOF JOIN starts USING (product_id, branch_id, fact_date) GROUP BY ALL)
     SELECT spells.*, coalesce(stock_units > 0, false) AS restocked
-    FROM spells LEFT JOIN (SELECT *, fact_date - 1 AS last_day FROM stock) USING (product_id, branch_id, last_day)"""
+    FROM spells LEFT JOIN (SELECT *, fact_date - 1 AS last_day FROM stock)
+        USING (product_id, branch_id, last_day)"""
 
 IMPLIED_RECEIPTS = f"""
     WITH stock AS ({DAILY_STOCK}),
@@ -75,7 +81,8 @@ IMPLIED_RECEIPTS = f"""
 
 SUPPLIER_MONTHLY_SCORECARD = f"""
     WITH stock AS (
-        SELECT Periodo, ID_PROVEEDOR, if(day_key = max(day_key) OVER (PARTITION BY Periodo), Cantidad, 0) AS closing
+        SELECT Periodo, ID_PROVEEDOR,
+            if(day_key = max(day_key) OVER (PARTITION BY Periodo), Cantidad, 0) AS closing
         FROM ({inventory_rows(more="day_key")})),
     months AS (
         SELECT Periodo, ID_PROVEEDOR, coalesce(sum(ValorVenta), 0) AS sale_value,
@@ -86,7 +93,8 @@ SUPPLIER_MONTHLY_SCORECARD = f"""
         SELECT strftime(strptime(Periodo, '%Y%m') + INTERVAL 1 MONTH, '%Y%m') AS Periodo, ID_PROVEEDOR,
             sale_value AS previous_value
         FROM months WHERE regexp_full_match(Periodo, '[0-9]{{4}}(0[1-9]|1[0-2])'))
-    SELECT months.*, sale_value::DOUBLE / nullif(sum(sale_value) OVER (PARTITION BY Periodo), 0) AS value_share,
+    SELECT months.*,
+        sale_value::DOUBLE / nullif(sum(sale_value) OVER (PARTITION BY Periodo), 0) AS value_share,
         previous_value
     FROM months LEFT JOIN month_after USING (Periodo, ID_PROVEEDOR)"""
 
@@ -102,9 +110,11 @@ SUPPLIER_TOP_PRODUCTS = f"""
         FROM ({sales_rows()}) WHERE CodProducto IS NOT NULL AND ValorVenta IS NOT NULL GROUP BY ALL),
     best AS (
         FROM branches WHERE COD_SUCURSAL IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY Periodo, ID_PROVEEDOR, CodProducto ORDER BY worth DESC, COD_SUCURSAL) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY Periodo, ID_PROVEEDOR, CodProducto ORDER BY worth DESC, COD_SUCURSAL) = 1)
     SELECT Periodo, ID_PROVEEDOR,
-        row_number() OVER (PARTITION BY Periodo, ID_PROVEEDOR ORDER BY sale_value DESC, CodProducto)::INT AS place,
+        row_number() OVER (PARTITION BY Periodo, ID_PROVEEDOR ORDER BY sale_value DESC, CodProducto)::INT
+            AS place,
         CodProducto, sale_value, COD_SUCURSAL AS best_branch, worth AS best_branch_value
     FROM (SELECT Periodo, ID_PROVEEDOR, CodProducto, sum(worth) AS sale_value FROM branches GROUP BY ALL)
     LEFT JOIN best USING (Periodo, ID_PROVEEDOR, CodProducto)

@@ -37,12 +37,26 @@ def daily_stock(warehouse: Warehouse) -> DataFrame:
 
 def daily_sales_and_stock(warehouse: Warehouse) -> DataFrame:
     """Both fact tables by product, branch and day. They are stacked, not joined: one shuffle does."""
-    keys = ["day_key", *SERIES]
-    sales = warehouse["sales_fact"].selectExpr(*keys, "quantity AS sold_units", "sale_value", "true AS is_sale")
-    stock = warehouse["inventory_fact"].selectExpr(*keys, "quantity AS stock_units", "false AS is_sale")
-    presence = F.when(F.bool_and("is_sale"), "sales_only").when(F.bool_or("is_sale"), "both").otherwise("stock_only")
+    sales = warehouse["sales_fact"].withColumnRenamed("quantity", "sold_units")
+    stock = warehouse["inventory_fact"].withColumnRenamed("quantity", "stock_units")
+    facts = union_all([sales.withColumn("is_sale", F.lit(True)), stock.withColumn("is_sale", F.lit(False))])
     sums = (F.sum(name).alias(name) for name in ("sold_units", "sale_value", "stock_units"))
-    return _by_day(union_all([sales, stock]), *sums, presence.alias("presence"))
+    only_sales, any_sales = F.bool_and("is_sale"), F.bool_or("is_sale")
+    presence = F.when(only_sales, "sales_only").when(any_sales, "both").otherwise("stock_only")
+    return _by_day(facts, *sums, presence.alias("presence"))
+
+
+def recent_sales() -> Column:
+    """The exact ``sold_units`` of the ``COVER_DAYS`` calendar days that end with the row's.
+
+    It is the difference of two running sums, since a sliding frame adds all its rows for each row.
+    """
+
+    def sold_until(offset: int) -> Column:
+        so_far = timeline().rangeBetween(Window.unboundedPreceding, offset)
+        return or_zero(F.sum("sold_units").over(so_far)).cast("decimal(37,10)")
+
+    return sold_until(0) - sold_until(-COVER_DAYS)
 
 
 def sales_stock_daily(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,8 +84,7 @@ def closing_stock(spark: SparkSession, source: Source) -> DataFrame:
 
 def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
     """How many days each day's stock lasts at the last four weeks' sales; without sales it is dead."""
-    sold = sum_over_last_days("sold_units", COVER_DAYS)
-    days = daily_sales_and_stock(Warehouse.open(spark, source)).withColumn("sold_28d", sold)
+    days = daily_sales_and_stock(Warehouse.open(spark, source)).withColumn("sold_28d", recent_sales())
     stock, sold = F.col("stock_units"), F.col("sold_28d")
     cover = F.when(stock <= 0, 0.0).when(sold > 0, COVER_DAYS * stock.cast("double") / sold.cast("double"))
     return days.where(stock.isNotNull()).select(
@@ -79,29 +92,17 @@ def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sum_over_last_days(name: str, days: int) -> Column:
-    """The exact sum of a ten-place decimal over the calendar days that end with the row's.
-
-    It is the difference of two running sums, since a sliding frame adds all its rows for each row.
-    """
-    until_today, until_start = (
-        or_zero(F.sum(name).over(timeline().rangeBetween(Window.unboundedPreceding, end))).cast("decimal(37,10)")
-        for end in (0, -days)
-    )
-    return until_today - until_start
-
-
 def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Every unbroken run of days without stock of a product in a branch. An unknown day ends it."""
     stock = F.col("stock_units")
-    followed_by_stock = (F.lead(stock).over(timeline()) > 0) & (
-        F.datediff(F.lead("fact_date").over(timeline()), "fact_date") == 1
-    )
-    days = daily_stock(Warehouse.open(spark, source)).withColumn("restocked", followed_by_stock.eqNullSafe(True))
+    next_is_tomorrow = F.datediff(F.lead("fact_date").over(timeline()), "fact_date") == 1
+    stock_tomorrow = F.when(next_is_tomorrow, F.lead(stock).over(timeline()))
     # Along consecutive days the date and the row number rise together, so their gap names the run.
     spell = F.unix_date("fact_date") - F.row_number().over(timeline())
     return (
-        days.where(stock <= 0)
+        daily_stock(Warehouse.open(spark, source))
+        .withColumn("restocked", or_zero(stock_tomorrow) > 0)
+        .where(stock <= 0)
         .withColumn("spell", spell)
         .groupBy(*SERIES, "spell")
         .agg(

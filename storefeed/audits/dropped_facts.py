@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefeed.functions.periods import period_label
-from storefeed.operators.joins import Lookup, splittable, union_all
+from storefeed.operators.joins import join_lookup, splittable, union_all
 from storefeed.plans.datasets import DATASETS, INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import keyed_groups, keyed_suppliers, lookup
 from storefeed.session import side_by_side
 from storefeed.sources.warehouse import Source, Warehouse
-from storefeed.storage.scratch import output_folder
+from storefeed.storage.scratch import materialize, output_folder
 from storefeed.storage.tables import VersionedTable
 
 EXPORTED = "exported"
@@ -60,15 +60,18 @@ def _first_stop(links: tuple[Link, ...]) -> Column:
 
 
 def _fact_links(warehouse: Warehouse, dataset: Dataset) -> tuple[Link, ...]:
-    def stacked(kind: str, *parents: Link) -> Link:
-        return Link(kind, f"{kind}_id", lookup(warehouse, kind, *(parent.name for parent in parents)), parents)
+    """The links that start at a dataset's facts, each with all that lies behind it."""
+
+    def stacked(kind: str, *onward: Link) -> Link:
+        return Link(kind, f"{kind}_id", lookup(warehouse, kind), onward)
 
     category = stacked("category", stacked("world")) if dataset.needs_world else stacked("category")
     group = Link("group", "name_key", keyed_groups(warehouse))
     supplier = Link("supplier", "supplier_id", keyed_suppliers(warehouse), (group,))
+    behind_product = (stacked("brand"), stacked("line", category), supplier)
     links = (
         Link("day", "day_key", warehouse["dim_day"], (stacked("month", stacked("year")),)),
-        Link("product", "product_id", warehouse["dim_product"], (stacked("brand"), stacked("line", category), supplier)),
+        Link("product", "product_id", warehouse["dim_product"], behind_product),
         Link("branch", "branch_id", warehouse["dim_branch"], (stacked("format"),)),
         stacked("warehouse"),
     )
@@ -76,12 +79,15 @@ def _fact_links(warehouse: Warehouse, dataset: Dataset) -> tuple[Link, ...]:
 
 
 def fact_outcomes(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """Every fact once, with its ``outcome``: the first link that loses it, or 'exported'."""
+    """Every fact once, with its ``outcome``: the first link that loses it, or 'exported'.
+
+    The links are followed once per key and not per fact, so repeated lookup rows multiply nothing.
+    """
     facts = joined = warehouse[dataset.fact_table]
     links = _fact_links(warehouse, dataset)
-    reaches = side_by_side(warehouse.spark, lambda link: Lookup(link.reach()), links)
+    reaches = side_by_side(warehouse.spark, lambda link: materialize(link.reach()), links)
     for link, reach in zip(links, reaches):
-        joined = reach.join(joined, link.key, "left")
+        joined = join_lookup(joined, reach, link.key, "left")
     return joined.select(*facts.columns, F.lit(list(OUTCOMES))[_first_stop(links)].alias("outcome"))
 
 
@@ -91,8 +97,9 @@ def dropped_fact_audit(spark: SparkSession, source: Source, root: str | None = N
 
     def audit(dataset: Dataset) -> DataFrame:
         facts = fact_outcomes(warehouse, dataset)
-        VersionedTable(spark, f"{root}/dropped/{dataset.fact_table}").replace(facts.where(facts.outcome != EXPORTED))
-        return facts.groupBy(F.lit(dataset.tipo).alias("tipo"), period_label().alias("periodo"), "outcome").agg(
+        quarantine = VersionedTable(spark, f"{root}/dropped/{dataset.fact_table}")
+        quarantine.replace(facts.where(F.col("outcome") != EXPORTED))
+        return facts.groupBy(dataset.tipo_column(), period_label().alias("periodo"), "outcome").agg(
             F.count("*").alias("fact_rows"), F.sum("quantity").cast("decimal(38,10)").alias("quantity")
         )
 

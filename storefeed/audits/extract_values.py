@@ -72,7 +72,11 @@ def reconcile(warehouse: Warehouse, dataset: Dataset, measure_name: str) -> Data
         labelled.groupBy(F.col("period").alias("periodo"), *dataset.row_id())
         .agg(replace(measure, places=scale).over_cells())
         .groupBy("periodo")
-        .agg(F.sum(in_file - value).alias("rounding"), F.sum(in_file).alias("total"), F.count("*").alias("rows"))
+        .agg(
+            F.sum(in_file - value).alias("rounding"),
+            F.sum(in_file).alias("total"),
+            F.count("*").alias("rows"),
+        )
     )
     return facts.join(exported, "periodo", "left").select(
         *facts.columns,
@@ -97,14 +101,18 @@ def inventory_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def _merged_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Each extract row's period and quantity, and for each kind of id whether it holds several."""
-    kinds = {"merged_products": "product_id", "merged_branches": "branch_id", "merged_warehouses": "warehouse_id"}
+    kinds = {
+        "merged_products": "product_id",
+        "merged_branches": "branch_id",
+        "merged_warehouses": "warehouse_id",
+    }
     flags = [
         (F.min(key) != F.max(key) if key in dataset.fact_keys else F.lit(False)).alias(name)
         for name, key in kinds.items()
     ]
     rows = extract_rows(warehouse, dataset, labels=[], more=flags)
     merged = F.expr(" OR ".join(kinds))
-    return rows.groupBy(F.lit(dataset.tipo).alias("tipo"), F.col("period").alias("Periodo")).agg(
+    return rows.groupBy(dataset.tipo_column(), F.col("period").alias("Periodo")).agg(
         F.count("*").alias("extract_rows"),
         *(F.count_if(name).alias(name) for name in kinds),
         F.count_if(merged).alias("merged_rows"),
@@ -118,23 +126,23 @@ def merged_label_audit(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_merged_rows(warehouse, dataset) for dataset in DATASETS)
 
 
+def _known_factors(warehouse: Warehouse) -> DataFrame:
+    """Each ``product_id`` with each usable ``pack_factor`` that the master has for one of its codes."""
+    master = warehouse["product_master"].selectExpr("product_code", "max_factor AS pack_factor")
+    factors = master.where("pack_factor != 0").distinct()
+    codes = warehouse["dim_product"].select("product_id", "product_code").distinct()
+    return codes.join(factors, "product_code").select("product_id", "pack_factor").distinct()
+
+
 def pack_factor_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The products whose facts carry no usable pack factor, or one that the master doesn't know."""
     warehouse = Warehouse.open(spark, source)
-    factors = warehouse["product_master"].where("max_factor != 0").select("product_code", "max_factor").distinct()
-    known = (
-        warehouse["dim_product"]
-        .select("product_id", "product_code")
-        .distinct()
-        .join(factors, "product_code")
-        .select("product_id", F.col("max_factor").alias("pack_factor"), F.lit(True).alias("is_known"))
-        .distinct()
-    )
+    known = _known_factors(warehouse).withColumn("is_known", F.lit(True))
     has_known = known.select("product_id", F.col("is_known").alias("has_known")).distinct()
     used = union_all(
         warehouse[dataset.fact_table]
         .where(F.col("product_id").isNotNull())
-        .groupBy(F.lit(dataset.tipo).alias("tipo"), "product_id", "pack_factor")
+        .groupBy(dataset.tipo_column(), "product_id", "pack_factor")
         .agg(F.count("*").alias("facts"), sum_or_zero("quantity", 10).alias("quantity"))
         for dataset in DATASETS
     )
@@ -161,7 +169,8 @@ def profile_columns(rows: DataFrame, by: str) -> DataFrame:
     """
     names = [name for name in rows.columns if name != by]
     texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
-    values = rows.select(by, *(F.col(name).cast("string") for name in names)).unpivot(by, names, "column_name", "value")
+    as_text = rows.select(by, *(F.col(name).cast("string") for name in names))
+    values = as_text.unpivot(by, names, "column_name", "value")
     value, count, is_text = F.col("value"), F.col("count"), F.col("column_name").isin(texts)
     return (
         values.groupBy(*values.columns)

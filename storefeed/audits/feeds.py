@@ -19,7 +19,7 @@ def _branch_days(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
         .join(warehouse["dim_branch"], "branch_id", "left_semi")
         .groupBy(*facts.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy(F.lit(dataset.tipo).alias("tipo"), "branch_id", F.col("day_key").alias("sent_day"))
+        .groupBy(dataset.tipo_column(), "branch_id", F.col("day_key").alias("sent_day"))
         .agg(
             F.struct(
                 F.sum("copies").alias("fact_rows"),
@@ -62,7 +62,7 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
         warehouse[dataset.fact_table]
         .where(date_of().isNotNull())
         .groupBy(
-            F.lit(dataset.tipo).alias("tipo"),
+            dataset.tipo_column(),
             F.last_day(date_of()).alias("month_end"),
             F.col("loaded_at").cast("date").alias("load_date"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storefeed.functions.measures import or_zero
 from storefeed.functions.text import without
 from storefeed.operators.clusters import cluster_items
-from storefeed.operators.joins import splittable
+from storefeed.operators.joins import join_lookup, splittable
 from storefeed.operators.similarity import close_pairs
 from storefeed.plans.dimensions import keyed_groups, keyed_suppliers
 from storefeed.sources.warehouse import Source, Warehouse
@@ -19,18 +19,18 @@ IGNORED_IN_SPELLING = " '.\r\n"
 BLANK_BARCODES = ("", "0")
 
 
-def _group_counts(suppliers: DataFrame, groups: DataFrame, supplier_key: str, group_key: str, name: str) -> DataFrame:
+def _group_counts(suppliers: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
     """How many groups each supplier's names match. A group has one name, so the counts add up."""
-    counts = groups.groupBy(F.col(group_key).alias(supplier_key)).count()
-    names = suppliers.select("supplier_id", supplier_key).distinct()
-    matched = names.join(splittable(counts), supplier_key, "left")
+    names = suppliers.select("supplier_id", key).distinct()
+    matched = names.join(splittable(groups.groupBy(key).count()), key, "left")
     return matched.groupBy("supplier_id").agg(or_zero(F.sum("count")).alias(name))
 
 
 def supplier_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each supplier's name finds no group, one or several, and the sales that depend on it."""
     warehouse = Warehouse.open(spark, source)
-    suppliers, groups = keyed_suppliers(warehouse).dropna(subset="supplier_id"), keyed_groups(warehouse)
+    suppliers = keyed_suppliers(warehouse).dropna(subset="supplier_id")
+    groups = keyed_groups(warehouse).withColumnRenamed("group_name", "supplier_name")
     sales = warehouse["sales_fact"].groupBy("product_id").agg(F.sum("sale_value").alias("sale_value"))
     products = (
         warehouse["dim_product"]
@@ -44,8 +44,8 @@ def supplier_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     matched = F.col("matched_groups")
     status = F.when(matched == 0, "no_group").when(matched == 1, "one_group").otherwise("several_groups")
     return (
-        _group_counts(suppliers, groups, "name_key", "name_key", "matched_groups")
-        .join(_group_counts(suppliers, groups, "supplier_name", "group_name", "exact_groups"), "supplier_id")
+        _group_counts(suppliers, groups, "name_key", "matched_groups")
+        .join(_group_counts(suppliers, groups, "supplier_name", "exact_groups"), "supplier_id")
         .withColumn("status", status)
         .join(products, "supplier_id", "left")
         .withColumns({name: or_zero(name) for name in ("products", "sale_value")})
@@ -74,7 +74,11 @@ def supplier_group_suggestions(spark: SparkSession, source: Source) -> DataFrame
         .agg(F.min(F.struct("distance", "group_id")).alias("nearest"), F.sum("groups").alias("groups"))
     )
     return unmatched.join(splittable(best), "query", "left").select(
-        "supplier_id", "supplier_name", "nearest.group_id", "nearest.distance", or_zero("groups").alias("candidates")
+        "supplier_id",
+        "supplier_name",
+        "nearest.group_id",
+        "nearest.distance",
+        or_zero("groups").alias("candidates"),
     )
 
 
@@ -83,8 +87,8 @@ def supplier_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     warehouse = Warehouse.open(spark, source)
     by_name = F.concat(F.lit("name "), F.nullif("name_key", F.lit("")))
     by_code = F.concat(F.lit("code "), F.nullifzero("supplier_code").cast("string"))
-    suppliers = keyed_suppliers(warehouse).dropna(subset="supplier_id")
-    members = cluster_items(suppliers.withColumn("link", F.explode(F.array(by_name, by_code))), "supplier_id", "link")
+    links = keyed_suppliers(warehouse).withColumn("link", F.explode(F.array(by_name, by_code)))
+    members = cluster_items(links.dropna(subset="supplier_id"), "supplier_id", "link")
     sizes = members.groupBy("cluster").agg(
         F.min("supplier_id").alias("cluster_id"), F.count_if("is_first").alias("cluster_size")
     )
@@ -95,8 +99,8 @@ def supplier_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("cluster")
         .agg(F.count("*").alias("groups"), F.when(F.count("*") == 1, F.min("group_id")).alias("group_id"))
     )
-    clusters = splittable(sizes.join(groups, "cluster", "left"))
-    return members.where("is_first").join(clusters, "cluster").select(
+    clusters = sizes.join(groups, "cluster", "left")
+    return join_lookup(members.where("is_first"), clusters, "cluster").select(
         "supplier_id", "cluster_id", "cluster_size", or_zero("groups").alias("cluster_groups"), "group_id"
     )
 
@@ -113,4 +117,4 @@ def product_code_clusters(spark: SparkSession, source: Source) -> DataFrame:
         F.count_distinct("barcode").alias("cluster_barcodes"),
     )
     codes = members.where("is_first").select("cluster", "product_code")
-    return codes.join(splittable(clusters), "cluster").drop("cluster")
+    return join_lookup(codes, clusters, "cluster").drop("cluster")

@@ -53,12 +53,16 @@ ORPHAN_KEY_WORKLIST = " UNION ALL ".join(
     for key, table in _KEY_LOOKUPS.items()
 )
 
-_OF_THIS_CODE = "WHERE product_id IN (SELECT product_id FROM dim_product WHERE product_code = codes.product_code)"
+_OF_THIS_CODE = (
+    "WHERE product_id IN (SELECT product_id FROM dim_product WHERE product_code = codes.product_code)"
+)
 
 BARCODE_FANOUT_AUDIT = f"""
     SELECT product_code, inventory_factor, sales_factor, barcodes,
-        (sales_factor - 1) * coalesce((SELECT sum(sale_value) FROM sales_fact {_OF_THIS_CODE}), 0) AS excess_sale_value,
-        (inventory_factor - 1) * (SELECT count(*) FROM inventory_fact {_OF_THIS_CODE}) AS excess_inventory_rows
+        (sales_factor - 1) * coalesce((SELECT sum(sale_value) FROM sales_fact {_OF_THIS_CODE}), 0)
+            AS excess_sale_value,
+        (inventory_factor - 1) * (SELECT count(*) FROM inventory_fact {_OF_THIS_CODE})
+            AS excess_inventory_rows
     FROM (
         SELECT product_code, count(*) AS inventory_factor, count(DISTINCT barcode) AS barcodes
         FROM product_master GROUP BY ALL) codes
@@ -102,7 +106,8 @@ MERGED_LABEL_AUDIT = " UNION ALL ".join(
     SELECT '{tipo}' AS tipo, Periodo, count(*) AS extract_rows, count(*) FILTER (products) AS merged_products,
         count(*) FILTER (branches) AS merged_branches, count(*) FILTER (warehouses) AS merged_warehouses,
         count(*) FILTER (products OR branches OR warehouses) AS merged_rows,
-        coalesce(sum(Cantidad) FILTER (products OR branches OR warehouses), 0)::DECIMAL(38,8) AS merged_cantidad
+        coalesce(sum(Cantidad) FILTER (products OR branches OR warehouses), 0)::DECIMAL(38,8)
+            AS merged_cantidad
     FROM ({rows}) GROUP BY ALL"""
     for tipo, rows in [
         ("ventas", sales_rows(more=f"{_SEVERAL}, false AS warehouses")),
@@ -111,7 +116,8 @@ MERGED_LABEL_AUDIT = " UNION ALL ".join(
 )
 
 SUPPLIER_MATCH_AUDIT = f"""
-    SELECT *, CASE matched_groups WHEN 0 THEN 'no_group' WHEN 1 THEN 'one_group' ELSE 'several_groups' END AS status,
+    SELECT *, CASE matched_groups WHEN 0 THEN 'no_group' WHEN 1 THEN 'one_group'
+        ELSE 'several_groups' END AS status,
         (SELECT count(DISTINCT product_id) FROM dim_product WHERE supplier_id = s.supplier_id) AS products,
         coalesce((
             SELECT sum(sale_value) FROM sales_fact
@@ -127,7 +133,8 @@ PACK_FACTOR_AUDIT = f"""
     WITH known AS (
         SELECT product_id, list(max_factor) AS factors
         FROM dim_product JOIN product_master USING (product_code) WHERE max_factor != 0 GROUP BY ALL)
-    SELECT tipo, product_id, count(*) AS fact_rows, count(*) FILTER (coalesce(pack_factor, 0) = 0) AS unusable_rows,
+    SELECT tipo, product_id, count(*) AS fact_rows,
+        count(*) FILTER (coalesce(pack_factor, 0) = 0) AS unusable_rows,
         count(*) FILTER (pack_factor != 0 AND NOT list_contains(factors, pack_factor)) AS deviating_rows,
         coalesce(sum(quantity) FILTER (coalesce(pack_factor, 0) = 0), 0) AS uncounted_quantity
     FROM ({_BOTH_FACTS}) LEFT JOIN known USING (product_id) WHERE product_id IS NOT NULL
@@ -136,10 +143,16 @@ PACK_FACTOR_AUDIT = f"""
 BRANCH_FEED_CHECK = f"""
     WITH different AS (
         SELECT *, count(*) AS copies
-        FROM ({_BOTH_FACTS}) SEMI JOIN dim_day USING (day_key) SEMI JOIN dim_branch USING (branch_id) GROUP BY ALL),
-    spans AS (SELECT tipo, branch_id, min(day_key) AS first_day, max(day_key) AS last_day FROM different GROUP BY ALL),
-    due AS (SELECT DISTINCT tipo, branch_id, day_key FROM spans JOIN dim_day ON day_key BETWEEN first_day AND last_day)
-    SELECT tipo, branch_id, day_key, coalesce(sum(copies), 0)::BIGINT AS fact_rows, count(copies) AS distinct_rows,
+        FROM ({_BOTH_FACTS}) SEMI JOIN dim_day USING (day_key) SEMI JOIN dim_branch USING (branch_id)
+        GROUP BY ALL),
+    spans AS (
+        SELECT tipo, branch_id, min(day_key) AS first_day, max(day_key) AS last_day
+        FROM different GROUP BY ALL),
+    due AS (
+        SELECT DISTINCT tipo, branch_id, day_key
+        FROM spans JOIN dim_day ON day_key BETWEEN first_day AND last_day)
+    SELECT tipo, branch_id, day_key, coalesce(sum(copies), 0)::BIGINT AS fact_rows,
+        count(copies) AS distinct_rows,
         min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
         CASE WHEN count(copies) = 0 THEN 'missing' WHEN min(copies) > 1 THEN 'doubled' ELSE 'ok' END AS status
     FROM due LEFT JOIN different USING (tipo, branch_id, day_key) GROUP BY ALL"""
@@ -160,7 +173,8 @@ def _profile(name: str) -> str:
     else:
         blanks, longest = f"count(*) FILTER (trim({name}, ' ') = '')", f"max(length({name}))"
     return f"""
-        SELECT Periodo, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_values,
+        SELECT Periodo, '{name}' AS column_name, count(*) AS row_count,
+            count(*) - count({name}) AS null_values,
             count(DISTINCT {name}) AS distinct_values, ({blanks})::BIGINT AS blank_values,
             ({longest})::INT AS max_length
         FROM extracted GROUP BY Periodo"""
@@ -191,7 +205,8 @@ PRODUCT_CODE_CLUSTERS = f"""{_clusters(_CODE_LINKS)}
     SELECT item AS product_code, head AS cluster_code, size AS cluster_size, cluster_barcodes
     FROM clusters
     JOIN (
-        SELECT head, count(DISTINCT link) AS cluster_barcodes FROM clusters JOIN members USING (item) GROUP BY head
+        SELECT head, count(DISTINCT link) AS cluster_barcodes FROM clusters JOIN members USING (item)
+        GROUP BY head
     ) USING (head)"""
 
 _SUPPLIER_LINKS = """

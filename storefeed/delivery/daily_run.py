@@ -82,7 +82,7 @@ class ExportRun:
                 # The report shows the failure, and the next dataset still gets its turn.
                 log.exception("run %s: %s failed", self.run_id, dataset.tipo)
                 reason = f"{type(error).__name__}: {error}"
-                files.publish_json(self._spark, f"{folder}/{dataset.tipo}-failure.json", reason)
+                files.publish_json(self._spark, f"{folder}/failures/{dataset.tipo}.json", reason)
 
     def report(self) -> DataFrame:
         """One row per chunk with its outcome, and a row without a chunk for each failed dataset."""
@@ -125,10 +125,11 @@ class ExportRun:
 
     def _failures(self) -> dict[str, str]:
         """The reason for each dataset that failed in the latest attempt."""
-        folder = f"{self._folder}/attempts/{max(self._attempts(), default='')}"
-        paths = {dataset.tipo: f"{folder}/{dataset.tipo}-failure.json" for dataset in DATASETS}
-        spark = self._spark
-        return {tipo: files.read_json(spark, path) for tipo, path in paths.items() if files.exists(spark, path)}
+        folder = f"{self._folder}/attempts/{max(self._attempts(), default='')}/failures"
+        return {
+            name.removesuffix(".json"): files.read_json(self._spark, f"{folder}/{name}")
+            for name in files.list_names(self._spark, folder)
+        }
 
     def _export(self, dataset: Dataset, folders: Sequence[str]) -> Export:
         return Export(chunk_store(self._spark, self._root, dataset).table, folders)
@@ -136,16 +137,21 @@ class ExportRun:
     def _recorded_export(self, dataset: Dataset) -> Export | None:
         folder = f"{self._folder}/exports/{dataset.tipo}"
         records = files.list_names(self._spark, folder)
-        return self._export(dataset, files.read_json(self._spark, f"{folder}/{records[-1]}")) if records else None
+        if not records:
+            return None
+        return self._export(dataset, files.read_json(self._spark, f"{folder}/{records[-1]}"))
 
     def _complete_export(self, warehouse: Warehouse, dataset: Dataset, attempt: int) -> Export:
         """The run's files of a dataset, which are written anew unless all of them are there."""
-        export = self._recorded_export(dataset)
-        if export is None or not export.is_complete():
-            log.info("run %s: exporting %s of %s", self.run_id, dataset.tipo, self.period)
-            export = export_periods(warehouse, dataset, [self.period], self._root, self.chunk_size, self.started_at)
-            record = f"{self._folder}/exports/{dataset.tipo}/{attempt:06d}.json"
-            files.publish_json(self._spark, record, export.folders)
+        recorded = self._recorded_export(dataset)
+        if recorded and recorded.is_complete():
+            return recorded
+        log.info("run %s: exporting %s of %s", self.run_id, dataset.tipo, self.period)
+        export = export_periods(
+            warehouse, dataset, [self.period], self._root, self.chunk_size, self.started_at
+        )
+        record = f"{self._folder}/exports/{dataset.tipo}/{attempt:06d}.json"
+        files.publish_json(self._spark, record, export.folders)
         return export
 
 

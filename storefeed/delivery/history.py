@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefeed.delivery.receipts import SUCCESS_STATUSES
 from storefeed.functions.periods import period_of
 from storefeed.functions.text import matches
-from storefeed.operators.joins import union_all, with_group_totals
+from storefeed.operators.joins import broadcast_if_small, splittable, union_all, with_group_totals
 from storefeed.operators.ordering import running_totals
 from storefeed.settings import AUTO, PERIOD_PATTERN
 from storefeed.sources.warehouse import Source, Warehouse
@@ -69,13 +69,15 @@ def resend_list(spark: SparkSession, source: Source) -> DataFrame:
     unsent = (
         _attempts(warehouse, "file_name")
         .groupBy(*DELIVERY, "file_name")
-        .agg(F.count("*").alias("attempts"), F.bool_or(succeeded()).alias("delivered"), latest.alias("latest"))
+        .agg(
+            F.count("*").alias("attempts"), F.bool_or(succeeded()).alias("delivered"), latest.alias("latest")
+        )
         .where(~F.col("delivered"))
         .select("*", "latest.*")
     )
     number = [*DELIVERY, "chunk_number"]
     taken = warehouse["upload_log"].where(succeeded()).select(*number, F.lit(True).alias("taken")).distinct()
-    return unsent.join(taken, number, "left").select(
+    return unsent.join(splittable(taken), number, "left").select(
         *DELIVERY,
         "file_name",
         "chunk_number",
@@ -103,7 +105,8 @@ def _checked_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def _valid_runs(warehouse: Warehouse) -> DataFrame:
-    return _checked_runs(warehouse).where("verdict = 'ok'").select("run_id", "site_id", "periodo", "started_at")
+    valid = _checked_runs(warehouse).where("verdict = 'ok'")
+    return valid.select("run_id", "site_id", "periodo", "started_at")
 
 
 def run_settings_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,7 +128,7 @@ def run_settings_check(spark: SparkSession, source: Source) -> DataFrame:
     )
     follows_closely = (F.col("started_at") < F.col("last_before") + one_minute).eqNullSafe(True)
     double_start = (F.col("start") != F.col("first_start")) | follows_closely
-    return runs.join(minutes, ["site_id", "minute"]).select(
+    return runs.join(splittable(minutes), ["site_id", "minute"]).select(
         "run_id", "periodo", "chunk_size", "verdict", double_start.alias("double_start")
     )
 
@@ -139,7 +142,8 @@ def missed_run_report(spark: SparkSession, source: Source) -> DataFrame:
     run_days = _valid_runs(Warehouse.open(spark, source)).select("site_id", day).distinct()
     next_run = F.lead("day").over(Window.partitionBy("site_id").orderBy("day"))
     return (
-        run_days.select("site_id", F.date_add("day", 1).alias("first_day"), F.date_sub(next_run, 1).alias("last_day"))
+        run_days.withColumns({"first_day": F.date_add("day", 1), "last_day": F.date_sub(next_run, 1)})
+        .drop("day")
         .where("first_day <= last_day")
         .withColumn("missed_days", F.datediff("last_day", "first_day") + 1)
         .withColumn("spans_month_end", F.last_day("first_day") <= F.col("last_day"))
@@ -154,9 +158,15 @@ def stale_period_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     last_runs = _valid_runs(warehouse).groupBy("site_id", "periodo").agg(F.max("started_at").alias("moment"))
-    load = [period_of().alias("periodo"), F.col("loaded_at").alias("moment")]
-    sales = warehouse["sales_fact"].groupBy(*load).agg(F.count("*").alias("sales"), F.sum("sale_value").alias("value"))
-    stock = warehouse["inventory_fact"].groupBy(*load).agg(F.count("*").alias("stock"))
+    earliest = broadcast_if_small(last_runs.groupBy("periodo").agg(F.min("moment").alias("earliest")))
+
+    def loads(fact_table: str) -> GroupedData:
+        """The facts that at least one site missed, by month and time of loading."""
+        facts = warehouse[fact_table].withColumns({"periodo": period_of(), "moment": F.col("loaded_at")})
+        return facts.join(earliest, "periodo").where("moment > earliest").groupBy("periodo", "moment")
+
+    sales = loads("sales_fact").agg(F.count("*").alias("sales"), F.sum("sale_value").alias("value"))
+    stock = loads("inventory_fact").agg(F.count("*").alias("stock"))
     # At equal times runs come first, because a load at the very moment of a run is not missed.
     newest_first = [F.desc("moment"), F.asc_nulls_last("site_id"), F.col("sales")]
     timeline = running_totals(

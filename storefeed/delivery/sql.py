@@ -46,7 +46,8 @@ RESEND_LIST = f"""
         QUALIFY NOT bool_or(accepted) OVER same_file
             AND row_number() OVER (same_file ORDER BY sent_at DESC, attempt_id DESC) = 1)
     SELECT *, EXISTS (
-        FROM tried t WHERE accepted AND t.run_id = u.run_id AND t.tipo = u.tipo AND t.chunk_number = u.chunk_number
+        FROM tried t WHERE accepted AND t.run_id = u.run_id AND t.tipo = u.tipo
+            AND t.chunk_number = u.chunk_number
     ) AS number_taken
     FROM unsent u"""
 
@@ -56,11 +57,13 @@ RUN_SETTINGS_CHECK = """
             WHEN regexp_full_match(wanted, '[0-9]{6}') AND right(wanted, 2) BETWEEN '01' AND '12' THEN wanted
         END AS periodo,
         CASE WHEN regexp_full_match(size, '[0-9]+') THEN nullif(try_cast(size AS INT), 0) END AS chunk_size,
-        CASE WHEN periodo IS NULL THEN 'bad_period' WHEN chunk_size IS NULL THEN 'bad_chunk_size' ELSE 'ok' END AS verdict,
-        coalesce(
-            started_at < lag(started_at) OVER (PARTITION BY site_id ORDER BY started_at, run_id) + INTERVAL 60 SECOND,
-            false) AS double_start
-    FROM (SELECT *, trim(period_setting, ' ') AS wanted, trim(chunk_size_setting, ' ') AS size FROM export_runs)"""
+        CASE WHEN periodo IS NULL THEN 'bad_period' WHEN chunk_size IS NULL THEN 'bad_chunk_size'
+            ELSE 'ok' END AS verdict,
+        coalesce(started_at < previous_start + INTERVAL 60 SECOND, false) AS double_start
+    FROM (
+        SELECT *, trim(period_setting, ' ') AS wanted, trim(chunk_size_setting, ' ') AS size,
+            lag(started_at) OVER (PARTITION BY site_id ORDER BY started_at, run_id) AS previous_start
+        FROM export_runs)"""
 
 _VALID_RUNS = f"""
     SELECT run_id, site_id, periodo, started_at
@@ -90,7 +93,8 @@ SUPERSEDED_FILES = f"""
     keepers AS (
         SELECT site_id, periodo, tipo, run_id AS superseded_by, started_at AS kept_start
         FROM runs JOIN ({DELIVERY_REPORT}) USING (run_id) WHERE complete
-        QUALIFY row_number() OVER (PARTITION BY site_id, periodo, tipo ORDER BY started_at DESC, run_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY site_id, periodo, tipo ORDER BY started_at DESC, run_id DESC) = 1)
     SELECT run_id, tipo, file_name, site_id, periodo, superseded_by
     FROM (SELECT DISTINCT run_id, tipo, file_name FROM upload_log)
     JOIN runs USING (run_id) JOIN keepers USING (site_id, periodo, tipo)

@@ -173,10 +173,11 @@ class ChunkStore:
             "chunk_number": F.when((number == last_number) & is_full_or_last, number).otherwise(fault),
             "file_name": F.format_string(FILE_NAME, F.lit(self._file_prefix), stamp, number),
         }
+        declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MANIFEST_SCHEMA)]
         return (
             contents.withColumn("total_chunks", F.count("*").over(Window.partitionBy("periodo", "recipient")))
             .withColumns(details)
-            .select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MANIFEST_SCHEMA)))
+            .select(*declared)
         )
 
 
@@ -190,8 +191,7 @@ def _write_chunks(chunk_size: int, split_by: str | None, rows: DataFrame, path:
     if split_by:
         # Most recipients get one small file, and files cost more than their bytes suggest. Naming
         # the number of tasks keeps Spark from merging them by size.
-        spark = rows.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         folders = [PERIOD_FOLDER, RECIPIENT_FOLDER]
         rows = rows.withColumn(RECIPIENT_FOLDER, column(split_by)).repartition(tasks, *folders, chunk)
     else:

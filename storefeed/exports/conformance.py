@@ -112,7 +112,8 @@ def settle_conversions(rows: DataFrame, types: ExportTypes = PLAIN_TYPES) -> dic
             conversions[name] = convert.micros_of_day(value)
         elif name in types.offset_timestamps:
             read = convert.offset_timestamp(value)
-            conversions[name] = convert.labelled_utc(read.wall_clock) if types.keep_wall_clock else read.instant
+            wall_clock = convert.labelled_utc(read.wall_clock)
+            conversions[name] = wall_clock if types.keep_wall_clock else read.instant
         elif types.promote_timestamps and inferred.get(name) == "timestamp":
             conversions[name] = convert.lenient_timestamp(value)
     return conversions

@@ -122,7 +122,8 @@ def consolidate(folder: DropFolder, recorded_totals: DataFrame, root: str) -> Da
     )
 
     schema = folder.dataset.file_schema().add("chunk_number", "long").add("run_at", "timestamp_ntz")
-    current = VersionedTable(spark, f"{root}/{tipo}_current", Partitioning("period", F.col("Periodo")), schema)
+    by_period = Partitioning("period", F.col("Periodo"))
+    current = VersionedTable(spark, f"{root}/{tipo}_current", by_period, schema)
     (newest,) = runs.where(complete).agg(F.max(F.struct("run_at", "total_chunks"))).first()
     if newest is None:
         return current.read(partitions=[])

@@ -25,9 +25,8 @@ def check_copy(export: Export, copy: DropFolder, root: str, run_at: datetime | N
     """
     content = fingerprint(copy.dataset.file_schema().names)
     keys = ["chunk_number", ROW_NUMBER]
-    both = union_all(
-        [export.rows().select(*keys, content.alias("wanted")), copy.read(run_at).select(*keys, content.alias("found"))]
-    )
+    true_rows = export.rows().select(*keys, content.alias("wanted"))
+    both = union_all([true_rows, copy.read(run_at).select(*keys, content.alias("found"))])
     wanted, copies = F.max("wanted"), F.count("found")
     differs = (F.min("found") != wanted) | (F.max("found") != wanted)
     compared = materialize(

@@ -2,6 +2,8 @@
 
 from storefeed.plans.sql import INVENTORY_EXTRACT, SALES_EXTRACT, inventory_rows, sales_rows
 
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_OFFSET = "(?:Z|([+-])([0-9]{2}):([0-5][0-9]))"
 _TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _UNTYPED = ("attr_a", "attr_b", "attr_c", "attr_d", "attr_e")
 
@@ -14,14 +16,17 @@ def _uuid(name: str) -> str:
 
 
 def _timestamp(name: str) -> str:
-    pattern = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{_TIME})?|[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( {_TIME})?"
+    pattern = f"{_DATE}([ T]{_TIME})?|[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}( {_TIME})?"
     formats = ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%d/%m/%Y", "%d/%m/%Y %H:%M:%S"]
-    parsed = f"try_strptime(trim({name}, ' '), {formats})"
-    return f"CASE WHEN regexp_full_match(trim({name}, ' '), '{pattern}') AND year({parsed}) > 0 THEN {parsed} END"
+    text = f"trim({name}, ' ')"
+    parsed = f"try_strptime({text}, {formats})"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND year({parsed}) > 0 THEN {parsed} END"
 
 
 def _status(source: str, converted: str) -> str:
-    return f"CASE WHEN {source} IS NULL THEN 'missing' WHEN {converted} IS NULL THEN 'invalid' ELSE 'valid' END"
+    return (
+        f"CASE WHEN {source} IS NULL THEN 'missing' WHEN {converted} IS NULL THEN 'invalid' ELSE 'valid' END"
+    )
 
 
 DECIMAL_NARROWING = """
@@ -40,27 +45,32 @@ OFFSET_TIMESTAMP_CONFORMANCE = f"""
     WITH split AS (
         SELECT change_id, unnest(regexp_extract(
             trim(changed_at, ' '),
-            '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[ T]({_TIME})(?:[.]([0-9]{{1,7}}))? ?(?:Z|([+-])([0-9]{{2}}):([0-5][0-9]))$',
+            '^({_DATE})[ T]({_TIME})(?:[.]([0-9]{{1,7}}))? ?{_OFFSET}$',
             ['on_day', 'at_time', 'at_hour', 'fraction', 'direction', 'offset_hh', 'offset_mm']))
         FROM price_changes),
     readings AS (
         SELECT change_id,
             try_cast(on_day || ' ' || at_time || '.' || rpad(fraction, 3, '0') AS TIMESTAMP) AS wall_clock,
-            if(direction = '-', -1, 1) * (('0' || offset_hh)::INT * 60 + ('0' || offset_mm)::INT) AS offset_minutes
+            if(direction = '-', -1, 1) * (('0' || offset_hh)::INT * 60 + ('0' || offset_mm)::INT)
+                AS offset_minutes
         FROM split)
-    SELECT change_id, timezone('UTC', wall_clock - to_minutes(offset_minutes)) AS instant, wall_clock, offset_minutes
+    SELECT change_id, timezone('UTC', wall_clock - to_minutes(offset_minutes)) AS instant, wall_clock,
+        offset_minutes
     FROM price_changes
     LEFT JOIN (FROM readings WHERE year(wall_clock) > 0 AND abs(offset_minutes) <= 840) USING (change_id)"""
 
 TIME_OF_DAY_CONFORMANCE = f"""
     SELECT change_id,
-        CASE WHEN regexp_full_match(trim(cutoff_time, ' '), '([01][0-9]|2[0-3]):[0-5][0-9]|{_TIME}([.][0-9]{{1,7}})?')
-            THEN epoch_us(DATE '1970-01-01' + try_cast(left(trim(cutoff_time, ' '), 15) AS TIME)) END AS micros_of_day,
+        CASE WHEN regexp_full_match(trim(cutoff_time, ' '),
+            '([01][0-9]|2[0-3]):[0-5][0-9]|{_TIME}([.][0-9]{{1,7}})?')
+            THEN epoch_us(DATE '1970-01-01' + try_cast(left(trim(cutoff_time, ' '), 15) AS TIME)) END
+                AS micros_of_day,
         {_status("cutoff_time", "micros_of_day")} AS status
     FROM price_changes"""
 
 LENIENT_TIMESTAMP_PARSE = f"""
-    SELECT change_id, {_timestamp("attr_b")} AS parsed_b, {_timestamp("attr_c")} AS parsed_c FROM price_changes"""
+    SELECT change_id, {_timestamp("attr_b")} AS parsed_b, {_timestamp("attr_c")} AS parsed_c
+    FROM price_changes"""
 
 UNTYPED_COLUMN_INFERENCE = " UNION ALL ".join(
     f"""
@@ -96,13 +106,12 @@ PRODUCT_MASTER_EXPORT = chunked(
 )
 
 _UNTYPED_VALUES = ", ".join(
-    f"if((SELECT export_type FROM inferred WHERE column_name = '{name}') = 'uuid', {_uuid(name)}, {name}) AS {name}"
-    for name in _UNTYPED
+    f"if('{name}' IN (FROM uuid_columns), {_uuid(name)}, {name}) AS {name}" for name in _UNTYPED
 )
 
 TYPED_TABLE_EXPORT = chunked(
     f"""
-    WITH inferred AS ({UNTYPED_COLUMN_INFERENCE})
+    WITH uuid_columns AS (SELECT column_name FROM ({UNTYPED_COLUMN_INFERENCE}) WHERE export_type = 'uuid')
     SELECT price_changes.* REPLACE (
             rounded AS new_price, uuid_text AS row_guid, instant AS changed_at, micros_of_day AS cutoff_time,
             {_UNTYPED_VALUES}),

@@ -1,14 +1,18 @@
 """DuckDB SQL for the rules that the plain-SQL statements of the jobs share."""
 
 PERIOD = "left(day_key::VARCHAR, 6)"
-FACT_DATE = "CASE WHEN day_key BETWEEN 10000000 AND 99999999 THEN try_strptime(day_key::VARCHAR, '%Y%m%d')::DATE END"
+FACT_DATE = (
+    "CASE WHEN day_key BETWEEN 10000000 AND 99999999 THEN try_strptime(day_key::VARCHAR, '%Y%m%d')::DATE END"
+)
 
 
 def case_sum(units: str) -> str:
     """The rounded sum of cases, in whole-number arithmetic because DuckDB divides as doubles."""
     scaled = f"(({units})::DECIMAL(28,4) * 10000)::HUGEINT * 1000000"
     factor = "nullif(pack_factor, 0)::HUGEINT"
-    quotient = f"sign({scaled}) * sign({factor}) * ((2 * abs({scaled}) + abs({factor})) // (2 * abs({factor})))"
+    quotient = (
+        f"sign({scaled}) * sign({factor}) * ((2 * abs({scaled}) + abs({factor})) // (2 * abs({factor})))"
+    )
     return f"round(sum(coalesce({quotient}, 0))::DECIMAL(27,0) * 0.0000000001, 2)::DECIMAL(28,2)"
 
 

@@ -50,7 +50,8 @@ class DeltaFeed:
     def __init__(self, spark: SparkSession, root: str, dataset: Dataset):
         self._dataset = dataset
         self.state = VersionedTable(spark, f"{root}/{dataset.tipo}_state")
-        self.delta = VersionedTable(spark, f"{root}/{dataset.tipo}_delta", Partitioning("period", F.col("Periodo")))
+        by_period = Partitioning("period", F.col("Periodo"))
+        self.delta = VersionedTable(spark, f"{root}/{dataset.tipo}_delta", by_period)
 
     def set_baseline(self, warehouse: Warehouse) -> None:
         """Store the extract of every period as the state that the partner has."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.operators.joins import Lookup
+from storefeed.operators.joins import broadcast_if_small, join_lookup
 from storefeed.plans.dimensions import product_categories
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
@@ -23,10 +23,17 @@ HOLD_OUT_EVERY = 5
 
 def _clues(warehouse: Warehouse) -> DataFrame:
     """Each product's distinct clues as 64-bit hashes: its brand, and its name's words in any case."""
-    words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("product_name", F.lit("")))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    folded_name = F.lower(F.upper(F.coalesce("product_name", F.lit(""))))
+    words = F.regexp_extract_all(folded_name, F.lit(r"[\p{L}\p{N}]+"), 0)
     brand = F.concat(F.lit("brand "), F.col("brand_id").cast("string"))
-    clues = warehouse["dim_product"].select("product_id", F.explode(F.array_append(words, brand)).alias("clue"))
-    return clues.dropna().withColumn("clue", F.xxhash64("clue")).distinct()
+    clue = F.explode(F.array_append(words, brand)).alias("clue")
+    clues = warehouse["dim_product"].select("product_id", clue).dropna()
+    return clues.withColumn("clue", F.xxhash64("clue")).distinct()
+
+
+def _category_with_most(measure: str) -> Column:
+    """The aggregate that picks the category with the greatest measure, the smallest id on a tie."""
+    return F.min(F.struct(-F.col(measure), "category_id"))["category_id"]
 
 
 def _in_millionths(value: Column) -> Column:
@@ -48,24 +55,23 @@ def product_category_prediction(spark: SparkSession, source: Source) -> DataFram
     products = materialize(product_categories(warehouse).withColumn("role", role))
     training = products.where("role = 'train'")
     sizes = training.groupBy("category_id").agg(F.count("*").alias("size"))
-    total, commonest = sizes.agg(F.sum("size"), F.min(F.struct(-F.col("size"), "category_id"))["category_id"]).first()
+    total, commonest = sizes.agg(F.sum("size"), _category_with_most("size")).first()
 
     clues = _clues(warehouse)
     share = F.col("size") / (total or 1)
     counts = clues.join(training, "product_id").groupBy("clue", "category_id").count()
-    evidence = counts.join(sizes, "category_id").select(
+    evidence = counts.join(broadcast_if_small(sizes), "category_id").select(
         "clue",
         "category_id",
         _in_millionths(F.log(share)).alias("prior"),
         _in_millionths(F.log1p(F.col("count") / (SMOOTHING_PRODUCTS * share))).alias("evidence"),
     )
     best = (
-        Lookup(evidence)
-        .join(clues, "clue")
+        join_lookup(clues, materialize(evidence), "clue")
         .groupBy("product_id", "category_id")
         .agg((F.max("prior") + F.sum("evidence")).alias("score"))
         .groupBy("product_id")
-        .agg(F.min(F.struct(-F.col("score"), "category_id"))["category_id"].alias("best"))
+        .agg(_category_with_most("score").alias("best"))
     )
     return products.join(best, "product_id", "left").select(
         "product_id",

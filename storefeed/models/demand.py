@@ -56,6 +56,7 @@ class _MedianModel(NamedTuple):
 
     @property
     def days(self) -> list[int]:
+        """The days of the history on which the chain sold anything."""
         return [day for day in self.traffic if self.origin - self.length < day <= self.origin]
 
     def rate(self) -> Column:
@@ -103,7 +104,8 @@ def demand_forecast(
     )
 
     def days_after(origin: int) -> DataFrame:
-        return products.withColumn("day", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + HORIZON_DAYS))))
+        horizon = F.sequence(F.lit(origin + 1), F.lit(origin + HORIZON_DAYS))
+        return products.withColumn("day", F.explode(horizon))
 
     errors = [
         stable_sum(F.abs(F.col("trial_rates")[position] * model.expected_traffic() - _units_on(day)))

@@ -64,11 +64,12 @@ def _normal_demand(days: DataFrame) -> DataFrame:
         return F.try_divide(F.col(above).cast("double"), F.col(below).cast("double"))
 
     blended_units = or_zero("units") + BORROWED_DAYS * ratio("all_units", "all_exposure")
+    price = F.coalesce(ratio("value", "priced_units"), ratio("all_value", "all_priced_units"))
     return pooled.select(
         *SERIES,
         "normal_days",
         (blended_units / (or_zero("exposure") + BORROWED_DAYS)).alias("daily_demand"),
-        F.coalesce(ratio("value", "priced_units"), ratio("all_value", "all_priced_units")).alias("unit_price"),
+        price.alias("unit_price"),
     )
 
 

@@ -5,7 +5,8 @@ from storefeed.functions.sql import FACT_DATE, lookup_join
 
 KNOWN_CATEGORIES = f"""
     SELECT product_id, min(category_row.lookup_id) AS known_category,
-        CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN product_id % 5 = 0 THEN 'test' ELSE 'train' END AS role
+        CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN product_id % 5 = 0 THEN 'test'
+            ELSE 'train' END AS role
     FROM dim_product
     {lookup_join("line", "line_id", "LEFT")}
     {lookup_join("category", "line_row.parent_id", "LEFT")}
@@ -14,7 +15,8 @@ KNOWN_CATEGORIES = f"""
 PRICE_ELASTICITY = f"""
     WITH days AS (
         SELECT product_id, branch_id, ln(sum(quantity)) AS y, ln(sum(sale_value)::DOUBLE / sum(quantity)) AS x
-        FROM sales_fact WHERE day_key IS NOT NULL AND branch_id IS NOT NULL AND quantity > 0 AND sale_value > 0
+        FROM sales_fact WHERE day_key IS NOT NULL AND branch_id IS NOT NULL AND quantity > 0
+            AND sale_value > 0
         GROUP BY day_key, product_id, branch_id),
     centred AS (
         SELECT product_id, x - avg(x) OVER series AS x, y - avg(y) OVER series AS y
@@ -40,6 +42,7 @@ STOCKOUT_OUTCOMES = f"""
     WITH stock AS ({DAILY_STOCK})
     SELECT product_id, branch_id, fact_date, stock_units, EXISTS (
         FROM stock later
-        WHERE later.product_id = today.product_id AND later.branch_id = today.branch_id AND later.stock_units <= 0
+        WHERE later.product_id = today.product_id AND later.branch_id = today.branch_id
+            AND later.stock_units <= 0
             AND later.fact_date BETWEEN today.fact_date + 1 AND today.fact_date + 7) AS ran_out
     FROM stock today WHERE stock_units > 0 AND fact_date BETWEEN '2024-03-18' AND '2024-03-24'"""

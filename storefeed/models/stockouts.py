@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefeed.analytics.stock import COVER_DAYS, SERIES, daily_sales_and_stock, sum_over_last_days, timeline
+from storefeed.analytics.stock import COVER_DAYS, SERIES, daily_sales_and_stock, recent_sales, timeline
 from storefeed.models.demand import DEFAULT_LAST_KNOWN_DAY, WEEK
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
@@ -46,7 +46,7 @@ def _features() -> dict[str, Column]:
     stock = F.col("stock_units").cast("double")
     so_far = timeline().rangeBetween(Window.unboundedPreceding, 0)
     recent = timeline().rangeBetween(1 - COVER_DAYS, 0)
-    daily_sales = F.greatest(sum_over_last_days("sold_units", COVER_DAYS).cast("double"), F.lit(0.0)) / COVER_DAYS
+    daily_sales = F.greatest(recent_sales().cast("double"), F.lit(0.0)) / COVER_DAYS
     usual_stock = F.greatest(F.avg(stock).over(recent), F.lit(0.0))
     # The small constants keep the ratios steady for slow sellers and short histories.
     share_out = (F.count_if(stock <= 0).over(so_far) + 0.2) / (F.count(stock).over(so_far) + 5)
@@ -75,7 +75,9 @@ def _fit(cells: np.ndarray) -> list[float]:
     return weights.round(6).tolist()
 
 
-def stockout_risk(spark: SparkSession, source: Source, last_known_day: date = DEFAULT_LAST_KNOWN_DAY) -> DataFrame:
+def stockout_risk(
+    spark: SparkSession, source: Source, last_known_day: date = DEFAULT_LAST_KNOWN_DAY
+) -> DataFrame:
     """For each day with stock in the week after ``last_known_day``, the risk and what came of it.
 
     The model learns only from days whose following week is wholly known by ``last_known_day``.

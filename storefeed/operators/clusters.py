@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefeed.operators.joins import with_group_totals
+from storefeed.operators.joins import join_lookup, with_group_totals
 from storefeed.storage.scratch import materialize
 
 # Contraction stops at this many edges, 13 MB of vertex ids, which one task finishes at once.
@@ -40,8 +40,8 @@ def cluster_items(memberships: DataFrame, item: str, link: str, final_edges: int
 
 def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in one column with those that they were merged into, if any."""
-    moved = rows.join(moves.toDF("_from", "_into"), F.col(name) == F.col("_from"), "left")
-    return moved.withColumn(name, F.coalesce("_into", name)).drop("_from", "_into")
+    moved = join_lookup(rows, moves.toDF(name, "_into"), name, "left")
+    return moved.withColumn(name, F.coalesce("_into", name)).select(*rows.columns)
 
 
 def _components(edges: DataFrame, final_edges: int) -> DataFrame:
@@ -61,9 +61,13 @@ def _components(edges: DataFrame, final_edges: int) -> DataFrame:
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Move each vertex to whichever of itself and its neighbours is first in a shuffled order."""
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("vertex"))
+
+    first = F.min(F.least(ranked("a"), ranked("b")))["vertex"]
     both_ways = edges.union(edges.select("b", "a"))
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
-    return both_ways.groupBy(F.col("a").alias("vertex")).agg(F.min(F.least(own, other))["id"].alias("merged_into"))
+    return both_ways.groupBy(F.col("a").alias("vertex")).agg(first.alias("merged_into"))
 
 
 def _finish(edges: DataFrame) -> DataFrame:

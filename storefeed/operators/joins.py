@@ -1,4 +1,4 @@
-"""Joins for keys that may be null or hot."""
+"""Joins for keys that may be null or hot, and broadcasts that check their size first."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from storefeed.storage.scratch import materialize
 
-BROADCAST_ROWS = 2_000_000
-ROWS_PER_SALT = 1_000_000
+BROADCAST_BYTES = 8 * 2**20
+ROWS_PER_SALT = 250_000
 HOT_KEY_SHARE = 1e-4
 GROUP_PARTS = 1024
 
@@ -21,15 +21,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided join in which null equals null. The keys come out once."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that ``others`` lacks, null equal to null.
+
+    An anti join would send all copies of a row to one task. This merges them before the shuffle.
+    """
+    return (
+        union_all([rows, others.withColumn("_seen", F.lit(True))])
+        .groupBy(*rows.columns)
+        .agg(F.max("_seen").alias("_seen"))
+        .where("_seen IS NULL")
+        .drop("_seen")
+    )
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -42,18 +54,10 @@ def with_group_totals(
     cut into at most ``GROUP_PARTS`` parts by ``spread_by``, and only the parts' results meet.
     """
     parted = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_PARTS)))
-    parts = parted.groupBy(*keys, "_part").agg(*(add(value).alias(name) for name, (add, value) in totals.items()))
-    whole = {name: add(name).over(Window.partitionBy(*keys)) for name, (add, _) in totals.items()}
-    return join_null_safe(parted.drop(*totals), parts.withColumns(whole), [*keys, "_part"]).drop("_part")
-
-
-def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct rows that ``others`` lacks, null equal to null.
-
-    An anti join would send all copies of a row to one task. This merges them before the shuffle.
-    """
-    both = union_all([rows, others.withColumn("_seen", F.lit(True))])
-    return both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where("_seen IS NULL").drop("_seen")
+    of_part = [combine(value).alias(name) for name, (combine, value) in totals.items()]
+    of_group = {name: combine(name).over(Window.partitionBy(*keys)) for name, (combine, _) in totals.items()}
+    parts = parted.groupBy(*keys, "_part").agg(*of_part).withColumns(of_group)
+    return join_null_safe(parted.drop(*totals), parts, [*keys, "_part"]).drop("_part")
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -65,26 +69,39 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-class Lookup:
-    """A stored and counted table of a few numeric columns, for rows that can't be aggregated first."""
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which rests on the sizes of the files read, allows a broadcast."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, and whether they are small.
+
+    The estimate for an aggregate or join is often far too high, so such rows are stored to be sure.
+    """
+    if _is_small(rows):
+        return rows, True
+    stored = materialize(rows)
+    return stored, _is_small(stored)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if their size allows it, and otherwise leave them to a shuffle join.
+
+    Adaptive execution would find out too, but only after it had begun to shuffle the other side.
+    """
+    rows, is_small = _measured(rows)
+    return F.broadcast(rows) if is_small else rows
 
-    def __init__(self, rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS):
-        self._rows = materialize(rows)
-        self._is_small = self._rows.count() <= broadcast_rows
 
-    def join(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join rows to the lookup: by broadcast if it is small, or else with hot keys salted."""
-        if self._is_small:
-            return rows.join(F.broadcast(self._rows), key, how)
-        return join_salted(rows, self._rows, key, how)
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows in which a key may be hot to a lookup: broadcast if it is small, or else salted."""
+    lookup, is_small = _measured(lookup)
+    return rows.join(F.broadcast(lookup), key, how) if is_small else join_salted(rows, lookup, key, how)
 
 
 def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """An inner or left-sided shuffle join that spreads each hot key, null too, over enough tasks.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 
 from storefeed.functions.measures import or_zero
 from storefeed.functions.text import column
-from storefeed.operators.joins import join_null_safe
+from storefeed.operators.joins import broadcast_if_small, join_null_safe
 from storefeed.settings import require_at_least
 from storefeed.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ def _number_slices(sliced: DataFrame, keys: Sequence[Column], within: Sequence[s
     rows_before = or_zero(F.sum("_rows").over(_earlier_slices(within)))
     shifts = sizes.select("_slice", *within, (rows_before + 1 - F.col("_first")).alias("_shift"))
     return (
-        join_null_safe(stored, shifts, ["_slice", *within])
+        join_null_safe(stored, broadcast_if_small(shifts), ["_slice", *within])
         .withColumn(ROW_NUMBER, F.col("_place") + F.col("_shift"))
         .drop("_slice", "_table", "_place", "_shift")
     )
@@ -107,7 +107,8 @@ def running_totals(
             kind = DecimalType(37, kind.scale)
         inside = or_zero(F.sum(name).over(so_far))
         running[f"running_{name}"] = F.col(f"running_{name}").cast(kind) + inside.cast(kind)
-    return join_null_safe(stored, offsets, ["_slice", *within]).withColumns(running).drop("_slice", "_table")
+    placed = join_null_safe(stored, broadcast_if_small(offsets), ["_slice", *within])
+    return placed.withColumns(running).drop("_slice", "_table")
 
 
 def even_bounds(histogram: DataFrame, key: str, slices: int, within: Sequence[str] = ()) -> DataFrame:

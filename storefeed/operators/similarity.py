@@ -3,8 +3,10 @@
 A known text is cut into ``SEGMENTS`` even segments. Two edits touch at most two of them, so a
 close text still holds all that lies before, between and after those two, each piece moved by at
 most one place per edit. The join key is a hash of these three pieces. It covers three quarters of
-the text, so a start or ending that many texts share makes no candidates, and the number of keys
-per text does not depend on its length.
+the text, and the number of keys per text does not depend on its length.
+
+Where too many texts share a key all the same, as numbered names do, the two segments that the key
+left out are cut up in the same way, until no key is crowded. No pair is lost on the way.
 """
 
 from __future__ import annotations
@@ -12,47 +14,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefeed.operators.joins import union_all
+from storefeed.storage.scratch import materialize
+
 MAX_EDITS = 2
 SEGMENTS = 8
+# Cutting again makes some 250 keys of each query's one, which pays above about twice as many texts.
+TEXTS_PER_KEY = 500
 
 
-def close_pairs(queries: DataFrame, known: DataFrame) -> DataFrame:
+def close_pairs(queries: DataFrame, known: DataFrame, texts_per_key: int = TEXTS_PER_KEY) -> DataFrame:
     """Every pair of distinct ``query`` and ``known`` values within two edits, with its ``distance``.
 
     Each side has a single text column. An edit inserts, deletes or replaces one code point.
     """
-    probes = _keys(queries.toDF("text"), changes=[-1, 0, 1]).withColumnRenamed("text", "query")
-    entries = _keys(known.toDF("text"), changes=[0]).withColumnRenamed("text", "known")
-    # Spark's size estimate ignores that each text became many keys, so rule out a broadcast.
-    return (
-        probes.join(entries.hint("merge"), "key")
-        .select("query", "known", F.levenshtein("query", "known", MAX_EDITS).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
+    distance = F.levenshtein("query", "known", MAX_EDITS)
+    pairs = candidate_pairs(queries, known, texts_per_key).withColumn("distance", distance)
+    return pairs.where("distance >= 0").distinct()
+
+
+def candidate_pairs(queries: DataFrame, known: DataFrame, texts_per_key: int = TEXTS_PER_KEY) -> DataFrame:
+    """The pairs that share a key, once per key. All pairs within two edits are among them."""
+    probes, entries = (
+        texts.toDF("text").dropna().distinct().selectExpr("text", "text AS rest", "0L AS key")
+        for texts in (queries, known)
     )
+    candidates = []
+    while True:
+        probes, entries = _finer_keys(probes, changes=[-1, 0, 1]), _finer_keys(entries, changes=[0])
+        divisible = entries.where(F.length("rest") > MAX_EDITS)
+        crowded = materialize(divisible.groupBy("key").count().where(F.col("count") > texts_per_key))
+        settled = entries.join(crowded, "key", "left_anti").selectExpr("key", "text AS known")
+        # Spark's size estimate ignores that each text became many keys, so rule out a broadcast.
+        candidates.append(probes.selectExpr("key", "text AS query").join(settled.hint("merge"), "key"))
+        if crowded.isEmpty():
+            return union_all(candidates).drop("key")
+        probes, entries = (
+            materialize(side.join(crowded, "key", "left_semi").distinct()) for side in (probes, entries)
+        )
+
 
+def _finer_keys(texts: DataFrame, changes: list[int]) -> DataFrame:
+    """Extend each ``key`` by all of ``rest`` but two segments, which become the new ``rest``.
 
-def _keys(texts: DataFrame, changes: list[int]) -> DataFrame:
-    """A key for each pair of left-out segments and each change in length that they may have had."""
+    There is a row for each pair of segments and each change in length that they may have had.
+    """
+    first, second, shift = F.col("first"), F.col("second"), F.col("first_change")
     choices = (
-        texts.dropna()
-        .distinct()
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
-        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, F.lit(SEGMENTS - 1))))
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(SEGMENTS - 1))))
         .withColumn("first_change", F.explode(F.lit(changes)))
         .withColumn("second_change", F.explode(F.lit(changes)))
     )
-    first, second, shift = F.col("first"), F.col("second"), F.col("first_change")
     growth = shift + F.col("second_change")
-    known_length = F.length("text") - growth
+    known_length = F.length("rest") - growth
 
     def start(segment: Column) -> Column:
         return F.call_function("div", known_length * segment, F.lit(SEGMENTS)).cast("int")
 
-    def piece(begin: Column, end: Column, moved_by: Column | int) -> Column:
-        return F.substring("text", begin + moved_by + 1, end - begin)
+    def piece(begin: Column, end: Column) -> Column:
+        return F.substring("rest", begin + 1, end - begin)
 
-    before = piece(F.lit(0), start(first), 0)
-    between = piece(start(first + 1), start(second), shift)
-    after = piece(start(second + 1), known_length, growth)
-    return choices.select("text", F.xxhash64(known_length, first, second, before, between, after).alias("key"))
+    opening, closing = start(first), start(second + 1) + growth
+    gap_opening, gap_closing = start(first + 1) + shift, start(second) + shift
+    kept = [piece(F.lit(0), opening), piece(gap_opening, gap_closing), piece(closing, F.length("rest"))]
+    # Two segments with nothing between them are one stretch, wherever in it the edits fell.
+    left_out = F.when(gap_opening == gap_closing, piece(opening, closing)).otherwise(
+        F.concat(piece(opening, gap_opening), piece(gap_closing, closing))
+    )
+    key = F.xxhash64("key", known_length, first, second, *kept)
+    return choices.select("text", left_out.alias("rest"), key.alias("key"))

@@ -83,6 +83,10 @@ class Dataset:
         """Whether a product's category must have a world for its facts to be kept."""
         return "world_name" in self.grain
 
+    def tipo_column(self) -> Column:
+        """The column that marks rows as this dataset's in a report on both."""
+        return F.lit(self.tipo).alias("tipo")
+
     def row_id(self) -> list[Column]:
         """A 128-bit hash of the grain, in two halves, that can stand in for it in a shuffle."""
         return [fingerprint(self.grain, seed).alias(name) for seed, name in enumerate(ROW_ID)]

@@ -16,7 +16,7 @@ from storefeed.functions.conversions import day_first_date
 from storefeed.functions.measures import or_zero
 from storefeed.functions.periods import period_of
 from storefeed.functions.text import name_key, without
-from storefeed.operators.joins import splittable
+from storefeed.operators.joins import broadcast_if_small, splittable
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import output_folder
 from storefeed.storage.tables import VersionedTable
@@ -28,6 +28,9 @@ UNWANTED_IN_NAMES = "'\n"
 # The master columns that tell the variants of one product code apart.
 VARIANT_COLUMNS = ("description", "active", "status_code", "max_factor")
 
+PARENT_KINDS = {"month": "year", "line": "category", "category": "world"}
+PRODUCT_HIERARCHY = ("brand", "line", "category")
+
 
 class Barcodes(Enum):
     """Which rows of the product master a product joins. Each joined row counts its facts again."""
@@ -37,38 +40,33 @@ class Barcodes(Enum):
     PER_PRODUCT = "per_product"
 
 
-def lookup(warehouse: Warehouse, kind: str, parent: str | None = None) -> DataFrame:
-    """One of the stacked lookups, as ``<kind>_id``, ``<kind>_name`` and perhaps ``<parent>_id``."""
+def lookup(warehouse: Warehouse, kind: str) -> DataFrame:
+    """One of the stacked lookups, as ``<kind>_id``, ``<kind>_name`` and its parent's id if it has one."""
     columns = [f"lookup_id AS {kind}_id", f"lookup_name AS {kind}_name"]
-    if parent:
-        columns.append(f"parent_id AS {parent}_id")
+    if kind in PARENT_KINDS:
+        columns.append(f"parent_id AS {PARENT_KINDS[kind]}_id")
     return warehouse["dim_lookup"].where(F.col("kind") == kind).selectExpr(*columns)
 
 
+def with_lookups(rows: DataFrame, warehouse: Warehouse, *kinds: str) -> DataFrame:
+    """Add the names from some of the stacked lookups, in turn, dropping rows that find none."""
+    for kind in kinds:
+        rows = rows.join(broadcast_if_small(lookup(warehouse, kind)), f"{kind}_id")
+    return rows
+
+
 def with_calendar(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the day, month and year labels of ``day_key``, and the day's text read as a date."""
+    """Add the period and the day, month and year labels of ``day_key``, and the day's text as a date."""
     days = warehouse["dim_day"].withColumns(
         {"period": period_of(), "calendar_date": day_first_date(F.col("date_text"))}
     )
-    return (
-        rows.join(days, "day_key")
-        .join(lookup(warehouse, "month", "year"), "month_id")
-        .join(lookup(warehouse, "year"), "year_id")
-    )
+    return with_lookups(rows.join(broadcast_if_small(days), "day_key"), warehouse, "month", "year")
 
 
 def with_branch(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the code, name and store format of ``branch_id``."""
-    return rows.join(warehouse["dim_branch"], "branch_id").join(lookup(warehouse, "format"), "format_id")
-
-
-def with_hierarchy(products: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add a product's brand, line and category, and the ``world_id`` of that category."""
-    return (
-        products.join(lookup(warehouse, "brand"), "brand_id")
-        .join(lookup(warehouse, "line", "category"), "line_id")
-        .join(lookup(warehouse, "category", "world"), "category_id")
-    )
+    branches = broadcast_if_small(warehouse["dim_branch"])
+    return with_lookups(rows.join(branches, "branch_id"), warehouse, "format")
 
 
 def keyed_suppliers(warehouse: Warehouse) -> DataFrame:
@@ -90,13 +88,11 @@ def product_groups(warehouse: Warehouse) -> DataFrame:
 
 def product_categories(warehouse: Warehouse) -> DataFrame:
     """Each ``product_id`` once, with the smallest ``category_id`` that its lines reach, or null."""
-    reached = lookup(warehouse, "line", "category").join(
-        lookup(warehouse, "category"), "category_id", "left_semi"
-    )
+    reached = with_lookups(lookup(warehouse, "line"), warehouse, "category").select("line_id", "category_id")
     return (
         warehouse["dim_product"]
         .where(F.col("product_id").isNotNull())
-        .join(reached, "line_id", "left")
+        .join(broadcast_if_small(reached), "line_id", "left")
         .groupBy("product_id")
         .agg(F.min("category_id").alias("category_id"))
     )
@@ -129,9 +125,9 @@ def product_labels(
     """
     products = warehouse["dim_product"]
     products = products.groupBy(*products.columns).agg(F.count("*").alias("product_rows"))
-    products = with_hierarchy(products, warehouse)
+    products = with_lookups(products, warehouse, *PRODUCT_HIERARCHY)
     if needs_world:
-        products = products.join(lookup(warehouse, "world"), "world_id")
+        products = with_lookups(products, warehouse, "world")
 
     groups = keyed_groups(warehouse)
     if supplier_groups is not None:
@@ -197,8 +193,8 @@ def product_dimension(spark: SparkSession, source: Source, root: str | None = No
     warehouse = Warehouse.open(spark, source)
     worlds = lookup(warehouse, "world").withColumn("has_world", F.lit(True))
     catalogue = (
-        with_hierarchy(warehouse["dim_product"], warehouse)
-        .join(worlds, "world_id", "left")
+        with_lookups(warehouse["dim_product"], warehouse, *PRODUCT_HIERARCHY)
+        .join(broadcast_if_small(worlds), "world_id", "left")
         .join(supplier_dimension(spark, warehouse), "supplier_id")
         .select(
             "product_id",

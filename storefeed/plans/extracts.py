@@ -13,16 +13,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.operators.joins import Lookup
+from storefeed.operators.joins import join_lookup
 from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups
 from storefeed.plans.datasets import INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import (
     Barcodes,
-    lookup,
     product_groups,
     product_labels,
     with_branch,
     with_calendar,
+    with_lookups,
 )
 from storefeed.settings import DEFAULT_CHUNK_SIZE, DEFAULT_PERIOD, resolve_period
 from storefeed.sources.schemas import LOOKUP_TABLES
@@ -40,7 +40,7 @@ def with_labels(
     products = product_labels(warehouse, dataset.barcodes, dataset.needs_world, supplier_groups)
     cells = with_branch(with_calendar(cells.join(products, "product_id"), warehouse), warehouse)
     if "warehouse_id" in dataset.fact_keys:
-        cells = cells.join(lookup(warehouse, "warehouse"), "warehouse_id")
+        cells = with_lookups(cells, warehouse, "warehouse")
     return cells
 
 
@@ -55,7 +55,7 @@ def labelled_cells(
     if supplier_groups is not None:
         # The labels would drop other groups' facts too, but only after they had been shuffled.
         chosen = product_groups(warehouse).where(F.col("group_id").isin(list(supplier_groups)))
-        facts = Lookup(chosen.select("product_id")).join(facts, "product_id", "left_semi")
+        facts = join_lookup(facts, chosen.select("product_id"), "product_id", "left_semi")
     cells = facts.groupBy(*dataset.fact_keys).agg(*(measure.over_facts() for measure in dataset.measures))
     return with_labels(cells, warehouse, dataset, supplier_groups)
 

@@ -70,8 +70,8 @@ def sales_rows(facts: str = "sales_fact", master: str = _VARIANTS, more: str = "
                 THEN try_strptime(date_text, '%d/%m/%Y')::DATE END AS FECHA,
             month_name AS MES, year_name AS ANIO, category_name AS CATEGORIA, product_code AS CodProducto,
             product_name AS PRODUCTO, group_id AS ID_PROVEEDOR, group_name AS DESC_PROVEEDOR,
-            brand_name AS DESC_MARCA, line_name AS DESC_LINEA, branch_name AS Sucursal, format_name AS Formato,
-            branch_code AS COD_SUCURSAL, coalesce(barcode, '0') AS CODIGOBARRAS,
+            brand_name AS DESC_MARCA, line_name AS DESC_LINEA, branch_name AS Sucursal,
+            format_name AS Formato, branch_code AS COD_SUCURSAL, coalesce(barcode, '0') AS CODIGOBARRAS,
             sum(round(quantity, 8))::DECIMAL(28,8) AS Cantidad, {case_sum("case_units")} AS Cajas,
             sum(round(sale_value, 8))::DECIMAL(28,8) AS ValorVenta, {_row_number(grain)}, {more}
         FROM ({_labelled(facts, master)})
@@ -84,8 +84,17 @@ def inventory_rows(facts: str = "inventory_fact", master: str = "product_master"
         day_key, date_text, group_id, group_name, brand_name, line_name, warehouse_row.lookup_name,
         branch_name, category_name, product_code, product_name, month_name, year_name, world_row.lookup_name,
         format_name, branch_code, barcode"""
-    totals = {"StockFisico": "physical_stock", "TCP": "tcp", "CUC": "cuc", "CPC": "cpc", "TUC": "tuc", "Cantidad": "quantity"}
-    sums = ", ".join(f"round(sum(stock.{column}), 2)::DECIMAL(28,2) AS {name}" for name, column in totals.items())
+    totals = {
+        "StockFisico": "physical_stock",
+        "TCP": "tcp",
+        "CUC": "cuc",
+        "CPC": "cpc",
+        "TUC": "tuc",
+        "Cantidad": "quantity",
+    }
+    sums = ", ".join(
+        f"round(sum(stock.{column}), 2)::DECIMAL(28,2) AS {name}" for name, column in totals.items()
+    )
     return f"""
         SELECT period AS Periodo, date_text AS FECHA, group_id AS ID_PROVEEDOR, group_name AS DESC_PROVEEDOR,
             brand_name AS Marca, line_name AS Linea, warehouse_row.lookup_name AS Almacen,

@@ -51,7 +51,8 @@ class LandedFacts:
     def read(self) -> DataFrame:
         """The stored rows of both tables, with their ``outcome`` and ``periodo``."""
         stored = union_all([self.table.read().withColumn("outcome", F.lit(LANDED)), self.quarantine.read()])
-        return stored.withColumn("periodo", F.when(F.col("outcome") == BAD_DAY, NO_PERIOD).otherwise(period_of()))
+        period = F.when(F.col("outcome") == BAD_DAY, NO_PERIOD).otherwise(period_of())
+        return stored.withColumn("periodo", period)
 
 
 def _land(warehouse: Warehouse, root: str, name: str) -> DataFrame:

@@ -34,14 +34,16 @@ class FileStream(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Follow an inbox at an interval such as '5 minutes', or without one until it is drained."""
-        reader = self.spark.readStream.schema(declared_schema(self.source_table)).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(declared_schema(self.source_table))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            reader.parquet(str(inbox))
+            reader.parquet(str(inbox), recursiveFileLookup=True)
             .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(**trigger)

@@ -121,7 +121,10 @@ _NOT_DATES = ["", "42", "03/25/2024", "2023-02-29", "2024-3-5", "2024-03-05\n",
 
 # For each table, its number of rows and the values that each column draws from.
 _MESSY_VALUES = {
-    "sales_fact": (700, dict(_FACT_VALUES, quantity=_FINE_AMOUNTS, case_units=_AMOUNTS, sale_value=_FINE_AMOUNTS)),
+    "sales_fact": (
+        700,
+        dict(_FACT_VALUES, quantity=_FINE_AMOUNTS, case_units=_AMOUNTS, sale_value=_FINE_AMOUNTS),
+    ),
     "inventory_fact": (
         700,
         dict(_FACT_VALUES, warehouse_id=_IDS)
@@ -129,7 +132,11 @@ _MESSY_VALUES = {
     ),
     "dim_day": (
         40,
-        dict(day_key=_DAY_KEYS, date_text=[None, "1/3/2024", "01/03/2024", "31/02/2024", "1/3/24"], month_id=_IDS),
+        dict(
+            day_key=_DAY_KEYS,
+            date_text=[None, "1/3/2024", "01/03/2024", "31/02/2024", "1/3/24"],
+            month_id=_IDS,
+        ),
     ),
     "dim_branch": (
         6,
@@ -184,7 +191,9 @@ _MESSY_VALUES = {
                 "2024-02-30 10:00:00 Z",
                 "2024-03-05 10:00:00",
             ],
-            cutoff_time=[None, "", "00:00", " 07:05:09 ", "23:59:59.9999999", "12:00:00.5", "24:00:00", "7:05"],
+            cutoff_time=[
+                None, "", "00:00", " 07:05:09 ", "23:59:59.9999999", "12:00:00.5", "24:00:00", "7:05"
+            ],
             row_version=[None, b"", b"\x00\xff"],
             remark=[*_LABELS, "long " * 4000],
             attr_a=_UUIDS,
@@ -199,7 +208,9 @@ _MESSY_VALUES = {
             site_id=[1, 2, 3],
             started_at=_MOMENTS,
             period_setting=[None, "auto", "auto", " auto ", "AUTO", "202403", "202402", "202413", "202403\n"],
-            chunk_size_setting=[None, "5", "5", "5", " 007 ", "0", "+5", "2147483647", "2147483648", "9" * 30],
+            chunk_size_setting=[
+                None, "5", "5", "5", " 007 ", "0", "+5", "2147483647", "2147483648", "9" * 30
+            ],
         ),
     ),
     "upload_log": (

@@ -24,7 +24,9 @@ def run_sql(folder, statement):
 def _comparable(table):
     """The table with instants in UTC, sorted by its exact columns and then its floating ones."""
     utc = pa.timestamp("us", "UTC")
-    table = table.cast(pa.schema((f.name, utc if getattr(f.type, "tz", None) else f.type) for f in table.schema))
+    table = table.cast(
+        pa.schema((f.name, utc if getattr(f.type, "tz", None) else f.type) for f in table.schema)
+    )
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in order])
 
@@ -38,7 +40,9 @@ def assert_same_rows(frame, expected):
         found, wanted = actual[name], expected[name]
         if pa.types.is_floating(found.type):
             assert found.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+            np.testing.assert_allclose(
+                found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name
+            )
         elif not found.equals(wanted):
             at = next(position for position, (a, b) in enumerate(zip(found, wanted)) if a != b)
             assert actual.slice(at, 1).to_pylist() == expected.slice(at, 1).to_pylist()

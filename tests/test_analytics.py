@@ -47,7 +47,9 @@ def test_cover_counts_exactly_28_calendar_days(spark, warehouse_of):
     assert values(stock.days_of_cover(spark, warehouse), "sold_28d", "cover_days") == [(14, 20.0)]
 
 
-@pytest.mark.parametrize("second, classes", [("15", "ABC"), ("15.0000000001", "AAC"), ("14.9999999999", "ABB")])
+@pytest.mark.parametrize(
+    "second, classes", [("15", "ABC"), ("15.0000000001", "AAC"), ("14.9999999999", "ABB")]
+)
 def test_class_limits_are_exact(spark, warehouse_of, second, classes):
     facts = [dict(product_id=product, sale_value=value) for product, value in enumerate([80, second, 5])]
     ranked = sales.product_abc_classes(spark, warehouse_of(sales_fact=facts))
@@ -60,7 +62,8 @@ def test_top_products_are_cut_before_the_shuffle(spark, sample):
 
 def test_size_estimates_are_within_five_percent(spark, tables):
     estimated = values(estimates.export_size_estimate(spark, tables))
-    for (*known, estimate, chunks), (*wanted, rows) in zip(estimated, exact(tables, sql.EXACT_EXPORT_SIZES), strict=True):
+    sizes = exact(tables, sql.EXACT_EXPORT_SIZES)
+    for (*known, estimate, chunks), (*wanted, rows) in zip(estimated, sizes, strict=True):
         assert known == wanted
         assert estimate == pytest.approx(rows, rel=0.05, abs=5)
         assert chunks == ceil(estimate / 2500) >= 1
@@ -68,7 +71,8 @@ def test_size_estimates_are_within_five_percent(spark, tables):
 
 def test_reach_estimates_are_within_five_percent(spark, tables):
     estimated = values(estimates.supplier_reach_estimate(spark, tables))
-    for (*known, estimate), (*wanted, pairs) in zip(estimated, exact(tables, sql.EXACT_SUPPLIER_REACH), strict=True):
+    reach = exact(tables, sql.EXACT_SUPPLIER_REACH)
+    for (*known, estimate), (*wanted, pairs) in zip(estimated, reach, strict=True):
         assert known == wanted
         assert estimate == pytest.approx(pairs, rel=0.05, abs=2)
 
@@ -87,7 +91,9 @@ def test_read_bounds_are_the_exact_quantiles(spark, tables):
         ids = exact(tables, f"SELECT product_id FROM {dataset.fact_table} WHERE product_id IS NOT NULL")
         bounds = [ids[ceil(number * len(ids) / 32) - 1][0] for number in range(1, 32)]
         repeats = Counter(bounds)
-        expected += [(dataset.tipo, n, len(ids), bound, repeats[bound] > 1) for n, bound in enumerate(bounds, 1)]
+        expected += [
+            (dataset.tipo, n, len(ids), bound, repeats[bound] > 1) for n, bound in enumerate(bounds, 1)
+        ]
     assert values(estimates.balanced_read_bounds(spark, tables)) == sorted(expected)
 
 

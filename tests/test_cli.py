@@ -41,14 +41,18 @@ def test_an_incomplete_run_fails_until_a_restart_finishes_it(run, source, tmp_pa
 
 def test_exports_from_a_landing_list_their_current_and_obsolete_folders(spark, run, source, root):
     run("land", "--source", source)
-    (first,), (second,) = (run("export", "--landed", root, "--tipo=ventas", "--chunk-size=9") for _ in range(2))
+    (first,), (second,) = (
+        run("export", "--landed", root, "--tipo=ventas", "--chunk-size=9") for _ in range(2)
+    )
     assert values(spark.read.parquet(second), "Cantidad") == [20]
     assert run("folders", "ventas") == [second]
     assert run("folders", "ventas", "--obsolete") == [first.removesuffix("/export_period=202403")]
 
 
 def test_any_table_can_be_exported(spark, run, source):
-    (folder,) = run("table", "tills", f"--input={source}/sales_fact.parquet", "--order-by=day_key", "--chunk-size=2")
+    (folder,) = run(
+        "table", "tills", f"--input={source}/sales_fact.parquet", "--order-by=day_key", "--chunk-size=2"
+    )
     assert values(spark.read.parquet(folder), "RowNum", "product_id") == [(1, 1), (2, 1), (3, 9)]
 
 

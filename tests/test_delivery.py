@@ -11,7 +11,13 @@ from storefeed.delivery import history, rehearsal, sql
 from storefeed.delivery.daily_run import ExportRun, restart_export, run_export
 from storefeed.delivery.endpoint import Endpoint, Response
 from storefeed.delivery.receipts import ReceiptLog
-from storefeed.delivery.rehearsal import REHEARSAL_URL, accept_all, refuse_every_other, requests_seen, stand_in
+from storefeed.delivery.rehearsal import (
+    REHEARSAL_URL,
+    accept_all,
+    refuse_every_other,
+    requests_seen,
+    stand_in,
+)
 from storefeed.exports.extracts import chunk_store
 from storefeed.exports.tables import export_table
 from storefeed.plans.datasets import SALES
@@ -21,7 +27,9 @@ from tests.building import days
 from tests.comparing import against_sql, assert_matches_sql, local, values
 
 CLOCK = datetime(2024, 3, 31, 23, 30)
-CHUNK = dict(tipo="ventas", periodo="202403", chunk_number=2, total_chunks=7, file_name="a.parquet", delivery_key="k")
+CHUNK = dict(
+    tipo="ventas", periodo="202403", chunk_number=2, total_chunks=7, file_name="a.parquet", delivery_key="k"
+)
 
 
 @against_sql(
@@ -57,7 +65,9 @@ class Wire(io.BytesIO):
 
 @pytest.mark.parametrize("status", [200, 302, 500])
 def test_http_posts_a_multipart_form_and_returns_any_status(monkeypatch, status):
-    wire = Wire(b"HTTP/1.1 %d Whatever\r\nLocation: /elsewhere\r\nContent-Length: 3\r\n\r\ns\xc3\xad" % status)
+    wire = Wire(
+        b"HTTP/1.1 %d Whatever\r\nLocation: /elsewhere\r\nContent-Length: 3\r\n\r\ns\xc3\xad" % status
+    )
     monkeypatch.setattr(http.client.HTTPSConnection, "connect", lambda self: setattr(self, "sock", wire))
     content = bytes(range(256)) + b"\r\n--\r\n"
 
@@ -68,8 +78,10 @@ def test_http_posts_a_multipart_form_and_returns_any_status(monkeypatch, status)
     request = BytesParser().parsebytes(message)
     parts = {part.get_param("name", header="Content-Disposition"): part for part in request.get_payload()}
     assert request_line == b"POST /upload HTTP/1.1"
-    assert (request.get_content_type(), request["X-Site"], request["Idempotency-Key"]) == ("multipart/form-data", "7", "k")
-    assert (parts["file"].get_filename(), parts["file"].get_content_type()) == ("a.parquet", "application/octet-stream")
+    assert request.get_content_type() == "multipart/form-data"
+    assert (request["X-Site"], request["Idempotency-Key"]) == ("7", "k")
+    assert parts["file"].get_filename() == "a.parquet"
+    assert parts["file"].get_content_type() == "application/octet-stream"
     assert {name: part.get_payload(decode=True) for name, part in parts.items()} == {
         "file": content,
         "total_chunks": b"7",
@@ -119,7 +131,9 @@ def test_chunks_accepted_before_a_crash_are_not_posted_again(spark, manifest, ro
 
     receipts.deliver(manifest, stand_in(accept_all, journal), attempt=2)
     assert receipts.pending(manifest).isEmpty()
-    assert values(receipts.outcomes(manifest), "chunk_number", "attempt") == [(n, 2 - n % 2) for n in range(1, 13)]
+    assert values(receipts.outcomes(manifest), "chunk_number", "attempt") == [
+        (n, 2 - n % 2) for n in range(1, 13)
+    ]
     assert requests_seen(spark, journal).count() == 12 + 6
 
 
@@ -163,7 +177,9 @@ def test_a_failed_dataset_is_reported_and_a_restart_makes_up_for_it(spark, three
     assert requests_seen(spark, journal).count() == 3
 
 
-def test_lost_files_are_written_anew_and_only_unsent_or_changed_chunks_are_posted(spark, three_days, root, journal):
+def test_lost_files_are_written_anew_and_only_unsent_or_changed_chunks_are_posted(
+    spark, three_days, root, journal
+):
     run = ExportRun.start(spark, root, "auto", 1, CLOCK)
     run.attempt(three_days(1, 2, 3), stand_in(refuse_every_other), datasets=[SALES])
     local(chunk_store(spark, root, SALES).current().manifest().first().path).unlink()

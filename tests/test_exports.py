@@ -53,9 +53,9 @@ def files_of(export):
 def test_each_file_is_one_sorted_chunk_in_the_export_schema(spark, sample, root, dataset):
     export = export_periods(Warehouse.open(spark, sample), dataset, ["auto"], root, 400, CLOCK)
     files = files_of(export)
-    total_rows = sum(content.num_rows for _, content in files)
+    row_numbers = list(range(1, 1 + sum(content.num_rows for _, content in files)))
     for number, (entry, content) in enumerate(files, 1):
-        assert content["RowNum"].to_pylist() == list(range(1, total_rows + 1))[400 * (number - 1) : 400 * number]
+        assert content["RowNum"].to_pylist() == row_numbers[400 * (number - 1) : 400 * number]
         assert (entry.total_chunks, entry.row_count) == (len(files), content.num_rows)
         assert entry.file_name == f"{dataset.file_prefix}_data_20240331_233000_chunk_{number}.parquet"
     assert len(files) > 8
@@ -118,7 +118,9 @@ def test_nested_columns_are_rejected_by_name(spark, root, value):
     assert not local(root).exists()
 
 
-@pytest.mark.parametrize("column, name, chunk_size", [("id", "things", 0), ("id", "../up", 1), ("rownum", "things", 1)])
+@pytest.mark.parametrize(
+    "column, name, chunk_size", [("id", "things", 0), ("id", "../up", 1), ("rownum", "things", 1)]
+)
 def test_bad_table_exports_are_rejected_before_any_write(spark, root, column, name, chunk_size):
     with pytest.raises(ValueError):
         export_table(spark.range(1).toDF(column), name, [column], root, chunk_size)
@@ -136,7 +138,9 @@ def test_rows_with_gaps_in_their_numbers_are_not_published(spark, root):
 def test_typed_files_share_one_schema_and_lost_values_are_kept(spark, warehouse_of, root):
     changes = [
         dict(change_id=1),
-        dict(change_id=2, changed_at="2024-03-05 10:00:00.1239 -05:00", created_at="2024-03-05T10:00:00.000001"),
+        dict(
+            change_id=2, changed_at="2024-03-05 10:00:00.1239 -05:00", created_at="2024-03-05T10:00:00.000001"
+        ),
         dict(change_id=3, row_guid="none", cutoff_time="25:00", new_price="1e17"),
     ]
     setting = spark.conf.get("spark.sql.parquet.outputTimestampType")

@@ -1,5 +1,6 @@
 """The dimensions and the two extracts."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -9,7 +10,14 @@ import pytest
 from storefeed.plans import dimensions, extracts, sql
 from storefeed.plans.datasets import INVENTORY, SALES
 from storefeed.plans.dimensions import Barcodes
-from storefeed.plans.extracts import extract_page, extract_rows, inventory_extract, labelled_cells, sales_extract
+from storefeed.plans.extracts import (
+    extract_page,
+    extract_rows,
+    inventory_extract,
+    labelled_cells,
+    sales_extract,
+)
+from storefeed.session import session_setting
 from storefeed.sources.warehouse import Warehouse
 from tests.building import day_key, days, lookups
 from tests.comparing import against_sql, assert_matches_sql, plan_of, values
@@ -37,10 +45,15 @@ def test_suppliers_match_on_the_name_before_cleaning(spark, warehouse_of):
     names = ["ÁBACO  ", " Ábaco", "Abaco", "D'Sol\r\n", "D'Mar", None]
     warehouse = warehouse_of(
         dim_supplier=[dict(supplier_name=name) for name in names],
-        supplier_group=[dict(group_id=n, group_name=name) for n, name in enumerate(["Ábaco", "D'Sol\r\n", "DMar", None])],
+        supplier_group=[
+            dict(group_id=n, group_name=name) for n, name in enumerate(["Ábaco", "D'Sol\r\n", "DMar", None])
+        ],
     )
     matched = dimensions.supplier_dimension(spark, warehouse)
-    assert values(matched, "group_id", "supplier_name", "supplier_pk") == [(0, "ÁBACO  ", 0), (1, "DSol\r", 0)]
+    assert values(matched, "group_id", "supplier_name", "supplier_pk") == [
+        (0, "ÁBACO  ", 0),
+        (1, "DSol\r", 0),
+    ]
 
 
 def test_a_variant_takes_each_greatest_value_on_its_own(spark, warehouse_of):
@@ -76,13 +89,16 @@ def test_sales_round_each_fact_and_stock_rounds_the_sum(spark, warehouse_of):
     ids=["per variant", "per master row", "per product"],
 )
 def test_master_rows_multiply_facts(warehouse_of, dataset, expected):
-    master = [dict(barcode=barcode) for barcode in (None, "0", "2", "2")] + [dict(barcode="2", status_code="B")]
-    assert values(extract_rows(warehouse_of(product_master=master), dataset), "barcode", "Cantidad") == expected
+    one_variant = [dict(barcode=barcode) for barcode in (None, "0", "2", "2")]
+    warehouse = warehouse_of(product_master=[*one_variant, dict(barcode="2", status_code="B")])
+    assert values(extract_rows(warehouse, dataset), "barcode", "Cantidad") == expected
 
 
 def test_a_billion_matches_are_counted_and_not_produced(warehouse_of):
     copies = [{}] * 1000
-    cells = labelled_cells(warehouse_of(dim_product=copies, dim_supplier=copies, product_master=copies), INVENTORY)
+    cells = labelled_cells(
+        warehouse_of(dim_product=copies, dim_supplier=copies, product_master=copies), INVENTORY
+    )
     assert values(cells, "copies") == [10**9]
 
 
@@ -125,3 +141,12 @@ def test_the_fact_scan_is_filtered_and_pruned(spark, sample):
     assert "GreaterThanOrEqual(day_key,20240300)" in scan
     assert "loaded_at" not in scan
     assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop", "Python"))
+
+
+def test_where_nothing_is_broadcast_unasked_only_growing_tables_are_shuffled(spark, sample):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        labelling = plan_of(labelled_cells(Warehouse.open(spark, sample), INVENTORY))
+        numbering = plan_of(sales_extract(spark, sample))
+    shuffled_on = re.findall(r"SortMergeJoin.*\nLeft keys \[1\]: \[([a-z_]+)", labelling)
+    assert sorted(shuffled_on) == ["name_key", "product_code", "product_id", "supplier_id"]
+    assert "SortMergeJoin" not in numbering

@@ -31,7 +31,9 @@ def test_auto_is_the_month_of_the_clock():
     assert resolve_period("202312", datetime(2024, 3, 31)) == "202312"
 
 
-@pytest.mark.parametrize("period", ["", "AUTO", "2024", "202413", "202400", "202403\n", "２０２４03", None, 202403])
+@pytest.mark.parametrize(
+    "period", ["", "AUTO", "2024", "202413", "202400", "202403\n", "２０２４03", None, 202403]
+)
 def test_malformed_periods_are_rejected(period):
     with pytest.raises(ValueError, match="period"):
         resolve_period(period)
@@ -116,7 +118,12 @@ def test_lenient_timestamps(spark):
 
 
 def test_times_of_day(spark):
-    valid = {"00:00": 0, " 01:02:03 ": 3_723_000_000, "00:00:00.5": 500_000, "23:59:59.9999999": 86_399_999_999}
+    valid = {
+        "00:00": 0,
+        " 01:02:03 ": 3_723_000_000,
+        "00:00:00.5": 500_000,
+        "23:59:59.9999999": 86_399_999_999,
+    }
     invalid = ["24:00:00", "1:02", "10:60", "10:00.5", "10:00:00.", "10:00:00.12345678", ""]
     assert_maps(spark, convert.micros_of_day, valid | dict.fromkeys(invalid))
 

@@ -63,13 +63,21 @@ def test_the_latest_snapshot_wins_in_any_order_of_loads(spark, warehouse_of, roo
     correction = dict(loaded_at="2024-03-09")
     loads = {
         "early": [{}, dict(day_key=20240201), dict(warehouse_id=None)],
-        "late": [dict(correction, quantity=None), dict(correction, quantity=None), dict(correction, quantity=4)],
+        "late": [
+            dict(correction, quantity=None),
+            dict(correction, quantity=None),
+            dict(correction, quantity=4),
+        ],
     }
     inventory = LatestInventory(spark, root)
     for name in order:
         inventory.merge(warehouse_of(inventory_fact=loads[name])["inventory_fact"], Load(name))
 
-    assert values(inventory.read(), "day_key", "quantity") == [(20240201, 10), (20240305, None), (20240305, 4)]
+    assert values(inventory.read(), "day_key", "quantity") == [
+        (20240201, 10),
+        (20240305, None),
+        (20240305, 4),
+    ]
     assert inventory.quarantine.read().count() == 1
     (february,) = inventory.table.current().folders["202402"]
     assert february.startswith(f"v{order.index('early') + 1:06d}")

@@ -1,4 +1,4 @@
-"""Models: what is fixed about their results, their accuracy on held-out data, and their independence of it."""
+"""Models: their fixed columns, their accuracy on held-out data, and that they never see that data."""
 
 import random
 from datetime import date, timedelta
@@ -23,7 +23,9 @@ TEN_WEEKS = [date(2024, 1, 8) + timedelta(offset) for offset in range(70)]
 def until(warehouse, last_day_key):
     """The warehouse without later facts, and with its rows in other partitions."""
     for name in ("sales_fact", "inventory_fact"):
-        warehouse = warehouse.with_table(name, warehouse[name].where(F.col("day_key") <= last_day_key).repartition(5))
+        warehouse = warehouse.with_table(
+            name, warehouse[name].where(F.col("day_key") <= last_day_key).repartition(5)
+        )
     return warehouse
 
 
@@ -64,7 +66,8 @@ def test_the_forecast_learns_weekdays_and_ignores_outliers(spark, warehouse_of):
     facts = [dict(day_key=day_key(day), quantity=2) for day in TEN_WEEKS for _ in range(1 + day.weekday())]
     mistakes = [dict(day_key=20240314, quantity=1_000_000), *[dict(day_key=20240305)] * 500]
     forecast = demand_forecast(spark, warehouse_of(sales_fact=facts + mistakes))
-    assert [units for _, units in values(forecast, "forecast_date", "forecast_units")] == [2, 4, 6, 8, 10, 12, 14] * 2
+    by_date = dict(values(forecast, "forecast_date", "forecast_units"))
+    assert list(by_date.values()) == [2, 4, 6, 8, 10, 12, 14] * 2
 
 
 def test_risks_cover_the_days_with_stock(spark, tables):
@@ -125,12 +128,18 @@ def test_lost_sales_recover_demand_that_was_withheld(spark, warehouse_of):
             sales.append(dict(fact, quantity=demand, sale_value=demand * 2.5))
 
     estimates = lost_sales_estimate(spark, warehouse_of(sales_fact=sales, inventory_fact=stock)).collect()
-    assert {(row.product_id, row.branch_id): row.lost_units for row in estimates} == pytest.approx(withheld, rel=0.15)
+    lost = {(row.product_id, row.branch_id): row.lost_units for row in estimates}
+    assert lost == pytest.approx(withheld, rel=0.15)
     assert all(row.lost_value == pytest.approx(2.5 * row.lost_units) for row in estimates)
 
 
 def test_lost_sales_borrow_from_other_branches_or_stay_unknown(spark, warehouse_of):
-    stock = [{}, dict(branch_id=2, quantity=0), dict(branch_id=3, quantity=-1), dict(product_id=2, quantity=0)]
+    stock = [
+        {},
+        dict(branch_id=2, quantity=0),
+        dict(branch_id=3, quantity=-1),
+        dict(product_id=2, quantity=0),
+    ]
     sales = [{}, dict(branch_id=2, quantity=4), dict(branch_id=3, quantity=25), dict(day_key=None)]
     estimates = lost_sales_estimate(spark, warehouse_of(sales_fact=sales, inventory_fact=stock))
     assert values(estimates, "product_id", "branch_id", "lost_units", "lost_value") == [

@@ -1,6 +1,7 @@
 """The general operators, against brute force."""
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, groupby, product
@@ -8,10 +9,11 @@ from itertools import accumulate, groupby, product
 import pytest
 from pyspark.sql import functions as F
 
+from storefeed.operators import joins
 from storefeed.operators.clusters import cluster_items
-from storefeed.operators.joins import Lookup, join_salted, rows_not_in, splittable, with_group_totals
+from storefeed.operators.joins import join_lookup, join_salted, rows_not_in, splittable, with_group_totals
 from storefeed.operators.ordering import even_bounds, number_groups, number_rows, running_totals
-from storefeed.operators.similarity import close_pairs
+from storefeed.operators.similarity import candidate_pairs, close_pairs
 from storefeed.session import session_setting
 from tests.brute_force import edit_distance
 from tests.comparing import nulls_first, plan_of, values
@@ -45,8 +47,9 @@ def test_row_numbers_follow_the_order_in_each_group(spark, triples, partitions):
 
 
 def test_identical_rows_are_numbered_by_many_tasks(spark):
-    numbered = number_rows(spark.range(0, 80_000, numPartitions=16).select(F.lit("same").alias("label")), ["label"])
-    assert numbered.agg(F.count_distinct("RowNum"), F.min("RowNum"), F.max("RowNum")).first() == (80_000, 1, 80_000)
+    copies = spark.range(0, 80_000, numPartitions=16).select(F.lit("same").alias("label"))
+    numbered = number_rows(copies, ["label"])
+    assert values(numbered, "RowNum") == list(range(1, 80_001))
     assert largest_share(numbered) < 0.3
 
 
@@ -81,7 +84,9 @@ def test_bounds_are_exact_quantiles_and_repeat_a_heavy_key(spark):
 def test_group_totals_equal_a_window(spark, triples):
     rows = spark.createDataFrame(triples, "team int, label string, tie int")
     totals = with_group_totals(rows, ["team"], "tie", {"ties": (F.sum, "tie"), "first": (F.min, "label")})
-    by_window = rows.selectExpr("*", "sum(tie) OVER (PARTITION BY team)", "min(label) OVER (PARTITION BY team)")
+    by_window = rows.selectExpr(
+        "*", "sum(tie) OVER (PARTITION BY team)", "min(label) OVER (PARTITION BY team)"
+    )
     assert values(totals) == values(by_window)
 
 
@@ -106,16 +111,19 @@ def test_salted_joins_equal_plain_ones_and_spread_hot_keys(spark, skewed, no_bro
     assert len({row.task for row in tasks if row.key == 0}) > 2
 
 
-def test_only_a_lookup_within_the_bound_is_broadcast(spark, skewed, no_broadcast):
-    lookup = spark.range(400).toDF("key")
-    small, large = (Lookup(lookup, broadcast_rows=bound).join(skewed, "key") for bound in (400, 399))
-    assert "SortMergeJoin" not in plan_of(small)
-    assert "SortMergeJoin" in plan_of(large)
-    assert values(small) == values(large)
+@pytest.mark.parametrize("keys, join", [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_by_its_true_size(spark, skewed, no_broadcast, monkeypatch, keys, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    lookup = spark.range(100_000).select((F.col("id") % keys).alias("key")).distinct()
+    joined = join_lookup(skewed, lookup, "key")
+    assert re.search(r"\w+Join", plan_of(joined))[0] == join
+    assert values(joined) == values(skewed.join(lookup, "key"))
 
 
 def test_a_hot_key_is_split_in_a_join_with_a_splittable_aggregate(spark, no_broadcast):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id))")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS key", "md5(string(id))"
+    )
     joined = rows.join(splittable(rows.groupBy("key").count()), "key")
     with (
         session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
@@ -152,3 +160,24 @@ def test_close_pairs_misses_nothing(spark):
     expected = sorted((*pair, distance) for pair in near if (distance := edit_distance(*pair)) <= 2)
     sides = (spark.createDataFrame([None, *texts], "string") for texts in (queries, known))
     assert values(close_pairs(*sides)) == expected
+
+
+def test_crowded_keys_are_cut_up_without_losing_a_pair(spark):
+    known = [f"comercialdelnorte{number:05d}sociedadanonima" for number in range(0, 30_000, 2)]
+    queries = [f"comercialdelnorte{number}sociedadanonima" for number in ("123", "2x468", "1234567", "")]
+    sides = [spark.createDataFrame(texts, "string") for texts in (queries, known)]
+    all_pairs = sides[0].toDF("query").crossJoin(sides[1].toDF("known"))
+    expected = all_pairs.withColumn("distance", F.levenshtein("query", "known")).where("distance <= 2")
+
+    assert values(close_pairs(*sides)) == values(expected)
+    assert candidate_pairs(*sides, texts_per_key=len(known)).distinct().count() > 2 * len(known)
+    assert candidate_pairs(*sides).distinct().count() < len(known) / 2
+
+
+def test_cutting_every_key_to_the_end_loses_no_pair(spark):
+    texts = ["".join(letters) for length in range(7) for letters in product("ab", repeat=length)]
+    texts = [f"{text[:2]}shared start{text[2:]}" for text in texts]
+    queries = texts[::9]
+    expected = sorted((*pair, edit_distance(*pair)) for pair in product(queries, texts))
+    sides = (spark.createDataFrame(side, "string") for side in (queries, texts))
+    assert values(close_pairs(*sides, texts_per_key=0)) == [row for row in expected if row[2] <= 2]

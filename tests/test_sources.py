@@ -28,7 +28,9 @@ def test_a_missing_or_mistyped_column_stops_the_landing_before_any_write(spark,
     folder = write_tables(tmp_path)
     branches = arrow_table("dim_branch", [{}]).drop_columns("format_id").set_column(1, "branch_code", [[1]])
     pq.write_table(branches, tmp_path / "dim_branch.parquet")
-    with pytest.raises(SchemaError, match="dim_branch: .*branch_code is bigint, not string.*format_id is missing"):
+    with pytest.raises(
+        SchemaError, match="dim_branch: .*branch_code is bigint, not string.*format_id is missing"
+    ):
         warehouse_landing(spark, folder, root)
     assert not local(root).exists()
 
@@ -36,7 +38,8 @@ def test_a_missing_or_mistyped_column_stops_the_landing_before_any_write(spark,
 def test_landing_again_doubles_nothing_and_months_are_read_alone(spark, warehouse_of, root):
     facts = [{}, {}, dict(day_key=20240201), dict(day_key=20240230, branch_id=None), dict(product_id=None)]
     warehouse = warehouse_of(sales_fact=facts)
-    assert values(warehouse_landing(spark, warehouse, root)) == values(warehouse_landing(spark, warehouse, root))
+    first, second = (values(warehouse_landing(spark, warehouse, root)) for _ in range(2))
+    assert first == second
 
     march = landed_warehouse(spark, root).read("sales_fact", ["202403"])
     assert march.count() == 2
@@ -74,8 +77,8 @@ def test_slices_lose_and_repeat_no_row(spark, messy, database, slices):
 
 
 def test_hot_null_and_far_out_keys_leave_slices_even(spark, database):
-    day = "CASE WHEN id = 1 THEN 9000000000 WHEN id % 3 = 0 THEN 5 WHEN id % 3 = 1 THEN id % 50 END AS FIRST_KEY"
-    spark.range(3000).selectExpr(day, "id AS SECOND_KEY").write.jdbc(database.url, "skewed")
+    key = F.expr("CASE WHEN id = 1 THEN 9000000000 WHEN id % 3 = 0 THEN 5 WHEN id % 3 = 1 THEN id % 50 END")
+    spark.range(3000).select(key, "id").toDF("FIRST_KEY", "SECOND_KEY").write.jdbc(database.url, "skewed")
     rows = DatabaseReader(spark, database, slices=10).read_sliced("skewed", ["first_key", "second_key"])
     assert values(rows, "second_key") == list(range(3000))
     assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) <= 450

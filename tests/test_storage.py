@@ -45,7 +45,9 @@ def test_a_load_is_applied_once(spark, table):
 
 def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, table):
     with pytest.raises(Exception, match="stopped"):
-        table.merge(spark.range(5), lambda rows: rows.where("assert_true(id < 8, 'stopped') IS NULL"), Load("a"))
+        table.merge(
+            spark.range(5), lambda rows: rows.where("assert_true(id < 8, 'stopped') IS NULL"), Load("a")
+        )
     assert values(table.read()) == list(range(30))
     table.merge(spark.range(5), lambda rows: rows.where("id % 2 = 0").distinct(), Load("a"))
     assert values(table.read()) == [0, 2, 4, 6, 8, *range(10, 30)]
@@ -77,6 +79,8 @@ def test_temporary_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -86,7 +86,10 @@ def test_current_stock_takes_corrections_but_no_earlier_day(spark, root, feed):
     feed(stream, [{}, dict(branch_id=-2), dict(day_key=20240332), dict(day_key=20240306, quantity=None)])
     late = dict(loaded_at="2024-04-01", quantity=3)
     stock = feed(stream, [dict(late, day_key=20240304), dict(late, branch_id=-2)])
-    assert values(stock, "branch_id", "stock_date", "quantity") == [(-2, date(2024, 3, 5), 3), (1, date(2024, 3, 5), 10)]
+    assert values(stock, "branch_id", "stock_date", "quantity") == [
+        (-2, date(2024, 3, 5), 3),
+        (1, date(2024, 3, 5), 10),
+    ]
 
 
 def test_a_delivery_that_turns_out_longer_is_withdrawn_until_whole(spark, root, feed):
