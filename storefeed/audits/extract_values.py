@@ -11,9 +11,11 @@ from pyspark.sql.types import DecimalType, StringType
 from storefeed.functions.measures import AMOUNT_SCALE, EXPORT_DECIMAL, or_zero, sum_or_zero, times
 from storefeed.functions.periods import period_label
 from storefeed.operators.joins import union_all
-from storefeed.plans.datasets import DATASETS, INVENTORY, SALES, Dataset
+from storefeed.operators.ordering import ROW_NUMBER, number_groups
+from storefeed.plans.datasets import DATASETS, INVENTORY, ROW_ID, SALES, Dataset
 from storefeed.plans.dimensions import VARIANT_COLUMNS
-from storefeed.plans.extracts import extract_rows, with_labels
+from storefeed.plans.extracts import extract_rows, labelled_cells, with_labels
+from storefeed.settings import DEFAULT_PERIOD, resolve_period
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
 
@@ -99,8 +101,25 @@ def inventory_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return reconcile(Warehouse.open(spark, source), INVENTORY, "Cantidad")
 
 
+def sales_row_sources(spark: SparkSession, source: Source, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Trace each ``RowNum`` of a month's sales extract back to the facts behind it.
+
+    One row per extract row, product id and branch id, with those facts' own quantity and value and
+    the number of times that the extract counts them. This answers a partner who disputes a row.
+    """
+    cells = labelled_cells(Warehouse.open(spark, source), SALES, [resolve_period(period)])
+    numbered = number_groups(cells, SALES.grain, [F.count("*").alias("cells")], within=["period"])
+    sources = cells.groupBy(*SALES.row_id(), *SALES.fact_keys).agg(
+        F.max("Cantidad").cast("decimal(28,8)").alias("quantity"),
+        F.max("ValorVenta").cast("decimal(28,8)").alias("sale_value"),
+        F.sum("copies").alias("times_counted"),
+    )
+    rows = numbered.select(*SALES.row_id(), F.col("period").alias("Periodo"), ROW_NUMBER)
+    return rows.join(sources, list(ROW_ID)).drop(*ROW_ID)
+
+
 def _merged_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """Each extract row's period and quantity, and for each kind of id whether it holds several."""
+    """One dataset's counts. A row holds several ids of a kind if their least and greatest differ."""
     kinds = {
         "merged_products": "product_id",
         "merged_branches": "branch_id",

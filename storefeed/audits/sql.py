@@ -99,6 +99,17 @@ INVENTORY_RECONCILIATION = _reconciliation(
     "inventory_fact", "quantity", inventory_rows("facts", more=_BEHIND_THE_ROW), "Cantidad"
 )
 
+SALES_ROW_SOURCES = f"""
+    WITH facts AS MATERIALIZED (SELECT *, row_number() OVER () AS fact_id FROM sales_fact),
+    uses AS (
+        SELECT Periodo, RowNum, unnest(fact_ids) AS fact_id
+        FROM ({sales_rows("facts", more="list(fact_id) AS fact_ids")}) WHERE Periodo = '202403')
+    SELECT Periodo, RowNum, day_key, product_id, branch_id,
+        sum(round(quantity, 8))::DECIMAL(28,8) AS quantity,
+        sum(round(sale_value, 8))::DECIMAL(28,8) AS sale_value, times_counted
+    FROM (SELECT *, count(*) AS times_counted FROM uses GROUP BY ALL) JOIN facts USING (fact_id)
+    GROUP BY ALL"""
+
 _SEVERAL = "count(DISTINCT product_id) > 1 AS products, count(DISTINCT branch_id) > 1 AS branches"
 
 MERGED_LABEL_AUDIT = " UNION ALL ".join(

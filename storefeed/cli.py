@@ -31,6 +31,8 @@ from storefeed.storage.tables import Load, VersionedTable
 from storefeed.streaming.deliveries import CompletionStream
 from storefeed.streaming.facts import CurrentStockStream, IngestStream, SnapshotStream, SupplierSalesStream
 
+log = logging.getLogger("storefeed")
+
 PASSWORD_VARIABLE = "STOREFEED_DB_PASSWORD"
 
 MERGED_TABLES = {"sales_totals": SalesTotals, "latest_inventory": LatestInventory}
@@ -42,13 +44,14 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 def daily(spark: SparkSession, args: Namespace) -> int:
     """Export a month of sales and stock and post every file; exit with 1 unless all arrived."""
-    warehouse = _warehouse(spark, args)
-    return _conclude(run_export(warehouse, args.period, args.chunk_size, args.root, _endpoint(args)))
+    root, endpoint = _destination(args)
+    return _conclude(run_export(_warehouse(spark, args), args.period, args.chunk_size, root, endpoint))
 
 
 def restart(spark: SparkSession, args: Namespace) -> int:
     """Finish a daily run, posting only what has not arrived; exit with 1 unless all has."""
-    return _conclude(restart_export(_warehouse(spark, args), args.root, _endpoint(args), args.run))
+    root, endpoint = _destination(args)
+    return _conclude(restart_export(_warehouse(spark, args), root, endpoint, args.run))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +104,8 @@ def folders(spark: SparkSession, args: Namespace) -> None:
     """List a stored table's current folders, or those that a retention job may remove."""
     stored = VersionedTable(spark, f"{args.root}/{args.name}")
     if args.obsolete:
-        print(*stored.obsolete_folders(), sep="\n")
+        for folder in stored.obsolete_folders():
+            print(folder)
     else:
         _print_folders(stored, stored.current().folders_of())
 
@@ -118,8 +122,11 @@ def _conclude(run: ExportRun) -> int:
     return 0 if all(dataset.complete for dataset in datasets) else 1
 
 
-def _endpoint(args: Namespace) -> Endpoint:
-    return stand_in() if args.rehearse else Endpoint(args.endpoint, connections=args.connections)
+def _destination(args: Namespace) -> tuple[str, Endpoint]:
+    """A run's root and endpoint. Rehearsals are kept apart, so their receipts never pass for real."""
+    if args.rehearse:
+        return f"{args.root}/rehearsal", stand_in()
+    return args.root, Endpoint(args.endpoint, connections=args.connections)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -133,7 +140,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     elif args.server and args.database:
         database = Database.sql_server(args.server, args.database, *login, args.encrypt, args.trust)
     else:
-        raise SystemExit("name the tables with --source, --landed, --jdbc-url, or --server and --database")
+        raise ValueError("name the tables with --source, --landed, --jdbc-url, or --server and --database")
     names = json.loads(args.tables.read_text()) if args.tables else None
     return DatabaseReader(spark, database, args.slices).warehouse(names)
 
@@ -158,7 +165,7 @@ def _endpoint_arguments() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--endpoint", help="the URL to which chunk files are posted")
-    where.add_argument("--rehearse", action="store_true", help="post to a stand-in that needs no network")
+    where.add_argument("--rehearse", action="store_true", help="post to a stand-in, under <root>/rehearsal")
     parser.add_argument("--connections", type=int, help="posts under way at once; 1 keeps their order")
     return parser
 
@@ -208,8 +215,14 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status."""
+    """Run a command. The exit status is 0, 1 for a run that needs a restart, or 2 for any other failure."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("storefeed").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (ValueError, FileNotFoundError) as error:
+        log.error("%s", error)
+    except Exception:
+        log.exception("%s failed", args.command.__name__)
+    return 2

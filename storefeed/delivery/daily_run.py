@@ -32,7 +32,7 @@ class ExportRun:
     def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
         self._spark = spark
         self._root = files.qualified(spark, root)
-        self.run_id = run_id or max(files.list_names(spark, f"{self._root}/_runs"), default="")
+        self.run_id = run_id or files.last_name(spark, f"{self._root}/_runs") or ""
         self._folder = f"{self._root}/_runs/{self.run_id}"
         if not files.exists(spark, f"{self._folder}/settings.json"):
             raise FileNotFoundError(f"there is no run at {self._folder}")
@@ -71,7 +71,7 @@ class ExportRun:
         datasets: Sequence[Dataset] = DATASETS,
     ) -> None:
         """Do what is still missing, one dataset after the other. ``clock`` only dates the attempt."""
-        attempt = len(self._attempts()) + 1
+        attempt = self._last_attempt() + 1
         folder = f"{self._folder}/attempts/{attempt:06d}"
         files.publish_json(self._spark, f"{folder}/started.json", (clock or datetime.now()).isoformat())
         for dataset in datasets:
@@ -120,12 +120,12 @@ class ExportRun:
             )
         )
 
-    def _attempts(self) -> list[str]:
-        return files.list_names(self._spark, f"{self._folder}/attempts")
+    def _last_attempt(self) -> int:
+        return int(files.last_name(self._spark, f"{self._folder}/attempts") or 0)
 
     def _failures(self) -> dict[str, str]:
         """The reason for each dataset that failed in the latest attempt."""
-        folder = f"{self._folder}/attempts/{max(self._attempts(), default='')}/failures"
+        folder = f"{self._folder}/attempts/{self._last_attempt():06d}/failures"
         return {
             name.removesuffix(".json"): files.read_json(self._spark, f"{folder}/{name}")
             for name in files.list_names(self._spark, folder)
@@ -136,10 +136,8 @@ class ExportRun:
 
     def _recorded_export(self, dataset: Dataset) -> Export | None:
         folder = f"{self._folder}/exports/{dataset.tipo}"
-        records = files.list_names(self._spark, folder)
-        if not records:
-            return None
-        return self._export(dataset, files.read_json(self._spark, f"{folder}/{records[-1]}"))
+        record = files.last_name(self._spark, folder)
+        return self._export(dataset, files.read_json(self._spark, f"{folder}/{record}")) if record else None
 
     def _complete_export(self, warehouse: Warehouse, dataset: Dataset, attempt: int) -> Export:
         """The run's files of a dataset, which are written anew unless all of them are there."""

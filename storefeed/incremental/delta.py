@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.plans.datasets import ROW_ID, SALES, Dataset
+from storefeed.plans.datasets import INVENTORY, ROW_ID, SALES, Dataset
 from storefeed.plans.extracts import extract_rows
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import output_folder
@@ -69,6 +69,13 @@ class DeltaFeed:
         return changes
 
 
+def _export_delta(warehouse: Warehouse, dataset: Dataset, root: str | None, since: datetime) -> DataFrame:
+    feed = DeltaFeed(warehouse.spark, output_folder(warehouse.spark, root), dataset)
+    if not feed.state.current().number:
+        feed.set_baseline(warehouse.as_of(since))
+    return feed.advance(warehouse)
+
+
 def sales_delta_export(
     spark: SparkSession, source: Source, root: str | None = None, since: datetime = DEFAULT_BASELINE_CLOCK
 ) -> DataFrame:
@@ -77,10 +84,13 @@ def sales_delta_export(
     Where there is none yet, the facts loaded before ``since`` give the first state. Deletions only
     arise if facts are withdrawn or labels change between two calls.
     """
-    warehouse = Warehouse.open(spark, source)
-    feed = DeltaFeed(spark, output_folder(spark, root), SALES)
-    if not feed.state.current().number:
-        feed.set_baseline(warehouse.as_of(since))
-    return feed.advance(warehouse).withColumnsRenamed(
+    return _export_delta(Warehouse.open(spark, source), SALES, root, since).withColumnsRenamed(
         {"old_Cantidad": "old_cantidad", "old_Cajas": "old_cajas", "old_ValorVenta": "old_valor_venta"}
     )
+
+
+def inventory_delta_export(
+    spark: SparkSession, source: Source, root: str | None = None, since: datetime = DEFAULT_BASELINE_CLOCK
+) -> DataFrame:
+    """Export the stock rows that are new or changed, as ``sales_delta_export`` does for sales."""
+    return _export_delta(Warehouse.open(spark, source), INVENTORY, root, since)

@@ -1,20 +1,30 @@
-"""The sales delta as plain DuckDB SQL, against which the Spark job is tested."""
+"""The deltas as plain DuckDB SQL, against which the Spark jobs are tested."""
 
-from storefeed.plans.sql import sales_rows
+from collections.abc import Callable
 
-_EARLIER_FACTS = "(FROM sales_fact WHERE loaded_at < '2024-03-15')"
-_HIDDEN_KEYS = "day_key, barcode, date_text"
-_SAME_ROW = " AND ".join(
-    f"now.{key} IS NOT DISTINCT FROM was.{key}"
-    for key in """day_key date_text MES ANIO CATEGORIA CodProducto PRODUCTO ID_PROVEEDOR DESC_PROVEEDOR
-        DESC_MARCA DESC_LINEA Sucursal Formato COD_SUCURSAL barcode""".split()
+from storefeed.plans.datasets import INVENTORY, SALES, Dataset
+from storefeed.plans.sql import inventory_rows, sales_rows
+
+_HIDDEN_KEYS = ("day_key", "barcode", "date_text")
+
+
+def _delta(dataset: Dataset, rows: Callable[..., str], old_names: dict[str, str]) -> str:
+    hidden = ", ".join(_HIDDEN_KEYS)
+    earlier = rows(f"(FROM {dataset.fact_table} WHERE loaded_at < '2024-03-15')", more=hidden)
+    same_row = (f"now.{key} IS NOT DISTINCT FROM was.{key}" for key in (*_HIDDEN_KEYS, *dataset.labels))
+    changed = (f"now.{measure} IS DISTINCT FROM was.{measure}" for measure in old_names)
+    old_measures = (f"was.{measure} AS {name}" for measure, name in old_names.items())
+    return f"""
+        SELECT if(was.RowNum IS NULL, 'insert', 'update') AS change_type, now.day_key, now.barcode,
+            now.* EXCLUDE (RowNum, {hidden}), {", ".join(old_measures)}
+        FROM ({rows(more=hidden)}) now LEFT JOIN ({earlier}) was ON {" AND ".join(same_row)}
+        WHERE was.RowNum IS NULL OR {" OR ".join(changed)}"""
+
+
+SALES_DELTA_EXPORT = _delta(
+    SALES, sales_rows, {"Cantidad": "old_cantidad", "Cajas": "old_cajas", "ValorVenta": "old_valor_venta"}
 )
 
-SALES_DELTA_EXPORT = f"""
-    SELECT if(was.RowNum IS NULL, 'insert', 'update') AS change_type, now.day_key, now.barcode,
-        now.* EXCLUDE (RowNum, {_HIDDEN_KEYS}),
-        was.Cantidad AS old_cantidad, was.Cajas AS old_cajas, was.ValorVenta AS old_valor_venta
-    FROM ({sales_rows(more=_HIDDEN_KEYS)}) now
-    LEFT JOIN ({sales_rows(_EARLIER_FACTS, more=_HIDDEN_KEYS)}) was ON {_SAME_ROW}
-    WHERE was.RowNum IS NULL OR now.Cantidad IS DISTINCT FROM was.Cantidad
-        OR now.Cajas IS DISTINCT FROM was.Cajas OR now.ValorVenta IS DISTINCT FROM was.ValorVenta"""
+INVENTORY_DELTA_EXPORT = _delta(
+    INVENTORY, inventory_rows, {measure.name: f"old_{measure.name}" for measure in INVENTORY.measures}
+)

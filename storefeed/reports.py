@@ -12,6 +12,7 @@ from storefeed.plans import dimensions, extracts
 STORING_REPORTS = (
     dimensions.product_dimension,
     delta.sales_delta_export,
+    delta.inventory_delta_export,
     dropped_facts.dropped_fact_audit,
     estimates.supplier_reach_estimate,
 )

@@ -85,7 +85,9 @@ class Warehouse:
         rows = self._reader(name, periods)
         check_schema(name, rows.schema)
         declared = declared_schema(name).names
-        return rows if rows.columns == declared else rows.select(*declared)
+        if rows.columns != declared:
+            rows = rows.toDF(*map(str.lower, rows.columns)).select(*declared)
+        return rows
 
 
 Source = str | os.PathLike | Warehouse

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -29,13 +31,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    """A folder's entries in the order of their names, without hidden ones; none if it is missing."""
+    system, pattern = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/[^._]*")
+    return system.globStatus(pattern)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    """The sorted names in a folder, without hidden ones."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+
+
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The last of a folder's names, if it has any. The others never leave the JVM."""
+    entries = _entries(spark, folder)
+    return entries[-1].getPath().getName() if entries else None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

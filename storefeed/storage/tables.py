@@ -90,10 +90,8 @@ class VersionedTable:
 
     def current(self) -> Commit:
         """The latest commit."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        if not names:
-            return Commit()
-        return Commit(**files.read_json(self.spark, f"{self.path}/_commits/{names[-1]}"))
+        name = files.last_name(self.spark, f"{self.path}/_commits")
+        return Commit(**files.read_json(self.spark, f"{self.path}/_commits/{name}")) if name else Commit()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later writes don't change the result."""

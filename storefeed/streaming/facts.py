@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storefeed.exports.extracts import chunk_store, in_export_types
 from storefeed.functions.measures import amount
-from storefeed.functions.periods import clock_reading, date_of
+from storefeed.functions.periods import clock_reading, date_of, period_of
 from storefeed.operators.joins import rows_not_in
 from storefeed.plans.datasets import SALES, Dataset
 from storefeed.plans.dimensions import product_groups
@@ -62,17 +62,14 @@ class IngestStream(FileStream):
         A repeat has the month and load time of its original, so only stored rows that share the
         batch's months and span of load times are read.
         """
-        span = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        months, *span = batch.agg(F.collect_set(period_of()), F.min("loaded_at"), F.max("loaded_at")).first()
         same_span = F.isnull("loaded_at")
         if all(span):
             same_span |= F.col("loaded_at").between(*map(clock_reading, span))
         usable, unusable = self.landed.sort_out(batch)
-        for table, rows, months in (
-            (self.landed.table, usable, self.landed.table.partitions_of(usable)),
-            (self.landed.quarantine, unusable, None),
-        ):
-            stored = table.read(months).where(same_span)
-            table.append(rows_not_in(rows, stored), load)
+        table, quarantine = self.landed.table, self.landed.quarantine
+        table.append(rows_not_in(usable, table.read(months).where(same_span)), load)
+        quarantine.append(rows_not_in(unusable, quarantine.read().where(same_span)), load)
 
     def read(self) -> DataFrame:
         """The stored rows and their quantity, by month, date of loading and outcome."""

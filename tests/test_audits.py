@@ -16,6 +16,7 @@ from tests.comparing import against_sql, assert_matches_sql, values
     extract_values.barcode_fanout_audit,
     extract_values.sales_reconciliation,
     extract_values.inventory_reconciliation,
+    extract_values.sales_row_sources,
     extract_values.merged_label_audit,
     extract_values.pack_factor_audit,
     extract_values.extract_column_profile,

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from storefeed.cli import main
+from storefeed.delivery.daily_run import ExportRun
 from tests.building import arrow_table, write_tables
 from tests.comparing import values
 
@@ -39,6 +40,12 @@ def test_an_incomplete_run_fails_until_a_restart_finishes_it(run, source, tmp_pa
     assert [json.loads(line)["delivered_chunks"] for line in run("restart", f"@{settings}")] == [1, 1]
 
 
+def test_a_rehearsal_cannot_finish_a_real_run(spark, run, source, root, caplog):
+    ExportRun.start(spark, root, "202403", chunk_size=9)
+    run("restart", "--source", source, "--rehearse", status=2)
+    assert "no run" in caplog.text
+
+
 def test_exports_from_a_landing_list_their_current_and_obsolete_folders(spark, run, source, root):
     run("land", "--source", source)
     (first,), (second,) = (
@@ -75,6 +82,7 @@ def test_a_stream_drains_its_inbox(spark, run, source, tmp_path_factory):
     assert values(spark.read.parquet(*run("folders", "supplier_daily_sales")), "group_id") == [252]
 
 
-def test_a_source_is_required(spark, run):
-    with pytest.raises(SystemExit, match="--source"):
-        run("land")
+def test_bad_settings_are_not_mistaken_for_a_run_to_restart(run, source, caplog):
+    run("daily", "--source", source, "--rehearse", "--chunk-size=0", status=2)
+    run("daily", "--rehearse", "--chunk-size=9", status=2)
+    assert "chunk size" in caplog.text and "--source" in caplog.text

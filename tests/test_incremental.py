@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from storefeed.incremental import sql
-from storefeed.incremental.delta import DeltaFeed, sales_delta_export
+from storefeed.incremental.delta import DeltaFeed, inventory_delta_export, sales_delta_export
 from storefeed.incremental.merges import LatestInventory, SalesTotals
 from storefeed.plans.datasets import INVENTORY
 from storefeed.sources.schemas import SchemaError
@@ -14,7 +14,7 @@ from tests.building import days
 from tests.comparing import against_sql, assert_matches_sql, values
 
 
-@against_sql(sql, sales_delta_export)
+@against_sql(sql, sales_delta_export, inventory_delta_export)
 def test_matches_sql(spark, tables, query, statement):
     assert_matches_sql(query(spark, tables), tables, statement)
 

@@ -163,13 +163,13 @@ def test_close_pairs_misses_nothing(spark):
 
 
 def test_crowded_keys_are_cut_up_without_losing_a_pair(spark):
-    known = [f"comercialdelnorte{number:05d}sociedadanonima" for number in range(0, 30_000, 2)]
-    queries = [f"comercialdelnorte{number}sociedadanonima" for number in ("123", "2x468", "1234567", "")]
-    sides = [spark.createDataFrame(texts, "string") for texts in (queries, known)]
-    all_pairs = sides[0].toDF("query").crossJoin(sides[1].toDF("known"))
-    expected = all_pairs.withColumn("distance", F.levenshtein("query", "known")).where("distance <= 2")
+    name = "comercialdelnorte{}sociedadanonima".format
+    numbers, typos = [f"{number:05d}" for number in range(0, 30_000, 2)], ["123", "2x468", "1234567", ""]
+    known = list(map(name, numbers))
+    sides = [spark.createDataFrame(texts, "string") for texts in (list(map(name, typos)), known)]
+    distances = sorted((*map(name, pair), edit_distance(*pair)) for pair in product(typos, numbers))
 
-    assert values(close_pairs(*sides)) == values(expected)
+    assert values(close_pairs(*sides)) == [row for row in distances if row[2] <= 2]
     assert candidate_pairs(*sides, texts_per_key=len(known)).distinct().count() > 2 * len(known)
     assert candidate_pairs(*sides).distinct().count() < len(known) / 2
 
