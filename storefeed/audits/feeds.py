@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefeed.functions.periods import date_of, period_of
-from storefeed.operators.joins import union_all
+from storefeed.operators.joins import broadcast_if_small, union_all
 from storefeed.plans.datasets import DATASETS, Dataset
 from storefeed.sources.warehouse import Source, Warehouse
 
@@ -15,8 +15,8 @@ def _branch_days(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """What each known branch sent for each calendar day on which it sent anything."""
     facts = warehouse[dataset.fact_table]
     return (
-        facts.join(warehouse["dim_day"], "day_key", "left_semi")
-        .join(warehouse["dim_branch"], "branch_id", "left_semi")
+        facts.join(broadcast_if_small(warehouse["dim_day"]), "day_key", "left_semi")
+        .join(broadcast_if_small(warehouse["dim_branch"]), "branch_id", "left_semi")
         .groupBy(*facts.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(dataset.tipo_column(), "branch_id", F.col("day_key").alias("sent_day"))
@@ -43,7 +43,7 @@ def branch_feed_check(spark: SparkSession, source: Source) -> DataFrame:
     )
     calendar = warehouse["dim_day"].selectExpr("day_key", "day_key div 10000 AS year").distinct()
     return (
-        spans.join(calendar, "year")
+        spans.join(broadcast_if_small(calendar), "year")
         .where("day_key BETWEEN sent_day AND until")
         .withColumn("sent", F.when(F.col("day_key") == F.col("sent_day"), F.col("sent")))
         .select("tipo", "branch_id", "day_key", "sent.*")

@@ -10,6 +10,8 @@ import logging
 import os
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -21,7 +23,7 @@ from storefeed.exports.extracts import export_periods
 from storefeed.exports.tables import export_table
 from storefeed.incremental.merges import LatestInventory, SalesTotals
 from storefeed.plans.datasets import DATASETS
-from storefeed.reports import REPORTS, STORING_REPORTS
+from storefeed.reports import REPORTS
 from storefeed.session import build_session
 from storefeed.settings import AUTO
 from storefeed.sources.database import DEFAULT_SLICES, Database, DatabaseReader
@@ -36,8 +38,15 @@ log = logging.getLogger("storefeed")
 PASSWORD_VARIABLE = "STOREFEED_DB_PASSWORD"
 
 MERGED_TABLES = {"sales_totals": SalesTotals, "latest_inventory": LatestInventory}
-PLAIN_STREAMS = {"ingest": IngestStream, "current_stock": CurrentStockStream, "deliveries": CompletionStream}
-STREAMS_WITH_LOOKUPS = {"snapshots": SnapshotStream, "supplier_sales": SupplierSalesStream}
+STREAMS = {
+    "snapshots": lambda spark, args: SnapshotStream(_warehouse(spark, args), args.root, args.chunk_size),
+    "supplier_sales": lambda spark, args: SupplierSalesStream(_warehouse(spark, args), args.root),
+    "ingest": lambda spark, args: IngestStream(spark, args.root),
+    "current_stock": lambda spark, args: CurrentStockStream(spark, args.root),
+    "deliveries": lambda spark, args: CompletionStream(spark, args.root),
+}
+# A report that has one of these parameters takes it from the command line, never from its own default.
+REPORT_SETTINGS = "root period supplier_groups offset size chunk_size since last_known_day".split()
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -84,17 +93,16 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from the Parquet files that arrive in an inbox."""
-    if args.name in PLAIN_STREAMS:
-        job = PLAIN_STREAMS[args.name](spark, args.root)
-    else:
-        job = STREAMS_WITH_LOOKUPS[args.name](_warehouse(spark, args), args.root)
-    job.start(args.inbox, args.interval).awaitTermination()
+    STREAMS[args.name](spark, args).start(args.inbox, args.interval).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run an audit, report or model, and store its result."""
+    """Run an extract, delta, audit, report or model, and store its result."""
     job = REPORTS[args.name]
-    settings = {"root": args.root} if job in STORING_REPORTS else {}
+    settings = {name: getattr(args, name) for name in REPORT_SETTINGS if name in signature(job).parameters}
+    for name, value in settings.items():
+        if value is None:
+            raise ValueError(f"{args.name} needs --{name.replace('_', '-')}")
     result = VersionedTable(spark, f"{args.root}/reports/{args.name}")
     result.replace(job(spark, _warehouse(spark, args), **settings))
     _print_folders(result, result.current().folders_of())
@@ -186,7 +194,6 @@ def build_parser() -> ArgumentParser:
     add(daily, source, endpoint, chunks).add_argument("--period", default=AUTO, help="yyyyMM or auto")
     add(restart, source, endpoint).add_argument("--run", help="its time stamp; by default the latest run")
     add(land, source)
-    add(report, source).add_argument("name", choices=REPORTS)
 
     exporting = add(export, source, chunks)
     exporting.add_argument("--periods", nargs="+", help="yyyyMM or auto; by default every period")
@@ -204,10 +211,23 @@ def build_parser() -> ArgumentParser:
     merging.add_argument("--load", required=True, help="a name that identifies the load")
 
     streaming = add(stream, source)
-    streaming.add_argument("name", choices=[*STREAMS_WITH_LOOKUPS, *PLAIN_STREAMS])
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--chunk-size", type=int, help="rows per file, for snapshots")
     streaming.add_argument("--inbox", required=True, help="the folder in which files arrive")
     streaming.add_argument("--interval", help="such as '5 minutes'; without one, stop when drained")
 
+    reporting = add(report, source)
+    reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    reporting.add_argument("--period", default=AUTO, help="yyyyMM or auto")
+    reporting.add_argument("--supplier-groups", nargs="+", type=int, help="the group ids to keep")
+    reporting.add_argument("--offset", type=int, help="the rows before a page")
+    reporting.add_argument("--size", type=int, help="the rows of a page")
+    reporting.add_argument("--chunk-size", type=int, help="rows per file, for the size estimate")
+    reporting.add_argument("--last-known-day", type=date.fromisoformat, help="where a model stops learning")
+    reporting.add_argument(
+        "--since", type=datetime.fromisoformat, default=datetime.min, help="where a first delta starts"
+    )
+
     listing = add(folders)
     listing.add_argument("name", help="the table's folder under the root, such as ventas")
     listing.add_argument("--obsolete", action="store_true", help="list replaced and abandoned folders")

@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storefeed.exports.chunks import STAMP_FORMAT
 from storefeed.functions.measures import or_zero
-from storefeed.operators.joins import union_all
+from storefeed.operators.joins import broadcast_if_small, union_all
 from storefeed.plans.datasets import Dataset
 from storefeed.sources.schemas import SchemaError
 from storefeed.storage import files
@@ -42,9 +42,15 @@ class DropFolder:
         return map_files(self._spread(wanted), copy, "file_name string").count()
 
     def listing(self, run_at: datetime | None = None) -> DataFrame:
-        """One row per file. ``run_at`` and ``chunk_number`` are null where its name doesn't fit."""
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", self._glob(run_at))
-        return reader.load(self._paths()).select("path", "_metadata.file_name", *self._name_parts())
+        """One row per file. Its ``run_at`` is null where its name doesn't fit."""
+        stamp, number = (F.regexp_extract("file_name", self._name, part) for part in (1, 2))
+        spelled_out = F.regexp_replace(stamp, "(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+        return (
+            self._load(self.spark.read.format("binaryFile"), run_at)
+            .select("path", "file_name")
+            .withColumn("chunk_number", number.try_cast("bigint"))
+            .withColumn("run_at", spelled_out.try_cast("timestamp_ntz"))
+        )
 
     def read(self, run_at: datetime | None = None) -> DataFrame:
         """The rows of one run, or of all, with ``chunk_number`` and ``run_at`` from the file name.
@@ -52,25 +58,18 @@ class DropFolder:
         Fails if any of the files differs from the export in its column names, order or types.
         """
         schema = self.dataset.file_schema()
-        self._check_schemas(self.listing(run_at).where(F.col("run_at").isNotNull()), schema)
-        reader = self.spark.read.schema(schema).option("pathGlobFilter", self._glob(run_at))
-        well_named = reader.parquet(*self._paths()).where(self._run_at().isNotNull())
-        return well_named.select("*", *self._name_parts())
-
-    def _paths(self) -> list[str]:
-        return [self.path] if files.exists(self.spark, self.path) else []
-
-    def _glob(self, run_at: datetime | None) -> str:
-        return f"*_{run_at.strftime(STAMP_FORMAT)}_*" if run_at else "*"
-
-    def _run_at(self) -> Column:
-        stamp = F.regexp_extract("_metadata.file_name", self._name, 1)
-        spelled_out = F.regexp_replace(stamp, "(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-        return spelled_out.try_cast("timestamp_ntz")
-
-    def _name_parts(self) -> list[Column]:
-        number = F.regexp_extract("_metadata.file_name", self._name, 2).try_cast("bigint")
-        return [number.alias("chunk_number"), self._run_at().alias("run_at")]
+        chunks = self.listing(run_at).where(F.col("file_name").rlike(self._name))
+        self._check_schemas(chunks, schema)
+        rows = self._load(self.spark.read.format("parquet").schema(schema), run_at)
+        names = chunks.select("file_name", "chunk_number", "run_at").dropna()
+        # A filter on the file's name keeps Spark from opening misnamed files at all.
+        well_named = rows.where(F.col("file_name").rlike(self._name))
+        return well_named.join(broadcast_if_small(names), "file_name").drop("file_name")
+
+    def _load(self, reader: DataFrameReader, run_at: datetime | None) -> DataFrame:
+        glob = f"*_{run_at.strftime(STAMP_FORMAT)}_*" if run_at else "*"
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return reader.load(paths, pathGlobFilter=glob).select("*", "_metadata.file_name")
 
     def _spread(self, listing: DataFrame) -> DataFrame:
         return listing.repartition(self.spark.sparkContext.defaultParallelism, "path")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefeed.functions.periods import period_of
 from storefeed.plans.datasets import INVENTORY, ROW_ID, SALES, Dataset
 from storefeed.plans.extracts import extract_rows
 from storefeed.sources.warehouse import Source, Warehouse
@@ -49,23 +51,24 @@ class DeltaFeed:
 
     def __init__(self, spark: SparkSession, root: str, dataset: Dataset):
         self._dataset = dataset
-        self.state = VersionedTable(spark, f"{root}/{dataset.tipo}_state")
-        by_period = Partitioning("period", F.col("Periodo"))
+        by_period = Partitioning("month", period_of())
+        self.state = VersionedTable(spark, f"{root}/{dataset.tipo}_state", by_period)
         self.delta = VersionedTable(spark, f"{root}/{dataset.tipo}_delta", by_period)
 
     def set_baseline(self, warehouse: Warehouse) -> None:
         """Store the extract of every period as the state that the partner has."""
         self.state.replace(extract_rows(warehouse, self._dataset))
 
-    def advance(self, warehouse: Warehouse) -> DataFrame:
+    def advance(self, warehouse: Warehouse, periods: Sequence[str] | None = None) -> DataFrame:
         """Write and return the changes since the stored state, then make the new state current.
 
-        The state moves last, so after a stop the same changes are written again, never lost.
+        With ``periods``, only those yyyyMM months are read and compared. The state moves last, so
+        after a stop the same changes are written again, never lost.
         """
-        version = self.state.write(extract_rows(warehouse, self._dataset))
+        version = self.state.write(extract_rows(warehouse, self._dataset, periods))
         new = self.state.scan(version.folders.values(), version.schema)
-        changes = self.delta.replace(extract_changes(self.state.read(), new, self._dataset))
-        self.state.commit(version, replacing=None)
+        changes = self.delta.replace(extract_changes(self.state.read(periods), new, self._dataset))
+        self.state.commit(version, replacing=periods)
         return changes
 
 

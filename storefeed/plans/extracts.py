@@ -61,16 +61,20 @@ def labelled_cells(
 
 
 def extract_rows(
-    warehouse: Warehouse, dataset: Dataset, labels: Sequence[str] | None = None, more: Sequence[Column] = ()
+    warehouse: Warehouse,
+    dataset: Dataset,
+    periods: Sequence[str] | None = None,
+    labels: Sequence[str] | None = None,
+    more: Sequence[Column] = (),
 ) -> DataFrame:
-    """The extract of every period without numbers: ``period``, the labels and the measures.
+    """The extract of the given periods, or of all, without numbers: ``period``, labels and measures.
 
     A report that names the few ``labels`` it needs gets the same rows, but the other labels stay
     out of the shuffle. ``more`` adds aggregates over the cells behind each row.
     """
     keys = dataset.grain if labels is None else [*dataset.row_id(), *labels]
     measures = [measure.over_cells() for measure in dataset.measures]
-    return labelled_cells(warehouse, dataset).groupBy("period", *keys).agg(*measures, *more)
+    return labelled_cells(warehouse, dataset, periods).groupBy("period", *keys).agg(*measures, *more)
 
 
 def numbered_extract(

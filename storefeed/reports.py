@@ -1,4 +1,4 @@
-"""The jobs that only compute a table, by the names under which the command line offers them."""
+"""The jobs whose result is a table, by the names under which the command line offers them."""
 
 from storefeed.analytics import estimates, sales, stock
 from storefeed.audits import dropped_facts, extract_values, feeds, master_data
@@ -8,24 +8,22 @@ from storefeed.incremental import delta
 from storefeed.models import categories, demand, elasticity, lost_sales, stockouts
 from storefeed.plans import dimensions, extracts
 
-# These keep tables of their own, and take a ``root`` for them.
-STORING_REPORTS = (
-    dimensions.product_dimension,
-    delta.sales_delta_export,
-    delta.inventory_delta_export,
-    dropped_facts.dropped_fact_audit,
-    estimates.supplier_reach_estimate,
-)
-
 REPORTS = {
     report.__name__: report
     for report in (
-        *STORING_REPORTS,
+        extracts.sales_extract,
+        extracts.inventory_extract,
+        extracts.supplier_sales_extract,
+        extracts.supplier_inventory_extract,
+        extracts.extract_page,
         extracts.sales_extract_unique_barcode,
         extracts.inventory_extract_unique_barcode,
         dimensions.supplier_dimension,
         dimensions.supplier_name_cleanup,
         dimensions.product_master_collapse,
+        dimensions.product_dimension,
+        delta.sales_delta_export,
+        delta.inventory_delta_export,
         conformance.untyped_column_inference,
         history.delivery_report,
         history.resend_list,
@@ -33,10 +31,12 @@ REPORTS = {
         history.missed_run_report,
         history.stale_period_report,
         history.superseded_files,
+        dropped_facts.dropped_fact_audit,
         dropped_facts.orphan_key_worklist,
         extract_values.barcode_fanout_audit,
         extract_values.sales_reconciliation,
         extract_values.inventory_reconciliation,
+        extract_values.sales_row_sources,
         extract_values.merged_label_audit,
         extract_values.pack_factor_audit,
         extract_values.extract_column_profile,
@@ -56,6 +56,7 @@ REPORTS = {
         stock.stockout_spells,
         stock.implied_receipts,
         estimates.export_size_estimate,
+        estimates.supplier_reach_estimate,
         estimates.balanced_read_bounds,
         estimates.unit_price_quantiles,
         demand.demand_forecast,

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default Spark lists each folder in a task of its own, and every supplier group has one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # An export compiles more classes than the default cache holds, and a stream repeats it every
     # batch. Without a class loader per session, the batches can share what is compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",

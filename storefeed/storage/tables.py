@@ -28,10 +28,15 @@ _VERSION_NAME = re.compile("v([0-9]+)-[0-9a-f]{32}")
 
 
 class Partitioning(NamedTuple):
-    """How rows are split into folders. ``value`` is never null and has few, plain values."""
+    """How rows are split into folders. ``value`` is never null and has few, plain values.
+
+    Where every task would write a little to every folder, ``gather`` first brings a folder's rows
+    together, in as many tasks as their size calls for.
+    """
 
     name: str
     value: Column
+    gather: bool = False
 
 
 class Load(NamedTuple):
@@ -153,11 +158,14 @@ class VersionedTable:
         if self.partitioning is None:
             rows.write.mode("append").parquet(home.path)
             return Version(base, home, rows.schema, {_WHOLE_TABLE: home.name})
-        placed = rows.withColumn(*self.partitioning)
+        name, value, gather = self.partitioning
+        placed = rows.withColumn(name, value)
+        if gather:
+            placed = placed.hint("rebalance", name)
         if save:
             save(placed, home.path)
         else:
-            placed.write.mode("append").partitionBy(self.partitioning.name).parquet(home.path)
+            placed.write.mode("append").partitionBy(name).parquet(home.path)
         written = files.list_names(self.spark, home.path)
         folders = {folder.partition("=")[2]: f"{home.name}/{folder}" for folder in written}
         return Version(base, home, rows.schema, folders)

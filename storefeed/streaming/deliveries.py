@@ -25,7 +25,7 @@ class CompletionStream(FileStream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "upload_log")
-        buckets = Partitioning("bucket", F.expr(self.RUN_BUCKET))
+        buckets = Partitioning("bucket", F.expr(self.RUN_BUCKET), gather=True)
         self.progress = VersionedTable(spark, f"{self.root}/chunk_progress", buckets)
         self.table = VersionedTable(spark, f"{self.root}/whole_deliveries", buckets, self.SCHEMA)
 

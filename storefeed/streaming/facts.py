@@ -26,7 +26,7 @@ class SnapshotStream(FileStream):
     """Keeps each period's chunked export current, refreshing only the periods a batch touches."""
 
     def __init__(
-        self, lookups: Warehouse, root: str, dataset: Dataset = SALES, chunk_size: int = HISTORY_CHUNK_SIZE
+        self, lookups: Warehouse, root: str, chunk_size: int = HISTORY_CHUNK_SIZE, dataset: Dataset = SALES
     ):
         super().__init__(lookups.spark, root, dataset.fact_table)
         self._lookups = lookups
@@ -135,7 +135,7 @@ class CurrentStockStream(FileStream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "inventory_fact")
-        buckets = Partitioning("bucket", F.pmod("branch_id", F.lit(self.BRANCH_BUCKETS)))
+        buckets = Partitioning("bucket", F.pmod("branch_id", F.lit(self.BRANCH_BUCKETS)), gather=True)
         self.table = VersionedTable(spark, f"{self.root}/current_stock", buckets, self.SCHEMA)
 
     def apply(self, batch: DataFrame, load: Load) -> None:

@@ -69,6 +69,13 @@ def test_a_report_and_its_side_tables_are_stored(spark, run, source):
     assert values(spark.read.parquet(*run("folders", "dropped/sales_fact")), "product_id") == [9]
 
 
+def test_a_report_takes_its_settings_from_the_command_line(spark, run, source, caplog):
+    command = ("report", "supplier_sales_extract", "--source", source, "--period=202403")
+    run(*command, status=2)
+    assert "needs --supplier-groups" in caplog.text
+    assert [spark.read.parquet(*run(*command, "--supplier-groups", n)).count() for n in (7, 252)] == [0, 1]
+
+
 def test_a_repeated_merge_changes_nothing(spark, run, source):
     for _ in range(2):
         run("merge", "sales_totals", f"--input={source}/sales_fact.parquet", "--load=monday")

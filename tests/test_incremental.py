@@ -35,6 +35,10 @@ def test_a_delta_turns_the_stored_state_into_the_new_one(spark, warehouse_of, ro
     assert sorted(feed.delta.current().folders) == ["202312", "202402"]
     assert feed.advance(later).isEmpty()
 
+    corrected = stock({20231231: 2, 20240101: 2, 20240201: 0})
+    assert values(feed.advance(corrected, ["202401"]), "day_key") == [20240101]
+    assert values(feed.advance(corrected), "day_key") == [20231231]
+
 
 def test_totals_add_each_load_once_and_round_cases_once(spark, warehouse_of, root):
     third_of_a_case = dict(case_units=1, pack_factor=3, quantity=None)

@@ -145,6 +145,7 @@ def test_clusters_follow_long_chains_and_hubs(spark, final_edges):
 
 
 def test_close_pairs_misses_nothing(spark):
+    # The texts and their typos are made up for the test.
     draw = random.Random(5)
     letters = "abñ\U0001f34e"
 
