@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefeed.functions.measures import AMOUNT_SCALE, or_zero, times
+from storefeed.functions.measures import AMOUNT_SCALE, amount, or_zero, times
 from storefeed.functions.periods import date_of, period_of
 from storefeed.functions.text import matches
 from storefeed.operators.joins import with_group_totals
 from storefeed.operators.ordering import running_totals
 from storefeed.plans.datasets import INVENTORY, SALES
-from storefeed.plans.extracts import extract_rows, labelled_cells
+from storefeed.plans.dimensions import product_labels, with_branch, with_calendar
+from storefeed.plans.extracts import extract_rows
 from storefeed.settings import PERIOD_PATTERN, require_at_least
+from storefeed.sources.schemas import LOOKUP_TABLES
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
 
@@ -20,20 +22,31 @@ from storefeed.storage.scratch import materialize
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def _extract_sum(measure: str) -> Column:
-    """The sum of the sales extract's ``Cantidad`` or ``ValorVenta``, taken from its labelled cells.
+def _branch_sales(warehouse: Warehouse) -> DataFrame:
+    """The sales extract's ``value`` and ``units`` by period, group, product code and branch code.
 
-    The extract doesn't round these two after adding, so its rows need not be formed first.
+    The extract doesn't round these two after adding, so its daily rows need not be formed: the
+    facts of a month are summed before they are shuffled.
     """
-    return F.sum(times(F.col(measure), F.col("copies"), AMOUNT_SCALE))
+    warehouse.check(LOOKUP_TABLES)
+    measures = {"value": "sale_value", "units": "quantity"}
+    months = (
+        with_calendar(warehouse["sales_fact"], warehouse)
+        .groupBy("period", "product_id", "branch_id")
+        .agg(*(F.sum(amount(column)).alias(name) for name, column in measures.items()))
+        .join(product_labels(warehouse, SALES.barcodes, SALES.needs_world), "product_id")
+    )
+    return (
+        with_branch(months, warehouse)
+        .groupBy("period", "group_id", "product_code", "branch_code")
+        .agg(*(F.sum(times(F.col(name), F.col("copies"), AMOUNT_SCALE)).alias(name) for name in measures))
+    )
 
 
 def _group_sales(warehouse: Warehouse) -> DataFrame:
     """Each group's value, units, products and branches in each period of the sales extract."""
     return (
-        labelled_cells(warehouse, SALES)
-        .groupBy("period", "group_id", "product_code", "branch_code")
-        .agg(_extract_sum("ValorVenta").alias("value"), _extract_sum("Cantidad").alias("units"))
+        _branch_sales(warehouse)
         .groupBy("period", "group_id")
         .agg(
             F.sum("value").alias("sale_value"),
@@ -105,17 +118,14 @@ def sales_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def supplier_top_products(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """Each supplier group's best-selling products per month, and the branch where each sells most."""
     require_at_least("top", top, 1)
-    product = ["period", "group_id", "product_code"]
     value = F.col("value")
     best_first = F.struct((-value).alias("rank"), "branch_code", value)
     best_branch = F.min(F.when(F.isnotnull("branch_code"), best_first))
     by_value = Window.partitionBy("period", "group_id").orderBy(F.desc("sale_value"), "product_code")
     return (
-        labelled_cells(Warehouse.open(spark, source), SALES)
-        .dropna(subset=["product_code", "ValorVenta"])
-        .groupBy(*product, "branch_code")
-        .agg(_extract_sum("ValorVenta").alias("value"))
-        .groupBy(*product)
+        _branch_sales(Warehouse.open(spark, source))
+        .dropna(subset=["product_code", "value"])
+        .groupBy("period", "group_id", "product_code")
         .agg(F.sum(value).alias("sale_value"), best_branch.alias("best"))
         # Spark applies this limit in each task before the shuffle, so no group is gathered whole.
         .withColumn("place", F.row_number().over(by_value))

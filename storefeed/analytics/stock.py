@@ -25,13 +25,13 @@ def timeline() -> WindowSpec:
 
 def _by_day(facts: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate the facts that have a product, a branch and a real day."""
-    usable = facts.dropna(subset=SERIES).where(date_of().isNotNull())
+    usable = facts.where(F.isnotnull("product_id") & F.isnotnull("branch_id") & date_of().isNotNull())
     return usable.groupBy("day_key", *SERIES).agg(*aggregates).withColumn("fact_date", date_of())
 
 
 def daily_stock(warehouse: Warehouse) -> DataFrame:
     """``stock_units`` over all warehouses, for the days on which a product's stock is known."""
-    facts = warehouse["inventory_fact"].dropna(subset="quantity")
+    facts = warehouse["inventory_fact"].where(F.isnotnull("quantity"))
     return _by_day(facts, F.sum("quantity").alias("stock_units"))
 
 
