@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from storefeed.delivery.daily_run import ExportRun, restart_export, run_export
 from storefeed.delivery.endpoint import Endpoint
 from storefeed.delivery.rehearsal import stand_in
+from storefeed.exports.drop_folder import DropFolder
 from storefeed.exports.extracts import export_periods
 from storefeed.exports.tables import export_table
 from storefeed.incremental.merges import LatestInventory, SalesTotals
@@ -71,6 +72,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
         if args.tipo in (None, dataset.tipo):
             written = export_periods(warehouse, dataset, *settings, per_supplier_group=args.per_supplier)
             _print_folders(written.table, written.folders)
+            if args.copy_to:
+                DropFolder(spark, f"{args.copy_to}/{dataset.tipo}", dataset).receive(written.manifest())
 
 
 def table(spark: SparkSession, args: Namespace) -> None:
@@ -199,6 +202,7 @@ def build_parser() -> ArgumentParser:
     exporting.add_argument("--periods", nargs="+", help="yyyyMM or auto; by default every period")
     exporting.add_argument("--tipo", choices=[dataset.tipo for dataset in DATASETS], help="by default both")
     exporting.add_argument("--per-supplier", action="store_true", help="one export per supplier group")
+    exporting.add_argument("--copy-to", help="also put one period's files here, under their delivery names")
 
     any_table = add(table, chunks)
     any_table.add_argument("name", help="the export's folder and file prefix")

@@ -32,6 +32,8 @@ class DropFolder:
 
     def receive(self, manifest: DataFrame) -> int:
         """Copy a manifest's files here under their delivery names, and count them."""
+        if not manifest.groupBy("file_name").count().where("count > 1").isEmpty():
+            raise ValueError("file names repeat across periods and recipients; give each a folder of its own")
         folder = self.path
 
         def copy(file: Record) -> Record:

@@ -24,10 +24,10 @@ class CompletionStream(FileStream):
     RUN_BUCKET = "pmod(run_id div 256, 64)"
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "upload_log")
+        super().__init__(spark, root, "deliveries", "upload_log")
         buckets = Partitioning("bucket", F.expr(self.RUN_BUCKET), gather=True)
-        self.progress = VersionedTable(spark, f"{self.root}/chunk_progress", buckets)
-        self.table = VersionedTable(spark, f"{self.root}/whole_deliveries", buckets, self.SCHEMA)
+        self.progress = VersionedTable(spark, f"{self.folder}/chunk_progress", buckets)
+        self.table = VersionedTable(spark, f"{self.folder}/whole_deliveries", buckets, self.SCHEMA)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Record the attempts and assess their deliveries anew; one that grew longer is withdrawn."""

@@ -28,12 +28,12 @@ class SnapshotStream(FileStream):
     def __init__(
         self, lookups: Warehouse, root: str, chunk_size: int = HISTORY_CHUNK_SIZE, dataset: Dataset = SALES
     ):
-        super().__init__(lookups.spark, root, dataset.fact_table)
+        super().__init__(lookups.spark, root, f"{dataset.tipo}_snapshots", dataset.fact_table)
         self._lookups = lookups
         self._dataset = dataset
         self._chunk_size = require_at_least("chunk size", chunk_size, 1)
-        self._received = VersionedTable(self.spark, f"{self.root}/{dataset.fact_table}", by_month())
-        self.snapshots = chunk_store(self.spark, self.root, dataset)
+        self._received = VersionedTable(self.spark, f"{self.folder}/{dataset.fact_table}", by_month())
+        self.snapshots = chunk_store(self.spark, self.folder, dataset)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Store the batch, then export its periods from all the facts received for them."""
@@ -53,8 +53,8 @@ class IngestStream(FileStream):
     """Lands inventory facts, keeping identical rows once and quarantining unusable ones."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "inventory_fact")
-        self.landed = LandedFacts(spark, self.root, self.source_table)
+        super().__init__(spark, root, "ingest", "inventory_fact")
+        self.landed = LandedFacts(spark, self.folder, self.source_table)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Append the rows that aren't stored yet.
@@ -88,9 +88,9 @@ class SupplierSalesStream(FileStream):
         valor_venta decimal(28,8), last_loaded_at timestamp_ntz"""
 
     def __init__(self, lookups: Warehouse, root: str):
-        super().__init__(lookups.spark, root, "sales_fact")
+        super().__init__(lookups.spark, root, "supplier_sales", "sales_fact")
         self._lookups = lookups
-        self.table = VersionedTable(self.spark, f"{self.root}/supplier_daily_sales", by_month(), self.SCHEMA)
+        self.table = VersionedTable(self.spark, f"{self.folder}/totals", by_month(), self.SCHEMA)
 
     @cached_property
     def _product_groups(self) -> DataFrame:
@@ -134,9 +134,9 @@ class CurrentStockStream(FileStream):
     BRANCH_BUCKETS = 16
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "inventory_fact")
+        super().__init__(spark, root, "current_stock", "inventory_fact")
         buckets = Partitioning("bucket", F.pmod("branch_id", F.lit(self.BRANCH_BUCKETS)), gather=True)
-        self.table = VersionedTable(spark, f"{self.root}/current_stock", buckets, self.SCHEMA)
+        self.table = VersionedTable(spark, f"{self.folder}/stock", buckets, self.SCHEMA)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Insert or replace rows: the later day wins, then the later load, then the greater quantity."""

@@ -19,11 +19,15 @@ from storefeed.storage.tables import Load
 
 
 class FileStream(ABC):
-    """A stream of one source table. Its checkpoint and tables share ``root`` and belong together."""
+    """A stream of one source table.
 
-    def __init__(self, spark: SparkSession, root: str, source_table: str):
+    Its checkpoint and tables lie in ``<root>/streams/<name>``. They belong together, so to start
+    over, use another root or remove that folder as a whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, source_table: str):
         self.spark = spark
-        self.root = files.qualified(spark, root)
+        self.folder = files.qualified(spark, f"{root}/streams/{name}")
         self.source_table = source_table
 
     @abstractmethod
@@ -45,7 +49,7 @@ class FileStream(ABC):
         return (
             reader.parquet(str(inbox), recursiveFileLookup=True)
             .writeStream.foreachBatch(self._take)
-            .option("checkpointLocation", f"{self.root}/_checkpoint")
+            .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
         )

@@ -56,6 +56,12 @@ def test_exports_from_a_landing_list_their_current_and_obsolete_folders(spark, r
     assert run("folders", "ventas", "--obsolete") == [first.removesuffix("/export_period=202403")]
 
 
+def test_an_export_can_be_copied_under_its_delivery_names(run, source, tmp_path):
+    run("export", "--source", source, "--periods=202403", "--chunk-size=9", "--copy-to", tmp_path)
+    for pattern in ("ventas/venta_data_*_chunk_1.parquet", "inventario/inventario_data_*_chunk_1.parquet"):
+        assert [pq.read_metadata(path).num_rows for path in tmp_path.glob(pattern)] == [1]
+
+
 def test_any_table_can_be_exported(spark, run, source):
     (folder,) = run(
         "table", "tills", f"--input={source}/sales_fact.parquet", "--order-by=day_key", "--chunk-size=2"
@@ -86,7 +92,7 @@ def test_a_stream_drains_its_inbox(spark, run, source, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
     pq.write_table(arrow_table("sales_fact", [{}]), inbox / "first.parquet")
     run("stream", "supplier_sales", "--source", source, "--inbox", inbox)
-    assert values(spark.read.parquet(*run("folders", "supplier_daily_sales")), "group_id") == [252]
+    assert values(spark.read.parquet(*run("folders", "streams/supplier_sales/totals")), "group_id") == [252]
 
 
 def test_bad_settings_are_not_mistaken_for_a_run_to_restart(run, source, caplog):

@@ -103,6 +103,14 @@ def test_a_delivery_that_turns_out_longer_is_withdrawn_until_whole(spark, root,
     ]
 
 
+def test_streams_under_one_root_each_see_every_file(spark, root, inbox):
+    streams = [IngestStream(spark, root), CurrentStockStream(spark, root)]
+    arrive(streams[0], inbox, [{}])
+    for stream in streams:
+        stream.drain(inbox)
+    assert [values(stream.read(), "quantity") for stream in streams] == [[10], [10]]
+
+
 def test_a_running_stream_follows_its_inbox(spark, root, inbox):
     stream = CurrentStockStream(spark, root)
     for product in (1, 2):
