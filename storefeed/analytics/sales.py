@@ -11,10 +11,9 @@ from storefeed.functions.text import matches
 from storefeed.operators.joins import with_group_totals
 from storefeed.operators.ordering import running_totals
 from storefeed.plans.datasets import INVENTORY, SALES
-from storefeed.plans.dimensions import product_labels, with_branch, with_calendar
+from storefeed.plans.dimensions import product_labels, with_branch, with_calendar, with_product
 from storefeed.plans.extracts import extract_rows
 from storefeed.settings import PERIOD_PATTERN, require_at_least
-from storefeed.sources.schemas import LOOKUP_TABLES
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import materialize
 
@@ -28,16 +27,15 @@ def _branch_sales(warehouse: Warehouse) -> DataFrame:
     The extract doesn't round these two after adding, so its daily rows need not be formed: the
     facts of a month are summed before they are shuffled.
     """
-    warehouse.check(LOOKUP_TABLES)
+    products = product_labels(warehouse, SALES.barcodes, SALES.needs_world)
     measures = {"value": "sale_value", "units": "quantity"}
     months = (
         with_calendar(warehouse["sales_fact"], warehouse)
         .groupBy("period", "product_id", "branch_id")
         .agg(*(F.sum(amount(column)).alias(name) for name, column in measures.items()))
-        .join(product_labels(warehouse, SALES.barcodes, SALES.needs_world), "product_id")
     )
     return (
-        with_branch(months, warehouse)
+        with_branch(with_product(months, products), warehouse)
         .groupBy("period", "group_id", "product_code", "branch_code")
         .agg(*(F.sum(times(F.col(name), F.col("copies"), AMOUNT_SCALE)).alias(name) for name in measures))
     )

@@ -69,7 +69,7 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which rests on the sizes of the files read, allows a broadcast."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
 
@@ -79,10 +79,10 @@ def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
 
     The estimate for an aggregate or join is often far too high, so such rows are stored to be sure.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return rows, True
     stored = materialize(rows)
-    return stored, _is_small(stored)
+    return stored, is_small(stored)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -90,14 +90,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would find out too, but only after it had begun to shuffle the other side.
     """
-    rows, is_small = _measured(rows)
-    return F.broadcast(rows) if is_small else rows
+    rows, small = _measured(rows)
+    return F.broadcast(rows) if small else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows in which a key may be hot to a lookup: broadcast if it is small, or else salted."""
-    lookup, is_small = _measured(lookup)
-    return rows.join(F.broadcast(lookup), key, how) if is_small else join_salted(rows, lookup, key, how)
+    lookup, small = _measured(lookup)
+    return rows.join(F.broadcast(lookup), key, how) if small else join_salted(rows, lookup, key, how)
 
 
 def join_salted(

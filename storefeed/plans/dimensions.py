@@ -16,7 +16,8 @@ from storefeed.functions.conversions import day_first_date
 from storefeed.functions.measures import or_zero
 from storefeed.functions.periods import period_of
 from storefeed.functions.text import name_key, without
-from storefeed.operators.joins import broadcast_if_small, splittable
+from storefeed.operators.joins import broadcast_if_small, is_small, splittable
+from storefeed.sources.schemas import LOOKUP_TABLES
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage.scratch import output_folder
 from storefeed.storage.tables import VersionedTable
@@ -112,22 +113,35 @@ def _barcode_counts(master: DataFrame, barcodes: Barcodes) -> DataFrame:
     return rows.groupBy("product_code", "barcode").agg(F.count("*").alias("master_rows"))
 
 
+def with_product(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add stored product labels to rows in which no product is hot, by broadcast if they are few."""
+    return rows.join(F.broadcast(labels) if is_small(labels) else labels, "product_id")
+
+
 def product_labels(
     warehouse: Warehouse,
     barcodes: Barcodes,
     needs_world: bool,
     supplier_groups: Collection[int] | None = None,
 ) -> DataFrame:
-    """Every label that a ``product_id`` gives a fact, and in ``copies`` how often it counts.
+    """Each set of labels that a ``product_id`` gives a fact, and in ``copies`` how often it counts."""
+    settings = (barcodes, needs_world, None if supplier_groups is None else frozenset(supplier_groups))
+    return warehouse.prepared(("product_labels", *settings), lambda: _label_products(warehouse, *settings))
+
+
+def _label_products(
+    warehouse: Warehouse, barcodes: Barcodes, needs_world: bool, supplier_groups: Collection[int] | None
+) -> DataFrame:
+    """Join the products to their hierarchy, supplier groups and barcodes.
 
     Products, suppliers and the master grow with the business, so their repeated rows are counted
     before they are joined. A thousand copies on each side give one row, not a billion.
     """
+    warehouse.check(LOOKUP_TABLES)
+    kinds = (*PRODUCT_HIERARCHY, "world") if needs_world else PRODUCT_HIERARCHY
     products = warehouse["dim_product"]
     products = products.groupBy(*products.columns).agg(F.count("*").alias("product_rows"))
-    products = with_lookups(products, warehouse, *PRODUCT_HIERARCHY)
-    if needs_world:
-        products = with_lookups(products, warehouse, "world")
+    products = with_lookups(products, warehouse, *kinds)
 
     groups = keyed_groups(warehouse)
     if supplier_groups is not None:
@@ -141,7 +155,16 @@ def product_labels(
     return (
         products.join(suppliers, "supplier_id")
         .join(_barcode_counts(warehouse["product_master"], barcodes), "product_code", "left")
-        .withColumn("copies", F.expr("product_rows * supplier_rows * coalesce(master_rows, 1)"))
+        .selectExpr(
+            "product_id",
+            "product_code",
+            "product_name",
+            *(f"{kind}_name" for kind in kinds),
+            "group_id",
+            "group_name",
+            "barcode",
+            "product_rows * supplier_rows * coalesce(master_rows, 1) AS copies",
+        )
     )
 
 

@@ -11,21 +11,19 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storefeed.operators.joins import join_lookup
 from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups
 from storefeed.plans.datasets import INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import (
     Barcodes,
-    product_groups,
     product_labels,
     with_branch,
     with_calendar,
     with_lookups,
+    with_product,
 )
 from storefeed.settings import DEFAULT_CHUNK_SIZE, DEFAULT_PERIOD, resolve_period
-from storefeed.sources.schemas import LOOKUP_TABLES
 from storefeed.sources.warehouse import Source, Warehouse
 
 DEFAULT_SUPPLIER_GROUPS = (252,)
@@ -36,9 +34,8 @@ def with_labels(
     cells: DataFrame, warehouse: Warehouse, dataset: Dataset, supplier_groups: Collection[int] | None = None
 ) -> DataFrame:
     """The cells whose ids find all their labels: once per set of labels, with its ``copies``."""
-    warehouse.check(LOOKUP_TABLES)
     products = product_labels(warehouse, dataset.barcodes, dataset.needs_world, supplier_groups)
-    cells = with_branch(with_calendar(cells.join(products, "product_id"), warehouse), warehouse)
+    cells = with_branch(with_calendar(with_product(cells, products), warehouse), warehouse)
     if "warehouse_id" in dataset.fact_keys:
         cells = with_lookups(cells, warehouse, "warehouse")
     return cells
@@ -54,7 +51,7 @@ def labelled_cells(
     facts = warehouse.read(dataset.fact_table, periods)
     if supplier_groups is not None:
         # The labels would drop other groups' facts too, but only after they had been shuffled.
-        chosen = product_groups(warehouse).where(F.col("group_id").isin(list(supplier_groups)))
+        chosen = product_labels(warehouse, dataset.barcodes, dataset.needs_world, supplier_groups)
         facts = join_lookup(facts, chosen.select("product_id"), "product_id", "left_semi")
     cells = facts.groupBy(*dataset.fact_keys).agg(*(measure.over_facts() for measure in dataset.measures))
     return with_labels(cells, warehouse, dataset, supplier_groups)

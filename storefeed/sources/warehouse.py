@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storefeed.functions.periods import clock_reading, in_periods
 from storefeed.session import side_by_side
 from storefeed.sources.schemas import FACT_KEYS, check_schema, declared_schema
+from storefeed.storage.scratch import materialize
 
 # Gives the rows of a table by name. The periods wanted, or None for all, let it skip data.
 TableReader = Callable[[str, Sequence[str] | None], DataFrame]
@@ -24,6 +25,7 @@ class Warehouse:
         self.spark = spark
         self._reader = reader
         self._opened: dict[str, DataFrame] = {}
+        self._prepared: dict[Hashable, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
@@ -66,20 +68,30 @@ class Warehouse:
             return self[name]
         return self._checked(name, periods).where(in_periods(periods))
 
-    def with_table(self, name: str, rows: DataFrame) -> Warehouse:
-        """The same warehouse with other rows in one table."""
-        return Warehouse(
-            self.spark, lambda wanted, periods: rows if wanted == name else self.read(wanted, periods)
+    def prepared(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is built from the lookups alone, stored on first use and then reused."""
+        if key not in self._prepared:
+            self._prepared[key] = materialize(build(), lasting=True)
+        return self._prepared[key]
+
+    def with_facts(self, fact_table: str, rows: DataFrame) -> Warehouse:
+        """The same warehouse with other rows in one fact table."""
+        return self._with_same_lookups(
+            lambda name, periods: rows if name == fact_table else self.read(name, periods)
         )
 
     def as_of(self, clock: datetime) -> Warehouse:
         """The same warehouse with only the facts that were loaded before a clock reading."""
+        loaded = F.col("loaded_at") < clock_reading(clock)
+        return self._with_same_lookups(lambda name, periods: self.read(name, periods).where(loaded))
 
+    def _with_same_lookups(self, facts: TableReader) -> Warehouse:
         def read(name: str, periods: Sequence[str] | None) -> DataFrame:
-            rows = self.read(name, periods)
-            return rows.where(F.col("loaded_at") < clock_reading(clock)) if name in FACT_KEYS else rows
+            return facts(name, periods) if name in FACT_KEYS else self[name]
 
-        return Warehouse(self.spark, read)
+        other = Warehouse(self.spark, read)
+        other._prepared = self._prepared
+        return other
 
     def _checked(self, name: str, periods: Sequence[str] | None) -> DataFrame:
         rows = self._reader(name, periods)

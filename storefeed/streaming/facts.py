@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class SnapshotStream(FileStream):
         facts = batch.where(F.col("day_key").isNotNull())
         periods = self._received.partitions_of(facts)
         self._received.append(facts, load)
-        warehouse = self._lookups.with_table(self.source_table, self._received.read(periods))
+        warehouse = self._lookups.with_facts(self.source_table, self._received.read(periods))
         rows = in_export_types(numbered_extract(warehouse, self._dataset))
         self.snapshots.export(rows, self._chunk_size, periods=periods)
 
@@ -92,10 +92,6 @@ class SupplierSalesStream(FileStream):
         self._lookups = lookups
         self.table = VersionedTable(self.spark, f"{self.folder}/totals", by_month(), self.SCHEMA)
 
-    @cached_property
-    def _product_groups(self) -> DataFrame:
-        return materialize(product_groups(self._lookups), lasting=True)
-
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Add the batch to its days. It is summed by product first, so no product is hot in the join."""
         facts = batch.where(F.col("day_key").isNotNull()).select(
@@ -106,7 +102,8 @@ class SupplierSalesStream(FileStream):
             amount("sale_value").alias("valor_venta"),
             F.col("loaded_at").alias("last_loaded_at"),
         )
-        by_product = self._daily_totals(facts, "product_id").join(self._product_groups, "product_id")
+        groups = self._lookups.prepared("product_groups", partial(product_groups, self._lookups))
+        by_product = self._daily_totals(facts, "product_id").join(groups, "product_id")
         by_group = partial(self._daily_totals, key="group_id")
         self.table.merge(materialize(by_group(by_product)), by_group, load)
 

@@ -164,7 +164,7 @@ def test_a_start_at_the_same_moment_is_the_same_run(spark, root):
 
 def test_a_failed_dataset_is_reported_and_a_restart_makes_up_for_it(spark, three_days, root, journal):
     warehouse, endpoint = three_days(1, 2, 3), stand_in(accept_all, journal)
-    broken = warehouse.with_table("sales_fact", warehouse["sales_fact"].drop("quantity"))
+    broken = warehouse.with_facts("sales_fact", warehouse["sales_fact"].drop("quantity"))
     assert values(run_export(broken, "auto", 2, root, endpoint, CLOCK).summary()) == [
         ("inventario", "202403", 1, 1, True, None),
         ("ventas", "202403", 0, 0, False, "SchemaError: sales_fact: column quantity is missing"),

@@ -2,11 +2,12 @@
 
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from storefeed.operators import joins
 from storefeed.plans import dimensions, extracts, sql
 from storefeed.plans.datasets import INVENTORY, SALES
 from storefeed.plans.dimensions import Barcodes
@@ -143,10 +144,21 @@ def test_the_fact_scan_is_filtered_and_pruned(spark, sample):
     assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop", "Python"))
 
 
-def test_where_nothing_is_broadcast_unasked_only_growing_tables_are_shuffled(spark, sample):
+@pytest.mark.parametrize("limit, shuffle_joins", [(joins.BROADCAST_BYTES, []), (20_000, ["product_id"])])
+def test_only_a_catalogue_beyond_the_size_limit_is_shuffled(spark, sample, monkeypatch, limit, shuffle_joins):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         labelling = plan_of(labelled_cells(Warehouse.open(spark, sample), INVENTORY))
-        numbering = plan_of(sales_extract(spark, sample))
-    shuffled_on = re.findall(r"SortMergeJoin.*\nLeft keys \[1\]: \[([a-z_]+)", labelling)
-    assert sorted(shuffled_on) == ["name_key", "product_code", "product_id", "supplier_id"]
-    assert "SortMergeJoin" not in numbering
+        extract = sales_extract(spark, sample)
+        assert "SortMergeJoin" not in plan_of(extract)
+    assert re.findall(r"SortMergeJoin.*\nLeft keys \[1\]: \[([a-z_]+)", labelling) == shuffle_joins
+    assert_matches_sql(extract, sample, sql.SALES_EXTRACT)
+
+
+def test_product_labels_are_built_once_for_all_states_of_the_facts(warehouse_of):
+    warehouse = warehouse_of()
+    now, earlier = (
+        dimensions.product_labels(state, SALES.barcodes, SALES.needs_world)
+        for state in (warehouse, warehouse.as_of(datetime(2024, 1, 1)))
+    )
+    assert now is earlier

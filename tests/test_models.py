@@ -23,7 +23,7 @@ TEN_WEEKS = [date(2024, 1, 8) + timedelta(offset) for offset in range(70)]
 def until(warehouse, last_day_key):
     """The warehouse without later facts, and with its rows in other partitions."""
     for name in ("sales_fact", "inventory_fact"):
-        warehouse = warehouse.with_table(
+        warehouse = warehouse.with_facts(
             name, warehouse[name].where(F.col("day_key") <= last_day_key).repartition(5)
         )
     return warehouse
