@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructType
 
-from storefeed.functions.measures import AMOUNT_SCALE, CASE_SCALE, EXPORT_DECIMAL, amount, cases, times
+from storefeed.functions.measures import (
+    AMOUNT_SCALE,
+    CASE_SCALE,
+    EXPORT_DECIMAL,
+    amount,
+    cases,
+    full_cases,
+    times,
+)
 from storefeed.functions.text import fingerprint
 from storefeed.operators.ordering import ROW_NUMBER
 from storefeed.plans.dimensions import Barcodes
@@ -222,3 +230,12 @@ INVENTORY = Dataset(
 )
 
 DATASETS = (SALES, INVENTORY)
+
+# Sales for a partner who expects each fact to count only its full cases.
+SALES_IN_FULL_CASES = replace(
+    SALES,
+    measures=tuple(
+        replace(measure, term=lambda units: full_cases(F.col(units))) if measure.name == "Cajas" else measure
+        for measure in SALES.measures
+    ),
+)

@@ -9,7 +9,7 @@ import pytest
 
 from storefeed.operators import joins
 from storefeed.plans import dimensions, extracts, sql
-from storefeed.plans.datasets import INVENTORY, SALES
+from storefeed.plans.datasets import INVENTORY, SALES, SALES_IN_FULL_CASES
 from storefeed.plans.dimensions import Barcodes
 from storefeed.plans.extracts import (
     extract_page,
@@ -95,6 +95,11 @@ def test_master_rows_multiply_facts(warehouse_of, dataset, expected):
     assert values(extract_rows(warehouse, dataset), "barcode", "Cantidad") == expected
 
 
+def test_sales_can_count_only_full_cases(warehouse_of):
+    warehouse = warehouse_of(sales_fact=[dict(case_units=units, pack_factor=4) for units in (10, 10, -3)])
+    assert values(extract_rows(warehouse, SALES_IN_FULL_CASES), "Cajas") == [4]
+
+
 def test_a_billion_matches_are_counted_and_not_produced(warehouse_of):
     copies = [{}] * 1000
     cells = labelled_cells(
