@@ -8,20 +8,14 @@ expected to grow only with the logarithm of its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefeed.operators.joins import join_lookup, with_group_totals
 from storefeed.storage.scratch import materialize
 
-# Contraction stops at this many edges, 13 MB of vertex ids, which one task finishes at once.
-FINAL_EDGES = 200_000
-
 
-def cluster_items(memberships: DataFrame, item: str, link: str, final_edges: int = FINAL_EDGES) -> DataFrame:
+def cluster_items(memberships: DataFrame, item: str, link: str) -> DataFrame:
     """The distinct pairs of item and link, each with an opaque id of its ``cluster``.
 
     Links are text; a null link connects nothing. ``is_first`` marks exactly one row of each item.
@@ -33,58 +27,43 @@ def cluster_items(memberships: DataFrame, item: str, link: str, final_edges: int
     # An item ties each of its links to its first one, which connects them with the fewest edges.
     edges = pairs.where("vertex != home").selectExpr("home AS a", "vertex AS b").distinct()
     marked = pairs.withColumn("is_first", F.expr("vertex <=> home"))
-    return _follow(marked, "home", _components(edges, final_edges)).select(
+    return follow(marked, "home", components(edges)).select(
         item, link, "is_first", F.coalesce("home", alone).alias("cluster")
     )
 
 
-def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in one column with those that they were merged into, if any."""
     moved = join_lookup(rows, moves.toDF(name, "_into"), name, "left")
     return moved.withColumn(name, F.coalesce("_into", name)).select(*rows.columns)
 
 
-def _components(edges: DataFrame, final_edges: int) -> DataFrame:
-    """Vertices, each with the one vertex that stands for its component."""
+def components(edges: DataFrame) -> DataFrame:
+    """The vertices of the edges ``a`` to ``b``, each with the one vertex that stands for its component."""
     passes = []
     edges = materialize(edges)
-    while edges.count() > final_edges:
+    while not passes or not edges.isEmpty():
         moves = materialize(_merge_neighbours(edges, seed=len(passes)))
-        contracted = _follow(_follow(edges, "a", moves), "b", moves).where("a != b")
+        contracted = follow(follow(edges, "a", moves), "b", moves).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         passes.append(moves)
-    labels = materialize(_finish(edges))
+    labels = passes.pop()
     for moves in reversed(passes):
-        labels = materialize(_follow(moves, "merged_into", labels))
+        labels = materialize(follow(moves, "merged_into", labels))
     return labels
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Move each vertex to whichever of itself and its neighbours is first in a shuffled order."""
+    """Move each vertex to whichever of itself and its neighbours is first in a shuffled order.
+
+    The first pass takes the vertices' own order. Edges often come as stars around their least
+    vertex, which then collapse at once.
+    """
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("vertex"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("vertex"))
 
     first = F.min(F.least(ranked("a"), ranked("b")))["vertex"]
     both_ways = edges.union(edges.select("b", "a"))
     return both_ways.groupBy(F.col("a").alias("vertex")).agg(first.alias("merged_into"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label what contraction has left with a union-find."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[bytes, bytes] = {}
-
-        def root(vertex: bytes) -> bytes:
-            while (above := parent.setdefault(vertex, vertex)) != vertex:
-                parent[vertex], vertex = parent[above], above
-            return vertex
-
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parent[root(a)] = root(b)
-        columns = {"vertex": list(parent), "merged_into": [root(vertex) for vertex in parent]}
-        yield pa.record_batch({name: pa.array(values, pa.binary()) for name, values in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, "vertex binary, merged_into binary")

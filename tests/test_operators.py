@@ -133,13 +133,12 @@ def test_a_hot_key_is_split_in_a_join_with_a_splittable_aggregate(spark, no_broa
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
-def test_clusters_follow_long_chains_and_hubs(spark, final_edges):
+def test_clusters_follow_long_chains_and_hubs(spark):
     chain = [(item, f"chain {link}") for item in range(150) for link in (item, item + 1)]
     hub = [(item, "hub") for item in range(1000, 1400)] + [(1399, "spoke"), (1400, "spoke")]
     loners = [(2000, None), (2001, None), (2001, None), (2002, "own"), (2002, None), (2003, "2000")]
     memberships = spark.createDataFrame(chain + hub + loners, "item int, link string")
-    members = cluster_items(memberships, "item", "link", final_edges).where("is_first")
+    members = cluster_items(memberships, "item", "link").where("is_first")
     clusters = members.groupBy("cluster").agg(F.min("item"), F.max("item"), F.count("*")).drop("cluster")
     assert values(clusters) == [(0, 149, 150), (1000, 1400, 401), *((n, n, 1) for n in range(2000, 2004))]
 
