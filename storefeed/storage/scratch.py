@@ -38,18 +38,23 @@ def output_folder(spark: SparkSession, root: str | os.PathLike | None = None) ->
     return files.qualified(spark, root or f"{shared_folder(spark)}/storefeed-output-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
-    """Compute the rows once into a temporary Parquet table and return a scan of it.
+def temporary_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new folder on the shared storage.
 
-    The table goes at the end of the enclosing ``scratch_scope``. Outside of one, or if it is
-    ``lasting``, it goes when the application ends.
+    It goes at the end of the enclosing ``scratch_scope``. Outside of one, or if it is ``lasting``,
+    it goes when the application ends.
     """
-    spark = rows.sparkSession
-    folder = files.OwnFolder(spark, shared_folder(spark), "storefeed-temporary")
+    folder = files.OwnFolder(spark, files.qualified(spark, shared_folder(spark)), "storefeed-temporary")
     if not lasting and (cleanup := _cleanup.get()):
         cleanup.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.path
+
+
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute the rows once into a Parquet table in a ``temporary_folder``, and return a scan of it."""
+    folder = temporary_folder(rows.sparkSession, lasting)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

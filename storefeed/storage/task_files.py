@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
@@ -45,24 +46,36 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def read_bytes(path: str) -> bytes:
-    """The content of a file, given by a path with its scheme."""
+def open_file(path: str) -> pa.NativeFile:
+    """A file, given by a path with its scheme, for reading at any offset."""
     system, location = _locate(path)
-    with system.open_input_file(location) as stream:
+    return system.open_input_file(location)
+
+
+def read_bytes(path: str) -> bytes:
+    """The content of a small file."""
+    with open_file(path) as stream:
         return stream.read()
 
 
-def write_bytes(path: str, content: bytes) -> None:
-    """Write a file that appears whole or not at all."""
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears, whole, only when the block has ended well."""
     system, location = _locate(path)
     folder = posixpath.dirname(location)
     system.create_dir(folder)
     draft = f"{folder}/_draft-{uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        yield stream
     system.move(draft, location)
 
 
+def write_bytes(path: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all."""
+    with create_file(path) as stream:
+        stream.write(content)
+
+
 def parquet_schema(path: str) -> StructType:
     """The columns that a Parquet file's footer declares, in Spark's types."""
     system, location = _locate(path)
