@@ -11,15 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefeed.llm.corpus import or_empty, with_computed
+from storefeed.storage.scratch import materialize
 
 # Letters that aren't capitals, punctuation of prose, capitals and digits. White space and all
 # remaining symbols are the other two classes.
-_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r""".,;:'"()?\-¿«»‘’“”„–—…、。，""", r"\p{Lu}\p{Lt}", r"\p{N}")
 
 
@@ -47,7 +49,7 @@ class Limits:
     min_words: int = 50
     max_repeat_percent: int = 50
     character_distance: float = 0.3
-    joint_distance: float = 0.15
+    joint_distance: float = 0.135
     chance: float = 1.0
 
 
@@ -73,9 +75,9 @@ def learn_references(
 
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy("lang", F.when(F.length("word") <= max_letters, F.col("word")).alias("word")).count()
-    # The first aggregate has spread the regular expression over distinct words only.
+    # Grouping twice keeps the regular expression off all but the distinct words.
     counts = counts.groupBy("lang", F.when(F.col("word").rlike(r"^\p{L}+$"), F.col("word")).alias("word"))
-    counts = counts.agg(F.sum("count").alias("count"))
+    counts = materialize(counts.agg(F.sum("count").alias("count")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.where("word IS NOT NULL").withColumn("place", place).where(F.col("place") <= common_words)
     common = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
@@ -139,7 +141,8 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
         common=F.filter("words", lambda word: word.isin(vocabulary)),
     )
-    rows = with_computed(rows, n_repeat_words=_repeated_words(F.col("windows")), tally=_tally(F.col("common")))
+    rows = with_computed(rows, hashes=F.col("windows.hash"), tally=_tally(F.col("common")))
+    rows = with_computed(rows, n_repeat_words=_repeated_words(F.col("windows"), F.col("hashes")))
     repetitive = 100 * F.col("n_repeat_words").cast("long") > limits.max_repeat_percent * n_words.cast("long")
     rows = rows.withColumn("base_failed", (n_words < max(limits.min_words, 1)) | repetitive)
     rows = with_computed(rows, nearest=F.when(~F.col("base_failed"), _nearest(references)))
@@ -174,7 +177,8 @@ def _with_characters(rows: DataFrame) -> DataFrame:
         rows,
         length=F.length("text"),
         spaces=F.octet_length("text") - F.octet_length(F.replace(_spaced(F.col("text")), F.lit(" "))),
-        marks=F.regexp_replace("text", rf"[ {_LETTERS}\s]+", ""),
+        # Most of a text goes with the first class, which is much faster to test than Unicode's.
+        marks=F.regexp_replace(F.regexp_replace("text", f"[ {ascii_lowercase}]+", ""), rf"[{_LETTERS}\s]+", ""),
     )
     left = [F.col("marks")]
     for members in _RARER_CLASSES:
@@ -199,12 +203,12 @@ def _sorted_windows(words: Column) -> Column:
     return F.sort_array(F.transform(openers, window))
 
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        return (window["hash"] == F.get(windows, at - 1)["hash"]) | (window["hash"] == F.get(windows, at + 1)["hash"])
-
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window["at"], window["at"] + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _repeated_words(windows: Column, hashes: Column) -> Column:
+    """How many words lie in those sorted windows whose hash equals that of a neighbour."""
+    later = F.when(F.size(hashes) > 1, F.sequence(F.lit(1), F.size(hashes) - 1)).otherwise(F.array())
+    twins = F.filter(later, lambda place: hashes[place] == hashes[place - 1])
+    starts = F.flatten(F.transform(twins, lambda place: F.array(windows[place - 1]["at"], windows[place]["at"])))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _tally(words: Column) -> Column:
