@@ -65,7 +65,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     kept = F.array_join(F.zip_with(F.split("text", "\n"), bits, lambda line, keep: F.when(keep, line)), "\n")
     text = F.when(F.col("keep_runs").isNull(), F.col("text")).otherwise(kept)
     joined = rows.join(broadcast_if_small(changes), "doc_id", "left")
-    return joined.select(F.inline(F.array(F.col("row").withField("text", text))))
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _hash_lines(min_length: int, batches: Batches) -> Columns:
