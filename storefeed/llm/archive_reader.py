@@ -9,6 +9,7 @@ large a single package is.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 from storefeed.llm.batches import SLICE_BYTES, Batches, Columns, map_batches
 from storefeed.llm.warc_records import GZIP, RECORD_SCHEMA, decode_record
 from storefeed.llm.zip_directory import STORED, ArchiveError, data_offset, inflate, read_directory, read_member
-from storefeed.operators.joins import splittable
+from storefeed.operators.joins import union_all
 from storefeed.storage.scratch import materialize
 from storefeed.storage.task_files import open_file
 
 INDEX_BYTES_PER_TASK = 32 * 2**20
 RECORD_BYTES_PER_TASK = 64 * 2**20
 
-_INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _TO_THE_END = 2**63 - 1
 
 
@@ -50,8 +51,7 @@ def locate_records(packages: DataFrame, index_bytes_per_task: int = INDEX_BYTES_
     def split_indexes(batches: Batches) -> Columns:
         for path in (row["path"] for row in _rows(batches)):
             with _opened(path) as file:
-                members = read_directory(file).values()
-                indexes = [one for one in members if one.name.startswith("indexes/") and one.name.endswith(_INDEX_ENDINGS)]
+                indexes = [member for name, member in read_directory(file).items() if _INDEX_NAME.fullmatch(name)]
                 if not indexes:
                     raise ArchiveError("it has no index")
             for index in indexes:
@@ -79,12 +79,13 @@ def read_records(locations: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, *carried: str) -> DataFrame:
     """Add ``original``: the ``carried`` columns of the record that a revisit refers to, else null.
 
-    ``records`` is read twice, so it should be a stored table. Adaptive execution splits the
-    revisits of a much copied page over tasks.
+    ``records`` is read more than once, so it should be a stored table. Adaptive execution splits
+    the revisits of a much copied page over tasks.
     """
-    originals = records.where("refers_to IS NULL").select(F.col("record_id").alias("_id"), F.struct(*carried).alias("_original"))
-    joined = records.join(splittable(originals), F.coalesce("refers_to", "record_id") == F.col("_id"), "left")
-    return joined.withColumn("original", F.when(F.col("refers_to").isNotNull(), F.col("_original"))).drop("_id", "_original")
+    summary = F.struct(*carried).alias("original")
+    originals = records.where("refers_to IS NULL").select(F.col("record_id").alias("refers_to"), summary)
+    revisits = records.where("refers_to IS NOT NULL").join(originals, "refers_to", "left")
+    return union_all([records.where("refers_to IS NULL"), revisits])
 
 
 def _spread(listing: DataFrame) -> DataFrame:

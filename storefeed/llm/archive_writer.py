@@ -66,8 +66,8 @@ def write_packages(
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     # Two payloads with the same SHA-1 can be forged, so equality is decided by a stronger digest.
-    digests = rows.where(F.length("payload") >= min_bytes).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
-    digests = materialize(digests)
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    digests = materialize(rows.where(F.length("payload") >= min_bytes).select("page_id", digest))
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     repeated = digests.join(splittable(originals.where("copies > 1")), "digest")
     return repeated.where("page_id != original").select("page_id", "original")

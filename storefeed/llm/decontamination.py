@@ -121,7 +121,8 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Dat
 
     # Bit i tells whether the two sides agree at the i-th token around the hit.
     same = [F.col("around")[at] == F.col("item_around")[at] for at in range(seeds.lead + seeds.window)]
-    hits = with_computed(hits, agreed=sum(F.when(equal, 1 << at).otherwise(0).cast("long") for at, equal in enumerate(same)))
+    agreed = sum(F.when(equal, 1 << at).otherwise(0).cast("long") for at, equal in enumerate(same))
+    hits = with_computed(hits, agreed=agreed)
     windows = [F.col("agreed").bitwiseAND((1 << seeds.window) - 1 << shift) for shift in range(seeds.lead + 1)]
     verified = hits.withColumn("bits", F.explode(F.array(*windows))).where(F.bit_count("bits") >= F.col("needed"))
     origin, bits = F.col("at") - seeds.lead, F.col("bits")

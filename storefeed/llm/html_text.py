@@ -87,13 +87,14 @@ def main_text(html: str, template: Collection[int] = ()) -> str:
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html"), host.alias("host"))
+    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html"), host)
 
 
 def _hash_subtrees(batches: Batches) -> Columns:
     for batch in slices(batches, "html"):
-        pages = [sorted({(_ANY_PAGE, 0), *(tree[:2] for tree in Page(html).subtrees)}) for html in batch["html"].tolist()]
+        parsed = map(Page, batch["html"].tolist())
+        pages = [sorted({(_ANY_PAGE, 0), *((tree.hash, tree.zone) for tree in page.subtrees)}) for page in parsed]
         hashes, zones = np.array([tree for page in pages for tree in page], np.int64).T
         yield batch["host"], as_lists(offsets_of([len(page) for page in pages]), as_structs(hash=hashes, zone=zones))
 

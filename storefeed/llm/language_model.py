@@ -20,11 +20,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefeed.llm.batches import Batches, Columns, as_lists, map_batches, offsets_of, owners, ranges, slices
+from storefeed.llm.batches import Batches, Columns, as_lists, map_batches, offsets_of, ranges, slices
 from storefeed.llm.corpus import identified_texts, or_empty
 from storefeed.llm.markov import Markov, expected_counts, log10_likelihoods
 from storefeed.llm.words import split_words
@@ -41,6 +40,7 @@ SEGMENT_TOKENS = 512
 # So many of the most frequent tokens go to every task with their counts, 4 MB. The rest are joined.
 FREQUENT_TOKENS = 2**18
 
+_MIN_EMITTED_COUNT = 4
 _STAY = 0.95
 _UNIGRAM_WEIGHT = 0.05
 _SCORED = "doc_id long, n_tokens long, log_counts double, score double, rare array<long>"
@@ -72,12 +72,12 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, states: int = 8, passes: int = 3, emitted_tokens: int = 2**15, seed: int = 0
+    documents: DataFrame, states: int = 8, passes: int = 4, emitted_tokens: int = 2**15, seed: int = 0
 ) -> LanguageModel:
     """Train on the whole ``text`` of every row, repeated rows included; a null text is empty.
 
-    States emit up to ``emitted_tokens`` tokens directly, of those seen at least twice. Without
-    rows, the model gives every class the same probability.
+    States emit up to ``emitted_tokens`` tokens directly, of those seen at least four times.
+    Without rows, the model gives every class the same probability.
     """
     require_at_least("states", states, 1)
     texts = documents.select(or_empty("text"))
@@ -85,7 +85,7 @@ def train_language_model(
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     frequent = counts.orderBy(F.desc("count"), "token").limit(max(FREQUENT_TOKENS, emitted_tokens)).toArrow()
     tokens, frequencies = (column.to_numpy() for column in frequent.columns)
-    vocabulary = Vocabulary(pd.Index(tokens), frequencies, min(emitted_tokens, int((frequencies > 1).sum())))
+    vocabulary = Vocabulary(pd.Index(tokens), frequencies, min(emitted_tokens, int((frequencies >= _MIN_EMITTED_COUNT).sum())))
 
     by_class = np.zeros((CLASSES, 2), np.int64)
     for number, *figures in counts.groupBy(F.pmod("token", F.lit(CLASSES))).agg(F.sum("count"), F.count("*")).collect():
@@ -111,8 +111,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone. Scaling keeps the score exact at any length. Null
     and repeated ids follow ``one_row_per_id``. Other columns are ignored; an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((*map(tuple, (model.vocabulary, model.markov)), model.class_sizes))
-    scored = materialize(map_batches(identified_texts(documents), partial(_score, shared), _SCORED))
+    score = partial(_score, model.vocabulary, model.markov, model.class_sizes)
+    scored = materialize(map_batches(identified_texts(documents), score, _SCORED))
     # A token that wasn't frequent in training may be so here. Adaptive execution then splits its rows.
     rare = scored.select("doc_id", F.explode("rare").alias("token")).join(model.counts, "token")
     known = rare.groupBy("doc_id").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
@@ -158,19 +158,18 @@ def _most_likely(counts: Markov, unigram: np.ndarray) -> Markov:
 def _corpus_counts(texts: DataFrame, vocabulary: Vocabulary, markov: Markov) -> Markov:
     """The expected counts of all texts. They travel as the rows of one matrix with a column per state."""
     states = [f"state_{number}" for number in range(len(markov.start))]
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(vocabulary), tuple(markov)))
-    of_tasks = map_batches(texts, partial(_expect, shared), ", ".join(["line int", *(f"{name} float" for name in states)]))
+    schema = ", ".join(["line int", *(f"{name} float" for name in states)])
+    size = vocabulary.emitted
+    emitted = Vocabulary(vocabulary.tokens[:size], vocabulary.counts[:size], size)
+    of_tasks = map_batches(texts, partial(_expect, emitted, markov), schema)
     lines, *columns = of_tasks.groupBy("line").sum(*states).toArrow().columns
-    shared.destroy()
     total = np.zeros_like(np.vstack(markov))
     total[lines.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
     return Markov(total[0], total[1 : len(states) + 1], total[len(states) + 1 :])
 
 
-def _expect(shared: Broadcast, batches: Batches) -> Columns:
-    tokens, counts, emitted = shared.value[0]
-    vocabulary = Vocabulary(tokens[:emitted], counts, emitted)
-    markov = Markov(*(part.astype(np.float32) for part in shared.value[1]))
+def _expect(vocabulary: Vocabulary, markov: Markov, batches: Batches) -> Columns:
+    markov = Markov(*(part.astype(np.float32) for part in markov))
     total = np.zeros(np.vstack(markov).shape)
     for batch in slices(batches):
         tokens, offsets = tokens_of(batch["text"])
@@ -181,9 +180,8 @@ def _expect(shared: Broadcast, batches: Batches) -> Columns:
     yield lines, *total[lines].astype(np.float32).T
 
 
-def _score(shared: Broadcast, batches: Batches) -> Columns:
+def _score(vocabulary: Vocabulary, markov: Markov, class_sizes: np.ndarray, batches: Batches) -> Columns:
     """Scores that take every token outside of the vocabulary as unseen, and those tokens."""
-    vocabulary, markov, class_sizes = Vocabulary(*shared.value[0]), Markov(*shared.value[1]), shared.value[2]
     log_counts, log_sizes = np.log10(np.append(vocabulary.counts, 0) + 1), np.log10(class_sizes)
     for batch in slices(batches, limit=4 * 2**20):
         tokens, offsets = tokens_of(batch["text"])
@@ -191,5 +189,5 @@ def _score(shared: Broadcast, batches: Batches) -> Columns:
         logs, rare = log_counts[places], places < 0
         within_class = np.where(symbols < CLASSES, logs - log_sizes[tokens & CLASSES - 1], 0)
         scores = log10_likelihoods(markov, symbols, offsets) + np.add.reduceat(within_class, offsets[:-1])
-        rare_offsets = offsets_of(np.bincount(owners(offsets)[rare], minlength=len(batch)))
-        yield batch["doc_id"], np.diff(offsets), np.add.reduceat(logs, offsets[:-1]), scores, as_lists(rare_offsets, tokens[rare])
+        rare_tokens = as_lists(offsets_of(rare)[offsets], tokens[rare])
+        yield batch["doc_id"], np.diff(offsets), np.add.reduceat(logs, offsets[:-1]), scores, rare_tokens

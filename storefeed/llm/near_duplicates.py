@@ -145,7 +145,8 @@ def _links(members: DataFrame, visiting: Column, similarity: Similarity) -> Data
         "home", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"), "label", "text"
     )
     tile = ["home", "one", "other"]
-    return map_batches(tiles.repartition(*tile).sortWithinPartitions(*tile), partial(_verify, similarity), "a long, b long")
+    in_order = tiles.repartition(*tile).sortWithinPartitions(*tile)
+    return map_batches(in_order, partial(_verify, similarity), "a long, b long")
 
 
 def _verify(similarity: Similarity, batches: Batches) -> Columns:

@@ -31,6 +31,7 @@ from storefeed.settings import require_at_least
 
 WINDOW_PIECES = 2048
 
+_SLICE_BYTES = 4 * 2**20
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, loss_tokens long"
@@ -121,15 +122,16 @@ def _pack_partition(definition: Broadcast, end_id: int, capacity: Capacity, batc
 
 def _pieces(definition: Broadcast, end_id: int, capacity: Capacity, batches: Batches) -> Iterator[_Piece]:
     encoder, end = None, np.array([end_id], np.uint32)
-    for batch in slices(slices(batches, "prompt", 4 * 2**20), "text", 4 * 2**20):
+    for batch in slices(slices(batches, "prompt", _SLICE_BYTES), "text", _SLICE_BYTES):
         encoder = encoder or BatchEncoder(definition.value)
-        prompts, texts = (np.split(ids, offsets[1:-1]) for ids, offsets in map(encoder.encode, (batch["prompt"], batch["text"])))
-        for partition, doc_id, prompt, text in zip(batch["partition"].tolist(), batch["doc_id"].tolist(), prompts, texts):
-            ids, start = np.concatenate([prompt, text, end]), 0
+        encoded = (encoder.encode(batch[name]) for name in ("prompt", "text"))
+        prompts, texts = (np.split(ids, offsets[1:-1]) for ids, offsets in encoded)
+        for *origin, prompt, text in zip(batch["partition"].tolist(), batch["doc_id"].tolist(), prompts, texts):
+            ids, start = np.concatenate([prompt, text, end], dtype="<u4"), 0
             while start < len(ids):
                 first_loss = max(start, len(prompt))
                 stop = min(len(ids), start + capacity.tokens, first_loss + capacity.loss_tokens)
-                yield _Piece(partition, doc_id, len(ids), start, ids[start:stop].astype("<u4"), max(stop - first_loss, 0))
+                yield _Piece(*origin, len(ids), start, ids[start:stop], max(stop - first_loss, 0))
                 start = stop
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from math import ceil, tanh
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +26,14 @@ from storefeed.llm.corpus import identified_texts, one_row_per_id, or_empty
 from storefeed.llm.words import GOLDEN, mix, split_words
 from storefeed.operators.joins import broadcast_if_small
 
+_CHANGES = "feature int, gradient float, square float"
+
 # For each byte its kind: 1 digit, 2 capital, 3 other letter, 4 full stop or comma, else 0.
-_KINDS = np.array(
-    [3 if c > "\x7f" or c.islower() else 2 if c.isupper() else 4 if c in ".," else c.isdigit() for c in map(chr, range(256))],
-    np.uint64,
-)
+_KINDS = np.zeros(256, np.uint64)
+_KINDS[list(digits.encode())] = 1
+_KINDS[list(ascii_uppercase.encode())] = 2
+_KINDS[[*ascii_lowercase.encode(), *range(128, 256)]] = 3
+_KINDS[list(b".,")] = 4
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class Features:
         text, lengths = owners(words.offsets), np.diff(words.offsets)
         echo = np.zeros(len(text), bool)
         echo[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
-        shapes = _KINDS[words.utf8[words.starts]] * np.uint64(16) + _KINDS[words.utf8[words.ends - 1]] * np.uint64(2) + echo
+        shapes = 16 * _KINDS[words.utf8[words.starts]] + 2 * _KINDS[words.utf8[words.ends - 1]] + echo
         cells = [np.arange(len(texts)) << self.bits]
         for tokens in (words.hashes, shapes):
             grams = np.ones(len(tokens) + 1, np.uint64)
@@ -118,7 +122,7 @@ def train_classifier(
     state = np.zeros((2, 1 << features.bits))
     for _ in range(training.passes):
         shared = documents.sparkSession.sparkContext.broadcast(state)
-        learned = map_batches(in_order, partial(_learn, features, training, shared), "feature int, gradient float, square float")
+        learned = map_batches(in_order, partial(_learn, features, training, shared), _CHANGES)
         feature, *changes = learned.groupBy("feature").avg("gradient", "square").toArrow().columns
         shared.destroy()
         state[:, feature.to_numpy()] += [change.to_numpy() for change in changes]

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ _LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r""".,;:'"()?\-¿«»‘’“”„–—…、。，""", r"\p{Lu}\p{Lt}", r"\p{N}")
 
 
-@dataclass(frozen=True)
-class Reference:
+class Reference(NamedTuple):
     """A language's usual shares of the character classes, and of its common ``words`` and then all others."""
 
     language: str
@@ -89,7 +89,8 @@ def learn_references(
         frequencies = dict(row.common or ())
         word_counts = [*frequencies.values(), row.total - sum(frequencies.values())]
         characters = tuple(median / (sum(row.medians) or 1) for median in row.medians)
-        references.append(Reference(row.lang, characters, tuple(frequencies), tuple(n / row.total for n in word_counts)))
+        word_shares = tuple(count / row.total for count in word_counts)
+        references.append(Reference(row.lang, characters, tuple(frequencies), word_shares))
     return references
 
 
@@ -213,24 +214,23 @@ def _repeated_words(windows: Column, hashes: Column) -> Column:
 
 def _tally(words: Column) -> Column:
     """A map from each of a few different words to how often it is there."""
-    entries = F.transform(F.array_distinct(words), lambda word: F.struct(word, F.size(words) - F.size(F.array_remove(words, word))))
-    return F.map_from_entries(entries)
+    different = F.array_distinct(words)
+    counts = F.transform(different, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
+    return F.map_from_arrays(different, counts)
 
 
 def _nearest(references: Sequence[Reference]) -> Column:
     """The language with the least sum of the two distances, and those distances."""
     fields = "language: string, character_shares: array<double>, words: array<string>, word_shares: array<double>"
-    literals = [
-        F.struct(F.lit(known.language), *(F.lit(list(part)) for part in (known.character_shares, known.words, known.word_shares)))
-        for known in references
-    ]
+    literals = [F.struct(F.lit(name), *(F.lit(list(part)) for part in rest)) for name, *rest in references]
 
     def compare(reference: Column) -> Column:
         counts = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("tally", word), F.lit(0)))
         others = F.aggregate(counts, F.col("n_words"), lambda left, count: left - count)
         characters = jensen_shannon(_shares(F.col("characters"), F.col("length")), reference["character_shares"])
         words = jensen_shannon(_shares(F.array_append(counts, others), F.col("n_words")), reference["word_shares"])
-        return F.struct(reference["language"].alias("language"), characters.alias("character_distance"), words.alias("word_distance"))
+        distances = characters.alias("character_distance"), words.alias("word_distance")
+        return F.struct(reference["language"].alias("language"), *distances)
 
     def ranked(found: Column) -> Column:
         return F.struct((found["character_distance"] + found["word_distance"]).alias("sum"), found.alias("found"))

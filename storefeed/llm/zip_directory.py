@@ -75,7 +75,8 @@ def read_member(file: pa.NativeFile, member: Member, skip: int = 0) -> Iterator[
     if member.method not in (STORED, DEFLATED):
         raise ArchiveError(f"{member.name} has the unknown compression method {member.method}")
     start = data_offset(file, member)
-    chunks = (file.read_at(min(_CHUNK_BYTES, member.size - at), start + at) for at in range(skip, member.size, _CHUNK_BYTES))
+    places = range(skip, member.size, _CHUNK_BYTES)
+    chunks = (file.read_at(min(_CHUNK_BYTES, member.size - at), start + at) for at in places)
     return inflate(chunks, -zlib.MAX_WBITS) if member.method == DEFLATED else chunks
 
 

@@ -48,7 +48,8 @@ def foreign_package(path, records_method=zipfile.ZIP_STORED):
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 100, 0])
 def test_the_directory_locates_what_zipfile_wrote(monkeypatch, zip64_from):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    contents, buffer = {"first": b"1" * 300, "año/empty": b"", "small": b"PK\x05\x06", "packed": b"3" * 999}, io.BytesIO()
+    contents = {"first": b"1" * 300, "año/empty": b"", "small": b"PK\x05\x06", "packed": b"3" * 999}
+    buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as package:
         package.comment = b"PK\x05\x06" + b"a comment that looks like the end" + b"PK\x05\x06"
         for name, content in contents.items():
@@ -107,7 +108,8 @@ def test_packages_of_other_tools_are_read_or_named(spark, tmp_path):
 
 def test_odd_rows_and_copies(spark, tmp_path):
     pages = {-1: None, 2: "", 3: "copy", 9: "copy", 4: "copy", 5: LONG_TEXT, 6: "\x00\U0001f34e"}
-    rows = [(page_id, (None, "http://a.example/ñ x\r\nWARC-Type: no")[page_id % 2], html) for page_id, html in pages.items()]
+    urls = (None, "http://a.example/ñ x\r\nWARC-Type: no")
+    rows = [(page_id, urls[page_id % 2], html) for page_id, html in pages.items()]
     table = with_clashing_columns(spark.createDataFrame([*rows, rows[3], (None, None, "copy")], PAGES))
     table.write.parquet(f"{tmp_path}/pages.parquet")
     assert values(archived_pages(spark, str(tmp_path))) == list(expected_report(pages))

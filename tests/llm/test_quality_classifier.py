@@ -55,7 +55,8 @@ def test_one_shard_makes_the_published_updates(documents_of, labels):
 
 def test_shards_learn_together_whatever_the_partitioning(documents_of, labels):
     training, documents = Training(passes=2, shard_examples=10, max_examples=40), documents_of(TEXTS)
-    model, again = (train_classifier(rows, labels, "quality", SMALL, training) for rows in (documents, documents.repartition(7)))
+    layouts = (documents, documents.repartition(7))
+    model, again = (train_classifier(rows, labels, "quality", SMALL, training) for rows in layouts)
     np.testing.assert_allclose(model.weights, again.weights, atol=1e-9)
     unseen = documents_of([prose(40, 100, "es"), prose(40, 101)])
     (_, spanish), (_, english) = values(classify_texts(unseen, model))
