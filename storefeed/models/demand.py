@@ -1,14 +1,13 @@
 """A two-week forecast of each product's daily units.
 
-Only the twelve weeks around the last known day are read, so a product's history is a short list.
+All history counts, and recent days count more. A product's history is a list with one entry per day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from itertools import chain
-from statistics import median
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,17 +23,16 @@ WEEK = 7
 HORIZON_DAYS = 14
 ACTIVE_DAYS = 28
 
-# The lengths of history that are tried; the first is used where they do equally well.
-HISTORY_DAYS = (28, 14, 56)
+# The days after which a day's weight has halved, as they are tried; the first wins a tie.
+HALF_LIVES = (28, 7, 14, 56)
 
 
 def _daily_units(warehouse: Warehouse, last_known_day: date) -> DataFrame:
     """Each product's ``units`` and till ``lines`` by ``day``, counted from the last known day."""
-    offsets = (1 - max(HISTORY_DAYS) - HORIZON_DAYS, HORIZON_DAYS)
-    first, last = (int(f"{last_known_day + timedelta(offset):%Y%m%d}") for offset in offsets)
+    last = int(f"{last_known_day + timedelta(HORIZON_DAYS):%Y%m%d}")
     return (
         warehouse["sales_fact"]
-        .where(F.col("day_key").between(first, last))
+        .where(F.col("day_key") <= last)
         .dropna(subset=["product_id", "quantity"])
         .groupBy("product_id", F.datediff(date_of(), F.lit(last_known_day)).alias("day"))
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
@@ -43,33 +41,46 @@ def _daily_units(warehouse: Warehouse, last_known_day: date) -> DataFrame:
 
 
 class _MedianModel(NamedTuple):
-    """A forecast from ``length`` days of history up to day ``origin``.
+    """A forecast from all days up to day ``origin``, whose weights halve every ``half_life`` days.
 
-    ``traffic`` is the chain's till lines on each day. A product's rate is the median over those
-    days of its units per line of traffic, and a day's expected traffic is the median of the same
+    ``traffic`` is the chain's till lines on each day. A product's rate is the weighted median over
+    those days of its units per line of traffic, and a day's expected traffic is that of the same
     weekday. Medians give the least absolute error, and no outlier or doubled load moves them.
     """
 
     origin: int
-    length: int
+    half_life: int
     traffic: Mapping[int, int]
 
     @property
     def days(self) -> list[int]:
         """The days of the history on which the chain sold anything."""
-        return [day for day in self.traffic if self.origin - self.length < day <= self.origin]
+        return sorted(day for day in self.traffic if day <= self.origin)
 
-    def rate(self) -> Column:
-        """The aggregate that gives a product's rate. Days without sales are zeros at the list's end."""
-        sold = F.col("day").between(self.origin - self.length + 1, self.origin) & (F.col("units") > 0)
-        descending = F.sort_array(F.collect_list(F.when(sold, F.col("rate"))), asc=False)
-        upper, lower = (or_zero(F.get(descending, (len(self.days) - odd) // 2)) for odd in (1, 0))
-        return (upper + lower) / 2
+    def weight(self, day: int | Column) -> float | Column:
+        """How much a day of the history counts."""
+        return 0.5 ** ((self.origin - day) / self.half_life)
+
+    def rate(self, sales: Column) -> Column:
+        """A product's rate, from its days with sales by falling rate. All other days are zeros at the end."""
+
+        def step(search: Column, sale: Column) -> Column:
+            passed = F.struct((search["left"] - self.weight(sale["day"])).alias("left"), sale["rate"].alias("rate"))
+            return F.when((search["left"] > 0) & (sale["day"] <= self.origin), passed).otherwise(search)
+
+        start = F.struct(F.lit(sum(map(self.weight, self.days)) / 2).alias("left"), F.lit(0.0).alias("rate"))
+        return F.aggregate(sales, start, step, lambda end: F.when(end["left"] <= 0, end["rate"]).otherwise(0.0))
 
     def expected_traffic(self) -> Column:
         """The traffic to expect on the row's ``day``."""
-        weekdays = ([self.traffic[day] for day in self.days if day % WEEK == slot] for slot in range(WEEK))
-        return F.lit([float(median(seen or [0])) for seen in weekdays])[F.pmod("day", F.lit(WEEK))]
+
+        def median(days: list[int]) -> float:
+            days = sorted(days, key=self.traffic.get)
+            passed = list(accumulate(map(self.weight, days)))
+            return float(next((self.traffic[day] for day, so_far in zip(days, passed) if 2 * so_far >= passed[-1]), 0))
+
+        weekdays = ([day for day in self.days if day % WEEK == slot] for slot in range(WEEK))
+        return F.lit(list(map(median, weekdays)))[F.pmod("day", F.lit(WEEK))]
 
 
 def _units_on(day: Column) -> Column:
@@ -81,26 +92,28 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast two weeks of daily units for each product that sold in the last four known weeks.
 
-    The length of history is the one that would have best forecast the last two known weeks. Beside
-    the forecast stand the actual units and, as a baseline, those of the last known same weekday.
+    The half-life is the one that would have best forecast the last two known weeks. Beside the
+    forecast stand the actual units and, as a baseline, those of the last known same weekday.
     """
     day = F.col("day")
     daily = materialize(_daily_units(Warehouse.open(spark, source), last_known_day))
     traffic = dict(daily.where(day <= 0).groupBy(day).agg(F.sum("lines")).collect())
     traffic_on = F.create_map(*map(F.lit, chain(*traffic.items()))).cast("map<int, bigint>")
-    trials = [_MedianModel(-HORIZON_DAYS, length, traffic) for length in HISTORY_DAYS]
+    trials = [_MedianModel(-HORIZON_DAYS, half_life, traffic) for half_life in HALF_LIVES]
     finals = [trial._replace(origin=0) for trial in trials]
     near_days = F.collect_list(F.when(day > -HORIZON_DAYS, F.struct(day, "units")))
+    sold = F.when((day <= 0) & (F.col("units") > 0), F.struct("rate", day))
+    trial_rates, rates = (F.array(*(model.rate(F.col("sales")) for model in some)) for some in (trials, finals))
     products = materialize(
         daily.withColumn("rate", F.col("units").cast("double") / F.try_element_at(traffic_on, day))
         .groupBy("product_id")
         .agg(
             F.bool_or(day.between(1 - ACTIVE_DAYS, 0)).alias("active"),
-            F.array(*(model.rate() for model in trials)).alias("trial_rates"),
-            F.array(*(model.rate() for model in finals)).alias("rates"),
+            F.sort_array(F.collect_list(sold), asc=False).alias("sales"),
             F.map_from_entries(near_days).alias("units_by_day"),
         )
         .where("active")
+        .select("product_id", "units_by_day", trial_rates.alias("trial_rates"), rates.alias("rates"))
     )
 
     def days_after(origin: int) -> DataFrame:

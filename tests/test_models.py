@@ -70,6 +70,14 @@ def test_the_forecast_learns_weekdays_and_ignores_outliers(spark, warehouse_of):
     assert list(by_date.values()) == [2, 4, 6, 8, 10, 12, 14] * 2
 
 
+def test_the_forecast_counts_months_old_rows(spark, warehouse_of):
+    def forecast(days):
+        facts = [dict(day_key=20240317, quantity=1), *(dict(day_key=key, quantity=5) for key in days)]
+        return max(values(demand_forecast(spark, warehouse_of(sales_fact=facts)), "forecast_units"))
+
+    assert (forecast([]), forecast(range(20231201, 20231232))) == (1, 5)
+
+
 def test_risks_cover_the_days_with_stock(spark, tables):
     risks = stockout_risk(spark, tables)
     assert_matches_sql(risks.drop("risk"), tables, sql.STOCKOUT_OUTCOMES)
