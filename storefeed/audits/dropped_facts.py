@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefeed.functions.periods import period_label
-from storefeed.operators.joins import join_lookup, splittable, union_all
+from storefeed.operators.joins import broadcast_if_small, splittable, union_all
 from storefeed.plans.datasets import DATASETS, INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import keyed_groups, keyed_suppliers, lookup
 from storefeed.session import side_by_side
@@ -78,29 +78,33 @@ def _fact_links(warehouse: Warehouse, dataset: Dataset) -> tuple[Link, ...]:
     return tuple(link for link in links if link.key in dataset.fact_keys)
 
 
-def fact_outcomes(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """Every fact once, with its ``outcome``: the first link that loses it, or 'exported'.
+def dropped_fact_audit(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """Count the facts by dataset, month and outcome; keep the dropped ones in ``<root>/dropped``.
 
-    The links are followed once per key and not per fact, so repeated lookup rows multiply nothing.
+    A fact's ``outcome`` is the first link that loses it, or 'exported'. The links are followed once
+    per key and not per fact, so repeated lookup rows multiply nothing. The counts come from facts
+    summed by their keys, and only the quarantine joins single facts.
     """
-    facts = joined = warehouse[dataset.fact_table]
-    links = _fact_links(warehouse, dataset)
-    reaches = side_by_side(warehouse.spark, lambda link: materialize(link.reach()), links)
-    for link, reach in zip(links, reaches):
-        joined = join_lookup(joined, reach, link.key, "left")
-    return joined.select(*facts.columns, F.lit(list(OUTCOMES))[_first_stop(links)].alias("outcome"))
-
-
-def dropped_fact_audit(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
-    """Count the facts by dataset, month and outcome; keep the dropped ones in ``<root>/dropped``."""
     warehouse, root = Warehouse.open(spark, source), output_folder(spark, root)
 
     def audit(dataset: Dataset) -> DataFrame:
-        facts = fact_outcomes(warehouse, dataset)
+        links = _fact_links(warehouse, dataset)
+        reaches = side_by_side(spark, lambda link: broadcast_if_small(materialize(link.reach())), links)
+
+        def with_outcome(rows: DataFrame) -> DataFrame:
+            joined = rows
+            for link, reach in zip(links, reaches):
+                joined = joined.join(reach, link.key, "left")
+            return joined.select(*rows.columns, F.lit(list(OUTCOMES))[_first_stop(links)].alias("outcome"))
+
+        facts = warehouse[dataset.fact_table]
         quarantine = VersionedTable(spark, f"{root}/dropped/{dataset.fact_table}")
-        quarantine.replace(facts.where(F.col("outcome") != EXPORTED))
-        return facts.groupBy(dataset.tipo_column(), period_label().alias("periodo"), "outcome").agg(
-            F.count("*").alias("fact_rows"), F.sum("quantity").cast("decimal(38,10)").alias("quantity")
+        quarantine.replace(with_outcome(facts).where(F.col("outcome") != EXPORTED))
+        cells = facts.groupBy(*dataset.fact_keys).agg(F.count("*").alias("facts"), F.sum("quantity").alias("quantity"))
+        return (
+            with_outcome(cells)
+            .groupBy(dataset.tipo_column(), period_label().alias("periodo"), "outcome")
+            .agg(F.sum("facts").alias("fact_rows"), F.sum("quantity").cast("decimal(38,10)").alias("quantity"))
         )
 
     return union_all(side_by_side(spark, audit, DATASETS))

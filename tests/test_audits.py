@@ -1,12 +1,15 @@
 """Audits of the facts, the extracts and the master data."""
 
+import re
+from itertools import pairwise
+
 import pyarrow.parquet as pq
 
 from storefeed.audits import dropped_facts, extract_values, feeds, master_data, sql
 from storefeed.storage.tables import VersionedTable
 from tests.brute_force import edit_distance
 from tests.building import days
-from tests.comparing import against_sql, assert_matches_sql, values
+from tests.comparing import against_sql, assert_matches_sql, plan_of, values
 
 
 @against_sql(
@@ -47,6 +50,13 @@ def test_a_fact_is_lost_where_its_luckiest_match_ends(spark, warehouse_of, root)
     assert values(dropped, "product_id", "outcome") == [(1, "branch"), (2, "supplier"), (9, "day")]
 
 
+def test_the_audit_counts_facts_before_it_joins_them(spark, warehouse_of, root):
+    tree = plan_of(dropped_facts.dropped_fact_audit(spark, warehouse_of(), root))
+    steps = re.split(r"\n\n(?=\(\d+\) )", tree)
+    after_scans = [following for step, following in pairwise(steps) if "_fact.parquet" in step]
+    assert len(after_scans) == 2 and all("partial_count" in step for step in after_scans)
+
+
 def test_the_reconciliation_balances_exactly(spark, messy):
     months = extract_values.sales_reconciliation(spark, messy).collect()
     assert any(month.dropped_value and month.multiplied_value and month.rounding_value for month in months)
