@@ -8,25 +8,34 @@ from __future__ import annotations
 import json
 import logging
 import os
+import posixpath
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from inspect import signature
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from storefeed.delivery import catch_up as late_facts
 from storefeed.delivery.daily_run import ExportRun, restart_export, run_export
-from storefeed.delivery.endpoint import Endpoint
+from storefeed.delivery.endpoint import DEFAULT_CONNECTIONS, Endpoint
+from storefeed.delivery.receipts import refusals
 from storefeed.delivery.rehearsal import stand_in
+from storefeed.delivery.tables import deliver_table
+from storefeed.exports.chunks import ChunkStore
+from storefeed.exports.conformance import ExportTypes
 from storefeed.exports.drop_folder import DropFolder
 from storefeed.exports.extracts import export_periods
-from storefeed.exports.tables import export_table
+from storefeed.exports.tables import ALL_PERIODS, export_table
+from storefeed.incremental.delta import DeltaFeed
 from storefeed.incremental.merges import LatestInventory, SalesTotals
+from storefeed.incremental.restatement import restate_history, store_history
 from storefeed.plans.datasets import DATASETS
 from storefeed.reports import REPORTS
 from storefeed.session import build_session
-from storefeed.settings import AUTO
+from storefeed.settings import AUTO, resolve_period
 from storefeed.sources.database import DEFAULT_SLICES, Database, DatabaseReader
 from storefeed.sources.landing import landed_warehouse, warehouse_landing
 from storefeed.sources.warehouse import Warehouse
@@ -38,6 +47,12 @@ log = logging.getLogger("storefeed")
 
 PASSWORD_VARIABLE = "STOREFEED_DB_PASSWORD"
 
+COLUMN_KINDS = {
+    "uuids": "UUIDs as text",
+    "offset_timestamps": "timestamps with an offset, as text",
+    "times_of_day": "times of day as text",
+    "untyped": "values whose type is to be inferred",
+}
 MERGED_TABLES = {"sales_totals": SalesTotals, "latest_inventory": LatestInventory}
 STREAMS = {
     "snapshots": lambda spark, args: SnapshotStream(_warehouse(spark, args), args.root, args.chunk_size),
@@ -71,16 +86,50 @@ def export(spark: SparkSession, args: Namespace) -> None:
     for dataset in DATASETS:
         if args.tipo in (None, dataset.tipo):
             written = export_periods(warehouse, dataset, *settings, per_supplier_group=args.per_supplier)
-            _print_folders(written.table, written.folders)
+            _print_lines(written.folders().values())
             if args.copy_to:
                 DropFolder(spark, f"{args.copy_to}/{dataset.tipo}", dataset).receive(written.manifest())
 
 
-def table(spark: SparkSession, args: Namespace) -> None:
-    """Export any flat Parquet table in numbered chunks."""
-    rows = spark.read.parquet(args.input)
-    written = export_table(rows, args.name, args.order_by, args.root, args.chunk_size)
-    _print_folders(written.table, written.folders)
+def catch_up(spark: SparkSession, args: Namespace) -> int:
+    """Export and post the months whose facts the partner still lacks; exit with 1 unless all arrived."""
+    return _explain(late_facts.catch_up(_warehouse(spark, args), args.chunk_size, *_destination(args)))
+
+
+def table(spark: SparkSession, args: Namespace) -> int:
+    """Export any flat table or query result in numbered chunks, and post them if an endpoint is given."""
+    period = ALL_PERIODS if args.period is None else resolve_period(args.period)
+    if args.input:
+        rows = spark.read.parquet(args.input)
+    else:
+        statement = args.query.read_text() if args.query else f"SELECT * FROM {args.from_table}"
+        rows = _database(spark, args).read_query(statement, args.period and period)
+    types = ExportTypes(**{kind: getattr(args, kind) for kind in COLUMN_KINDS})
+    settings = {"types": types, "unique_order": args.unique_order, "lenient": args.lenient, "period": period}
+    if not (args.endpoint or args.rehearse):
+        written = export_table(rows, args.name, args.order_by, args.root, args.chunk_size, **settings)
+        _print_lines(written.folders().values())
+        return 0
+    root, endpoint = _destination(args)
+    return _explain(deliver_table(rows, args.name, args.order_by, root, args.chunk_size, endpoint, **settings).outcomes)
+
+
+def deltas(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of the deltas that are pending, after acknowledging any that the partner has."""
+    (dataset,) = (dataset for dataset in DATASETS if dataset.tipo == args.tipo)
+    feed = DeltaFeed(spark, args.root, dataset)
+    if args.acknowledge:
+        feed.acknowledge(args.acknowledge)
+    for delta in map(feed.delta, feed.pending()):
+        _print_folders(delta)
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Tell each supplier group which exported rows the present lookups withdraw, add or change."""
+    if args.baseline:
+        store_history(_warehouse(spark, args), args.root)
+    else:
+        _store_report(restate_history(_warehouse(spark, args), args.root), f"{args.root}/reports/restatement")
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -106,31 +155,52 @@ def report(spark: SparkSession, args: Namespace) -> None:
     for name, value in settings.items():
         if value is None:
             raise ValueError(f"{args.name} needs --{name.replace('_', '-')}")
-    result = VersionedTable(spark, f"{args.root}/reports/{args.name}")
-    result.replace(job(spark, _warehouse(spark, args), **settings))
-    _print_folders(result, result.current().folders_of())
+    _store_report(job(spark, _warehouse(spark, args), **settings), f"{args.root}/reports/{args.name}")
 
 
 def folders(spark: SparkSession, args: Namespace) -> None:
-    """List a stored table's current folders, or those that a retention job may remove."""
+    """List the current folders of an export or stored table, or those that a retention job may remove."""
     stored = VersionedTable(spark, f"{args.root}/{args.name}")
+    parent, name = posixpath.split(stored.path)
+    chunks = ChunkStore(spark, parent, name, name, StructType())
     if args.obsolete:
-        for folder in stored.obsolete_folders():
-            print(folder)
+        _print_lines([*stored.obsolete_folders(), *chunks.replaced_exports()])
     else:
-        _print_folders(stored, stored.current().folders_of())
+        _print_folders(stored)
+        _print_lines(chunks.current().folders().values())
+
 
+def _store_report(rows: DataFrame, path: str) -> None:
+    result = VersionedTable(rows.sparkSession, path)
+    result.replace(rows)
+    _print_folders(result)
 
-def _print_folders(stored: VersionedTable, names: Sequence[str]) -> None:
-    for name in names:
-        print(f"{stored.path}/{name}")
+
+def _print_lines(lines: Iterable[str]) -> None:
+    for line in lines:
+        print(line)
+
+
+def _print_folders(stored: VersionedTable) -> None:
+    _print_lines(f"{stored.path}/{name}" for name in stored.current().folders_of())
+
+
+def _explain(outcomes: DataFrame) -> int:
+    """Print why each undelivered chunk failed, and return the exit status."""
+    status = 0
+    for refusal in refusals(outcomes):
+        print(json.dumps(refusal))
+        status = 1
+    return status
 
 
 def _conclude(run: ExportRun) -> int:
     datasets = run.summary().collect()
-    for dataset in datasets:
-        print(json.dumps({"run": run.run_id, **dataset.asDict()}))
-    return 0 if all(dataset.complete for dataset in datasets) else 1
+    _print_lines(json.dumps({"run": run.run_id, **dataset.asDict()}) for dataset in datasets)
+    if all(dataset.complete for dataset in datasets):
+        return 0
+    _explain(run.report())
+    return 1
 
 
 def _destination(args: Namespace) -> tuple[str, Endpoint]:
@@ -145,22 +215,29 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
         return Warehouse.open(spark, args.source)
     if args.landed:
         return landed_warehouse(spark, args.landed)
+    if not (args.jdbc_url or args.server):
+        raise ValueError("name the tables with --source, --landed, --jdbc-url, or --server and --database")
+    return _database(spark, args).warehouse(json.loads(args.tables.read_text()) if args.tables else None)
+
+
+def _database(spark: SparkSession, args: Namespace) -> DatabaseReader:
     login = (args.user, os.environ.get(PASSWORD_VARIABLE))
     if args.jdbc_url:
         database = Database(args.jdbc_url, *login)
     elif args.server and args.database:
         database = Database.sql_server(args.server, args.database, *login, args.encrypt, args.trust)
     else:
-        raise ValueError("name the tables with --source, --landed, --jdbc-url, or --server and --database")
-    names = json.loads(args.tables.read_text()) if args.tables else None
-    return DatabaseReader(spark, database, args.slices).warehouse(names)
+        raise ValueError("name the database with --jdbc-url, or --server and --database")
+    return DatabaseReader(spark, database, args.slices)
 
 
-def _source_arguments() -> ArgumentParser:
+def _source_arguments(warehouse: bool = True) -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     where = parser.add_mutually_exclusive_group()
-    where.add_argument("--source", help="a folder that holds each table as <name>.parquet")
-    where.add_argument("--landed", help="the root of an earlier 'land'")
+    if warehouse:
+        where.add_argument("--source", help="a folder that holds each table as <name>.parquet")
+        where.add_argument("--landed", help="the root of an earlier 'land'")
+        parser.add_argument("--tables", type=Path, help="JSON that maps table names to the database's")
     where.add_argument("--jdbc-url", help="any database that Spark can reach")
     where.add_argument("--server", help="a SQL Server's host[:port]")
     parser.add_argument("--database", help="the database on that server")
@@ -168,16 +245,17 @@ def _source_arguments() -> ArgumentParser:
     parser.add_argument("--encrypt", action=BooleanOptionalAction, default=True, help="on by default")
     parser.add_argument("--trust", action="store_true", help="accept the server's certificate unchecked")
     parser.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="parallel reads per table")
-    parser.add_argument("--tables", type=Path, help="JSON that maps table names to the database's")
     return parser
 
 
-def _endpoint_arguments() -> ArgumentParser:
+def _endpoint_arguments(required: bool = True) -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
-    where = parser.add_mutually_exclusive_group(required=True)
+    where = parser.add_mutually_exclusive_group(required=required)
     where.add_argument("--endpoint", help="the URL to which chunk files are posted")
     where.add_argument("--rehearse", action="store_true", help="post to a stand-in, under <root>/rehearsal")
-    parser.add_argument("--connections", type=int, help="posts under way at once; 1 keeps their order")
+    parser.add_argument(
+        "--connections", type=int, default=DEFAULT_CONNECTIONS, help="posts at once; 1 keeps their order"
+    )
     return parser
 
 
@@ -189,14 +267,20 @@ def build_parser() -> ArgumentParser:
     chunks.add_argument("--chunk-size", type=int, required=True, help="rows per file")
 
     def add(command: Command, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(command.__name__, help=command.__doc__, parents=parents)
+        added = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, parents=parents)
         added.add_argument("--root", required=True, help="the output folder, which all executors share")
         added.set_defaults(command=command)
         return added
 
     add(daily, source, endpoint, chunks).add_argument("--period", default=AUTO, help="yyyyMM or auto")
     add(restart, source, endpoint).add_argument("--run", help="its time stamp; by default the latest run")
+    add(catch_up, source, endpoint, chunks)
     add(land, source)
+    add(restate, source).add_argument("--baseline", action="store_true", help="only store the present history")
+
+    pending = add(deltas)
+    pending.add_argument("tipo", choices=[dataset.tipo for dataset in DATASETS])
+    pending.add_argument("--acknowledge", type=int, help="the number of the last delta that the partner has")
 
     exporting = add(export, source, chunks)
     exporting.add_argument("--periods", nargs="+", help="yyyyMM or auto; by default every period")
@@ -204,10 +288,18 @@ def build_parser() -> ArgumentParser:
     exporting.add_argument("--per-supplier", action="store_true", help="one export per supplier group")
     exporting.add_argument("--copy-to", help="also put one period's files here, under their delivery names")
 
-    any_table = add(table, chunks)
+    any_table = add(table, _source_arguments(warehouse=False), _endpoint_arguments(required=False), chunks)
     any_table.add_argument("name", help="the export's folder and file prefix")
-    any_table.add_argument("--input", required=True, help="the Parquet table")
+    rows = any_table.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--input", help="a Parquet table")
+    rows.add_argument("--from-table", help="a table of the database")
+    rows.add_argument("--query", type=Path, help="a file with a statement for the database")
+    any_table.add_argument("--period", help="yyyyMM or auto: the files' label, and the statement's :period")
     any_table.add_argument("--order-by", nargs="+", required=True, help="the columns that order its rows")
+    any_table.add_argument("--unique-order", action="store_true", help="those columns are a key")
+    any_table.add_argument("--lenient", action="store_true", help="set values aside that can't be converted")
+    for kind, meaning in COLUMN_KINDS.items():
+        any_table.add_argument(f"--{kind.replace('_', '-')}", nargs="+", default=(), help=f"columns of {meaning}")
 
     merging = add(merge)
     merging.add_argument("name", choices=MERGED_TABLES)

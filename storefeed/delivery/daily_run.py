@@ -7,7 +7,8 @@ settings, which files it exported, each attempt's failures, and the receipts.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from storefeed.exports.chunks import STAMP_FORMAT, Export, control_total
 from storefeed.exports.extracts import chunk_store, export_periods
 from storefeed.operators.joins import union_all
 from storefeed.plans.datasets import DATASETS, Dataset
+from storefeed.session import side_by_side
 from storefeed.settings import require_at_least, resolve_period
 from storefeed.sources.warehouse import Warehouse
 from storefeed.storage import files
@@ -70,23 +72,37 @@ class ExportRun:
         clock: datetime | None = None,
         datasets: Sequence[Dataset] = DATASETS,
     ) -> None:
-        """Do what is still missing, one dataset after the other. ``clock`` only dates the attempt."""
+        """Do what is still missing. ``clock`` only dates the attempt.
+
+        The datasets are exported side by side, and posted one after the other.
+        """
         attempt = self._last_attempt() + 1
         folder = f"{self._folder}/attempts/{attempt:06d}"
         files.publish_json(self._spark, f"{folder}/started.json", (clock or datetime.now()).isoformat())
-        for dataset in datasets:
+
+        @contextmanager
+        def noting_failure(dataset: Dataset) -> Iterator[None]:
             try:
-                export = self._complete_export(warehouse, dataset, attempt)
-                self.receipts.deliver(export.manifest(), endpoint, attempt)
+                yield
             except Exception as error:
-                # The report shows the failure, and the next dataset still gets its turn.
+                # The report shows the failure, and the other dataset still gets its turn.
                 log.exception("run %s: %s failed", self.run_id, dataset.tipo)
                 reason = f"{type(error).__name__}: {error}"
                 files.publish_json(self._spark, f"{folder}/failures/{dataset.tipo}.json", reason)
 
+        def export_of(dataset: Dataset) -> Export | None:
+            with noting_failure(dataset):
+                return self._complete_export(warehouse, dataset, attempt)
+            return None
+
+        for dataset, export in zip(datasets, side_by_side(self._spark, export_of, datasets)):
+            if export:
+                with noting_failure(dataset):
+                    self.receipts.deliver(export.manifest(), endpoint, attempt)
+
     def report(self) -> DataFrame:
         """One row per chunk with its outcome, and a row without a chunk for each failed dataset."""
-        exports = (self._recorded_export(dataset) or self._export(dataset, []) for dataset in DATASETS)
+        exports = (self._recorded_export(dataset) or self._export(dataset, {}) for dataset in DATASETS)
         chunks = self.receipts.outcomes(union_all(export.manifest() for export in exports)).select(
             "tipo",
             "periodo",
@@ -101,7 +117,7 @@ class ExportRun:
             "delivered",
             "error",
         )
-        failures = [(tipo, self.period, False, error) for tipo, error in self._failures().items()]
+        failures = [(tipo, self.period, False, error) for tipo, error in self.failures().items()]
         if not failures:
             return chunks
         schema = "tipo string, periodo string, delivered boolean, error string"
@@ -120,10 +136,7 @@ class ExportRun:
             )
         )
 
-    def _last_attempt(self) -> int:
-        return int(files.last_name(self._spark, f"{self._folder}/attempts") or 0)
-
-    def _failures(self) -> dict[str, str]:
+    def failures(self) -> dict[str, str]:
         """The reason for each dataset that failed in the latest attempt."""
         folder = f"{self._folder}/attempts/{self._last_attempt():06d}/failures"
         return {
@@ -131,8 +144,11 @@ class ExportRun:
             for name in files.list_names(self._spark, folder)
         }
 
-    def _export(self, dataset: Dataset, folders: Sequence[str]) -> Export:
-        return Export(chunk_store(self._spark, self._root, dataset).table, folders)
+    def _last_attempt(self) -> int:
+        return int(files.last_name(self._spark, f"{self._folder}/attempts") or 0)
+
+    def _export(self, dataset: Dataset, versions: Mapping[str, str]) -> Export:
+        return Export(chunk_store(self._spark, self._root, dataset), versions)
 
     def _recorded_export(self, dataset: Dataset) -> Export | None:
         folder = f"{self._folder}/exports/{dataset.tipo}"
@@ -149,7 +165,7 @@ class ExportRun:
             warehouse, dataset, [self.period], self._root, self.chunk_size, self.started_at
         )
         record = f"{self._folder}/exports/{dataset.tipo}/{attempt:06d}.json"
-        files.publish_json(self._spark, record, export.folders)
+        files.publish_json(self._spark, record, export.versions)
         return export
 
 

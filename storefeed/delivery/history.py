@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +90,40 @@ def resend_list(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def delivery_failure_reasons(spark: SparkSession, source: Source) -> DataFrame:
+    """Why posts failed: one row per site, dataset, status and answer, with how often and when it came.
+
+    ``undelivered_files`` counts the files that never arrived on another attempt either. An attempt
+    of an unknown run has a null site.
+    """
+    warehouse = Warehouse.open(spark, source)
+    file, answer = [*DELIVERY, "file_name"], ["http_status", "response_body"]
+    arrived = warehouse["upload_log"].where(succeeded()).select(*file, F.lit(True).alias("arrived")).distinct()
+    by_file = (
+        _attempts(warehouse, "file_name", "response_body")
+        .where(~succeeded())
+        .groupBy(*file, *answer)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("sent_at").alias("first_sent_at"),
+            F.max(F.struct("sent_at", "attempt_id", "run_id", "file_name")).alias("latest"),
+        )
+    )
+    return (
+        by_file.join(splittable(arrived), file, "left")
+        .join(warehouse["export_runs"].select("run_id", "site_id"), "run_id", "left")
+        .groupBy("site_id", "tipo", *answer)
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count_distinct("run_id").alias("runs"),
+            F.count("*").alias("files"),
+            F.count_if(F.isnull("arrived")).alias("undelivered_files"),
+            F.min("first_sent_at").alias("first_sent_at"),
+            *(F.max("latest")[name].alias(f"last_{name}") for name in ("sent_at", "run_id", "file_name")),
+        )
+    )
+
+
 def _checked_runs(warehouse: Warehouse) -> DataFrame:
     """The runs with their resolved ``periodo`` and ``chunk_size``, and the ``verdict`` on both."""
     period, size = F.trim("period_setting"), F.trim("chunk_size_setting")
@@ -133,13 +169,19 @@ def run_settings_check(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def missed_run_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The stretches of days, between two valid runs, on which a site made no run with valid settings.
+def missed_run_report(spark: SparkSession, source: Source, until: date | None = None) -> DataFrame:
+    """The stretches of days on which a site made no run with valid settings.
 
-    Where one ``spans_month_end``, no run with period 'auto' ever exported that month's last days.
+    A site is watched from its first start of any kind up to ``until``, by default the last day on
+    which any site started. So one that has stopped, or never had valid settings, is listed too.
+    Where a stretch ``spans_month_end``, no run with period 'auto' exported that month's last days.
     """
-    day = F.col("started_at").cast("date").alias("day")
-    run_days = _valid_runs(Warehouse.open(spark, source)).select("site_id", day).distinct()
+    runs = _checked_runs(Warehouse.open(spark, source)).withColumn("day", F.col("started_at").cast("date"))
+    last_day = F.lit(until or runs.select(F.max("day")).first()[0]).cast("date")
+    runs = runs.where(F.col("day") <= last_day)
+    just_outside = F.array(F.date_sub(F.min("day"), 1), F.date_add(last_day, 1)).alias("days")
+    limits = runs.groupBy("site_id").agg(just_outside).select("site_id", F.explode("days").alias("day"))
+    run_days = runs.where("verdict = 'ok'").select("site_id", "day").distinct().union(limits)
     next_run = F.lead("day").over(Window.partitionBy("site_id").orderBy("day"))
     return (
         run_days.withColumns({"first_day": F.date_add("day", 1), "last_day": F.date_sub(next_run, 1)})

@@ -1,6 +1,6 @@
 """The rehearsals and log reports as plain DuckDB SQL, against which the Spark jobs are tested."""
 
-from storefeed.exports.sql import manifests
+from storefeed.exports.sql import TYPED_TABLE_EXPORT, manifests
 from storefeed.functions.sql import PERIOD
 
 _MARCH_CHUNKS = f"SELECT * FROM ({manifests(2500, '20240331_233000')}) WHERE periodo = '202403'"
@@ -22,6 +22,36 @@ EXPORT_RUN_RESTART = f"""
         if(tipo = 'ventas' AND chunk_number % 2 = 0, 2, 1) AS posts
     FROM ({_MARCH_CHUNKS})"""
 
+TYPED_TABLE_DELIVERY = f"""
+    SELECT *, max(chunk_number) OVER () AS total_chunks,
+        'precios_data_20240331_233000_chunk_' || chunk_number || '.parquet' AS file_name,
+        CASE chunk_number % 5 WHEN 2 THEN 500 WHEN 3 THEN NULL ELSE 200 END AS http_status,
+        CASE http_status WHEN 500 THEN 'error' WHEN 200 THEN (count(*) OVER (PARTITION BY chunk_number))::VARCHAR
+        END AS response_body,
+        chunk_number % 5 NOT IN (2, 3) AS delivered
+    FROM ({TYPED_TABLE_EXPORT})"""
+
+
+def _files_as_of(day: str) -> str:
+    return f"""
+        SELECT TIMESTAMP '{day}' AS run_at, tipo, periodo, chunk_number, total_chunks, row_count, cantidad,
+            file_name
+        FROM ({manifests(5000, f"{day.replace('-', '')}_000000", f"loaded_at < '{day}'")})"""
+
+
+_BETWEEN_RUNS = "WHERE loaded_at >= '2024-04-05' AND loaded_at < '2024-05-01'"
+
+LATE_FACT_CATCH_UP = f"""
+    WITH first_run AS (
+        SELECT *, if((tipo, periodo, chunk_number) = ('inventario', '202401', 1), 503, 200) AS http_status
+        FROM ({_files_as_of("2024-04-05")})),
+    due AS (
+        SELECT tipo, periodo FROM first_run WHERE http_status = 503
+        UNION SELECT 'ventas', {PERIOD} FROM sales_fact {_BETWEEN_RUNS}
+        UNION SELECT 'inventario', {PERIOD} FROM inventory_fact {_BETWEEN_RUNS})
+    FROM first_run
+    UNION ALL SELECT *, 200 FROM ({_files_as_of("2024-05-01")}) SEMI JOIN due USING (tipo, periodo)"""
+
 ATTEMPTS = "SELECT DISTINCT *, coalesce(http_status BETWEEN 200 AND 299, false) AS accepted FROM upload_log"
 
 DELIVERY_REPORT = f"""
@@ -70,13 +100,27 @@ _VALID_RUNS = f"""
     FROM export_runs JOIN ({RUN_SETTINGS_CHECK}) USING (run_id) WHERE verdict = 'ok'"""
 
 MISSED_RUN_REPORT = f"""
-    WITH days AS (SELECT DISTINCT site_id, started_at::DATE AS run_day FROM ({_VALID_RUNS})),
-    gaps AS (
-        SELECT a.site_id, a.run_day + 1 AS first_day, min(b.run_day) - 1 AS last_day
-        FROM days a JOIN days b ON a.site_id = b.site_id AND a.run_day < b.run_day GROUP BY ALL)
-    SELECT *, (last_day - first_day + 1)::INT AS missed_days,
-        date_trunc('month', first_day) < date_trunc('month', last_day + 1) AS spans_month_end
-    FROM gaps WHERE missed_days > 0"""
+    WITH watched AS (
+        SELECT site_id, unnest(generate_series(
+            min(started_at)::DATE, (SELECT max(started_at)::DATE FROM export_runs), INTERVAL 1 DAY))::DATE AS on_day
+        FROM export_runs GROUP BY site_id),
+    missed AS (
+        SELECT *, on_day - (row_number() OVER (PARTITION BY site_id ORDER BY on_day))::INT AS stretch
+        FROM (FROM watched EXCEPT SELECT site_id, started_at::DATE FROM ({_VALID_RUNS})))
+    SELECT site_id, min(on_day) AS first_day, max(on_day) AS last_day, count(*)::INT AS missed_days,
+        bool_or(day(on_day + 1) = 1) AS spans_month_end
+    FROM missed GROUP BY site_id, stretch"""
+
+DELIVERY_FAILURE_REASONS = f"""
+    WITH tried AS (
+        SELECT *, bool_or(accepted) OVER (PARTITION BY run_id, tipo, file_name) AS arrived FROM ({ATTEMPTS}))
+    SELECT site_id, tipo, http_status, response_body, count(*) AS attempts, count(DISTINCT run_id) AS runs,
+        count(DISTINCT (run_id, file_name)) AS files,
+        count(DISTINCT (run_id, file_name)) FILTER (NOT arrived) AS undelivered_files,
+        min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+        last(run_id ORDER BY sent_at, attempt_id) AS last_run_id,
+        last(file_name ORDER BY sent_at, attempt_id) AS last_file_name
+    FROM tried LEFT JOIN export_runs USING (run_id) WHERE NOT accepted GROUP BY ALL"""
 
 _MISSED = f"WHERE {PERIOD} = periodo AND loaded_at > last_run_at"
 

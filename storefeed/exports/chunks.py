@@ -1,45 +1,47 @@
 """Numbered rows stored as one Parquet file per chunk, with a manifest of the files.
 
-Under the export root each dataset has a versioned table, partitioned by period::
+Under the export root each dataset has a folder that any Parquet reader can take as it is::
 
-    ventas/<version>/export_period=202403/part-....parquet    one file per chunk
-    ventas/<version>/_manifest/export_period=202403/          written after the files
-    ventas/_commits/                                          publishes both at once
+    ventas/export_period=202403/part-....parquet    one file per chunk
+    ventas/export_period=202403/_export/            the manifest, and which export this is
+    _history/ventas/<export>/export_period=202403/  earlier exports, kept whole
 
-A period's current folder is therefore always the whole of one export and never holds a chunk of
-another. The timestamped name under which a file is delivered is kept in the manifest.
+A period is written elsewhere, manifest last, and then put in place with one rename. Its folder is
+therefore always the whole of one export and never holds a chunk of another. The export that it
+replaces is kept, so that an unfinished run can still deliver its own files. The timestamped name
+under which a file is delivered is in the manifest. A dataset takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType, TimestampType
 
 from storefeed.functions.text import column, fingerprint
-from storefeed.operators.joins import union_all
+from storefeed.operators.joins import splittable, union_all
 from storefeed.operators.ordering import ROW_NUMBER, chunk_of
 from storefeed.session import session_setting
 from storefeed.settings import require_at_least
 from storefeed.storage import files
-from storefeed.storage.tables import Partitioning, Version, VersionedTable
+from storefeed.storage.scratch import materialize
 
 # The name under which the partner receives a chunk, and the form of the time stamp in it.
 FILE_NAME = "%s_data_%s_chunk_%d.parquet"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+HISTORY_FOLDER = "_history"
 PERIOD_FOLDER = "export_period"
 RECIPIENT_FOLDER = "export_recipient"
 ADDED_COLUMNS = (ROW_NUMBER, "chunk_number", PERIOD_FOLDER, RECIPIENT_FOLDER)
 
+_MANIFEST, _LAYOUT = "_export/manifest", "_export/layout.json"
+
 MANIFEST_SCHEMA = """
     tipo string, periodo string, recipient string, chunk_number bigint, total_chunks bigint,
     row_count bigint, first_row bigint, last_row bigint, control_totals map<string, decimal(38,10)>,
@@ -53,41 +55,42 @@ def control_total(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Export:
-    """The published files of some periods. Later exports of those periods don't change it."""
+    """The files of some periods, as the exports in ``versions`` wrote them. Later exports don't change them."""
+
+    store: ChunkStore
+    versions: Mapping[str, str]
 
-    table: VersionedTable
-    folders: Sequence[str]
+    def folders(self) -> dict[str, str]:
+        """Where each period's files are now: in the dataset's folder, or else in its history."""
+        return {period: self.store.folder_of(period, version) for period, version in self.versions.items()}
 
     def manifest(self) -> DataFrame:
         """One row per file: its numbers, control totals, checksum, delivery name and path."""
-        stored = self.table.scan(self._manifest_folders(), MANIFEST_SCHEMA)
-        return stored.withColumn("path", F.concat(F.lit(f"{self.table.path}/"), "path"))
+        folders = self.folders()
+        stored = self.store.scan([f"{folder}/{_MANIFEST}" for folder in folders.values()], MANIFEST_SCHEMA)
+        homes = F.map_from_arrays(F.lit(list(folders)), F.lit(list(folders.values()))).cast("map<string, string>")
+        return stored.withColumn("path", F.concat(homes[F.col("periodo")], "path"))
 
     def rows(self) -> DataFrame:
         """The rows read back from the files, each with its file's ``chunk_number``."""
-        if not self.folders:
-            return self.table.read(partitions=[]).withColumn("chunk_number", F.lit(None).cast("bigint"))
-        versions = []
-        for version, folders in groupby(sorted(self.folders), posixpath.dirname):
-            layout = files.read_json(self.table.spark, f"{self.table.path}/{version}/_layout.json")
-            stored = self.table.scan(folders, StructType.fromJson(layout["schema"]))
-            versions.append(stored.withColumn("chunk_number", chunk_of(F.lit(layout["chunk_size"]))))
-        return union_all(versions)
+        periods = []
+        for folder in self.folders().values():
+            layout = files.read_json(self.store.spark, f"{folder}/{_LAYOUT}")
+            stored = self.store.scan([folder], StructType.fromJson(layout["schema"]))
+            periods.append(stored.withColumn("chunk_number", chunk_of(F.lit(layout["chunk_size"]))))
+        if not periods:
+            return self.store.scan([], self.store.schema).withColumn("chunk_number", F.lit(None).cast("bigint"))
+        return union_all(periods)
 
     def is_complete(self) -> bool:
         """Whether every file of the manifest is still in place, at its recorded size."""
-        spark, root = self.table.spark, self.table.path
-        needed = (*self.folders, *self._manifest_folders())
-        if not all(files.exists(spark, f"{root}/{folder}") for folder in needed):
+        spark, folders = self.store.spark, list(self.folders().values())
+        if not all(files.exists(spark, f"{folder}/{_MANIFEST}") for folder in folders):
             return False
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = listing.load([f"{root}/{folder}" for folder in self.folders])
+        found = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
         found = found.select("path", F.col("length").alias("size_bytes"))
         return self.manifest().join(found, found.columns, "left_anti").isEmpty()
 
-    def _manifest_folders(self) -> list[str]:
-        return [folder.replace("/", "/_manifest/", 1) for folder in self.folders]
-
 
 class ChunkStore:
     """The chunk files of one dataset, in the folder ``<root>/<tipo>``.
@@ -104,15 +107,31 @@ class ChunkStore:
         schema: StructType,
         period: str | None = None,
     ):
+        self.spark = spark
+        self.schema = schema
+        self.path = files.qualified(spark, f"{root}/{tipo}")
+        self.history = files.qualified(spark, f"{root}/{HISTORY_FOLDER}/{tipo}")
         self._tipo = tipo
         self._file_prefix = file_prefix
         self._period = F.col("Periodo") if period is None else F.lit(period)
-        by_period = Partitioning(PERIOD_FOLDER, self._period)
-        self.table = VersionedTable(spark, f"{root}/{tipo}", by_period, schema)
 
     def current(self, periods: Collection[str] | None = None) -> Export:
         """The current files of the given periods, or of all."""
-        return Export(self.table, self.table.current().folders_of(periods))
+        versions = {period: self._version_of(period) for period in self._periods_in(self.path, periods)}
+        return Export(self, {period: version for period, version in versions.items() if version})
+
+    def folder_of(self, period: str, version: str) -> str:
+        """The folder that holds a period as one export wrote it."""
+        home = self.path if self._version_of(period) == version else f"{self.history}/{version}"
+        return _period_folder(home, period)
+
+    def replaced_exports(self) -> list[str]:
+        """The folders of the history, oldest first."""
+        return [f"{self.history}/{version}" for version in files.list_names(self.spark, self.history)]
+
+    def scan(self, folders: Collection[str], schema: StructType | str) -> DataFrame:
+        """The rows in some folders."""
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def export(
         self,
@@ -121,31 +140,79 @@ class ChunkStore:
         clock: datetime | None = None,
         periods: Collection[str] | None = None,
         split_by: str | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Export:
-        """Publish rows in place of the given periods, or of all. A period without rows has no file.
+        """Publish rows in place of the given periods, or of all. A period without rows has no folder.
 
         ``RowNum`` must run from 1 without gaps in each period. With ``split_by``, each value of that
-        column is a recipient with a subfolder and row numbers of its own.
+        column is a recipient with a subfolder and row numbers of its own. ``finish`` gives the rows
+        their final columns after the shuffle into chunks, and must leave them in their partitions.
         """
         require_at_least("chunk size", chunk_size, 1)
-        version = self.table.write(numbered, save=partial(_write_chunks, chunk_size, split_by))
-        manifest = self._manifest(self._contents(version, split_by), chunk_size, clock or datetime.now())
+        rows = finish(self._in_chunks(numbered, chunk_size, split_by))
+        draft = files.OwnFolder(self.spark, f"{self.history}/_drafts", datetime.now().strftime(STAMP_FORMAT))
+        self._write_chunks(rows, chunk_size, split_by, draft.path)
+        written = self._periods_in(draft.path)
+        contents = self._contents(draft, written, rows.schema, split_by)
+        manifest = self._manifest(contents, chunk_size, clock or datetime.now())
         by_period = manifest.withColumn(PERIOD_FOLDER, F.col("periodo")).write.partitionBy(PERIOD_FOLDER)
-        by_period.parquet(f"{version.home.path}/_manifest")
-        layout = {"chunk_size": chunk_size, "schema": version.schema.jsonValue()}
-        files.publish_json(self.table.spark, f"{version.home.path}/_layout.json", layout)
-        self.table.commit(version, replacing=periods)
-        return Export(self.table, list(version.folders.values()))
-
-    def _contents(self, version: Version, split_by: str | None) -> DataFrame:
-        """What each file of a version holds, found by reading it back."""
-        decimals = [field.name for field in version.schema if isinstance(field.dataType, DecimalType)]
+        by_period.parquet(f"{draft.path}/_manifests")
+
+        layout = {"version": draft.name, "chunk_size": chunk_size, "schema": rows.schema.jsonValue()}
+        replaced = self.current(None if periods is None else [*periods, *written]).versions
+        for period in sorted({*replaced, *written}):
+            folder, place = _period_folder(draft.path, period), _period_folder(self.path, period)
+            if period in written:
+                files.move(self.spark, _period_folder(f"{draft.path}/_manifests", period), f"{folder}/{_MANIFEST}")
+                files.publish_json(self.spark, f"{folder}/{_LAYOUT}", layout)
+            if period in replaced:
+                files.move(self.spark, place, _period_folder(f"{self.history}/{replaced[period]}", period))
+            if period in written:
+                files.move(self.spark, folder, place)
+        draft.remove()
+        return Export(self, dict.fromkeys(written, draft.name))
+
+    def _periods_in(self, folder: str, wanted: Collection[str] | None = None) -> list[str]:
+        names = (name.partition("=") for name in files.list_names(self.spark, folder))
+        return [period for key, _, period in names if key == PERIOD_FOLDER and (wanted is None or period in wanted)]
+
+    def _version_of(self, period: str) -> str | None:
+        """Which export a period's folder holds. A folder that no export made is never touched."""
+        layout = f"{_period_folder(self.path, period)}/{_LAYOUT}"
+        return files.read_json(self.spark, layout)["version"] if files.exists(self.spark, layout) else None
+
+    def _in_chunks(self, rows: DataFrame, chunk_size: int, split_by: str | None) -> DataFrame:
+        """The rows, shuffled so that each task has whole chunks."""
+        chunk = chunk_of(F.lit(chunk_size))
+        if not split_by:
+            return rows.repartition(self._period, chunk)
+        # Most recipients get one small file, and files cost more than their bytes suggest. Naming
+        # the number of tasks keeps Spark from merging them by size.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, self._period, column(split_by), chunk)
+
+    def _write_chunks(self, rows: DataFrame, chunk_size: int, split_by: str | None, path: str) -> None:
+        """Write one file per chunk, in row order.
+
+        A task has whole chunks and sorts them, so a folder's one short chunk comes last. Starting a
+        new file every ``chunk_size`` rows then cuts exactly between chunks.
+        """
+        folders = {PERIOD_FOLDER: self._period} | ({RECIPIENT_FOLDER: column(split_by)} if split_by else {})
+        in_order = rows.withColumns(folders).sortWithinPartitions(*folders, ROW_NUMBER)
+        with _instants_in_milliseconds(rows):
+            in_order.write.option("maxRecordsPerFile", chunk_size).parquet(path, "append", list(folders))
+
+    def _contents(
+        self, draft: files.OwnFolder, periods: Collection[str], schema: StructType, split_by: str | None
+    ) -> DataFrame:
+        """What each written file holds, found by reading it back. Its ``path`` starts in its period's folder."""
+        decimals = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
         sums = [F.sum(column(name)).try_cast(DecimalType(38, 10)) for name in decimals]
         recipient = column(split_by) if split_by else F.lit(None)
         # Spark gives the path as a URI, in which a plus sign is no space.
-        below_home = F.replace(F.substring_index("path", version.home.name, -1), F.lit("+"), F.lit("%2B"))
+        below_period = F.replace(F.regexp_extract("path", f"{draft.name}/[^/]*(.*)", 1), F.lit("+"), F.lit("%2B"))
         return (
-            self.table.scan(version.folders.values(), version.schema)
+            self.scan([_period_folder(draft.path, period) for period in periods], schema)
             .groupBy(
                 F.col("_metadata.file_path").alias("path"),
                 F.col("_metadata.file_size").alias("size_bytes"),
@@ -157,16 +224,18 @@ class ChunkStore:
                 F.min(ROW_NUMBER).alias("first_row"),
                 F.max(ROW_NUMBER).alias("last_row"),
                 F.map_from_arrays(F.lit(decimals), F.array(*sums)).alias("control_totals"),
-                F.bit_xor(fingerprint(version.schema.names)).alias("checksum"),
+                F.bit_xor(fingerprint(schema.names)).alias("checksum"),
             )
-            .withColumn("path", F.concat(F.lit(version.home.name), F.url_decode(below_home)))
+            .withColumn("path", F.url_decode(below_period))
         )
 
     def _manifest(self, contents: DataFrame, chunk_size: int, clock: datetime) -> DataFrame:
         """Number and name the files, and fail unless each of them is exactly one chunk."""
+        contents = materialize(contents).withColumn("delivery", F.struct("periodo", "recipient"))
+        totals = contents.groupBy("delivery").agg(F.count("*").alias("total_chunks"))
         number, last_number = (chunk_of(F.lit(chunk_size), end) for end in ("first_row", "last_row"))
         is_full_or_last = (F.col("row_count") == chunk_size) | (number == F.col("total_chunks"))
-        fault = F.raise_error(F.concat(F.lit("row numbers have gaps or repeats around "), "path"))
+        fault = F.raise_error(F.concat(F.lit("row numbers have gaps or repeats around "), "periodo", "path"))
         stamp = F.lit(clock.strftime(STAMP_FORMAT))
         details = {
             "tipo": F.lit(self._tipo),
@@ -174,32 +243,11 @@ class ChunkStore:
             "file_name": F.format_string(FILE_NAME, F.lit(self._file_prefix), stamp, number),
         }
         declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MANIFEST_SCHEMA)]
-        return (
-            contents.withColumn("total_chunks", F.count("*").over(Window.partitionBy("periodo", "recipient")))
-            .withColumns(details)
-            .select(*declared)
-        )
+        return contents.join(splittable(totals), "delivery").withColumns(details).select(*declared)
 
 
-def _write_chunks(chunk_size: int, split_by: str | None, rows: DataFrame, path: str) -> None:
-    """Write one file per chunk, in row order.
-
-    A task gets whole chunks and sorts them, so a folder's one short chunk comes last. Starting a
-    new file every ``chunk_size`` rows then cuts exactly between chunks.
-    """
-    chunk = chunk_of(F.lit(chunk_size))
-    if split_by:
-        # Most recipients get one small file, and files cost more than their bytes suggest. Naming
-        # the number of tasks keeps Spark from merging them by size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        folders = [PERIOD_FOLDER, RECIPIENT_FOLDER]
-        rows = rows.withColumn(RECIPIENT_FOLDER, column(split_by)).repartition(tasks, *folders, chunk)
-    else:
-        folders = [PERIOD_FOLDER]
-        rows = rows.repartition(*folders, chunk)
-    writer = rows.sortWithinPartitions(*folders, ROW_NUMBER).write.option("maxRecordsPerFile", chunk_size)
-    with _instants_in_milliseconds(rows):
-        writer.mode("append").partitionBy(*folders).parquet(path)
+def _period_folder(home: str, period: str) -> str:
+    return f"{home}/{PERIOD_FOLDER}={period}"
 
 
 def _instants_in_milliseconds(rows: DataFrame) -> AbstractContextManager:

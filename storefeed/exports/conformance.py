@@ -119,10 +119,6 @@ def settle_conversions(rows: DataFrame, types: ExportTypes = PLAIN_TYPES) -> dic
     return conversions
 
 
-def _is_lost(name: str, converted: Column) -> Column:
-    return column(name).isNotNull() & converted.isNull()
-
-
 def convert_or_fail(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
     """Apply conversions so that a value they would lose fails the job, naming its column."""
     checked = {}
@@ -132,14 +128,19 @@ def convert_or_fail(rows: DataFrame, conversions: Mapping[str, Column]) -> DataF
     return rows.withColumns(checked)
 
 
-def unconverted_values(rows: DataFrame, conversions: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
-    """One row per value that the conversions lose: the keys, ``column_name``, ``source_value``."""
-    lost = [
-        F.struct(F.lit(name), F.when(_is_lost(name, converted), column(name).cast("string")))
-        for name, converted in conversions.items()
-    ]
-    entries = F.array(*lost).cast("array<struct<column_name: string, source_value: string>>")
-    return rows.select(*map(column, keys), F.inline(entries)).where(F.col("source_value").isNotNull())
+def convert_or_note(rows: DataFrame, conversions: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
+    """Apply conversions, and list in ``_lost`` each value they lose: the keys, ``column_name``, ``source_value``."""
+    aliases = {name: f"_converted_{position}" for position, name in enumerate(conversions)}
+    converted = rows.withColumns({aliases[name]: value for name, value in conversions.items()})
+    sources = [F.when(F.isnull(alias), column(name).cast("string")) for name, alias in aliases.items()]
+
+    def entry(name: Column, source: Column) -> Column:
+        return F.struct(*map(column, keys), name.alias("column_name"), source.alias("source_value"))
+
+    entries = F.zip_with(F.lit(list(aliases)).cast("array<string>"), F.array(*sources).cast("array<string>"), entry)
+    lost = F.filter(entries, lambda value: value["source_value"].isNotNull())
+    final = {name: F.col(alias) for name, alias in aliases.items()}
+    return converted.withColumns({"_lost": lost, **final}).drop(*aliases.values())
 
 
 def _price_changes(spark: SparkSession, source: Source) -> DataFrame:

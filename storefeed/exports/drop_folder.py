@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from shutil import copyfileobj
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storefeed.exports.chunks import STAMP_FORMAT
-from storefeed.functions.measures import or_zero
-from storefeed.operators.joins import broadcast_if_small, union_all
+from storefeed.functions.periods import clock_reading
+from storefeed.operators.joins import splittable, union_all
+from storefeed.operators.ordering import running_totals
 from storefeed.plans.datasets import Dataset
-from storefeed.sources.schemas import SchemaError
+from storefeed.sources.footers import check_footers
 from storefeed.storage import files
 from storefeed.storage.scratch import materialize
 from storefeed.storage.tables import Partitioning, VersionedTable
-from storefeed.storage.task_files import Record, map_files, parquet_schema, read_bytes, write_bytes
+from storefeed.storage.task_files import Record, create_file, map_files, open_file
 
 
 class DropFolder:
-    """The chunk files of one dataset in a drop folder. Files with one time stamp form a run."""
+    """The chunk files of one dataset in a drop folder."""
 
     def __init__(self, spark: SparkSession, path: str, dataset: Dataset):
         self.spark = spark
@@ -37,97 +38,91 @@ class DropFolder:
         folder = self.path
 
         def copy(file: Record) -> Record:
-            write_bytes(f"{folder}/{file['file_name']}", read_bytes(file["path"]))
+            with open_file(file["path"]) as source, create_file(f"{folder}/{file['file_name']}") as target:
+                copyfileobj(source, target)
             return file
 
-        wanted = manifest.select("path", "file_name")
-        return map_files(self._spread(wanted), copy, "file_name string").count()
+        wanted = manifest.select("path", "file_name").repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return map_files(wanted, copy, "file_name string").count()
 
-    def listing(self, run_at: datetime | None = None) -> DataFrame:
-        """One row per file. Its ``run_at`` is null where its name doesn't fit."""
-        stamp, number = (F.regexp_extract("file_name", self._name, part) for part in (1, 2))
-        spelled_out = F.regexp_replace(stamp, "(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-        return (
-            self._load(self.spark.read.format("binaryFile"), run_at)
-            .select("path", "file_name")
-            .withColumn("chunk_number", number.try_cast("bigint"))
-            .withColumn("run_at", spelled_out.try_cast("timestamp_ntz"))
-        )
+    def listing(self) -> DataFrame:
+        """One row per file, with the ``chunk_number`` and ``written_at`` of its name, or nulls if that doesn't fit."""
+        named = self._load(self.spark.read.format("binaryFile"))
+        return named.select("path", "file_name", "chunk_number", "written_at")
 
-    def read(self, run_at: datetime | None = None) -> DataFrame:
-        """The rows of one run, or of all, with ``chunk_number`` and ``run_at`` from the file name.
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The rows of the files stamped in a closed span of time, with their ``chunk_number`` and ``written_at``.
 
-        Fails if any of the files differs from the export in its column names, order or types.
+        Fails if any of those files differs from the export in its column names, order or types.
         """
         schema = self.dataset.file_schema()
-        chunks = self.listing(run_at).where(F.col("file_name").rlike(self._name))
-        self._check_schemas(chunks, schema)
-        rows = self._load(self.spark.read.format("parquet").schema(schema), run_at)
-        names = chunks.select("file_name", "chunk_number", "run_at").dropna()
-        # A filter on the file's name keeps Spark from opening misnamed files at all.
-        well_named = rows.where(F.col("file_name").rlike(self._name))
-        return well_named.join(broadcast_if_small(names), "file_name").drop("file_name")
-
-    def _load(self, reader: DataFrameReader, run_at: datetime | None) -> DataFrame:
-        glob = f"*_{run_at.strftime(STAMP_FORMAT)}_*" if run_at else "*"
+        expected = schema.simpleString()
+
+        def faults_of(found: StructType) -> str:
+            return "" if found.simpleString() == expected else f"it has {found.simpleString()}, not {expected}"
+
+        # A filter on the file's name keeps Spark from opening any other file at all.
+        wanted = F.col("written_at").between(clock_reading(since or datetime.min), clock_reading(until or datetime.max))
+        check_footers(self.listing().where(wanted), faults_of)
+        return self._load(self.spark.read.format("parquet").schema(schema)).where(wanted).drop("file_name")
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        stamp, number = (F.regexp_extract("file_name", self._name, part) for part in (1, 2))
+        spelled_out = F.regexp_replace(stamp, "(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+        from_name = {"chunk_number": number.try_cast("bigint"), "written_at": spelled_out.try_cast("timestamp_ntz")}
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        return reader.load(paths, pathGlobFilter=glob).select("*", "_metadata.file_name")
+        return reader.load(paths).select("*", "_metadata.file_name").withColumns(from_name)
 
-    def _spread(self, listing: DataFrame) -> DataFrame:
-        return listing.repartition(self.spark.sparkContext.defaultParallelism, "path")
 
-    def _check_schemas(self, listing: DataFrame, schema: StructType) -> None:
-        expected = schema.simpleString()
+def _files_by_run(folder: DropFolder, recorded_totals: DataFrame) -> DataFrame:
+    """Each well-named file with the latest run that started at or before its stamp, and each run without files.
 
-        def inspect(file: Record) -> Record:
-            try:
-                found = parquet_schema(file["path"]).simpleString()
-            except (ValueError, TypeError) as error:
-                found = f"no readable schema ({error})"
-            return {"path": file["path"], "found": found}
-
-        inspected = map_files(self._spread(listing.select("path")), inspect, "path string, found string")
-        count, example = (
-            inspected.where(F.col("found") != expected)
-            .agg(F.count("*"), F.min(F.struct("path", "found")))
-            .first()
-        )
-        if count:
-            raise SchemaError(f"{count} file(s) differ from {expected}: {example.path} has {example.found}")
+    Files are not paired with runs. Both are put on one timeline, where the starts so far number the run.
+    """
+    starts = recorded_totals.dropna(subset="run_at").groupBy("run_at").agg(F.max("total_chunks").alias("total_chunks"))
+    events = union_all([starts.withColumn("starts", F.lit(1)), folder.listing().dropna()])
+    timeline = running_totals(events, [F.coalesce("run_at", "written_at"), "file_name"], ["starts"])
+    runs = timeline.where("starts = 1").select("running_starts", "run_at", "total_chunks")
+    chunks = timeline.where("starts IS NULL").select("running_starts", "file_name", "chunk_number", "written_at")
+    return union_all([chunks.join(splittable(runs), "running_starts", "left"), runs])
 
 
 def consolidate(folder: DropFolder, recorded_totals: DataFrame, root: str) -> DataFrame:
     """Make the folder's newest complete run the current table of its period, and return its rows.
 
-    ``recorded_totals`` gives ``total_chunks`` for each ``run_at``; a run is complete if it holds
-    chunks 1 to that total. The table is ``<root>/<tipo>_current``. Incomplete runs, misnamed files
-    and chunks beyond their run's total are left out and listed in ``<root>/<tipo>_findings``.
+    ``recorded_totals`` gives ``total_chunks`` for each start, ``run_at``. A file belongs to the latest
+    run that started at or before its stamp, and a run is complete if it holds exactly the chunks
+    from 1 to its total, each once. The table is ``<root>/<tipo>_current``. Incomplete runs, files
+    of no run and misnamed files are listed in ``<root>/<tipo>_findings``.
     """
     spark, tipo = folder.spark, folder.dataset.tipo
-    totals = recorded_totals.groupBy("run_at").agg(F.max("total_chunks").alias("total_chunks"))
-    listing = materialize(folder.listing().join(totals, "run_at", "full"))
-    expected = F.col("chunk_number") <= F.col("total_chunks")
+    chunks = materialize(_files_by_run(folder, recorded_totals))
     runs = (
-        listing.where(F.col("run_at").isNotNull())
+        chunks.where("run_at IS NOT NULL")
         .groupBy("run_at", "total_chunks")
-        .agg(F.count_if(expected).alias("found_chunks"))
+        .agg(
+            F.count("file_name").alias("found_files"),
+            F.count_distinct(F.expr("if(chunk_number <= total_chunks, chunk_number, NULL)")).alias("found_chunks"),
+            F.max("written_at").alias("finished_at"),
+        )
     )
-    complete = (F.col("found_chunks") > 0) & (F.col("found_chunks") == or_zero("total_chunks"))
+    complete = F.expr("found_files > 0 AND found_files = found_chunks AND found_chunks <=> total_chunks")
     findings = {
         "incomplete_run": runs.where(~complete),
-        "misnamed_file": listing.where(F.col("run_at").isNull()).select("file_name").dropna(),
-        "surplus_chunk": listing.where(~expected).select("run_at", "total_chunks", "file_name"),
+        "file_of_no_run": chunks.where("run_at IS NULL").select("file_name"),
+        "misnamed_file": folder.listing().where("written_at IS NULL").select("file_name"),
     }
     VersionedTable(spark, f"{root}/{tipo}_findings").replace(
         union_all(rows.select(F.lit(name).alias("finding"), "*") for name, rows in findings.items())
     )
 
-    schema = folder.dataset.file_schema().add("chunk_number", "long").add("run_at", "timestamp_ntz")
-    by_period = Partitioning("period", F.col("Periodo"))
-    current = VersionedTable(spark, f"{root}/{tipo}_current", by_period, schema)
-    (newest,) = runs.where(complete).agg(F.max(F.struct("run_at", "total_chunks"))).first()
+    schema = folder.dataset.file_schema().add("chunk_number", "long")
+    schema = schema.add("run_at", "timestamp_ntz").add("written_at", "timestamp_ntz")
+    current = VersionedTable(spark, f"{root}/{tipo}_current", Partitioning("period", F.col("Periodo")), schema)
+    (newest,) = runs.where(complete).agg(F.max(F.struct("run_at", "finished_at"))).first()
     if newest is None:
         return current.read(partitions=[])
-    version = current.write(folder.read(newest.run_at).where(F.col("chunk_number") <= newest.total_chunks))
+    rows = folder.read(*newest).withColumn("run_at", clock_reading(newest.run_at))
+    version = current.write(rows.select(*schema.names))
     current.commit(version, replacing=version.folders)
     return current.read(version.folders)

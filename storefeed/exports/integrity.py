@@ -19,14 +19,14 @@ from storefeed.storage.tables import VersionedTable
 def check_copy(export: Export, copy: DropFolder, root: str, run_at: datetime | None = None) -> DataFrame:
     """One row per chunk of a period's export, with the rows that the copy lost, repeated or altered.
 
-    ``run_at`` picks the run if the folder holds several. Every faulty row number is stored in
+    ``run_at`` picks the files of one time stamp from several. Every faulty row number is stored in
     ``<root>/<tipo>_faults``, including those that the export doesn't have in that chunk. Rows are
     compared by a 64-bit fingerprint of all columns, so only three numbers per row are shuffled.
     """
     content = fingerprint(copy.dataset.file_schema().names)
     keys = ["chunk_number", ROW_NUMBER]
     true_rows = export.rows().select(*keys, content.alias("wanted"))
-    both = union_all([true_rows, copy.read(run_at).select(*keys, content.alias("found"))])
+    both = union_all([true_rows, copy.read(run_at, run_at).select(*keys, content.alias("found"))])
     wanted, copies = F.max("wanted"), F.count("found")
     differs = (F.min("found") != wanted) | (F.max("found") != wanted)
     compared = materialize(

@@ -125,11 +125,12 @@ TYPED_TABLE_EXPORT = chunked(
 )
 
 
-def manifests(chunk_size: int, stamp: str) -> str:
-    """One row per chunk file of both datasets, for every period."""
+def manifests(chunk_size: int, stamp: str, seen: str = "true") -> str:
+    """One row per chunk file of both datasets, for every period, from the facts that are ``seen``."""
+    sales, stock = (f"(FROM {table} WHERE {seen})" for table in ("sales_fact", "inventory_fact"))
     datasets = [
-        ("ventas", "venta", chunked(sales_rows(), SALES_DECIMALS, chunk_size)),
-        ("inventario", "inventario", chunked(inventory_rows(), INVENTORY_DECIMALS, chunk_size)),
+        ("ventas", "venta", chunked(sales_rows(sales), SALES_DECIMALS, chunk_size)),
+        ("inventario", "inventario", chunked(inventory_rows(stock), INVENTORY_DECIMALS, chunk_size)),
     ]
     return " UNION ALL ".join(
         f"""

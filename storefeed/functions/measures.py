@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 AMOUNT_SCALE = 8
 CASE_SCALE = 10
@@ -63,3 +63,9 @@ def truncated_to(value: Column, target: DecimalType = EXPORT_DECIMAL) -> Column:
     """A decimal cut towards zero to a narrower type, null where it does not fit."""
     cut = F.when(value < 0, F.ceil(value, target.scale)).otherwise(F.floor(value, target.scale))
     return cut.try_cast(target)
+
+
+def cast_or_fail(name: str, target: DataType) -> Column:
+    """A number in another type. One that does not fit fails the job, whatever the session's settings."""
+    fault = F.raise_error(F.lit(f"column {name}: a value does not fit {target.simpleString()}"))
+    return F.when(F.col(name).isNotNull(), F.coalesce(F.col(name).try_cast(target), fault))

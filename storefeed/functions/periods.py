@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storefeed.settings import require_month
+from storefeed.settings import PERIOD_PATTERN, require_month
 
 NO_PERIOD = "none"
 LARGEST_INT = 2**31 - 1
@@ -30,6 +30,11 @@ def period_label(day_key: str = "day_key") -> Column:
     return F.coalesce(period_of(day_key), F.lit(NO_PERIOD))
 
 
+def month_label(day_key: str = "day_key") -> Column:
+    """The period of a day key if that is a month. All other keys, null too, give 'none'."""
+    return F.when(period_of(day_key).rlike(PERIOD_PATTERN), period_of(day_key)).otherwise(NO_PERIOD)
+
+
 def day_key_ranges(period: str) -> list[tuple[int, int]]:
     """The closed ranges of all integers whose text starts with a yyyyMM period, one per length."""
     if require_month(period).startswith("0"):

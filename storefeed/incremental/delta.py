@@ -8,12 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.functions.periods import period_of
+from storefeed.functions.periods import month_label
+from storefeed.operators.joins import union_all
 from storefeed.plans.datasets import INVENTORY, ROW_ID, SALES, Dataset
 from storefeed.plans.extracts import extract_rows
 from storefeed.sources.warehouse import Source, Warehouse
+from storefeed.storage import files
 from storefeed.storage.scratch import output_folder
-from storefeed.storage.tables import Partitioning, VersionedTable
+from storefeed.storage.tables import Load, Partitioning, VersionedTable
 
 DEFAULT_BASELINE_CLOCK = datetime(2024, 3, 15)
 
@@ -22,7 +24,8 @@ def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFra
     """The 'insert', 'update' and 'delete' rows that turn one state of an extract into another.
 
     Rows are matched on the grain, null equal to null. Each change has ``day_key``, the barcode
-    before its default, the partner's columns, and the earlier measures as ``old_<measure>``.
+    before its default, the partner's columns, the earlier measures as ``old_<measure>``, and the
+    two halves of an id that the row keeps through all its changes.
     """
     keys = ["period", *dataset.grain]
     measures = [measure.name for measure in dataset.measures]
@@ -35,54 +38,94 @@ def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFra
         after.join(before, list(ROW_ID), "full")
         .where("NOT new <=> old")
         .withColumn("key", F.coalesce("new_key", "old_key"))
-        .select(change_type.alias("change_type"), "key.*", "new.*", "old")
+        .select(change_type.alias("change_type"), "key.*", "new.*", "old", *ROW_ID)
         .select(
             "change_type",
             "day_key",
             "barcode",
             *dataset.partner_columns(),
             *(F.col("old")[name].alias(f"old_{name}") for name in measures),
+            *ROW_ID,
         )
     )
 
 
 class DeltaFeed:
-    """The state of an extract that the partner has, and the latest changes to it, by period."""
+    """The latest state of an extract, and the numbered deltas that lead to it.
+
+    Delta ``n`` lies in ``<root>/<tipo>_delta/<n>``, one folder per month, and counts as pending
+    until the partner's receipt of it is acknowledged. Later deltas never replace it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, dataset: Dataset):
+        self._spark = spark
         self._dataset = dataset
-        by_period = Partitioning("month", period_of())
-        self.state = VersionedTable(spark, f"{root}/{dataset.tipo}_state", by_period)
-        self.delta = VersionedTable(spark, f"{root}/{dataset.tipo}_delta", by_period)
+        self._folder = f"{root}/{dataset.tipo}_delta"
+        self.state = VersionedTable(spark, f"{root}/{dataset.tipo}_state", Partitioning("month", month_label()))
 
     def set_baseline(self, warehouse: Warehouse) -> None:
         """Store the extract of every period as the state that the partner has."""
-        self.state.replace(extract_rows(warehouse, self._dataset))
+        version = self.state.write(extract_rows(warehouse, self._dataset))
+        self.state.commit(version, replacing=None, load=Load("baseline", version.base.number + 1))
 
     def advance(self, warehouse: Warehouse, periods: Sequence[str] | None = None) -> DataFrame:
-        """Write and return the changes since the stored state, then make the new state current.
+        """Write and return the next delta, then make the new state current.
 
-        With ``periods``, only those yyyyMM months are read and compared. The state moves last, so
-        after a stop the same changes are written again, never lost.
+        With ``periods``, only those yyyyMM months are read and compared. A delta exists from the
+        moment that the state moves, so after a stop it is either pending or written again.
         """
         version = self.state.write(extract_rows(warehouse, self._dataset, periods))
         new = self.state.scan(version.folders.values(), version.schema)
-        changes = self.delta.replace(extract_changes(self.state.read(periods), new, self._dataset))
+        changes = extract_changes(self.state.read(periods), new, self._dataset)
+        stored = self.delta(version.base.number + 1).replace(changes)
         self.state.commit(version, replacing=periods)
-        return changes
+        return stored
+
+    def delta(self, number: int) -> VersionedTable:
+        """The table of one delta."""
+        return VersionedTable(self._spark, f"{self._folder}/{number:06d}", self.state.partitioning)
+
+    def pending(self) -> range:
+        """The numbers of the deltas that aren't acknowledged, in the order in which they apply."""
+        return range(self._acknowledged() + 1, self.state.current().number + 1)
+
+    def pending_changes(self) -> DataFrame:
+        """What the pending deltas, of which there must be one, come to: at most one change per row."""
+        deltas = union_all(self.delta(number).read().withColumn("number", F.lit(number)) for number in self.pending())
+        ends = (pick(F.struct("*"), "number").alias(name) for name, pick in (("first", F.min_by), ("last", F.max_by)))
+        measures = [measure.name for measure in self._dataset.measures]
+        was, now = F.col("first.change_type") != "insert", F.col("last.change_type") != "delete"
+        differs = F.expr(" OR ".join(f"NOT first.old_{name} <=> last.{name}" for name in measures))
+        change = F.col("last").withField("change_type", F.when(~was, "insert").when(~now, "delete").otherwise("update"))
+        for name in measures:
+            change = change.withField(f"old_{name}", F.col(f"first.old_{name}"))
+        folded = deltas.groupBy(*ROW_ID).agg(*ends).where((was != now) | differs)
+        return folded.select(change.alias("change")).select("change.*").drop("number", *ROW_ID)
+
+    def acknowledge(self, number: int) -> None:
+        """Note that the partner has applied all deltas up to this one."""
+        if number > self.state.current().number:
+            raise ValueError(f"there is no delta {number} yet")
+        if number > self._acknowledged():
+            files.publish_json(self._spark, f"{self._folder}/_acknowledged/{number:06d}", number)
+
+    def _acknowledged(self) -> int:
+        noted = int(files.last_name(self._spark, f"{self._folder}/_acknowledged") or 0)
+        return max(noted, self.state.current().loads.get("baseline", 0))
 
 
 def _export_delta(warehouse: Warehouse, dataset: Dataset, root: str | None, since: datetime) -> DataFrame:
     feed = DeltaFeed(warehouse.spark, output_folder(warehouse.spark, root), dataset)
     if not feed.state.current().number:
         feed.set_baseline(warehouse.as_of(since))
-    return feed.advance(warehouse)
+    feed.advance(warehouse)
+    return feed.pending_changes()
 
 
 def sales_delta_export(
     spark: SparkSession, source: Source, root: str | None = None, since: datetime = DEFAULT_BASELINE_CLOCK
 ) -> DataFrame:
-    """Export the sales rows that are new or changed since the state stored under ``root``.
+    """Export the sales rows that are new or changed since the last acknowledged state under ``root``.
 
     Where there is none yet, the facts loaded before ``since`` give the first state. Deletions only
     arise if facts are withdrawn or labels change between two calls.

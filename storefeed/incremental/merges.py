@@ -1,6 +1,6 @@
 """Fact tables kept current by merging in each load.
 
-A merge reads and rewrites only the months that its load touches, and publishes them in one step.
+A merge reads and rewrites only the days that its load touches, and publishes them in one step.
 Facts with a null key cannot be matched, and go to a quarantine.
 """
 
@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storefeed.functions.measures import amount, cases
-from storefeed.sources.landing import NULL_KEY, by_month, has_null_key, quarantine_table
+from storefeed.sources.landing import NULL_KEY, by_day, has_null_key, quarantine_table
 from storefeed.sources.schemas import FACT_KEYS, check_schema, declared_schema
 from storefeed.storage.tables import Load, VersionedTable
 
@@ -27,9 +28,12 @@ class SalesTotals:
     """Sales totals by day, product and branch, stored under ``root``."""
 
     KEYS = FACT_KEYS["sales_fact"]
+    SCHEMA = """
+        day_key int, product_id bigint, branch_id bigint, fact_rows bigint, cantidad decimal(28,8),
+        cajas decimal(30,10), valor_venta decimal(28,8), last_loaded_at timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/sales_totals", by_month())
+        self.table = VersionedTable(spark, f"{root}/sales_totals", by_day(), self.SCHEMA)
         self.quarantine = quarantine_table(spark, self.table.path, "sales_fact")
 
     def merge(self, facts: DataFrame, load: Load) -> None:
@@ -46,12 +50,12 @@ class SalesTotals:
 
     def read(self) -> DataFrame:
         """The totals. Cases are stored unrounded, so that they are rounded once over all loads."""
-        types = {"cantidad": "decimal(28,8)", "cajas": "decimal(28,2)", "valor_venta": "decimal(28,8)"}
-        return self.table.read().withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+        return self.table.read().withColumn("cajas", F.col("cajas").cast("decimal(28,2)"))
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("fact_rows", "cantidad", "cajas", "valor_venta"))
-        return rows.groupBy(*self.KEYS).agg(*sums, F.max("last_loaded_at").alias("last_loaded_at"))
+        totals = rows.groupBy(*self.KEYS).agg(*sums, F.max("last_loaded_at").alias("last_loaded_at"))
+        return totals.to(StructType.fromDDL(self.SCHEMA))
 
 
 class LatestInventory:
@@ -60,7 +64,7 @@ class LatestInventory:
     KEYS = FACT_KEYS["inventory_fact"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/latest_inventory", by_month())
+        self.table = VersionedTable(spark, f"{root}/latest_inventory", by_day())
         self.quarantine = quarantine_table(spark, self.table.path, "inventory_fact")
 
     def merge(self, facts: DataFrame, load: Load) -> None:

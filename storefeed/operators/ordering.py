@@ -10,7 +10,7 @@ and everything else is derived from the stored copy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,16 +25,24 @@ from storefeed.storage.scratch import materialize
 ROW_NUMBER = "RowNum"
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+    unique_order: bool = False,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add ``RowNum``, from 1 without gaps in each ``within`` group, ascending with nulls first.
 
     Ties go by the remaining columns in table order, so the numbers never depend on the order of
-    the input. Identical rows take consecutive numbers, and may span many slices.
+    the input; ``unique_order`` declares that there are none. Identical rows take consecutive
+    numbers, and may span many slices. ``then`` may change columns after the sort, and runs once.
     """
-    names = dict.fromkeys([*within, *order_by, *rows.columns])
+    names = dict.fromkeys([*within, *order_by, *(() if unique_order else rows.columns)])
     keys = [column(name) for name in names]
     spread = rows.withColumn("_origin", F.spark_partition_id())
-    return _number_slices(spread.repartitionByRange(*keys, "_origin").drop("_origin"), keys, within)
+    sliced = spread.repartitionByRange(*keys, "_origin").drop("_origin")
+    return _number_slices(then(_placed(sliced, keys)), within)
 
 
 def number_groups(
@@ -46,7 +54,7 @@ def number_groups(
     """
     keys = [column(name) for name in dict.fromkeys([*within, *group_by])]
     grouped = rows.repartitionByRange(*keys).groupBy(*keys).agg(*aggregates)
-    return _number_slices(grouped, keys, within)
+    return _number_slices(_placed(grouped, keys), within)
 
 
 def _store_slices(sliced: DataFrame, within: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
@@ -63,8 +71,11 @@ def _earlier_slices(within: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _number_slices(sliced: DataFrame, keys: Sequence[Column], within: Sequence[str]) -> DataFrame:
-    placed = sliced.sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+def _placed(sliced: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    return sliced.sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+
+
+def _number_slices(placed: DataFrame, within: Sequence[str]) -> DataFrame:
     stored, within = _store_slices(placed, within)
     sizes = stored.groupBy("_slice", *within).agg(
         F.min("_place").alias("_first"), F.count("*").alias("_rows")

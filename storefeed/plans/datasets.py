@@ -43,6 +43,10 @@ class Total:
         """The unrounded aggregate over the facts of a cell."""
         return F.sum(self.term(self.fact_column)).alias(self.name)
 
+    def over_parts(self) -> Column:
+        """The unrounded aggregate over parts of one cell, in a type that more parts don't change."""
+        return F.sum(self.name).cast(DecimalType(38, self.scale)).alias(self.name)
+
     def over_cells(self) -> Column:
         """The final aggregate over labelled cells, each counted ``copies`` times."""
         total = F.sum(times(F.col(self.name), F.col("copies"), self.scale))
@@ -64,6 +68,8 @@ class Largest:
         """The final aggregate over labelled cells."""
         return F.max(self.name).alias(self.name)
 
+    over_parts = over_cells
+
 
 @dataclass(frozen=True)
 class Dataset:

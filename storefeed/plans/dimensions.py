@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefeed.functions.conversions import day_first_date
@@ -56,16 +56,29 @@ def with_lookups(rows: DataFrame, warehouse: Warehouse, *kinds: str) -> DataFram
     return rows
 
 
-def with_calendar(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the period and the day, month and year labels of ``day_key``, and the day's text as a date."""
-    days = warehouse["dim_day"].withColumns(
+def _days(warehouse: Warehouse) -> DataFrame:
+    return warehouse["dim_day"].withColumns(
         {"period": period_of(), "calendar_date": day_first_date(F.col("date_text"))}
     )
-    return with_lookups(rows.join(broadcast_if_small(days), "day_key"), warehouse, "month", "year")
+
+
+def calendar_labels(warehouse: Warehouse) -> DataFrame:
+    """Each ``day_key`` with its period, its day, month and year labels, and its text as a date."""
+    return with_lookups(_days(warehouse), warehouse, "month", "year")
+
+
+def branch_labels(warehouse: Warehouse) -> DataFrame:
+    """Each ``branch_id`` with its code, name and store format."""
+    return with_lookups(warehouse["dim_branch"], warehouse, "format")
+
+
+def with_calendar(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``calendar_labels`` of ``day_key``."""
+    return with_lookups(rows.join(broadcast_if_small(_days(warehouse)), "day_key"), warehouse, "month", "year")
 
 
 def with_branch(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the code, name and store format of ``branch_id``."""
+    """Add the ``branch_labels`` of ``branch_id``."""
     branches = broadcast_if_small(warehouse["dim_branch"])
     return with_lookups(rows.join(branches, "branch_id"), warehouse, "format")
 
@@ -211,10 +224,12 @@ def product_master_collapse(spark: SparkSession, source: Source) -> DataFrame:
 def product_dimension(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Store the flat product catalogue under ``root``, in place of the previous one.
 
-    Products whose category has no world stay, since only the inventory extract drops them.
+    The rows with ``has_world`` are what inventory joins. Sales never looks at worlds, so of the rows
+    that repeated worlds make of one, only that with the least name is ``for_sales``.
     """
     warehouse = Warehouse.open(spark, source)
-    worlds = lookup(warehouse, "world").withColumn("has_world", F.lit(True))
+    is_least = F.row_number().over(Window.partitionBy("world_id").orderBy("world_name")) == 1
+    worlds = lookup(warehouse, "world").withColumn("is_least", is_least)
     catalogue = (
         with_lookups(warehouse["dim_product"], warehouse, *PRODUCT_HIERARCHY)
         .join(broadcast_if_small(worlds), "world_id", "left")
@@ -227,9 +242,10 @@ def product_dimension(spark: SparkSession, source: Source, root: str | None = No
             "line_name",
             "category_name",
             "world_name",
-            F.col("has_world").isNotNull().alias("has_world"),
+            F.col("is_least").isNotNull().alias("has_world"),
             "group_id",
             "group_name",
+            F.coalesce("is_least", F.lit(True)).alias("for_sales"),
         )
     )
     return VersionedTable(spark, f"{output_folder(spark, root)}/product_dimension").replace(catalogue)

@@ -1,8 +1,8 @@
 """The sales and inventory extracts.
 
-Facts are first summed into cells, one per combination of their ids. That shuffle carries numbers
-only, and leaves a hot product or branch no more rows than any other can have. Labels are joined
-to the cells, and cells with equal labels are merged and numbered in one more shuffle.
+Facts are first summed into cells, one per combination of their ids, which leaves a hot product or
+branch no more rows than any other can have. Cells with equal labels are then merged and numbered in
+one more shuffle. Both shuffles carry numbers only: ranks stand in for the labels until the end.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storefeed.operators.joins import join_lookup
-from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups
+from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups, running_totals
 from storefeed.plans.datasets import INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import (
     Barcodes,
@@ -23,38 +23,33 @@ from storefeed.plans.dimensions import (
     with_lookups,
     with_product,
 )
-from storefeed.settings import DEFAULT_CHUNK_SIZE, DEFAULT_PERIOD, resolve_period
+from storefeed.plans.ranks import LabelRanks
+from storefeed.session import side_by_side
+from storefeed.settings import DEFAULT_CHUNK_SIZE, DEFAULT_PERIOD, require_at_least, resolve_period
 from storefeed.sources.warehouse import Source, Warehouse
+from storefeed.storage.scratch import materialize
 
 DEFAULT_SUPPLIER_GROUPS = (252,)
 DEFAULT_PAGE_OFFSET = 100
 
 
-def with_labels(
-    cells: DataFrame, warehouse: Warehouse, dataset: Dataset, supplier_groups: Collection[int] | None = None
-) -> DataFrame:
+def with_labels(cells: DataFrame, warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """The cells whose ids find all their labels: once per set of labels, with its ``copies``."""
-    products = product_labels(warehouse, dataset.barcodes, dataset.needs_world, supplier_groups)
+    products = product_labels(warehouse, dataset.barcodes, dataset.needs_world)
     cells = with_branch(with_calendar(with_product(cells, products), warehouse), warehouse)
     if "warehouse_id" in dataset.fact_keys:
         cells = with_lookups(cells, warehouse, "warehouse")
     return cells
 
 
-def labelled_cells(
-    warehouse: Warehouse,
-    dataset: Dataset,
-    periods: Sequence[str] | None = None,
-    supplier_groups: Collection[int] | None = None,
-) -> DataFrame:
-    """The labelled cells of the given periods, or of all, with their measures still unrounded."""
-    facts = warehouse.read(dataset.fact_table, periods)
-    if supplier_groups is not None:
-        # The labels would drop other groups' facts too, but only after they had been shuffled.
-        chosen = product_labels(warehouse, dataset.barcodes, dataset.needs_world, supplier_groups)
-        facts = join_lookup(facts, chosen.select("product_id"), "product_id", "left_semi")
-    cells = facts.groupBy(*dataset.fact_keys).agg(*(measure.over_facts() for measure in dataset.measures))
-    return with_labels(cells, warehouse, dataset, supplier_groups)
+def fact_cells(facts: DataFrame, dataset: Dataset) -> DataFrame:
+    """Facts summed by their ids, with the measures still unrounded."""
+    return facts.groupBy(*dataset.fact_keys).agg(*(measure.over_facts() for measure in dataset.measures))
+
+
+def labelled_cells(warehouse: Warehouse, dataset: Dataset, periods: Sequence[str] | None = None) -> DataFrame:
+    """The labelled cells of the given periods, or of all."""
+    return with_labels(fact_cells(warehouse.read(dataset.fact_table, periods), dataset), warehouse, dataset)
 
 
 def extract_rows(
@@ -74,24 +69,79 @@ def extract_rows(
     return labelled_cells(warehouse, dataset, periods).groupBy("period", *keys).agg(*measures, *more)
 
 
+class RankedExtract:
+    """An extract on its way from cells to numbered rows, with ranks in place of its labels.
+
+    The cells are stored, because cutting them into even ranges reads them twice. Cells of other
+    ``supplier_groups`` than the chosen ones drop out when they find no rank.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        dataset: Dataset,
+        cells: DataFrame,
+        supplier_groups: Collection[int] | None = None,
+    ):
+        steps = (lambda: LabelRanks(warehouse, dataset, supplier_groups), lambda: materialize(cells))
+        self._dataset = dataset
+        self._ranks, stored = side_by_side(warehouse.spark, lambda step: step(), steps)
+        self._cells = self._ranks.rank(stored)
+
+    @classmethod
+    def of_periods(
+        cls,
+        warehouse: Warehouse,
+        dataset: Dataset,
+        periods: Sequence[str] | None = None,
+        supplier_groups: Collection[int] | None = None,
+    ) -> RankedExtract:
+        """The extract of the given yyyyMM periods, or of every period."""
+        cells = fact_cells(warehouse.read(dataset.fact_table, periods), dataset)
+        return cls(warehouse, dataset, cells, supplier_groups)
+
+    def numbered(self, per_supplier_group: bool = False) -> DataFrame:
+        """Narrow rows with ``Periodo`` and ``RowNum``, from 1 in each period, or each period and group.
+
+        ``finish`` gives them their text. Only a catalogue too large to broadcast is joined before.
+        """
+        return self._number(self._cells, per_supplier_group)
+
+    def page(self, offset: int, size: int) -> DataFrame:
+        """Those ``numbered`` rows of a single period that follow ``offset``. Only their days are sorted."""
+        days = self._cells.select("day_key", *self._ranks.order).distinct().groupBy("day_key").count()
+        before = F.col("running_count") - F.col("count")
+        spanned = running_totals(materialize(days), ["day_key"], ["count"]).where(
+            (F.col("running_count") > offset) & (before < offset + size)
+        )
+        first, last, skipped = spanned.agg(F.min("day_key"), F.max("day_key"), F.min(before)).first()
+        rows = self._number(self._cells.where(F.col("day_key").between(first, last)))
+        return rows.withColumn(ROW_NUMBER, F.col(ROW_NUMBER) + (skipped or 0)).where(in_page(offset, size))
+
+    def finish(self, numbered: DataFrame) -> DataFrame:
+        """Numbered rows as the partner sees them. This shuffles nothing."""
+        return self._ranks.label(numbered, broadcast=True).select(*self._dataset.partner_columns(), ROW_NUMBER)
+
+    def _number(self, cells: DataFrame, per_supplier_group: bool = False) -> DataFrame:
+        within = {"Periodo": "period"} | ({"ID_PROVEEDOR": "group_id"} if per_supplier_group else {})
+        measures = [measure.over_cells() for measure in self._dataset.measures]
+        numbered = number_groups(cells, self._ranks.order, measures, list(within.values()))
+        named = numbered.withColumns({name: F.col(ours) for name, ours in within.items()})
+        return self._ranks.label(named, broadcast=False)
+
+
 def numbered_extract(
     warehouse: Warehouse,
     dataset: Dataset,
     periods: Sequence[str] | None = None,
     supplier_groups: Collection[int] | None = None,
-    per_supplier_group: bool = False,
 ) -> DataFrame:
     """The extract as the partner sees it, for the given yyyyMM periods or for every period.
 
-    ``RowNum`` starts at 1 in each period, or with ``per_supplier_group`` in each period and group.
+    ``RowNum`` starts at 1 in each period.
     """
-    numbered = number_groups(
-        labelled_cells(warehouse, dataset, periods, supplier_groups),
-        group_by=dataset.grain,
-        aggregates=[measure.over_cells() for measure in dataset.measures],
-        within=["period", "group_id"] if per_supplier_group else ["period"],
-    )
-    return numbered.select(*dataset.partner_columns(), ROW_NUMBER)
+    extract = RankedExtract.of_periods(warehouse, dataset, periods, supplier_groups)
+    return extract.finish(extract.numbered())
 
 
 def sales_extract(spark: SparkSession, source: Source, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -148,5 +198,7 @@ def extract_page(
     size: int = DEFAULT_CHUNK_SIZE,
 ) -> DataFrame:
     """The ``size`` rows of the sales extract after ``offset``, in order, as for a lost chunk."""
-    wanted = in_page(offset, size)
-    return sales_extract(spark, source, period).where(wanted).orderBy("Periodo", ROW_NUMBER)
+    require_at_least("offset", offset, 0)
+    require_at_least("page size", size, 1)
+    extract = RankedExtract.of_periods(Warehouse.open(spark, source), SALES, [resolve_period(period)])
+    return extract.finish(extract.page(offset, size)).orderBy("Periodo", ROW_NUMBER)

@@ -34,8 +34,10 @@ _CATALOGUE = f"""
 
 PRODUCT_DIMENSION = f"""
     SELECT product_id, product_code, product_name, brand_name, line_name, category_name,
-        world_row.lookup_name AS world_name, world_row.kind IS NOT NULL AS has_world, group_id, group_name
-    FROM ({_CATALOGUE}) {lookup_join("world", "world_id", "LEFT")}"""
+        world_row.lookup_name AS world_name, world_row.kind IS NOT NULL AS has_world, group_id, group_name,
+        row_number() OVER (PARTITION BY combination ORDER BY world_name NULLS FIRST) = 1 AS for_sales
+    FROM (SELECT *, row_number() OVER () AS combination FROM ({_CATALOGUE}))
+    {lookup_join("world", "world_id", "LEFT")}"""
 
 PRODUCT_GROUPS = f"""
     SELECT DISTINCT product_id, group_id FROM dim_product JOIN ({SUPPLIER_DIMENSION}) USING (supplier_id)"""

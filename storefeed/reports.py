@@ -27,6 +27,7 @@ REPORTS = {
         conformance.untyped_column_inference,
         history.delivery_report,
         history.resend_list,
+        history.delivery_failure_reasons,
         history.run_settings_check,
         history.missed_run_report,
         history.stale_period_report,

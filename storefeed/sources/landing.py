@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storefeed.functions.periods import NO_PERIOD, date_of, period_of
+from storefeed.functions.periods import NO_PERIOD, date_of, month_label, period_of
 from storefeed.operators.joins import union_all
 from storefeed.session import side_by_side
 from storefeed.sources.schemas import FACT_KEYS, LOOKUP_TABLES, declared_schema
@@ -20,8 +20,14 @@ NULL_KEY = "null_key"
 
 
 def by_month() -> Partitioning:
-    """One folder for each period of ``day_key``."""
-    return Partitioning("period", period_of())
+    """One folder for each month of ``day_key``, and one for all keys that name none."""
+    return Partitioning("period", month_label())
+
+
+def by_day() -> Partitioning:
+    """One folder for each real day of ``day_key``. Other keys get the folders of ``by_month``."""
+    day = F.when(date_of().isNotNull(), F.col("day_key").cast("string"))
+    return Partitioning("day", F.coalesce(day, month_label()), gather=True)
 
 
 def has_null_key(fact_table: str) -> Column:

@@ -68,15 +68,20 @@ def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(TABLES[table])
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Fail, naming each column, where declared columns are missing or mistyped. Extras may exist."""
+def schema_faults(declared: StructType, found: StructType) -> str:
+    """A text that names each declared column that is missing or mistyped. Extra columns are no fault."""
     types = {field.name.lower(): field.dataType for field in found}
     faults = []
-    for field in declared_schema(table):
+    for field in declared:
         if field.name not in types:
             faults.append(f"column {field.name} is missing")
         elif types[field.name] != field.dataType:
-            actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
-            faults.append(f"column {field.name} is {actual}, not {declared}")
-    if faults:
-        raise SchemaError(f"{table}: {'; '.join(faults)}")
+            actual, wanted = types[field.name].simpleString(), field.dataType.simpleString()
+            faults.append(f"column {field.name} is {actual}, not {wanted}")
+    return "; ".join(faults)
+
+
+def check_schema(table: str, found: StructType) -> None:
+    """Fail, naming each column, where a source table's declared columns are missing or mistyped."""
+    if faults := schema_faults(declared_schema(table), found):
+        raise SchemaError(f"{table}: {faults}")

@@ -80,6 +80,10 @@ class Warehouse:
             lambda name, periods: rows if name == fact_table else self.read(name, periods)
         )
 
+    def with_lookups(self, **tables: DataFrame) -> Warehouse:
+        """The same warehouse with other rows in some lookups."""
+        return Warehouse(self.spark, lambda name, periods: tables[name] if name in tables else self.read(name, periods))
+
     def as_of(self, clock: datetime) -> Warehouse:
         """The same warehouse with only the facts that were loaded before a clock reading."""
         loaded = F.col("loaded_at") < clock_reading(clock)

@@ -31,9 +31,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(path: str) -> str:
+    """A path as a pattern that matches only itself, since Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
     """A folder's entries in the order of their names, without hidden ones; none if it is missing."""
-    system, pattern = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/[^._]*")
+    system, pattern = _locate(spark, f"{literal(folder)}/[^._]*")
     return system.globStatus(pattern)
 
 
@@ -71,6 +76,15 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder another place, at which there must be nothing yet."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
 class OwnFolder:
     """A folder that this process has just made under a fresh name: the only kind it ever removes.
 

@@ -142,17 +142,8 @@ class VersionedTable:
             rows = self.scan(folders, StructType.fromJson(base.schema)).unionByName(rows)
         self.commit(self.write(combine(rows), base), replacing=touched, load=load)
 
-    def write(
-        self,
-        rows: DataFrame,
-        base: Commit | None = None,
-        save: Callable[[DataFrame, str], None] | None = None,
-    ) -> Version:
-        """Write a version without publishing it.
-
-        ``save`` takes over the writing of the files: it gets the rows, with the partition column
-        added, and the version's empty folder.
-        """
+    def write(self, rows: DataFrame, base: Commit | None = None) -> Version:
+        """Write a version without publishing it."""
         base = base or self.current()
         home = files.OwnFolder(self.spark, self.path, f"v{base.number + 1:06d}")
         if self.partitioning is None:
@@ -162,10 +153,7 @@ class VersionedTable:
         placed = rows.withColumn(name, value)
         if gather:
             placed = placed.hint("rebalance", name)
-        if save:
-            save(placed, home.path)
-        else:
-            placed.write.mode("append").partitionBy(name).parquet(home.path)
+        placed.write.mode("append").partitionBy(name).parquet(home.path)
         written = files.list_names(self.spark, home.path)
         folders = {folder.partition("=")[2]: f"{home.name}/{folder}" for folder in written}
         return Version(base, home, rows.schema, folders)

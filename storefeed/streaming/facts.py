@@ -7,18 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.exports.extracts import chunk_store, in_export_types
+from storefeed.exports.extracts import chunk_store, publish
 from storefeed.functions.measures import amount
-from storefeed.functions.periods import clock_reading, date_of, period_of
+from storefeed.functions.periods import clock_reading, date_of, month_label
 from storefeed.operators.joins import rows_not_in
 from storefeed.plans.datasets import SALES, Dataset
 from storefeed.plans.dimensions import product_groups
-from storefeed.plans.extracts import numbered_extract
+from storefeed.plans.extracts import RankedExtract, fact_cells
 from storefeed.settings import HISTORY_CHUNK_SIZE, require_at_least
-from storefeed.sources.landing import LandedFacts, by_month
+from storefeed.sources.landing import LandedFacts, by_day, by_month
 from storefeed.sources.warehouse import Warehouse
 from storefeed.storage.scratch import materialize
-from storefeed.storage.tables import Load, Partitioning, VersionedTable
+from storefeed.storage.tables import Load, VersionedTable
 from storefeed.streaming.file_stream import FileStream
 
 
@@ -32,17 +32,21 @@ class SnapshotStream(FileStream):
         self._lookups = lookups
         self._dataset = dataset
         self._chunk_size = require_at_least("chunk size", chunk_size, 1)
-        self._received = VersionedTable(self.spark, f"{self.folder}/{dataset.fact_table}", by_month())
+        self.cells = VersionedTable(self.spark, f"{self.folder}/cells", by_day())
         self.snapshots = chunk_store(self.spark, self.folder, dataset)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        """Store the batch, then export its periods from all the facts received for them."""
-        facts = batch.where(F.col("day_key").isNotNull())
-        periods = self._received.partitions_of(facts)
-        self._received.append(facts, load)
-        warehouse = self._lookups.with_facts(self.source_table, self._received.read(periods))
-        rows = in_export_types(numbered_extract(warehouse, self._dataset))
-        self.snapshots.export(rows, self._chunk_size, periods=periods)
+        """Add the batch to the stored sums of its days, then export its months from those sums.
+
+        Facts are read only in the batch that brings them.
+        """
+        dataset = self._dataset
+        added = materialize(fact_cells(batch.where(F.col("day_key").isNotNull()), dataset))
+        sums = [measure.over_parts() for measure in dataset.measures]
+        self.cells.merge(added, lambda parts: parts.groupBy(*dataset.fact_keys).agg(*sums), load)
+        months = sorted({day[:6] for day in self.cells.partitions_of(added)})
+        cells = self.cells.read([day for day in self.cells.current().folders if day[:6] in months])
+        publish(RankedExtract(self._lookups, dataset, cells), self.snapshots, self._chunk_size, months)
 
     def read(self) -> DataFrame:
         """The rows of every period's snapshot, with their ``chunk_number``."""
@@ -62,7 +66,7 @@ class IngestStream(FileStream):
         A repeat has the month and load time of its original, so only stored rows that share the
         batch's months and span of load times are read.
         """
-        months, *span = batch.agg(F.collect_set(period_of()), F.min("loaded_at"), F.max("loaded_at")).first()
+        months, *span = batch.agg(F.collect_set(month_label()), F.min("loaded_at"), F.max("loaded_at")).first()
         same_span = F.isnull("loaded_at")
         if all(span):
             same_span |= F.col("loaded_at").between(*map(clock_reading, span))
@@ -121,28 +125,32 @@ class SupplierSalesStream(FileStream):
 
 
 class CurrentStockStream(FileStream):
-    """Keeps the latest known stock of each product, branch and warehouse."""
+    """Keeps the latest known stock of each product, branch and warehouse.
+
+    A day's load touches every part of the table, so a batch only appends its own winners, and a
+    read picks the latest. Once there are ``MOST_FOLDERS`` of them, they are compacted into one.
+    """
 
     KEYS = ("product_id", "branch_id", "warehouse_id")
     SCHEMA = """
         product_id bigint, branch_id bigint, warehouse_id bigint, stock_date date,
         quantity decimal(18,4), loaded_at timestamp_ntz"""
-    # Branches send their own files, so a batch from a few branches rewrites only their buckets.
-    BRANCH_BUCKETS = 16
+    MOST_FOLDERS = 32
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "current_stock", "inventory_fact")
-        buckets = Partitioning("bucket", F.pmod("branch_id", F.lit(self.BRANCH_BUCKETS)), gather=True)
-        self.table = VersionedTable(spark, f"{self.folder}/stock", buckets, self.SCHEMA)
+        self.table = VersionedTable(spark, f"{self.folder}/stock", schema=self.SCHEMA)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Insert or replace rows: the later day wins, then the later load, then the greater quantity."""
         snapshots = batch.select(*self.KEYS, date_of().alias("stock_date"), "quantity", "loaded_at")
-        self.table.merge(materialize(self._latest(snapshots.dropna())), self._latest, load)
+        self.table.append(self._latest(snapshots.dropna()), load)
+        if len(self.table.current().folders_of()) >= self.MOST_FOLDERS:
+            self.table.replace(self.read())
 
     def read(self) -> DataFrame:
         """One row per product, branch and warehouse."""
-        return self.table.read()
+        return self._latest(self.table.read())
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("stock_date", "loaded_at", "quantity")).alias("latest")

@@ -8,15 +8,19 @@ Each records the last batch it took in the same step as the rows, which makes a
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from storefeed.sources.schemas import declared_schema
+from storefeed.sources.footers import check_footers
+from storefeed.sources.schemas import declared_schema, schema_faults
 from storefeed.storage import files
 from storefeed.storage.scratch import scratch_scope
 from storefeed.storage.tables import Load
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class FileStream(ABC):
     """A stream of one source table.
@@ -41,13 +45,18 @@ class FileStream(ABC):
     def start(
         self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Follow an inbox at an interval such as '5 minutes', or without one until it is drained."""
-        reader = self.spark.readStream.schema(declared_schema(self.source_table))
+        """Follow an inbox at an interval such as '5 minutes', or without one until it is drained.
+
+        A file with a missing or mistyped column stops the stream before its batch changes anything,
+        and is named. Once the file is mended in place, a restart takes the batch.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            reader.parquet(str(inbox), recursiveFileLookup=True)
+            reader.load(str(inbox), recursiveFileLookup=True)
+            .select("path")
             .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
@@ -58,6 +67,9 @@ class FileStream(ABC):
         """Take in the files that have arrived since the last stop, then stop again."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
-    def _take(self, batch: DataFrame, number: int) -> None:
+    def _take(self, arrivals: DataFrame, number: int) -> None:
+        schema = declared_schema(self.source_table)
+        check_footers(arrivals, partial(schema_faults, schema))
+        batch = self.spark.read.schema(schema).parquet(*(files.literal(path) for (path,) in arrivals.collect()))
         with scratch_scope():
             self.apply(batch, Load("stream", number))

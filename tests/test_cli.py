@@ -5,8 +5,10 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from storefeed.cli import main
+from storefeed import cli
 from storefeed.delivery.daily_run import ExportRun
+from storefeed.delivery.endpoint import Response
+from storefeed.delivery.rehearsal import refuse_every_other, stand_in
 from tests.building import arrow_table, write_tables
 from tests.comparing import values
 
@@ -21,7 +23,7 @@ def run(capsys, root):
     """Runs a command under the test's root, checks its exit status, and returns the lines it printed."""
 
     def command(*arguments, status=0):
-        assert main([*map(str, arguments), "--root", root]) == status
+        assert cli.main([*map(str, arguments), "--root", root]) == status
         return capsys.readouterr().out.splitlines()
 
     return command
@@ -53,7 +55,8 @@ def test_exports_from_a_landing_list_their_current_and_obsolete_folders(spark, r
     )
     assert values(spark.read.parquet(second), "Cantidad") == [20]
     assert run("folders", "ventas") == [second]
-    assert run("folders", "ventas", "--obsolete") == [first.removesuffix("/export_period=202403")]
+    (replaced,) = run("folders", "ventas", "--obsolete")
+    assert first == second and values(spark.read.parquet(replaced), "Cantidad") == [20]
 
 
 def test_an_export_can_be_copied_under_its_delivery_names(run, source, tmp_path):
@@ -69,6 +72,35 @@ def test_any_table_can_be_exported(spark, run, source):
     assert values(spark.read.parquet(folder), "RowNum", "product_id") == [(1, 1), (2, 1), (3, 9)]
 
 
+def test_a_table_is_typed_and_posted_and_refusals_are_shown(spark, run, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "stand_in", lambda: stand_in(refuse_every_other))
+    changes = [dict(change_id=number, cutoff_time=f"00:00:0{number}") for number in (1, 2)]
+    pq.write_table(arrow_table("price_changes", changes), tmp_path / "changes.parquet")
+    settings = ("--order-by=change_id", "--times-of-day=cutoff_time", "--chunk-size=1", "--rehearse")
+    (refusal,) = map(json.loads, run("table", "precios", f"--input={tmp_path}/changes.parquet", *settings, status=1))
+    assert (refusal["tipo"], refusal["http_status"], refusal["response_body"]) == ("precios", 503, "busy")
+    assert values(spark.read.parquet(f"{root}/rehearsal/precios"), "cutoff_time") == [1_000_000, 2_000_000]
+
+
+def test_the_daily_run_shows_why_chunks_were_refused_and_a_catch_up_sends_them(run, source, monkeypatch):
+    settings = ("--source", source, "--rehearse", "--chunk-size=9")
+    with monkeypatch.context() as patch:
+        patch.setattr(cli, "stand_in", lambda: stand_in(lambda _: Response(500, "disk full")))
+        lines = list(map(json.loads, run("daily", *settings, "--period=202403", status=1)))
+    assert [(line["http_status"], line["response_body"]) for line in lines[2:]] == [(500, "disk full")] * 2
+    assert run("catch-up", *settings) == []
+
+
+def test_a_restatement_stays_pending_until_acknowledged(spark, run, source):
+    run("restate", "--source", source, "--baseline")
+    pq.write_table(arrow_table("dim_product", [dict(product_name="Arroz largo")]), f"{source}/dim_product.parquet")
+    summary = spark.read.parquet(*run("restate", "--source", source))
+    assert values(summary, "tipo", "withdrawn_rows", "added_rows") == [("inventario", 1, 1), ("ventas", 1, 1)]
+    changes = spark.read.parquet(*run("deltas", "ventas"))
+    assert values(changes, "change_type", "PRODUCTO") == [("delete", "Arroz"), ("insert", "Arroz largo")]
+    assert run("deltas", "ventas", "--acknowledge=2") == []
+
+
 def test_a_report_and_its_side_tables_are_stored(spark, run, source):
     (result,) = run("report", "dropped_fact_audit", "--source", source)
     assert values(spark.read.parquet(result), "outcome") == ["exported", "exported", "product"]

@@ -2,14 +2,15 @@
 
 import http.client
 import io
-from datetime import datetime
+from datetime import date, datetime
 from email.parser import BytesParser
 
 import pytest
 
 from storefeed.delivery import history, rehearsal, sql
+from storefeed.delivery.catch_up import catch_up
 from storefeed.delivery.daily_run import ExportRun, restart_export, run_export
-from storefeed.delivery.endpoint import Endpoint, Response
+from storefeed.delivery.endpoint import PIECE_BYTES, Endpoint, Response
 from storefeed.delivery.receipts import ReceiptLog
 from storefeed.delivery.rehearsal import (
     REHEARSAL_URL,
@@ -37,6 +38,9 @@ CHUNK = dict(
     rehearsal.daily_export_run,
     rehearsal.chunk_delivery,
     rehearsal.export_run_restart,
+    rehearsal.late_fact_catch_up,
+    rehearsal.typed_table_delivery,
+    history.delivery_failure_reasons,
     history.delivery_report,
     history.resend_list,
     history.run_settings_check,
@@ -72,7 +76,7 @@ def test_http_posts_a_multipart_form_and_returns_any_status(monkeypatch, status)
     content = bytes(range(256)) + b"\r\n--\r\n"
 
     endpoint = Endpoint(REHEARSAL_URL, headers={"X-Site": "7"}, fixed_fields={"periodo": "auto"})
-    assert endpoint.post(CHUNK, content) == (status, "sí")
+    assert endpoint.post(CHUNK, io.BytesIO(content)) == (status, "sí")
 
     request_line, _, message = wire.getvalue().partition(b"\r\n")
     request = BytesParser().parsebytes(message)
@@ -91,6 +95,15 @@ def test_http_posts_a_multipart_form_and_returns_any_status(monkeypatch, status)
     }
 
 
+def test_a_file_is_posted_in_pieces():
+    def measure(request):
+        sizes = list(map(len, request.body))
+        assert sum(sizes) == int(request.headers["Content-Length"])
+        return Response(200, str(max(sizes)))
+
+    assert Endpoint(REHEARSAL_URL, measure).post(CHUNK, io.BytesIO(bytes(3 * PIECE_BYTES))).body == str(PIECE_BYTES)
+
+
 @pytest.mark.parametrize("settings", [dict(url="file:///tmp/x"), dict(url=REHEARSAL_URL, connections=0)])
 def test_bad_endpoints_are_rejected(settings):
     with pytest.raises(ValueError):
@@ -191,3 +204,40 @@ def test_lost_files_are_written_anew_and_only_unsent_or_changed_chunks_are_poste
         (2, 2, 2, True),
         (3, 99, 2, True),
     ]
+
+
+def test_a_run_that_exports_nothing_says_why_and_a_given_endpoint_gets_the_real_clock(spark, root):
+    with pytest.raises(RuntimeError, match="exported nothing.*PATH_NOT_FOUND"):
+        rehearsal.daily_export_run(spark, f"{root}/nowhere", root=root, endpoint=stand_in())
+    assert ExportRun(spark, root).started_at > CLOCK
+
+
+def test_a_month_stays_due_until_all_of_its_facts_are_accepted(three_days, root):
+    def posted(warehouse, answer, day):
+        outcomes = catch_up(warehouse, 1, root, stand_in(answer), datetime(2024, 4, day))
+        return values(outcomes, "tipo", "chunk_number", "delivered")
+
+    warehouse = three_days(1, 2)
+    first = posted(warehouse, refuse_every_other, 1)
+    assert first == [("inventario", 1, True), ("ventas", 1, True), ("ventas", 2, False)]
+    assert posted(warehouse, accept_all, 2) == [("ventas", 1, True), ("ventas", 2, True)]
+    files = list(local(root).glob("*/export_period=*/*.parquet"))
+    assert posted(warehouse, accept_all, 3) == []
+    assert list(local(root).glob("*/export_period=*/*.parquet")) == files
+
+
+def test_missed_runs_include_sites_that_stopped_or_were_never_valid(spark, warehouse_of):
+    starts = [(1, "01-30", "9"), (1, "02-02", "9"), (1, "02-05", "9"), (2, "02-01", "9"), (3, "02-03", "0")]
+    runs = [
+        dict(run_id=number, site_id=site, started_at=f"2024-{day}", chunk_size_setting=size)
+        for number, (site, day, size) in enumerate(starts)
+    ]
+    warehouse = warehouse_of(export_runs=runs)
+    assert values(history.missed_run_report(spark, warehouse)) == [
+        (1, date(2024, 1, 31), date(2024, 2, 1), 2, True),
+        (1, date(2024, 2, 3), date(2024, 2, 4), 2, False),
+        (2, date(2024, 2, 2), date(2024, 2, 5), 4, False),
+        (3, date(2024, 2, 3), date(2024, 2, 5), 3, False),
+    ]
+    early = history.missed_run_report(spark, warehouse, until=date(2024, 1, 31))
+    assert values(early, "site_id", "missed_days") == [(1, 1)]

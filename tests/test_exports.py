@@ -71,7 +71,7 @@ def test_a_refresh_replaces_its_periods_whole_and_touches_no_other(spark, wareho
 
     store = chunk_store(spark, root, SALES)
     export([20240101, 20240102, 20240201, 20240301, 20240302, 20240303], None, chunk_size=1)
-    january = values(store.current(["202401"]).manifest(), "path")
+    first, january = store.current(), values(store.current(["202401"]).manifest(), "path")
     export([20240105, 20240301, 20240302], ["202402", "202403"], chunk_size=2)
 
     assert values(store.current().rows(), "Periodo", "RowNum", "chunk_number") == [
@@ -82,7 +82,19 @@ def test_a_refresh_replaces_its_periods_whole_and_touches_no_other(spark, wareho
     ]
     assert values(store.current(["202401"]).manifest(), "path") == january
     (march,) = map(local, values(store.current(["202403"]).manifest(), "path"))
-    assert list(march.parent.glob("*.parquet")) == [march]
+    assert sorted(local(store.path).glob("*/*.parquet")) == sorted([*map(local, january), march])
+    for plain_read in (spark.read.parquet(store.path), spark.read.parquet(store.path, recursiveFileLookup=True)):
+        assert values(plain_read, "Periodo", "RowNum") == values(store.current().rows(), "Periodo", "RowNum")
+    assert first.is_complete() and first.rows().count() == 6
+
+
+def test_a_folder_that_no_export_made_is_left_alone(spark, root):
+    foreign = local(root) / "things" / "export_period=all" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("mine")
+    with pytest.raises(OSError, match="could not move"):
+        export_table(spark.range(1), "things", ["id"], root)
+    assert list(foreign.parent.iterdir()) == [foreign]
 
 
 def test_no_file_holds_another_groups_rows(spark, messy, root):
@@ -99,7 +111,7 @@ def test_no_file_holds_another_groups_rows(spark, messy, root):
 def test_only_the_last_chunk_is_short(spark, root, rows, sizes):
     export = export_table(spark.range(rows).toDF("odd.name"), "numbers", ["odd.name"], root, chunk_size=3)
     assert [content.num_rows for _, content in files_of(export)] == sizes
-    assert len(list(local(root).glob("numbers/v*/export_period=*/*.parquet"))) == len(sizes)
+    assert len(list(local(root).glob("numbers/export_period=*/*.parquet"))) == len(sizes)
     assert values(export.rows()) == [(n, n + 1, n // 3 + 1) for n in range(rows)]
 
 
@@ -108,7 +120,7 @@ def test_a_decimal_that_does_not_fit_fails_and_keeps_the_earlier_export(spark, r
     export_table(prices.where("price < 2"), "prices", ["price"], root)
     with pytest.raises(Exception, match="column price: cannot export 100000000000000000"):
         export_table(prices, "prices", ["price"], root)
-    assert values(VersionedTable(spark, f"{root}/prices").read(), "price") == [Decimal("1.24")]
+    assert values(spark.read.parquet(f"{root}/prices"), "price") == [Decimal("1.24")]
 
 
 @pytest.mark.parametrize("value", ["array(1)", "map(1, 2)", "struct(1)"])
@@ -146,7 +158,7 @@ def test_typed_files_share_one_schema_and_lost_values_are_kept(spark, warehouse_
     setting = spark.conf.get("spark.sql.parquet.outputTimestampType")
     rows = table_exports.typed_table_export(spark, warehouse_of(price_changes=changes), root, chunk_size=1)
 
-    first, *others = map(pq.read_schema, local(root).glob("price_changes/v*/export_period=all/*.parquet"))
+    first, *others = map(pq.read_schema, local(root).glob("price_changes/export_period=all/*.parquet"))
     assert others == [first, first]
     assert first.field("changed_at").type == pa.timestamp("ms", "UTC")
     assert first.field("created_at").type == pa.timestamp("us")

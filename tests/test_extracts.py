@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from storefeed.operators import joins
+from storefeed.operators import joins, ordering
 from storefeed.plans import dimensions, extracts, sql
 from storefeed.plans.datasets import INVENTORY, SALES, SALES_IN_FULL_CASES
 from storefeed.plans.dimensions import Barcodes
@@ -20,6 +20,7 @@ from storefeed.plans.extracts import (
 )
 from storefeed.session import session_setting
 from storefeed.sources.warehouse import Warehouse
+from storefeed.storage.scratch import materialize
 from tests.building import day_key, days, lookups
 from tests.comparing import against_sql, assert_matches_sql, plan_of, values
 
@@ -155,7 +156,7 @@ def test_only_a_catalogue_beyond_the_size_limit_is_shuffled(spark, sample, monke
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         labelling = plan_of(labelled_cells(Warehouse.open(spark, sample), INVENTORY))
         extract = sales_extract(spark, sample)
-        assert "SortMergeJoin" not in plan_of(extract)
+        assert ("SortMergeJoin" in plan_of(extract)) == bool(shuffle_joins)
     assert re.findall(r"SortMergeJoin.*\nLeft keys \[1\]: \[([a-z_]+)", labelling) == shuffle_joins
     assert_matches_sql(extract, sample, sql.SALES_EXTRACT)
 
@@ -167,3 +168,34 @@ def test_product_labels_are_built_once_for_all_states_of_the_facts(warehouse_of)
         for state in (warehouse, warehouse.as_of(datetime(2024, 1, 1)))
     )
     assert now is earlier
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The cells and numbered rows that extracts store, each with the plan that made it."""
+    found = []
+
+    def recording(rows):
+        found.append((plan_of(rows), materialize(rows)))
+        return found[-1][1]
+
+    for module in (extracts, ordering):
+        monkeypatch.setattr(module, "materialize", recording)
+    return found
+
+
+def test_without_broadcasts_no_raw_fact_and_no_label_is_shuffled_for_numbering(spark, messy, stored, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_matches_sql(extracts.supplier_inventory_extract(spark, messy), messy, sql.SUPPLIER_INVENTORY_EXTRACT)
+    (summing, _), (numbering, _) = stored
+    assert "Join" not in summing and "partial_sum" in summing
+    assert "inventory_fact" not in numbering and "_name" not in numbering
+
+
+def test_a_page_numbers_only_its_own_days(spark, warehouse_of, stored):
+    keys = range(20240301, 20240311)
+    warehouse = warehouse_of(dim_day=days(*keys), sales_fact=[dict(day_key=key) for key in keys])
+    assert values(extract_page(spark, warehouse, offset=4, size=2), "RowNum") == [5, 6]
+    assert stored[-1][1].count() == 2
+    assert extract_page(spark, warehouse, offset=10).isEmpty()

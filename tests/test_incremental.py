@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from storefeed.incremental import sql
@@ -11,7 +12,7 @@ from storefeed.plans.datasets import INVENTORY
 from storefeed.sources.schemas import SchemaError
 from storefeed.storage.tables import Load
 from tests.building import days
-from tests.comparing import against_sql, assert_matches_sql, values
+from tests.comparing import against_sql, assert_matches_sql, local, values
 
 
 @against_sql(sql, sales_delta_export, inventory_delta_export)
@@ -32,13 +33,43 @@ def test_a_delta_turns_the_stored_state_into_the_new_one(spark, warehouse_of, ro
         (20240201, "update", None, 0),
         (20240202, "delete", 5, None),
     ]
-    assert sorted(feed.delta.current().folders) == ["202312", "202402"]
+    assert sorted(feed.delta(2).current().folders) == ["202312", "202402"]
     assert feed.advance(later).isEmpty()
 
     corrected = stock({20231231: 2, 20240101: 2, 20240201: 0})
     assert values(feed.advance(corrected, ["202401"]), "day_key") == [20240101]
     assert values(feed.advance(corrected), "day_key") == [20231231]
 
+    # No delta has replaced an earlier one, and together they turn the baseline into the last state.
+    assert feed.pending() == range(2, 6)
+    assert values(feed.pending_changes(), "day_key", "change_type", "old_Cantidad", "Cantidad") == [
+        (20231231, "insert", None, 2),
+        (20240101, "update", None, 2),
+        (20240201, "update", None, 0),
+        (20240202, "delete", 5, None),
+    ]
+    feed.acknowledge(4)
+    assert values(feed.pending_changes(), "day_key", "change_type", "old_Cantidad") == [(20231231, "update", 1)]
+
+
+def test_a_delta_export_that_is_tried_again_gives_the_same_changes(spark, warehouse_of, root):
+    warehouse = warehouse_of(sales_fact=[{}, dict(loaded_at="2024-03-20")])
+    first, second = (values(sales_delta_export(spark, warehouse, root), "old_cantidad", "Cantidad") for _ in range(2))
+    assert first == second == [(10, 20)]
+
+
+def test_a_late_row_rewrites_only_its_day_in_the_same_types(spark, warehouse_of, root):
+    totals = SalesTotals(spark, root)
+    keys = (20240305, 20240306, 20240332, 0, 77, -20240305, 99999999)
+    totals.merge(warehouse_of(sales_fact=[dict(day_key=key) for key in keys])["sales_fact"], Load("all"))
+    before = totals.table.current()
+    totals.merge(warehouse_of()["sales_fact"], Load("late"))
+    after = totals.table.current()
+
+    assert sorted(after.folders) == ["202403", "20240305", "20240306", "none"]
+    assert [day for day in after.folders if after.folders[day] != before.folders[day]] == ["20240305"]
+    assert len({tuple(pq.read_schema(path).types) for path in local(totals.table.path).glob("v*/*/*.parquet")}) == 1
+
 
 def test_totals_add_each_load_once_and_round_cases_once(spark, warehouse_of, root):
     third_of_a_case = dict(case_units=1, pack_factor=3, quantity=None)
@@ -83,5 +114,5 @@ def test_the_latest_snapshot_wins_in_any_order_of_loads(spark, warehouse_of, roo
         (20240305, 4),
     ]
     assert inventory.quarantine.read().count() == 1
-    (february,) = inventory.table.current().folders["202402"]
+    (february,) = inventory.table.current().folders["20240201"]
     assert february.startswith(f"v{order.index('early') + 1:06d}")

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from storefeed.plans.extracts import sales_extract
 from storefeed.sources import sql
-from storefeed.sources.database import Database, DatabaseConnectionError, DatabaseQueryError, DatabaseReader
+from storefeed.sources.database import (
+    Database,
+    DatabaseConnectionError,
+    DatabaseQueryError,
+    DatabaseReader,
+    bind_period,
+)
 from storefeed.sources.landing import LandedFacts, landed_warehouse, warehouse_landing
-from storefeed.sources.schemas import FACT_KEYS, LOOKUP_TABLES, SchemaError
+from storefeed.sources.schemas import FACT_KEYS, LOOKUP_TABLES, SchemaError, declared_schema
 from storefeed.sources.warehouse import Warehouse
 from tests.building import arrow_table, write_tables
 from tests.comparing import against_sql, assert_matches_sql, assert_same_rows, local, plan_of, values
@@ -101,6 +107,42 @@ def test_any_query_can_be_read(spark, database):
     assert values(DatabaseReader(spark, database).read(query, prelude="/* nightly */")) == [1, 2]
 
 
+def test_a_statement_with_named_subqueries_and_a_period_is_read_in_slices(spark, messy, database, monkeypatch):
+    # Derby has no WITH, so the clause is noted and left out on the way there.
+    preludes, read = set(), DatabaseReader.read
+
+    def without_prelude(reader, table, conditions=("1 = 1",), prelude=""):
+        preludes.add(prelude)
+        return read(reader, table, conditions)
+
+    monkeypatch.setattr(DatabaseReader, "read", without_prelude)
+    named = "-- select\nWITH a AS (SELECT ') select :period' AS b WHERE c = {}), [select] AS (SELECT 1) "
+    query = "SELECT branch_id, quantity FROM sales_fact WHERE SUBSTR(CAST(day_key AS CHAR(11)), 1, 6) = :period"
+    rows = DatabaseReader(spark, database, slices=3).read_query(f"{named.format(':period')}{query};", "202403")
+    assert_matches_sql(rows, messy, "SELECT branch_id, quantity FROM sales_fact WHERE day_key::VARCHAR LIKE '202403%'")
+    assert preludes == {named.format("'202403'")}
+
+
+@pytest.mark.parametrize("period", [None, "202403' OR ''='"])
+def test_a_statement_takes_only_a_checked_period(period):
+    with pytest.raises(ValueError, match="period"):
+        bind_period("SELECT :period", period)
+
+
+def test_only_types_that_lose_nothing_are_converted(spark, database):
+    def read(name, **changed):
+        columns = ", ".join(f"{changed.get(column, column)} AS {column}" for column in declared_schema(name).names)
+        return DatabaseReader(spark, database, slices=1).read_table(name, table=f"(SELECT {columns} FROM {name}) t")
+
+    assert read("dim_branch", format_id="CAST(7 AS SMALLINT)").first().format_id == 7
+    with pytest.raises(SchemaError, match="branch_code is int, not string"):
+        read("dim_branch", branch_code="7")
+    with pytest.raises(SchemaError, match=r"avg_cost is decimal\(18,6\)"):
+        read("product_master", avg_cost="CAST(0.123456 AS DECIMAL(18,6))")
+    with pytest.raises(Exception, match="max_factor: a value does not fit"):
+        read("product_master", max_factor="9000000000").collect()
+
+
 def test_the_extract_is_the_same_from_the_database_as_from_files(spark, messy, database):
     warehouse = DatabaseReader(spark, database, slices=2).warehouse()
     assert_same_rows(sales_extract(spark, warehouse), sales_extract(spark, messy).toArrow())

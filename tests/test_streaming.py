@@ -50,7 +50,10 @@ def test_snapshots_take_in_late_rows_and_other_periods_keep_their_files(warehous
     assert stream.read().isEmpty()
     arrive(stream, inbox, [{}, dict(day_key=20240201), dict(day_key=None), dict(day_key=-1)])
     stream.drain(inbox)
-    february = stream.snapshots.current(["202402"]).folders
+    february = stream.snapshots.current(["202402"]).versions
+    # No later batch may need the facts of this one again.
+    (inbox / "0.parquet").write_bytes(b"")
+    assert "loaded_at" not in stream.cells.read().columns
 
     rows = feed(stream, [{}, dict(day_key=20240301)])
     assert values(rows, "Periodo", "RowNum", "chunk_number", "Cantidad") == [
@@ -58,7 +61,7 @@ def test_snapshots_take_in_late_rows_and_other_periods_keep_their_files(warehous
         ("202403", 1, 1, 10),
         ("202403", 2, 2, 20),
     ]
-    assert stream.snapshots.current(["202402"]).folders == february
+    assert stream.snapshots.current(["202402"]).versions == february
 
 
 def test_ingest_keeps_identical_rows_once_across_batches(spark, root, feed):
@@ -123,3 +126,34 @@ def test_a_running_stream_follows_its_inbox(spark, root, inbox):
         query.stop()
     assert values(stream.read(), "product_id") == [1, 2]
     assert stream.table.current().loads == {"stream": 1}
+
+
+def test_current_stock_appends_each_batch_and_compacts_now_and_then(spark, root, inbox, monkeypatch):
+    monkeypatch.setattr(CurrentStockStream, "MOST_FOLDERS", 3)
+    stream, folders = CurrentStockStream(spark, root), []
+    for quantity in (1, 3, 2):
+        arrive(stream, inbox, [dict(quantity=quantity)])
+        stream.drain(inbox)
+        folders.append(stream.table.current().folders_of())
+    assert list(map(len, folders)) == [1, 2, 1] and folders[1][0] == folders[0][0]
+    assert values(stream.table.read(), "quantity") == [3]
+
+
+@pytest.mark.parametrize(
+    "kind", [SnapshotStream, SupplierSalesStream, IngestStream, CurrentStockStream, CompletionStream]
+)
+def test_a_file_with_a_missing_or_mistyped_column_is_named_and_changes_nothing(spark, warehouse_of, root, inbox, kind):
+    stream = kind(warehouse_of() if kind in (SnapshotStream, SupplierSalesStream) else spark, root)
+    arrive(stream, inbox, [{}])
+    rows = arrow_table(stream.source_table, [{}])
+    first, second = rows.column_names[:2]
+    pq.write_table(rows.set_column(1, second, [["1"]]).drop_columns(first), inbox / "odd [1].parquet")
+    faults = rf"odd \[1].parquet: column {first} is missing.*{second} is string"
+    with pytest.raises(StreamingQueryException, match=faults):
+        stream.drain(inbox)
+    assert stream.read().isEmpty()
+
+    if kind is CurrentStockStream:
+        pq.write_table(arrow_table(stream.source_table, [dict(product_id=2)]), inbox / "odd [1].parquet")
+        stream.drain(inbox)
+        assert values(stream.read(), "product_id") == [1, 2]
