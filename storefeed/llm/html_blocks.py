@@ -49,9 +49,10 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, and whether most of it is links."""
+    """A run of text between block-level tags, the tag that holds it, and whether most of it is links."""
 
     text: str
+    tag: str
     zone: int
     mostly_links: bool
 
@@ -146,8 +147,9 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._containers[-1].content.append(text)
-                self.blocks.append(Block(text, self._containers[-1].zone, 2 * self._linked > len(text)))
+                holder = self._containers[-1]
+                holder.content.append(text)
+                self.blocks.append(Block(text, holder.tag, holder.zone, 2 * self._linked > len(text)))
             self._pieces, self._linked = [], 0
 
 

@@ -7,8 +7,9 @@ from page to page and never recur, so what the markup itself declares as such is
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storefeed.llm.batches import Batches, Columns, as_lists, as_structs, map_batches, offsets_of, slices
 from storefeed.llm.corpus import or_empty
-from storefeed.llm.html_blocks import ARTICLE, Page
+from storefeed.llm.html_blocks import ARTICLE, Block, Page
 from storefeed.operators.joins import join_lookup, splittable
 from storefeed.storage.scratch import materialize
 
@@ -76,14 +77,31 @@ def main_text(html: str, template: Collection[int] = ()) -> str:
     """A page's text without the subtrees in ``template``.
 
     If any of what is left lies in an article, or else in the main element, only that stays.
-    Outside of an article, blocks that are mostly links go too.
+    Outside of an article, blocks that are mostly links go too. If there is just one headline, so
+    does what lies beside its element, such as teasers and comments that the markup doesn't declare.
     """
     page = Page(html)
-    deleted = {block for tree in page.subtrees if tree.hash in template for block in range(tree.first, tree.end)}
-    blocks = [block for number, block in enumerate(page.blocks) if number not in deleted]
-    blocks = [block for block in blocks if block.zone == ARTICLE or not block.mostly_links]
-    zone = max((block.zone for block in blocks), default=None)
-    return "\n\n".join(block.text for block in blocks if block.zone == zone)
+    blocks = {at: block for at, block in enumerate(page.blocks) if block.zone == ARTICLE or not block.mostly_links}
+    for tree in page.subtrees:
+        for at in range(tree.first, tree.end) if tree.hash in template else ():
+            blocks.pop(at, None)
+    zone = max((block.zone for block in blocks.values()), default=None)
+    blocks = {at: block for at, block in blocks.items() if block.zone == zone}
+    return "\n\n".join(blocks[at].text for at in _around_headline(page, blocks) if at in blocks)
+
+
+def _around_headline(page: Page, blocks: Mapping[int, Block]) -> range:
+    """The blocks of the headline's article, or else of its innermost element with a third of the other text."""
+    everything = range(len(page.blocks))
+    headlines = [at for at, block in blocks.items() if block.tag == "h1"]
+    if len(headlines) != 1:
+        return everything
+    sizes = (len(blocks[at].text) if at in blocks and at not in headlines else 0 for at in everything)
+    before = list(accumulate(sizes, initial=0))
+    around = [tree for tree in page.subtrees if tree.first <= headlines[0] < tree.end]
+    inside_article = max(sum(tree.zone == ARTICLE for tree in around) - 1, 0)
+    large = (tree for tree in around[inside_article:] if 3 * (before[tree.end] - before[tree.first]) >= before[-1])
+    return next((range(tree.first, tree.end) for tree in large), everything)
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:

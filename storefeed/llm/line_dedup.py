@@ -58,7 +58,10 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with all their columns, and in ``text`` only the kept lines; null becomes empty."""
+    """The documents with all their columns, and in ``text`` only the kept lines; null becomes empty.
+
+    Rows that share an id get the same bitmap, so they must have the same text. A row without an id keeps all lines.
+    """
     changes = bitmaps.where("n_dropped > 0").select("doc_id", "keep_runs")
     rows = documents.select("doc_id", or_empty("text"), F.struct("*").alias("row"))
     bits = F.flatten(F.transform("keep_runs", lambda run, turn: F.array_repeat(turn % 2 == 0, run)))

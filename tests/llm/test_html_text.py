@@ -35,10 +35,12 @@ def extract(spark):
         ('<div class="has-sidebar"><p>a</p><div id="comments"><article>c</article></div></div>', ["a"]),
         ("<form><main><ul><li>a<li class=share>s<li>b</ul><table><tr><td>c<td>d</main></form>", list("abcd")),
         ('<div><a href="/">Home</a> | <a href=/x/>More</a></div><p>See <a>this</a> page', ["See this page"]),
+        ("<p>ad<div><div><h1>t</h1>me</div><div>a long story</div></div><p>wow", ["t", "me", "a long story"]),
+        ("<article><div><h1>t</h1>the story</div>end</article><article>teaser</article>", ["t", "the story", "end"]),
         ("</div></p><svg/>a<div><p><b>b</div>c<a href=", ["a", "b", "c"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "&#" + "9" * 5000, ["deep�"]),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_gives_its_blocks(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
