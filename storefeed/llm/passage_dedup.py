@@ -18,20 +18,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefeed.llm.batches import Batches, Columns, as_lists, as_structs, map_batches, offsets_of, owners, slices
 from storefeed.llm.corpus import identified_texts
 from storefeed.llm.words import Words, hash_runs, split_words
-from storefeed.operators.joins import broadcast_if_small, splittable
+from storefeed.operators.joins import broadcast_if_small
 from storefeed.settings import require_at_least
 from storefeed.storage.scratch import materialize
 
 LINES = rb"\n"
 PARAGRAPHS = rb"\n[^\S\n]*\n"
 
-_UNITS = "doc_id long, rank long, units array<struct<high: long, low: long, first: int, words: int>>"
+_UNITS = "high long, low long, rank long, doc_id long, first long, words long, outranked boolean"
+_STRETCHES = "doc_id long, stretches array<array<long>>"
 _RESULT = "doc_id long, n_removed_chars long, removed array<struct<start: long, end: long>>, text string"
 _WORD = re.compile(r"\S+", re.ASCII)
 
@@ -69,37 +70,39 @@ def remove_repeats(documents: DataFrame, units: Units = Units(), rank: Column |
     """
     order = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(2**63 - 1))
     texts = identified_texts(documents, order.cast("long").alias("rank"))
-    hashed = materialize(map_batches(texts, partial(_hash_units, units), _UNITS))
-    occurrences = hashed.select("doc_id", "rank", F.inline("units"))
-    place = F.struct("rank", "doc_id", "first")
-    groups = occurrences.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
-    repeated = splittable(groups.where("copies > 1").drop("copies"))
-    later = occurrences.join(repeated, ["high", "low"]).where(place != F.col("earliest"))
-    repeats = later.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.array("first", "words"))).alias("repeats"), F.max("words").alias("longest")
-    )
-    repeats = repeats.where(F.col("longest") >= units.min_words).drop("longest")
-    marked = texts.drop("rank").join(broadcast_if_small(repeats), "doc_id", "left")
-    return map_batches(marked, partial(_cut_repeats, units.min_words), _RESULT)
+    occurrences = map_batches(texts, partial(_hash_units, units), _UNITS)
+    # Only each batch's earliest occurrence still competes, so no digest is hot. The others are spread by id.
+    group = Window.partitionBy("high", "low", F.when(F.col("outranked"), F.col("doc_id")))
+    placed = occurrences.withColumn("place", F.row_number().over(group.orderBy("rank", "doc_id", "first")))
+    later = placed.where("outranked OR place > 1").groupBy("doc_id")
+    repeats = later.agg(F.collect_list(F.struct("first", "words")).alias("repeats"), F.max("words").alias("longest"))
+    repeats = repeats.where(F.col("longest") >= units.min_words)
+    stretches = materialize(map_batches(repeats, partial(_join_repeats, units.min_words), _STRETCHES))
+    return map_batches(texts.drop("rank").join(broadcast_if_small(stretches), "doc_id", "left"), _cut, _RESULT)
 
 
 def _hash_units(units: Units, batches: Batches) -> Columns:
-    for batch in slices(batches):
-        words = split_words(pc.utf8_lower(batch["text"]))
-        breaks = [found.start() for found in re.finditer(units.separator, words.utf8)]
-        bounds = np.union1d(words.offsets, np.searchsorted(words.starts, np.array(breaks, np.int64)))
-        anchors = _anchors(words, units)
-        starts, ends = np.append(bounds[:-1], anchors), np.append(bounds[1:], anchors + units.min_words)
-        in_order = np.argsort(starts, kind="stable")
-        starts, ends = starts[in_order], ends[in_order]
-        offsets = np.searchsorted(starts, words.offsets)
-        hashed = as_structs(
-            high=hash_runs(words.hashes, starts, ends, seed=1).view(np.int64),
-            low=hash_runs(words.hashes, starts, ends, seed=2).view(np.int64),
-            first=(starts - words.offsets[owners(offsets)]).astype(np.int32),
-            words=(ends - starts).astype(np.int32),
-        )
-        yield batch["doc_id"], batch["rank"], as_lists(offsets, hashed)
+    """Every unit once, and whether an earlier occurrence in its own batch has ``outranked`` it."""
+    for batch in slices(batches, limit=32 * 2**20):
+        rows = np.hstack([_units_of(part, units) for part in slices([batch])])
+        rows = rows[:, np.lexsort(rows[::-1])]
+        as_before = np.hstack([np.zeros((len(rows), 1), bool), rows[:, 1:] == rows[:, :-1]])[:, : rows.shape[1]]
+        # A line of exactly min_words words may also have been picked as a run.
+        distinct = ~as_before.all(axis=0)
+        yield *rows[:, distinct], as_before[:2, distinct].all(axis=0)
+
+
+def _units_of(batch: pa.RecordBatch, units: Units) -> np.ndarray:
+    """A column per unit: the two halves of its digest, its text's rank and id, its first word and its length."""
+    words = split_words(pc.utf8_lower(batch["text"]))
+    breaks = [found.start() for found in re.finditer(units.separator, words.utf8)]
+    bounds = np.union1d(words.offsets, np.searchsorted(words.starts, np.array(breaks, np.int64)))
+    anchors = _anchors(words, units)
+    starts, ends = np.append(bounds[:-1], anchors), np.append(bounds[1:], anchors + units.min_words)
+    text = owners(words.offsets)[starts]
+    digests = (hash_runs(words.hashes, starts, ends, seed).view(np.int64) for seed in (1, 2))
+    origins = (batch[name].to_numpy()[text] for name in ("rank", "doc_id"))
+    return np.array([*digests, *origins, starts - words.offsets[text], ends - starts])
 
 
 def _anchors(words: Words, units: Units) -> np.ndarray:
@@ -115,11 +118,25 @@ def _anchors(words: Words, units: Units) -> np.ndarray:
     return chosen[np.diff(chosen, prepend=-1) > 0]
 
 
-def _cut_repeats(min_words: int, batches: Batches) -> Columns:
+def _join_repeats(min_words: int, batches: Batches) -> Columns:
+    """Each text's stretches of touching repeats, from word to word, that have one of at least ``min_words``."""
+
+    def stretches(repeats: pa.ListScalar) -> list[list[int]]:
+        first, words = (field.to_numpy() for field in repeats.values.sort(by="first").flatten())
+        reach = np.maximum.accumulate(first + words)
+        opens = np.flatnonzero(first > np.append(-1, reach[:-1]))
+        long = np.maximum.reduceat(words, opens) >= min_words
+        return np.column_stack([first[opens], np.maximum.reduceat(reach, opens)])[long].tolist()
+
+    for batch in batches:
+        yield batch["doc_id"], list(map(stretches, batch["repeats"]))
+
+
+def _cut(batches: Batches) -> Columns:
     for batch in slices(batches):
         texts, spans = batch["text"].to_pylist(), []
-        for row, repeats in enumerate(batch["repeats"].to_pylist()):
-            spans.append(_spans(texts[row], repeats, min_words) if repeats else [])
+        for row, stretches in enumerate(batch["stretches"].to_pylist()):
+            spans.append(_spans(texts[row], stretches) if stretches else [])
             cuts = [0, *(offset for span in spans[row] for offset in span), None]
             texts[row] = "".join(texts[row][start:end] for start, end in zip(cuts[::2], cuts[1::2]))
         start, end = np.array([span for row in spans for span in row], np.int64).reshape(-1, 2).T
@@ -128,12 +145,7 @@ def _cut_repeats(min_words: int, batches: Batches) -> Columns:
         yield batch["doc_id"], np.diff(offsets_of(end - start)[offsets]), removed, pa.array(texts)
 
 
-def _spans(text: str, repeats: list[list[int]], min_words: int) -> list[tuple[int, int]]:
-    """The offsets of each stretch of touching repeats that has one of at least ``min_words`` words."""
-    first, words = np.array(repeats).T
-    reach = np.maximum.accumulate(first + words)
-    opens = np.flatnonzero(first > np.append(-1, reach[:-1]))
-    long = np.maximum.reduceat(words, opens) >= min_words
+def _spans(text: str, stretches: list[list[int]]) -> list[tuple[int, int]]:
+    """The offsets of stretches of words."""
     offsets = [found.start() for found in _WORD.finditer(text)] + [len(text)]
-    stretches = zip(first[opens][long], np.maximum.reduceat(reach, opens)[long])
     return [(offsets[start], offsets[end]) for start, end in stretches]
