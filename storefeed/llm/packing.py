@@ -31,7 +31,7 @@ from storefeed.settings import require_at_least
 
 WINDOW_PIECES = 2048
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, loss_tokens long"
@@ -124,8 +124,9 @@ def _pieces(definition: Broadcast, end_id: int, capacity: Capacity, batches: Bat
     encoder, end = None, np.array([end_id], np.uint32)
     for batch in slices(slices(batches, "prompt", _SLICE_BYTES), "text", _SLICE_BYTES):
         encoder = encoder or BatchEncoder(definition.value)
-        encoded = (encoder.encode(batch[name]) for name in ("prompt", "text"))
-        prompts, texts = (np.split(ids, offsets[1:-1]) for ids, offsets in encoded)
+        all_ids, offsets = encoder.encode(pa.concat_arrays([batch["prompt"], batch["text"]]))
+        parts = np.split(all_ids, offsets[1:-1])
+        prompts, texts = parts[: len(batch)], parts[len(batch) :]
         for *origin, prompt, text in zip(batch["partition"].tolist(), batch["doc_id"].tolist(), prompts, texts):
             ids, start = np.concatenate([prompt, text, end], dtype="<u4"), 0
             while start < len(ids):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from storefeed.llm.batches import as_lists, offsets_of
 
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-_PROBE = "It's  a Test:\n12\t café - (two) words.\r\n\v\f, end "
+_WORDS_PER_CALL = 1024
+_PROBE = "It's  A Test, isn't.it:\n12\t café - (two) words.\r\n\v\f, end "
 
 
 def read_tokenizer(path: str | os.PathLike) -> str:
@@ -26,8 +26,9 @@ def read_tokenizer(path: str | os.PathLike) -> str:
 class BatchEncoder:
     """Gives the ids that the tokenizer gives, without special tokens, padding or truncation.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. Each word then goes
-    through it only once, which is about five times faster. Any other gets the whole texts.
+    A tokenizer that drops case and white space encodes a word alike wherever it stands. Each word
+    is then encoded only once, which is about five times faster. A probe tells whether that gives
+    the same ids; if not, the tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,30 +38,43 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        self._by_word = self._encode_texts([_PROBE]).flatten() == self._encode_words(_PROBE.split()).flatten()
+        self._ids = _as_id_lists([])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        self._by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets among them."""
-        if not self._by_word:
-            encoded = pa.concat_arrays([self._encode_texts(list(some)) for some in batched(texts.to_pylist(), 64)])
-            return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = _as_id_lists([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.tolist()])
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > REMEMBERED_WORDS:
             # Frequent words turn up early, so the first ones are those worth keeping.
             self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        stops_apart = pc.replace_substring_regex(texts.cast(pa.string()), "([a-z])([.,])", r"\1 \2")
+        words, known = pc.ascii_split_whitespace(stops_apart), len(self._words)
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new = batched(coded.dictionary[known:].to_pylist(), _WORDS_PER_CALL)
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *map(self._encode_words, new)])
+        self._words = coded.dictionary
+        new = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
         encoded = self._ids.take(coded.indices[known:])
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return as_lists(offsets_of([len(some) for some in ids]), np.fromiter(chain.from_iterable(ids), np.uint32))
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Words of plain letters need no normalising or splitting, and go straight to the tokenizer's model."""
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        tokenized = map(self._tokenizer.model.tokenize, pc.ascii_lower(words.filter(is_plain)).tolist())
+        plain = _as_id_lists([[token.id for token in tokens] for tokens in tokenized])
+        rest = words.filter(~is_plain).tolist()
+        encoding = self._tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(rest) + 1))
+        both = pa.concat_arrays([plain, as_lists(offsets, np.array(encoding.ids, np.uint32))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
 
-    def _encode_words(self, words: list[str] | tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        return as_lists(offsets, np.array(encoding.ids, np.uint32))
+def _as_id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return as_lists(offsets_of([len(some) for some in ids]), np.fromiter(chain.from_iterable(ids), np.uint32))
