@@ -183,13 +183,11 @@ class ChunkStore:
 
     def _in_chunks(self, rows: DataFrame, chunk_size: int, split_by: str | None) -> DataFrame:
         """The rows, shuffled so that each task has whole chunks."""
-        chunk = chunk_of(F.lit(chunk_size))
-        if not split_by:
-            return rows.repartition(self._period, chunk)
-        # Most recipients get one small file, and files cost more than their bytes suggest. Naming
-        # the number of tasks keeps Spark from merging them by size.
+        # Narrow rows and small files cost more than their bytes suggest. Naming the number of tasks
+        # keeps Spark from merging them by size.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(tasks, self._period, column(split_by), chunk)
+        recipient = [column(split_by)] if split_by else []
+        return rows.repartition(tasks, self._period, *recipient, chunk_of(F.lit(chunk_size)))
 
     def _write_chunks(self, rows: DataFrame, chunk_size: int, split_by: str | None, path: str) -> None:
         """Write one file per chunk, in row order.
