@@ -3,6 +3,7 @@
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -53,6 +54,13 @@ def assert_matches_sql(frame, folder, statement):
     assert_same_rows(frame, run_sql(folder, statement))
 
 
+def computed(spark, query, folder):
+    """A query's ``schema`` and rows, from a session of its own, so that several can run at once."""
+    frame = query(spark.newSession(), folder)
+    rows = frame.toArrow()
+    return SimpleNamespace(schema=frame.schema, toArrow=lambda: rows)
+
+
 def nulls_first(row):
     """A key that sorts rows as Spark does."""
     return [(value is not None, value) for value in row]

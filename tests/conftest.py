@@ -1,14 +1,14 @@
 """The session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from storefeed.session import build_session
 from storefeed.sources.warehouse import Warehouse
 from tests.building import write_messy_tables, write_tables
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.comparing import computed
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,17 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample, messy, request):
+    """Gives a ``query``'s result on a folder. Those that a module's tests need are small, and run side by side."""
+    folders = {"sample": sample, "messy": messy}
+    tests = [item for item in request.session.items if item.path == request.path and "result_of" in item.fixturenames]
+    cases = [(item.callspec.params["query"], folders[item.callspec.params["tables"]]) for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        running = {case: pool.submit(computed, spark, *case) for case in cases}
+    return lambda query, folder: running[query, folder].result()
+
+
 @pytest.fixture
 def warehouse_of(spark, tmp_path_factory):
     """Builds a warehouse in which the named tables hold the given rows, and the others one sound row."""

@@ -28,8 +28,8 @@ def exact(tables, statement):
     sales.supplier_top_products,
     sales.product_abc_classes,
 )
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def test_a_spell_crosses_the_year_but_not_an_unknown_day(spark, warehouse_of):

@@ -29,8 +29,8 @@ from tests.comparing import against_sql, assert_matches_sql, plan_of, values
     master_data.supplier_identity_clusters,
     master_data.product_code_clusters,
 )
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def test_a_fact_is_lost_where_its_luckiest_match_ends(spark, warehouse_of, root):

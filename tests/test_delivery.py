@@ -48,8 +48,8 @@ CHUNK = dict(
     history.stale_period_report,
     history.superseded_files,
 )
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 class Wire(io.BytesIO):

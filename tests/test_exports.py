@@ -39,8 +39,8 @@ CLOCK = datetime(2024, 3, 31, 23, 30)
     table_exports.product_master_export,
     table_exports.typed_table_export,
 )
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def files_of(export):

@@ -39,8 +39,8 @@ from tests.comparing import against_sql, assert_matches_sql, plan_of, values
     extracts.inventory_extract_unique_barcode,
     extracts.extract_page,
 )
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def test_suppliers_match_on_the_name_before_cleaning(spark, warehouse_of):

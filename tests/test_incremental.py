@@ -16,8 +16,8 @@ from tests.comparing import against_sql, assert_matches_sql, local, values
 
 
 @against_sql(sql, sales_delta_export, inventory_delta_export)
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def test_a_delta_turns_the_stored_state_into_the_new_one(spark, warehouse_of, root):

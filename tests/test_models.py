@@ -30,8 +30,8 @@ def until(warehouse, last_day_key):
 
 
 @against_sql(sql, price_elasticity)
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def test_elasticity_compares_a_product_only_with_itself(spark, warehouse_of):

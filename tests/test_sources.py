@@ -26,8 +26,8 @@ PASSWORD = "not-a-real-password"
 
 
 @against_sql(sql, warehouse_landing)
-def test_matches_sql(spark, tables, query, statement):
-    assert_matches_sql(query(spark, tables), tables, statement)
+def test_matches_sql(result_of, tables, query, statement):
+    assert_matches_sql(result_of(query, tables), tables, statement)
 
 
 def test_a_missing_or_mistyped_column_stops_the_landing_before_any_write(spark, tmp_path, root):
