@@ -1,8 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
 The updates are those of McMahan et al., "Ad click prediction: a view from the trenches", 2013. They
-are sequential, so every shard of the examples runs its own from a common state, and Spark averages
-what the shards have learned after each pass (iterative parameter mixing).
+are sequential, so every shard of the examples runs its own, and Spark averages for each feature
+what the shards that met it have learned (parameter mixing). The examples are shuffled once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ from storefeed.llm.corpus import identified_texts, one_row_per_id, or_empty
 from storefeed.llm.words import GOLDEN, mix, split_words
 from storefeed.operators.joins import broadcast_if_small
 
-_CHANGES = "feature int, gradient float, square float"
+# A shard makes its passes over examples with about so many features in all, 64 MB, and then takes the next.
+WINDOW_FEATURES = 4_000_000
+
+_STATE = "feature int, gradient float, square float"
 
 # For each byte its kind: 1 digit, 2 capital, 3 other letter, 4 full stop or comma, else 0.
 _KINDS = np.zeros(256, np.uint64)
@@ -118,15 +121,12 @@ def train_classifier(
     examples = identified_texts(documents).join(broadcast_if_small(drawn), "doc_id")
     examples = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)))
     in_order = examples.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
-
-    state = np.zeros((2, 1 << features.bits))
-    for _ in range(training.passes):
-        shared = documents.sparkSession.sparkContext.broadcast(state)
-        learned = map_batches(in_order, partial(_learn, features, training, shared), _CHANGES)
-        feature, *changes = learned.groupBy("feature").avg("gradient", "square").toArrow().columns
-        shared.destroy()
-        state[:, feature.to_numpy()] += [change.to_numpy() for change in changes]
-    return Classifier(features, training.weights(*state))
+    learned = map_batches(in_order, partial(_learn, features, training), _STATE)
+    averaged = learned.groupBy("feature").avg("gradient", "square").toArrow()
+    met, *state = (column.to_numpy() for column in averaged.columns)
+    weights = np.zeros(1 << features.bits)
+    weights[met] = training.weights(*state)
+    return Classifier(features, weights)
 
 
 def classify_texts(documents: DataFrame, model: Classifier) -> DataFrame:
@@ -140,26 +140,42 @@ def classify_texts(documents: DataFrame, model: Classifier) -> DataFrame:
     return map_batches(texts, partial(_classify, model.features, weights), "doc_id long, score double")
 
 
-def _examples(features: Features, batches: Batches) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
+class _Example(NamedTuple):
+    shard: int
+    label: float
+    features: np.ndarray
+    values: np.ndarray
+
+
+def _examples(features: Features, batches: Batches) -> Iterator[_Example]:
     for batch in slices(batches, limit=2**19):
         offsets, present, values = features.of(batch["text"])
         for shard, label, (start, end) in zip(batch["shard"].tolist(), batch["label"].tolist(), pairwise(offsets)):
-            yield shard, label, present[start:end], values[start:end]
+            yield _Example(shard, label, present[start:end], values[start:end])
+
+
+def _in_passes(examples: Iterator[_Example], passes: int) -> Iterator[_Example]:
+    window, held = [], 0
+    for example in examples:
+        window.append(example)
+        if (held := held + len(example.features)) >= WINDOW_FEATURES:
+            yield from window * passes
+            window, held = [], 0
+    yield from window * passes
 
 
-def _learn(features: Features, training: Training, shared: Broadcast, batches: Batches) -> Columns:
-    """What each shard's examples add to the common state, for the features that they have."""
-    for _, examples in groupby(_examples(features, batches), key=lambda example: example[0]):
-        gradients, squares = state = shared.value.copy()
-        for _, label, present, values in examples:
+def _learn(features: Features, training: Training, batches: Batches) -> Columns:
+    """Each shard's two sums for every feature that its examples have."""
+    for _, shard in groupby(_examples(features, batches), key=lambda example: example.shard):
+        gradients, squares = state = np.zeros((2, 1 << features.bits))
+        for _, label, present, values in _in_passes(shard, training.passes):
             before = squares[present]
             weights = training.weights(gradients[present], before)
             gradient = ((1 + tanh(weights @ values / 2)) / 2 - label) * values
             squares[present] = after = before + gradient * gradient
             gradients[present] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-        state -= shared.value
-        touched = np.flatnonzero(state.any(axis=0))
-        yield touched, *state[:, touched].astype(np.float32)
+        met = np.flatnonzero(squares)
+        yield met, *state[:, met].astype(np.float32)
 
 
 def _classify(features: Features, weights: Broadcast, batches: Batches) -> Columns:
