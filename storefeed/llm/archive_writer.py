@@ -12,7 +12,7 @@ from itertools import chain
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid5
+from uuid import NAMESPACE_URL, uuid4, uuid5
 from zipfile import ZipFile
 
 from pyspark import TaskContext
@@ -51,7 +51,8 @@ def write_packages(
     The payload is the ``html`` in UTF-8. Of the pages with the same payload of at least
     ``min_revisit_bytes`` bytes, the one with the largest ``page_id`` is the response, and the
     others are revisits of it. A task begins a new package after ``package_bytes``. A package
-    appears only when it is whole, and a task that runs again replaces its own.
+    appears only when it is whole, and a task that runs again replaces its own. Packages that the
+    folder already holds stay as they are.
 
     Null html is an empty payload, and a null url is written as ``about:blank``. Null and repeated
     ids follow ``one_row_per_id``. Other columns are ignored, and an empty table writes nothing.
@@ -60,7 +61,8 @@ def write_packages(
     rows = one_row_per_id(pages.select(F.col("page_id").cast("long"), payload, F.col("url").cast("string")), "page_id")
     marked = rows.join(broadcast_if_small(_revisits(rows, min_revisit_bytes)), "page_id", "left")
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    write = partial(_write_partition, qualified(pages.sparkSession, folder), moment, package_bytes)
+    prefix = f"{qualified(pages.sparkSession, folder)}/{uuid4().hex}"
+    write = partial(_write_partition, prefix, moment, package_bytes)
     return materialize(map_batches(marked, write, "path string, records long"))
 
 
@@ -98,11 +100,11 @@ def _captures(date: str, batches: Batches) -> Iterator[_Capture]:
                 yield _Capture(url, "warc/revisit", digest, encode_record(fields, head))
 
 
-def _write_partition(folder: str, moment: datetime, package_bytes: int, batches: Batches) -> Columns:
+def _write_partition(prefix: str, moment: datetime, package_bytes: int, batches: Batches) -> Columns:
     date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
     captures = _captures(date, batches)
     for number, first in enumerate(captures):
-        path = f"{folder}/part-{TaskContext.get().partitionId():05}-{number:03}.wacz"
+        path = f"{prefix}-{TaskContext.get().partitionId():05}-{number:03}.wacz"
         yield [path], [_write_package(path, date, package_bytes, chain([first], captures))]
 
 

@@ -91,7 +91,8 @@ def train_language_model(
     for number, *figures in counts.groupBy(F.pmod("token", F.lit(CLASSES))).agg(F.sum("count"), F.count("*")).collect():
         by_class[number] = figures
     emitted_sizes = frequencies[: vocabulary.emitted] + 1
-    class_sizes = by_class.sum(axis=1) + 1 - np.bincount(tokens[: vocabulary.emitted] % CLASSES, emitted_sizes, CLASSES)
+    emitted_by_class = np.bincount(tokens[: vocabulary.emitted] % CLASSES, emitted_sizes, CLASSES)
+    class_sizes = by_class.sum(axis=1) + 1 - emitted_by_class
     sizes = np.concatenate([class_sizes, emitted_sizes])
     unigram = sizes / sizes.sum()
 
