@@ -42,6 +42,8 @@ def slices(batches: Batches, text: str = "text", limit: int = SLICE_BYTES) -> It
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            # A worker outlives its tasks, and Arrow's allocator would hold on to all that a slice has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ from storefeed.settings import require_at_least
 
 WINDOW_PIECES = 2048
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, loss_tokens long"
