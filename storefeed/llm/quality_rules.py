@@ -8,7 +8,7 @@ functions, and documents are judged where they are read, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase
@@ -73,7 +73,7 @@ def learn_references(
     medians = [F.median(F.round(F.col("shares")[number], 3)) for number in range(len(_RARER_CLASSES) + 3)]
     languages = counted.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
 
-    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.select("lang", F.explode(_words(_spaced("text"))).alias("word"))
     counts = words.groupBy("lang", F.when(F.length("word") <= max_letters, F.col("word")).alias("word")).count()
     # Grouping twice keeps the regular expression off all but the distinct words.
     counts = counts.groupBy("lang", F.when(F.col("word").rlike(r"^\p{L}+$"), F.col("word")).alias("word"))
@@ -134,16 +134,14 @@ def jensen_shannon(these: Column, those: Column) -> Column:
 
 def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
     n_words = F.col("n_words")
-    rows = with_computed(_with_characters(rows), words=_words(F.col("text"))).withColumn("n_words", F.size("words"))
+    rows = with_computed(_with_characters(rows), words=_words(F.col("spaced"))).withColumn("n_words", F.size("words"))
     vocabulary = sorted({word for reference in references for word in reference.words})
     rows = with_computed(
         rows,
-        windows=_sorted_windows(F.col("words")),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
-        common=F.filter("words", lambda word: word.isin(vocabulary)),
+        n_repeat_words=_once(_window_hashes(F.col("words")), _repeated_words),
+        n_dup_lines=_once(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")), _repeats),
+        tally=_once(F.filter("words", lambda word: word.isin(vocabulary)), _tally),
     )
-    rows = with_computed(rows, hashes=F.col("windows.hash"), tally=_tally(F.col("common")))
-    rows = with_computed(rows, n_repeat_words=_repeated_words(F.col("windows"), F.col("hashes")))
     repetitive = 100 * F.col("n_repeat_words").cast("long") > limits.max_repeat_percent * n_words.cast("long")
     rows = rows.withColumn("base_failed", (n_words < max(limits.min_words, 1)) | repetitive)
     rows = with_computed(rows, nearest=F.when(~F.col("base_failed"), _nearest(references)))
@@ -154,37 +152,36 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
         {
             "word_chars": F.col("length") - F.col("characters")[0],
             "n_symbols": F.length(F.regexp_replace("marks", r"[^#*$%&|<>]+", "")),
-            "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "kept": F.when(F.col("nearest").isNull(), ~F.col("base_failed")).otherwise(~far),
         }
     )
 
 
-def _spaced(text: Column) -> Column:
-    """The text with a space for each ASCII white space character."""
-    for character in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return text
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is computed once, however often it is mentioned."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _words(text: Column) -> Column:
+def _spaced(text: str) -> Column:
+    """A text with a space for each ASCII white space character."""
+    return F.regexp_replace(text, "[\t-\r]", " ")
+
+
+def _words(spaced: Column) -> Column:
     # Splitting at one plain character needs no regular expression, and is several times faster.
-    return F.array_remove(F.split(_spaced(text), " "), "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:
-    """Add the text's ``length``, the counts of its ``characters`` by class, and the few that are ``marks``."""
-    rows = with_computed(
-        rows,
-        length=F.length("text"),
-        spaces=F.octet_length("text") - F.octet_length(F.replace(_spaced(F.col("text")), F.lit(" "))),
-        # Most of a text goes with the first class, which is much faster to test than Unicode's.
-        marks=F.regexp_replace(F.regexp_replace("text", f"[ {ascii_lowercase}]+", ""), rf"[{_LETTERS}\s]+", ""),
-    )
+    """Add the ``spaced`` text, its ``length``, its ``characters`` counted by class, and the few that are ``marks``."""
+    # Most of a text goes with the first class, which is much faster to test than Unicode's.
+    marks = F.regexp_replace(F.regexp_replace("text", f"[ {ascii_lowercase}]+", ""), rf"[{_LETTERS}\s]+", "")
+    rows = with_computed(rows, length=F.length("text"), spaced=_spaced("text"), marks=marks)
+    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
     left = [F.col("marks")]
     for members in _RARER_CLASSES:
         left.append(F.regexp_replace(left[-1], f"[{members}]+", ""))
-    sizes = [F.col("length"), F.col("length") - F.col("spaces"), *map(F.length, left), F.lit(0)]
+    sizes = [F.col("length"), F.col("length") - spaces, *map(F.length, left), F.lit(0)]
     rows = with_computed(rows, sizes=F.array(*sizes))
     counts = [F.col("sizes")[more] - F.col("sizes")[fewer] for more, fewer in pairwise(range(len(sizes)))]
     return rows.withColumn("characters", F.array(*counts))
@@ -194,29 +191,43 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda count: count / total)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The hash and position of every three-word window, with equal windows next to each other."""
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+def _repeats(items: Column) -> Column:
+    """How many items equal an earlier one."""
+    return F.size(items) - F.size(F.array_distinct(items))
+
+
+def _window_hashes(words: Column) -> Column:
+    """The hash of every three-word window. Each word is hashed once, and shifted by its place in the window."""
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("at"))
+    def windows(hashes: Column) -> Column:
+        def combined(first: Column, at: Column) -> Column:
+            return F.shiftleft(first, 1).bitwiseXOR(hashes[at + 1]).bitwiseXOR(F.shiftrightunsigned(hashes[at + 2], 1))
 
-    return F.sort_array(F.transform(openers, window))
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), combined)
 
+    return _once(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
-def _repeated_words(windows: Column, hashes: Column) -> Column:
-    """How many words lie in those sorted windows whose hash equals that of a neighbour."""
-    later = F.when(F.size(hashes) > 1, F.sequence(F.lit(1), F.size(hashes) - 1)).otherwise(F.array())
-    twins = F.filter(later, lambda place: hashes[place] == hashes[place - 1])
-    starts = F.flatten(F.transform(twins, lambda place: F.array(windows[place - 1]["at"], windows[place]["at"])))
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+def _repeated_words(hashes: Column) -> Column:
+    """How many words lie in windows whose hash is there more than once. Only a text that has any is sorted."""
+
+    def covered(windows: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(windows) - 1)
+        twins = F.filter(places, lambda place: windows[place]["hash"] == windows[place - 1]["hash"])
+        starts = F.flatten(F.transform(twins, lambda place: F.array(windows[place - 1]["at"], windows[place]["at"])))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+    by_hash = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))))
+    return F.when(_repeats(hashes) > 0, _once(by_hash, covered)).otherwise(0)
 
 
 def _tally(words: Column) -> Column:
     """A map from each of a few different words to how often it is there."""
-    different = F.array_distinct(words)
-    counts = F.transform(different, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
-    return F.map_from_arrays(different, counts)
+
+    def entry(word: Column) -> Column:
+        return F.struct(word, F.size(words) - F.size(F.array_remove(words, word)))
+
+    return F.map_from_entries(F.transform(F.array_distinct(words), entry))
 
 
 def _nearest(references: Sequence[Reference]) -> Column:
@@ -224,11 +235,13 @@ def _nearest(references: Sequence[Reference]) -> Column:
     fields = "language: string, character_shares: array<double>, words: array<string>, word_shares: array<double>"
     literals = [F.struct(F.lit(name), *(F.lit(list(part)) for part in rest)) for name, *rest in references]
 
+    def with_others(counts: Column) -> Column:
+        return F.array_append(counts, F.aggregate(counts, F.col("n_words"), lambda left, count: left - count))
+
     def compare(reference: Column) -> Column:
         counts = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("tally", word), F.lit(0)))
-        others = F.aggregate(counts, F.col("n_words"), lambda left, count: left - count)
         characters = jensen_shannon(_shares(F.col("characters"), F.col("length")), reference["character_shares"])
-        words = jensen_shannon(_shares(F.array_append(counts, others), F.col("n_words")), reference["word_shares"])
+        words = jensen_shannon(_shares(_once(counts, with_others), F.col("n_words")), reference["word_shares"])
         distances = characters.alias("character_distance"), words.alias("word_distance")
         return F.struct(reference["language"].alias("language"), *distances)
 
