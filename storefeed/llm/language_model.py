@@ -37,7 +37,7 @@ END = 0
 # Training restarts the chain after so many tokens, which bounds its memory. Scoring never does.
 SEGMENT_TOKENS = 512
 
-# So many of the most frequent tokens go to every task with their counts, 4 MB. The rest are joined.
+# Up to so many of the most frequent tokens go to every task with their counts, 4 MB. The rest are joined.
 FREQUENT_TOKENS = 2**18
 
 _MIN_EMITTED_COUNT = 4
@@ -83,9 +83,9 @@ def train_language_model(
     texts = documents.select(or_empty("text"))
     counted = map_batches(texts, _count_tokens, "token long, count long")
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
-    frequent = counts.orderBy(F.desc("count"), "token").limit(max(FREQUENT_TOKENS, emitted_tokens)).toArrow()
-    tokens, frequencies = (column.to_numpy() for column in frequent.columns)
-    vocabulary = Vocabulary(pd.Index(tokens), frequencies, min(emitted_tokens, int((frequencies >= _MIN_EMITTED_COUNT).sum())))
+    tokens, frequencies = _most_frequent(counts, max(FREQUENT_TOKENS, emitted_tokens))
+    well_known = int((frequencies >= _MIN_EMITTED_COUNT).sum())
+    vocabulary = Vocabulary(pd.Index(tokens), frequencies, min(emitted_tokens, well_known))
 
     by_class = np.zeros((CLASSES, 2), np.int64)
     for number, *figures in counts.groupBy(F.pmod("token", F.lit(CLASSES))).agg(F.sum("count"), F.count("*")).collect():
@@ -142,6 +142,19 @@ def _count_tokens(batches: Batches) -> Columns:
         yield np.unique(tokens, return_counts=True)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nearly ``most`` tokens with their counts, by falling count and then falling token.
+
+    Where to cut comes from a histogram, since a top list would send every partition's own to one task.
+    """
+    level = F.col("count") * 256 + F.shiftright("token", 56)
+    histogram = counts.groupBy(level.alias("level")).agg(F.count("*").alias("tokens"))
+    levels, sizes = (column.to_numpy() for column in histogram.orderBy(F.desc("level")).limit(most).toArrow().columns)
+    frequent = counts.where(level >= min(levels[np.cumsum(sizes) <= most].tolist(), default=None)).toArrow()
+    tokens, frequencies = frequent.sort_by([("count", "descending"), ("token", "descending")]).columns
+    return tokens.to_numpy(), frequencies.to_numpy()
+
+
 def _first_guess(unigram: np.ndarray, states: int, seed: int) -> Markov:
     """States that are slow to change and like different tokens, so that they part ways in few passes."""
     emissions = unigram[:, None] * np.random.default_rng(seed).lognormal(size=(len(unigram), states))
