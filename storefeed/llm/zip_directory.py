@@ -82,13 +82,17 @@ def read_member(file: pa.NativeFile, member: Member, skip: int = 0) -> Iterator[
 
 def inflate(chunks: Iterable[bytes], wbits: int) -> Iterator[bytes]:
     """The content of one or more compressed streams that follow each other, in zlib's format ``wbits``."""
-    stream = zlib.decompressobj(wbits)
+    unfinished = None
     for chunk in chunks:
         while chunk:
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
-            if stream.eof:
-                stream = zlib.decompressobj(wbits)
+            stream = unfinished or zlib.decompressobj(wbits)
+            try:
+                yield stream.decompress(chunk)
+            except zlib.error as error:
+                raise ArchiveError(f"a compressed member is damaged ({error})") from error
+            chunk, unfinished = stream.unused_data, None if stream.eof else stream
+    if unfinished:
+        raise ArchiveError("a compressed member is cut short")
 
 
 def _unpack(layout: _Layout, content: bytes, at: int = 0) -> tuple[int, ...]:
@@ -102,14 +106,14 @@ def _locate_directory(file: pa.NativeFile) -> tuple[int, int, int]:
     size = min(file.size(), _LOCATOR_64.size + _END.size + _LONGEST_COMMENT)
     tail = file.read_at(size, file.size() - size)
     # The comment may hold the signature too. The real record is the one whose comment ends the file.
-    at = max(size - _END.size + len(_END[0]), 0)
-    while (at := tail.rfind(_END[0], 0, at)) >= 0:
+    at = max(size - _END.size + len(_END.signature), 0)
+    while (at := tail.rfind(_END.signature, 0, at)) >= 0:
         disk, *directory, comment_size = _unpack(_END, tail, at)
         if at + _END.size + comment_size == size:
             break
     else:
         raise ArchiveError("it is cut short or no ZIP file")
-    if (locator := at - _LOCATOR_64.size) >= 0 and tail.startswith(_LOCATOR_64[0], locator):
+    if (locator := at - _LOCATOR_64.size) >= 0 and tail.startswith(_LOCATOR_64.signature, locator):
         (end,) = _unpack(_LOCATOR_64, tail, locator)
         disk, *directory = _unpack(_END_64, file.read_at(_END_64.size, end))
     if disk:

@@ -15,8 +15,8 @@ from storefeed.llm.archive_reader import list_packages, locate_records, read_rec
 from storefeed.llm.archive_writer import write_packages
 from storefeed.llm.corpus import read_table
 from storefeed.llm.queries import archived_pages
-from storefeed.llm.warc_records import decode_record, encode_record
-from storefeed.llm.zip_directory import ArchiveError, read_directory, read_member
+from storefeed.llm.warc_records import GZIP, decode_record, encode_record
+from storefeed.llm.zip_directory import ArchiveError, inflate, read_directory, read_member
 from tests.comparing import local, values
 from tests.llm.texts import LONG_TEXT, with_clashing_columns
 
@@ -121,3 +121,13 @@ def test_odd_rows_and_copies(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archived_pages(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_compressed_index_must_be_whole():
+    packed = gzip.compress(b"one\n") + gzip.compress(b"two\n")
+    assert b"".join(inflate((packed[at : at + 1] for at in range(len(packed))), GZIP)) == b"one\ntwo\n"
+    # The damage is made up for the test. The cut falls between two lines, where no broken line would show it.
+    with pytest.raises(ArchiveError, match="cut short"):
+        list(inflate([packed[: len(packed) // 2 + 4]], GZIP))
+    with pytest.raises(ArchiveError, match="damaged"):
+        list(inflate([packed[:-8] + bytes(8)], GZIP))
