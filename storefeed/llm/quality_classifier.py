@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from storefeed.llm.batches import Batches, Columns, map_batches, owners, slices
 from storefeed.llm.corpus import identified_texts, one_row_per_id, or_empty
 from storefeed.llm.words import GOLDEN, mix, split_words
-from storefeed.operators.joins import broadcast_if_small
 
 # A shard makes its passes over examples with about so many features in all, 64 MB, and then takes the next.
 WINDOW_FEATURES = 4_000_000
 
+# So many labels of 16 bytes are broadcast. A larger sample meets its texts in a shuffle of its own.
+BROADCAST_LABELS = 2_000_000
+
 _STATE = "feature int, gradient float, square float"
 
 # For each byte its kind: 1 digit, 2 capital, 3 other letter, 4 full stop or comma, else 0.
@@ -100,6 +102,19 @@ class Classifier(NamedTuple):
     weights: np.ndarray
 
 
+def sharded_examples(documents: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
+    """The ``doc_id``, ``text``, ``label`` and ``shard`` of the sample, each shard in one task and in its order."""
+    marked = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
+    marked = one_row_per_id(marked.where("label IN (0, 1)"), "doc_id")
+    available = max(marked.count(), 1)
+    drawn = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(available)) < training.max_examples)
+    shards = ceil(min(available, training.max_examples) / training.shard_examples)
+    few = available <= BROADCAST_LABELS or drawn.count() <= BROADCAST_LABELS
+    examples = identified_texts(documents).join(F.broadcast(drawn) if few else drawn, "doc_id")
+    examples = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)))
+    return examples.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
+
+
 def train_classifier(
     documents: DataFrame,
     labels: DataFrame,
@@ -113,14 +128,7 @@ def train_classifier(
     ``one_row_per_id`` in both tables. Without examples all weights are 0, and every score is 0.5.
     Shards and their order follow the ids, so the tables' partitioning doesn't change the model.
     """
-    marked = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
-    marked = one_row_per_id(marked.where("label IN (0, 1)"), "doc_id")
-    available = max(marked.count(), 1)
-    drawn = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(available)) < training.max_examples)
-    shards = ceil(min(available, training.max_examples) / training.shard_examples)
-    examples = identified_texts(documents).join(broadcast_if_small(drawn), "doc_id")
-    examples = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)))
-    in_order = examples.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
+    in_order = sharded_examples(documents, labels, label, training)
     learned = map_batches(in_order, partial(_learn, features, training), _STATE)
     averaged = learned.groupBy("feature").avg("gradient", "square").toArrow()
     met, *state = (column.to_numpy() for column in averaged.columns)

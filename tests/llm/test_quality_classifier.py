@@ -10,10 +10,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from storefeed.llm import quality_classifier
 from storefeed.llm.corpus import read_table
-from storefeed.llm.quality_classifier import Features, Training, classify_texts, train_classifier
+from storefeed.llm.quality_classifier import Features, Training, classify_texts, sharded_examples, train_classifier
 from storefeed.llm.queries import quality_scores
-from tests.comparing import values
+from storefeed.operators import joins
+from storefeed.session import session_setting
+from tests.comparing import plan_of, values
 from tests.llm.texts import ODD_ROWS, prose
 
 SMALL = Features(bits=12)
@@ -63,6 +66,16 @@ def test_shards_learn_together_whatever_the_partitioning(documents_of, labels):
     assert spanish < 0.2 and english > 0.8
 
 
+def test_a_bounded_sample_of_any_number_of_labels_is_broadcast(spark, documents_of, labels, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(quality_classifier, "BROADCAST_LABELS", 40)
+    documents = documents_of(TEXTS)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        some, every = (sharded_examples(documents, labels, "quality", Training(max_examples=n)) for n in (20, 60))
+        assert "BroadcastHashJoin" in plan_of(some) and "BroadcastHashJoin" not in plan_of(every)
+        assert set(values(some)) < set(values(every)) and every.count() == len(TEXTS)
+
+
 def test_odd_rows(spark, odd_documents):
     rows = [(5, 1), (7, 1), (7, 0), (1, 0), (6, 0), (4, None), (3, 5), (None, 0), (99, 1)]
     labels = spark.createDataFrame(rows, "doc_id long, quality int").coalesce(1)
