@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from string import ascii_lowercase
+from string import ascii_lowercase, whitespace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,7 @@ from storefeed.storage.scratch import materialize
 # Letters that aren't capitals, punctuation of prose, capitals and digits. White space and all
 # remaining symbols are the other two classes.
 _LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_RARER_CLASSES = (r""".,;:'"()?\-¿«»‘’“”„–—…、。，""", r"\p{Lu}\p{Lt}", r"\p{N}")
+_RARER_CLASSES = {"punctuation": r""".,;:'"()?\-¿«»‘’“”„–—…、。，""", "capitals": r"\p{Lu}\p{Lt}", "digits": r"\p{N}"}
 
 
 class Reference(NamedTuple):
@@ -138,10 +138,14 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
     vocabulary = sorted({word for reference in references for word in reference.words})
     rows = with_computed(
         rows,
-        n_repeat_words=_once(_window_hashes(F.col("words")), _repeated_words),
+        hashes=_window_hashes(F.col("words")),
         n_dup_lines=_once(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")), _repeats),
         tally=_once(F.filter("words", lambda word: word.isin(vocabulary)), _tally),
     )
+    # Outside of a lambda these two are compiled. Only a text that repeats a window is sorted.
+    rows = rows.withColumn("in_order", F.when(_repeats(F.col("hashes")) > 0, F.sort_array("hashes")))
+    repeat_words = _repeated_words(F.col("hashes"), F.col("in_order"))
+    rows = rows.withColumn("n_repeat_words", F.when(F.isnull("in_order"), 0).otherwise(repeat_words))
     repetitive = 100 * F.col("n_repeat_words").cast("long") > limits.max_repeat_percent * n_words.cast("long")
     rows = rows.withColumn("base_failed", (n_words < max(limits.min_words, 1)) | repetitive)
     rows = with_computed(rows, nearest=F.when(~F.col("base_failed"), _nearest(references)))
@@ -151,7 +155,7 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
     return rows.withColumns(
         {
             "word_chars": F.col("length") - F.col("characters")[0],
-            "n_symbols": F.length(F.regexp_replace("marks", r"[^#*$%&|<>]+", "")),
+            "n_symbols": F.length(F.regexp_replace("symbols", r"[^#*$%&|<>]+", "")),
             "kept": F.when(F.col("nearest").isNull(), ~F.col("base_failed")).otherwise(~far),
         }
     )
@@ -173,18 +177,18 @@ def _words(spaced: Column) -> Column:
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:
-    """Add the ``spaced`` text, its ``length``, its ``characters`` counted by class, and the few that are ``marks``."""
-    # Most of a text goes with the first class, which is much faster to test than Unicode's.
-    marks = F.regexp_replace(F.regexp_replace("text", f"[ {ascii_lowercase}]+", ""), rf"[{_LETTERS}\s]+", "")
-    rows = with_computed(rows, length=F.length("text"), spaced=_spaced("text"), marks=marks)
-    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
-    left = [F.col("marks")]
-    for members in _RARER_CLASSES:
-        left.append(F.regexp_replace(left[-1], f"[{members}]+", ""))
-    sizes = [F.col("length"), F.col("length") - spaces, *map(F.length, left), F.lit(0)]
-    rows = with_computed(rows, sizes=F.array(*sizes))
-    counts = [F.col("sizes")[more] - F.col("sizes")[fewer] for more, fewer in pairwise(range(len(sizes)))]
-    return rows.withColumn("characters", F.array(*counts))
+    """Add the ``spaced`` text, its ``length``, its ``characters`` counted by class, and its ``symbols``."""
+    # Most of a text goes with a class of listed characters, which is much faster to test than Unicode's.
+    rest = F.regexp_replace("text", f"[{whitespace}{ascii_lowercase}]+", "")
+    rows = rows.withColumns({"length": F.length("text"), "spaced": _spaced("text"), "rest": rest})
+    rows = rows.withColumn("spaces", F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))))
+    for name, members in _RARER_CLASSES.items():
+        rows = rows.withColumns({name: F.length("rest"), "rest": F.regexp_replace("rest", f"[{members}]+", "")})
+        rows = rows.withColumn(name, F.col(name) - F.length("rest"))
+    rows = rows.withColumn("symbols", F.regexp_replace("rest", f"[{_LETTERS}]+", ""))
+    others = [*map(F.col, _RARER_CLASSES), F.length("symbols")]
+    letters = F.col("length") - F.col("spaces") - sum(others)
+    return with_computed(rows, characters=F.array("spaces", letters, *others))
 
 
 def _shares(counts: Column, total: Column) -> Column:
@@ -201,24 +205,31 @@ def _window_hashes(words: Column) -> Column:
 
     def windows(hashes: Column) -> Column:
         def combined(first: Column, at: Column) -> Column:
-            return F.shiftleft(first, 1).bitwiseXOR(hashes[at + 1]).bitwiseXOR(F.shiftrightunsigned(hashes[at + 2], 1))
+            mixed = F.shiftleft(first, 1).bitwiseXOR(hashes[at + 1]).bitwiseXOR(F.shiftrightunsigned(hashes[at + 2], 1))
+            # Never null. Once Spark knows that, it sorts the hashes as plain numbers.
+            return F.coalesce(mixed, F.lit(0))
 
         return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), combined)
 
     return _once(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """How many words lie in windows whose hash is there more than once. Only a text that has any is sorted."""
+def _repeated_words(hashes: Column, in_order: Column) -> Column:
+    """How many words lie in windows that are there more than once, given the windows' hashes and the same sorted.
 
-    def covered(windows: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(windows) - 1)
-        twins = F.filter(places, lambda place: windows[place]["hash"] == windows[place - 1]["hash"])
-        starts = F.flatten(F.transform(twins, lambda place: F.array(windows[place - 1]["at"], windows[place]["at"])))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    A word is in no such window if the three around it are single. These are then still next to
+    each other once the repeated ones are taken out. Two stand-in windows lie beyond each end.
+    """
+
+    def spans(windows: Column) -> Column:
+        firsts = F.slice(windows, 1, F.size(windows) - 2)
+        return F.transform(firsts, lambda first, at: F.xxhash64(first, windows[at + 2]))
 
-    by_hash = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))))
-    return F.when(_repeats(hashes) > 0, _once(by_hash, covered)).otherwise(0)
+    repeated = F.filter(F.slice(in_order, 2, F.size(in_order)), lambda value, at: value == in_order[at])
+    before, after = (F.array(*(F.xxhash64(F.lit(number)) for number in pair)) for pair in ((1, 2), (3, 4)))
+    padded = F.concat(before, hashes, after)
+    untouched = F.array_intersect(_once(F.array_except(padded, repeated), spans), _once(padded, spans))
+    return F.size(hashes) + 2 - F.size(untouched)
 
 
 def _tally(words: Column) -> Column:

@@ -1,5 +1,6 @@
 """Quality rules by divergence from language references."""
 
+import random
 from math import log2, sqrt
 
 import pytest
@@ -73,6 +74,13 @@ def test_half_of_the_words_may_repeat(documents_of):
     assert values(verdicts, "n_repeat_words", "kept") == [(0, True), (4, True), (30, True), (31, False)]
 
 
+def test_repeats_among_few_words_are_counted_exactly(documents_of):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("abcdef"[:kinds], k=length)) for kinds in range(1, 7) for length in range(60)]
+    expected = [(doc_id, *text_figures(text)) for doc_id, text in enumerate(texts)]
+    assert values(judge_documents(documents_of(texts), []), *FIGURES) == expected
+
+
 def test_odd_rows(odd_documents, references):
     assert learn_references(odd_documents) == []
     expected = sorted(((doc_id, *text_figures(text)) for doc_id, text in ODD_ROWS), key=nulls_first)
