@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from storefeed.functions.periods import month_label
 from storefeed.operators.joins import union_all
+from storefeed.operators.spreading import tasks_for
 from storefeed.plans.datasets import INVENTORY, ROW_ID, SALES, Dataset
+from storefeed.plans.dimensions import PRODUCT_LABELS
 from storefeed.plans.extracts import extract_rows
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage import files
@@ -26,19 +28,24 @@ def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFra
     Rows are matched on the grain, null equal to null. Each change has ``day_key``, the barcode
     before its default, the partner's columns, the earlier measures as ``old_<measure>``, and the
     two halves of an id that the row keeps through all its changes.
+
+    The states meet by period and product. A product's rows lie side by side in a stored state, and
+    stay so in the shuffle and in the delta, where their repeated text then compresses well.
     """
-    keys = ["period", *dataset.grain]
     measures = [measure.name for measure in dataset.measures]
+    both = union_all([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+    is_new = F.col("is_new")
     before, after = (
-        state.select(*dataset.row_id(), F.struct(*keys).alias(f"{name}_key"), F.struct(*measures).alias(name))
-        for name, state in (("old", old), ("new", new))
+        F.when(F.bool_or(side), F.struct(*(F.max(F.when(side, F.col(name))).alias(name) for name in measures)))
+        for side in (~is_new, is_new)
     )
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        after.join(before, list(ROW_ID), "full")
+        both.repartition(tasks_for(both.sparkSession, both.count()), "period", *PRODUCT_LABELS)
+        .groupBy("period", *dataset.grain)
+        .agg(before.alias("old"), after.alias("new"))
         .where("NOT new <=> old")
-        .withColumn("key", F.coalesce("new_key", "old_key"))
-        .select(change_type.alias("change_type"), "key.*", "new.*", "old", *ROW_ID)
+        .select(change_type.alias("change_type"), "period", *dataset.grain, "new.*", "old", *dataset.row_id())
         .select(
             "change_type",
             "day_key",

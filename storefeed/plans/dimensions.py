@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storefeed.functions.conversions import day_first_date
 from storefeed.functions.measures import or_zero
 from storefeed.functions.periods import period_of
-from storefeed.functions.text import name_key, without
+from storefeed.functions.text import fingerprint, name_key, without
 from storefeed.operators.joins import broadcast_if_small, is_small, splittable
 from storefeed.sources.schemas import LOOKUP_TABLES
 from storefeed.sources.warehouse import Source, Warehouse
@@ -32,6 +32,16 @@ VARIANT_COLUMNS = ("description", "active", "status_code", "max_factor")
 PARENT_KINDS = {"month": "year", "line": "category", "category": "world"}
 PRODUCT_HIERARCHY = ("brand", "line", "category")
 
+# The labels that a product gives its facts in both extracts.
+PRODUCT_LABELS = (
+    "product_code",
+    "product_name",
+    *(f"{kind}_name" for kind in PRODUCT_HIERARCHY),
+    "group_id",
+    "group_name",
+    "barcode",
+)
+
 
 class Barcodes(Enum):
     """Which rows of the product master a product joins. Each joined row counts its facts again."""
@@ -142,6 +152,18 @@ def product_labels(
     return warehouse.prepared(("product_labels", *settings), lambda: _label_products(warehouse, *settings))
 
 
+def own_and_shared_labels(warehouse: Warehouse, barcodes: Barcodes, needs_world: bool) -> tuple[DataFrame, DataFrame]:
+    """The ``product_labels`` that no other ``product_id`` has, and the rest."""
+
+    def marked() -> DataFrame:
+        labels = product_labels(warehouse, barcodes, needs_world).withColumn("alike", fingerprint(PRODUCT_LABELS))
+        sets = labels.groupBy("alike").agg((F.min("product_id") != F.max("product_id")).alias("shared"))
+        return labels.join(splittable(sets.where("shared")), "alike", "left").drop("alike")
+
+    labels = warehouse.prepared(("shared_labels", barcodes, needs_world), marked)
+    return labels.where("shared IS NULL").drop("shared"), labels.where("shared").drop("shared")
+
+
 def _label_products(
     warehouse: Warehouse, barcodes: Barcodes, needs_world: bool, supplier_groups: Collection[int] | None
 ) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups, running_totals
+from storefeed.operators.spreading import Spread
 from storefeed.plans.datasets import INVENTORY, SALES, Dataset
 from storefeed.plans.dimensions import (
     Barcodes,
+    own_and_shared_labels,
     product_labels,
     with_branch,
     with_calendar,
@@ -36,7 +38,11 @@ DEFAULT_PAGE_OFFSET = 100
 def with_labels(cells: DataFrame, warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """The cells whose ids find all their labels: once per set of labels, with its ``copies``."""
     products = product_labels(warehouse, dataset.barcodes, dataset.needs_world)
-    cells = with_branch(with_calendar(with_product(cells, products), warehouse), warehouse)
+    return _with_day_and_place(with_product(cells, products), warehouse, dataset)
+
+
+def _with_day_and_place(cells: DataFrame, warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    cells = with_branch(with_calendar(cells, warehouse), warehouse)
     if "warehouse_id" in dataset.fact_keys:
         cells = with_lookups(cells, warehouse, "warehouse")
     return cells
@@ -47,6 +53,12 @@ def fact_cells(facts: DataFrame, dataset: Dataset) -> DataFrame:
     return facts.groupBy(*dataset.fact_keys).agg(*(measure.over_facts() for measure in dataset.measures))
 
 
+def cells_by_product(facts: DataFrame, dataset: Dataset) -> Spread:
+    """The ``fact_cells``, dealt to tasks by product. A hot product is split by day."""
+    sums = [measure.over_facts() for measure in dataset.measures]
+    return Spread.of(facts, "product_id", "day_key").aggregate(dataset.fact_keys, sums)
+
+
 def labelled_cells(warehouse: Warehouse, dataset: Dataset, periods: Sequence[str] | None = None) -> DataFrame:
     """The labelled cells of the given periods, or of all."""
     return with_labels(fact_cells(warehouse.read(dataset.fact_table, periods), dataset), warehouse, dataset)
@@ -63,10 +75,22 @@ def extract_rows(
 
     A report that names the few ``labels`` it needs gets the same rows, but the other labels stay
     out of the shuffle. ``more`` adds aggregates over the cells behind each row.
+
+    A row's cells are already in one task, unless several products share its labels. Only those
+    products' cells are shuffled again.
     """
     keys = dataset.grain if labels is None else [*dataset.row_id(), *labels]
     measures = [measure.over_cells() for measure in dataset.measures]
-    return labelled_cells(warehouse, dataset, periods).groupBy("period", *keys).agg(*measures, *more)
+    steps = (
+        lambda: own_and_shared_labels(warehouse, dataset.barcodes, dataset.needs_world),
+        lambda: cells_by_product(warehouse.read(dataset.fact_table, periods), dataset),
+    )
+    products, cells = side_by_side(warehouse.spark, lambda step: step(), steps)
+    own, shared = (_with_day_and_place(cells.join(part), warehouse, dataset) for part in products)
+    merged = shared.groupBy("period", *keys).agg(*measures, *more)
+    task = [name for name in cells.columns if name not in (labels or ())]
+    in_place = own.groupBy(*task, "period", *keys).agg(*measures, *more).drop(*task)
+    return in_place.union(merged)
 
 
 class RankedExtract:

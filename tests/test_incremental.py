@@ -1,6 +1,7 @@
 """Deltas, and tables that absorb loads."""
 
 from decimal import Decimal
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from storefeed.incremental import sql
 from storefeed.incremental.delta import DeltaFeed, inventory_delta_export, sales_delta_export
 from storefeed.incremental.merges import LatestInventory, SalesTotals
+from storefeed.operators import spreading
 from storefeed.plans.datasets import INVENTORY
 from storefeed.sources.schemas import SchemaError
 from storefeed.storage.tables import Load
@@ -116,3 +118,25 @@ def test_the_latest_snapshot_wins_in_any_order_of_loads(spark, warehouse_of, roo
     assert inventory.quarantine.read().count() == 1
     (february,) = inventory.table.current().folders["20240201"]
     assert february.startswith(f"v{order.index('early') + 1:06d}")
+
+
+def stock_of_six_products(warehouse_of, *more):
+    keys = range(20240301, 20240311)
+    return warehouse_of(
+        dim_day=days(*keys),
+        dim_product=[dict(product_id=number, product_code=f"P{number}") for number in range(6)],
+        inventory_fact=[*(dict(day_key=key, product_id=number) for key in keys for number in range(6)), *more],
+    )
+
+
+def test_a_stored_state_has_each_products_rows_side_by_side(spark, warehouse_of, root):
+    feed = DeltaFeed(spark, root, INVENTORY)
+    feed.set_baseline(stock_of_six_products(warehouse_of))
+    stored = [pq.read_table(path)["product_code"] for path in local(feed.state.path).glob("v*/*/*.parquet")]
+    assert [len(list(run)) for codes in stored for _, run in groupby(codes.to_pylist())] == [10] * 6
+
+
+def test_a_delta_is_the_same_when_hot_products_are_split(spark, messy, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr("storefeed.incremental.delta.tasks_for", lambda *_: 4)
+    assert_matches_sql(inventory_delta_export(spark, messy), messy, sql.INVENTORY_DELTA_EXPORT)

@@ -9,7 +9,7 @@ from itertools import accumulate, groupby, product
 import pytest
 from pyspark.sql import functions as F
 
-from storefeed.operators import joins
+from storefeed.operators import joins, spreading
 from storefeed.operators.clusters import cluster_items
 from storefeed.operators.joins import join_lookup, join_salted, rows_not_in, splittable, with_group_totals
 from storefeed.operators.ordering import even_bounds, number_groups, number_rows, running_totals
@@ -181,3 +181,16 @@ def test_cutting_every_key_to_the_end_loses_no_pair(spark):
     expected = sorted((*pair, edit_distance(*pair)) for pair in product(queries, texts))
     sides = (spark.createDataFrame(side, "string") for side in (queries, texts))
     assert values(close_pairs(*sides, texts_per_key=0)) == [row for row in expected if row[2] <= 2]
+
+
+def test_one_shuffle_splits_a_hot_key_and_serves_an_aggregate_and_a_join(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
+    rows = spark.range(4000).selectExpr("if(id < 2000, 0, id % 100 + 1) AS key", "id % 50 AS day")
+    counted = spreading.Spread.of(rows, "key", "day").aggregate(["key", "day"], [F.count("*").alias("rows")])
+    joined = counted.join(spark.range(101).toDF("key"))
+    assert len(re.findall(r"\) Exchange", plan_of(joined))) == 2
+    loads = Counter()
+    for task, count in values(joined, F.spark_partition_id(), "rows"):
+        loads[task] += count
+    assert loads.total() == 4000 and max(loads.values()) < 1000
+    assert values(joined.where("key = 0"), "day", "rows") == [(day, 40) for day in range(50)]
