@@ -11,6 +11,7 @@ from storefeed.exports.extracts import chunk_store, publish
 from storefeed.functions.measures import amount
 from storefeed.functions.periods import clock_reading, date_of, month_label
 from storefeed.operators.joins import rows_not_in
+from storefeed.operators.spreading import Spread
 from storefeed.plans.datasets import SALES, Dataset
 from storefeed.plans.dimensions import product_groups
 from storefeed.plans.extracts import RankedExtract, fact_cells
@@ -45,7 +46,8 @@ class SnapshotStream(FileStream):
         sums = [measure.over_parts() for measure in dataset.measures]
         self.cells.merge(added, lambda parts: parts.groupBy(*dataset.fact_keys).agg(*sums), load)
         months = sorted({day[:6] for day in self.cells.partitions_of(added)})
-        cells = self.cells.read([day for day in self.cells.current().folders if day[:6] in months])
+        stored = self.cells.read([day for day in self.cells.current().folders if day[:6] in months])
+        cells = Spread.of(stored, "product_id", "day_key").aggregate(dataset.fact_keys, sums)
         publish(RankedExtract(self._lookups, dataset, cells), self.snapshots, self._chunk_size, months)
 
     def read(self) -> DataFrame:

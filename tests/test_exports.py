@@ -1,5 +1,6 @@
 """Typed, chunked exports, and the checks of exported files."""
 
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -14,12 +15,13 @@ from storefeed.exports.chunks import ChunkStore
 from storefeed.exports.conformance import ExportTypes
 from storefeed.exports.extracts import chunk_store, export_periods
 from storefeed.exports.tables import export_table
+from storefeed.operators import joins, spreading
 from storefeed.plans.datasets import DATASETS, SALES
 from storefeed.sources.schemas import SchemaError
 from storefeed.sources.warehouse import Warehouse
 from storefeed.storage.tables import VersionedTable
 from tests.building import days
-from tests.comparing import against_sql, assert_matches_sql, local, values
+from tests.comparing import against_sql, assert_matches_sql, local, plan_of, values
 
 CLOCK = datetime(2024, 3, 31, 23, 30)
 
@@ -202,3 +204,19 @@ def test_every_storage_choice_can_be_changed(spark, root):
 def test_a_lenient_export_of_plain_columns_loses_nothing(spark, root):
     assert export_table(spark.range(2), "things", ["id"], root, lenient=True).rows().count() == 2
     assert VersionedTable(spark, f"{root}/things_unconverted").read().isEmpty()
+
+
+@pytest.mark.parametrize("name", ["inventory_export", "supplier_split_export"])
+def test_rows_get_the_text_of_a_large_catalogue_after_their_last_shuffle(spark, sample, monkeypatch, name):
+    write, plans = ChunkStore._write_chunks, []
+
+    def recording(store, rows, *settings):
+        plans.append(plan_of(rows))
+        write(store, rows, *settings)
+
+    monkeypatch.setattr(ChunkStore, "_write_chunks", recording)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 30_000)
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    assert_matches_sql(getattr(extracts, name)(spark, sample), sample, getattr(sql, name.upper()))
+    shuffled = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plans[0]) if "Cantidad" in columns]
+    assert len(shuffled) == 1 and "_task" in shuffled[0] and "product_name" not in shuffled[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storefeed.operators import joins, spreading
 from storefeed.operators.clusters import cluster_items
 from storefeed.operators.joins import join_lookup, join_salted, rows_not_in, splittable, with_group_totals
-from storefeed.operators.ordering import even_bounds, number_groups, number_rows, running_totals
+from storefeed.operators.ordering import deal_chunks, even_bounds, number_groups, number_rows, running_totals
 from storefeed.operators.similarity import candidate_pairs, close_pairs
 from storefeed.session import session_setting
 from tests.brute_force import edit_distance
@@ -194,3 +194,12 @@ def test_one_shuffle_splits_a_hot_key_and_serves_an_aggregate_and_a_join(spark,
         loads[task] += count
     assert loads.total() == 4000 and max(loads.values()) < 1000
     assert values(joined.where("key = 0"), "day", "rows") == [(day, 40) for day in range(50)]
+
+
+def test_chunks_with_the_same_keys_share_a_task_and_get_their_lookup_there(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 50)
+    rows = spark.range(400).selectExpr("'202403' AS period", "id + 1 AS RowNum", "id % 80 AS key")
+    lookup = spark.range(80).selectExpr("id AS key", "nullif(id, 7) AS text")
+    joined = spreading.join_in_tasks(*deal_chunks(rows, 10, ["period"], ["key"]), lookup, "key")
+    expected = [(n + 1, None if n % 80 == 7 else n % 80, n % 80 // 10) for n in range(400)]
+    assert values(joined, "RowNum", "text", F.spark_partition_id()) == expected
