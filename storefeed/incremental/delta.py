@@ -98,7 +98,10 @@ class DeltaFeed:
 
     def pending_changes(self) -> DataFrame:
         """What the pending deltas, of which there must be one, come to: at most one change per row."""
-        deltas = union_all(self.delta(number).read().withColumn("number", F.lit(number)) for number in self.pending())
+        pending = self.pending()
+        if len(pending) == 1:
+            return self.delta(pending[0]).read().drop(*ROW_ID)
+        deltas = union_all(self.delta(number).read().withColumn("number", F.lit(number)) for number in pending)
         ends = (pick(F.struct("*"), "number").alias(name) for name, pick in (("first", F.min_by), ("last", F.max_by)))
         measures = [measure.name for measure in self._dataset.measures]
         was, now = F.col("first.change_type") != "insert", F.col("last.change_type") != "delete"

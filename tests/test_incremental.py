@@ -14,7 +14,7 @@ from storefeed.plans.datasets import INVENTORY
 from storefeed.sources.schemas import SchemaError
 from storefeed.storage.tables import Load
 from tests.building import days
-from tests.comparing import against_sql, assert_matches_sql, local, values
+from tests.comparing import against_sql, assert_matches_sql, local, plan_of, values
 
 
 @against_sql(sql, sales_delta_export, inventory_delta_export)
@@ -140,3 +140,9 @@ def test_a_delta_is_the_same_when_hot_products_are_split(spark, messy, monkeypat
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
     monkeypatch.setattr("storefeed.incremental.delta.tasks_for", lambda *_: 4)
     assert_matches_sql(inventory_delta_export(spark, messy), messy, sql.INVENTORY_DELTA_EXPORT)
+
+
+def test_a_single_pending_delta_is_read_without_a_shuffle(spark, warehouse_of, root):
+    changes = inventory_delta_export(spark, warehouse_of(inventory_fact=[{}, dict(loaded_at="2024-03-20")]), root)
+    assert "Exchange" not in plan_of(changes)
+    assert values(changes, "change_type", "old_Cantidad", "Cantidad") == [("update", 10, 20)]
