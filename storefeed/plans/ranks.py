@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefeed.operators.joins import is_small, splittable
+from storefeed.operators.joins import is_small, join_null_safe
 from storefeed.operators.ordering import chunk_of, deal_chunks
 from storefeed.operators.spreading import Spread, join_in_tasks
 from storefeed.plans.datasets import Dataset
@@ -135,14 +135,21 @@ def _rank_few(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 
 def _rank_many(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Rank a dimension of any size. Its ranks rise with the labels, but have gaps."""
+    """Rank a dimension of any size. Its ranks rise with the labels, but have gaps.
+
+    Each slice of the sorted rows is ranked alone. Only the labels at the end of a slice can go on
+    in later slices, where they then take the rank that they had first.
+    """
     runs = _runs(grain, rows.columns)
     last, labels = max(runs.items())
-    in_order = rows.repartitionByRange(*labels, "product_id").sortWithinPartitions(*labels)
-    ranked = placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
+    order = [*labels, "product_id"]
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order, "copies")
+    placed = in_order.withColumns({"place": F.monotonically_increasing_id(), "slice": F.spark_partition_id()})
+    in_slice = {name: F.min("place").over(Window.partitionBy("slice", *prefix)) for name, prefix in runs.items()}
+    ranked = stored = materialize(placed.repartition("slice").withColumns(in_slice))
+    ends = stored.join(F.broadcast(stored.groupBy("slice").agg(F.max("place").alias("place"))), "place", "left_semi")
     for name, prefix in runs.items():
-        same = F.struct(*prefix).alias("same")
-        firsts = placed.groupBy(*prefix).agg(F.min("place").alias(name)).select(same, name)
-        firsts = F.broadcast(firsts) if is_small(placed) else splittable(firsts)
-        ranked = ranked.select("*", same).join(firsts, "same").drop("same")
-    return ranked.withColumn("stands_for_rank", F.col("place") == F.col(last)).drop("place")
+        firsts = F.broadcast(ends.groupBy(*prefix).agg(F.min(name).alias("first")))
+        ranked = join_null_safe(ranked, firsts, prefix, "left")
+        ranked = ranked.withColumn(name, F.coalesce("first", name)).drop("first")
+    return ranked.withColumn("stands_for_rank", F.col("place") == F.col(last)).drop("place", "slice")

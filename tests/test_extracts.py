@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from storefeed.operators import joins, ordering
-from storefeed.plans import dimensions, extracts, sql
+from storefeed.plans import dimensions, extracts, ranks, sql
 from storefeed.plans.datasets import INVENTORY, SALES, SALES_IN_FULL_CASES
 from storefeed.plans.dimensions import Barcodes
 from storefeed.plans.extracts import (
@@ -199,3 +199,17 @@ def test_a_page_numbers_only_its_own_days(spark, warehouse_of, stored):
     assert values(extract_page(spark, warehouse, offset=4, size=2), "RowNum") == [5, 6]
     assert stored[-1][1].count() == 2
     assert extract_page(spark, warehouse, offset=10).isEmpty()
+
+
+def test_equal_labels_share_a_rank_across_slices_without_a_shuffle_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    labels = ("nullif(id % 3, 0) AS line", "id % 2 AS barcode")
+    products = spark.range(3000).selectExpr("id AS product_id", "1 AS copies", *labels)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        ranked = ranks._rank_many(products, ["line", "branch", "barcode"])
+        assert "SortMergeJoin" not in plan_of(ranked)
+        found = values(ranked.groupBy("line", "barcode", "rank_00", "rank_02", "stands_for_rank").count())
+    assert [row[4:] for row in found] == [(False, 499), (True, 1)] * 6
+    lines, barcodes = ([row[column] for row in found[::2]] for column in (2, 3))
+    assert lines[::2] == lines[1::2] == sorted(set(lines))
+    assert barcodes == sorted(set(barcodes))
