@@ -11,7 +11,7 @@ from storefeed.exports.extracts import chunk_store, publish
 from storefeed.functions.measures import amount
 from storefeed.functions.periods import clock_reading, date_of, month_label
 from storefeed.operators.joins import rows_not_in
-from storefeed.operators.spreading import Spread
+from storefeed.operators.spreading import Spread, tasks_for
 from storefeed.plans.datasets import SALES, Dataset
 from storefeed.plans.dimensions import product_groups
 from storefeed.plans.extracts import RankedExtract, fact_cells
@@ -24,7 +24,13 @@ from storefeed.streaming.file_stream import FileStream
 
 
 class SnapshotStream(FileStream):
-    """Keeps each period's chunked export current, refreshing only the periods a batch touches."""
+    """Keeps each period's chunked export current, refreshing only the periods a batch touches.
+
+    Late rows touch many days, so a batch only appends its own sums. Once a day has ``MOST_FOLDERS``
+    of them, they are compacted into one.
+    """
+
+    MOST_FOLDERS = 32
 
     def __init__(
         self, lookups: Warehouse, root: str, chunk_size: int = HISTORY_CHUNK_SIZE, dataset: Dataset = SALES
@@ -33,7 +39,7 @@ class SnapshotStream(FileStream):
         self._lookups = lookups
         self._dataset = dataset
         self._chunk_size = require_at_least("chunk size", chunk_size, 1)
-        self.cells = VersionedTable(self.spark, f"{self.folder}/cells", by_day())
+        self.cells = VersionedTable(self.spark, f"{self.folder}/cells", by_day()._replace(gather=False))
         self.snapshots = chunk_store(self.spark, self.folder, dataset)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
@@ -42,10 +48,12 @@ class SnapshotStream(FileStream):
         Facts are read only in the batch that brings them.
         """
         dataset = self._dataset
-        added = materialize(fact_cells(batch.where(F.col("day_key").isNotNull()), dataset))
+        facts = batch.where(F.col("day_key").isNotNull())
         sums = [measure.over_parts() for measure in dataset.measures]
-        self.cells.merge(added, lambda parts: parts.groupBy(*dataset.fact_keys).agg(*sums), load)
-        months = sorted({day[:6] for day in self.cells.partitions_of(added)})
+        self.cells.append(fact_cells(self._in_days(facts), dataset).groupBy(*dataset.fact_keys).agg(*sums), load)
+        if crowded := [day for day, parts in self.cells.current().folders.items() if len(parts) >= self.MOST_FOLDERS]:
+            self.cells.replace(self._in_days(self.cells.read(crowded)).groupBy(*dataset.fact_keys).agg(*sums), crowded)
+        months = sorted({day[:6] for day in self.cells.partitions_of(facts)})
         stored = self.cells.read([day for day in self.cells.current().folders if day[:6] in months])
         cells = Spread.of(stored, "product_id", "day_key").aggregate(dataset.fact_keys, sums)
         publish(RankedExtract(self._lookups, dataset, cells), self.snapshots, self._chunk_size, months)
@@ -54,6 +62,10 @@ class SnapshotStream(FileStream):
         """The rows of every period's snapshot, with their ``chunk_number``."""
         return self.snapshots.current().rows()
 
+    def _in_days(self, rows: DataFrame) -> DataFrame:
+        """One shuffle that brings a cell's rows together, and leaves a task few days to write."""
+        return rows.repartitionByRange(tasks_for(self.spark, rows.count()), *self._dataset.fact_keys)
+
 
 class IngestStream(FileStream):
     """Lands inventory facts, keeping identical rows once and quarantining unusable ones."""

@@ -157,3 +157,13 @@ def test_a_file_with_a_missing_or_mistyped_column_is_named_and_changes_nothing(s
         pq.write_table(arrow_table(stream.source_table, [dict(product_id=2)]), inbox / "odd [1].parquet")
         stream.drain(inbox)
         assert values(stream.read(), "product_id") == [1, 2]
+
+
+def test_a_batch_rewrites_no_stored_sums_until_their_day_is_crowded(warehouse_of, root, inbox, monkeypatch):
+    monkeypatch.setattr(SnapshotStream, "MOST_FOLDERS", 3)
+    stream = SnapshotStream(warehouse_of(), root)
+    for parts in ([10], [10, 10], [30]):
+        arrive(stream, inbox, [{}])
+        stream.drain(inbox)
+        assert values(stream.cells.read(), "Cantidad") == parts
+        assert values(stream.read(), "Cantidad") == [sum(parts)]
