@@ -8,7 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefeed.functions.measures import or_zero
 from storefeed.functions.periods import month_label
+from storefeed.functions.text import fingerprint
 from storefeed.operators.joins import union_all
 from storefeed.operators.spreading import tasks_for
 from storefeed.plans.datasets import INVENTORY, ROW_ID, SALES, Dataset
@@ -16,11 +18,31 @@ from storefeed.plans.dimensions import PRODUCT_LABELS
 from storefeed.plans.extracts import extract_rows
 from storefeed.sources.warehouse import Source, Warehouse
 from storefeed.storage import files
-from storefeed.storage.scratch import output_folder
+from storefeed.storage.scratch import materialize, output_folder, scratch_scope
 from storefeed.storage.tables import Load, Partitioning, VersionedTable
 
 DEFAULT_BASELINE_CLOCK = datetime(2024, 3, 15)
 
+# Each bucket takes one bit of a broadcast bitmap, so this bounds it at 4 MiB.
+CHECKSUM_BUCKETS = 2**25
+
+
+def _in_changed_buckets(both: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Those rows of two stacked states that may differ in the columns, and their number.
+
+    A product's rows of a period share a bucket. Rows that are the same in both states cancel out
+    of the bucket's 128-bit checksum, so a bucket whose checksum is zero needs no comparison.
+    """
+    bucket = F.pmod(fingerprint(["period", *PRODUCT_LABELS]), F.lit(CHECKSUM_BUCKETS)).cast("int")
+    word, bit = F.shiftright("_bucket", 6).alias("_word"), F.expr("shiftleft(1L, _bucket % 64)")
+    both = both.withColumn("_bucket", bucket)
+    checksum = (F.bit_xor(fingerprint(columns, seed)).alias(half) for seed, half in enumerate(("high", "low")))
+    changed = both.groupBy("_bucket").agg(*checksum, F.count("*").alias("rows")).where("high != 0 OR low != 0")
+    bitmap = materialize(changed.groupBy(word).agg(F.bit_or(bit).alias("_bits"), F.sum("rows").alias("rows")))
+    (count,) = bitmap.select(or_zero(F.sum("rows"))).first()
+    marked = both.select("*", word).join(F.broadcast(bitmap.drop("rows")), "_word")
+    return marked.where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_bucket", "_word", "_bits"), count
+
 
 def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFrame:
     """The 'insert', 'update' and 'delete' rows that turn one state of an extract into another.
@@ -34,6 +56,7 @@ def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFra
     """
     measures = [measure.name for measure in dataset.measures]
     both = union_all([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+    both, count = _in_changed_buckets(both, [*dataset.grain, *measures])
     is_new = F.col("is_new")
     before, after = (
         F.when(F.bool_or(side), F.struct(*(F.max(F.when(side, F.col(name))).alias(name) for name in measures)))
@@ -41,7 +64,7 @@ def extract_changes(old: DataFrame, new: DataFrame, dataset: Dataset) -> DataFra
     )
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        both.repartition(tasks_for(both.sparkSession, both.count()), "period", *PRODUCT_LABELS)
+        both.repartition(tasks_for(both.sparkSession, count), "period", *PRODUCT_LABELS)
         .groupBy("period", *dataset.grain)
         .agg(before.alias("old"), after.alias("new"))
         .where("NOT new <=> old")
@@ -75,6 +98,7 @@ class DeltaFeed:
         version = self.state.write(extract_rows(warehouse, self._dataset))
         self.state.commit(version, replacing=None, load=Load("baseline", version.base.number + 1))
 
+    @scratch_scope()
     def advance(self, warehouse: Warehouse, periods: Sequence[str] | None = None) -> DataFrame:
         """Write and return the next delta, then make the new state current.
 

@@ -6,7 +6,7 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 
-from storefeed.incremental import sql
+from storefeed.incremental import delta, sql
 from storefeed.incremental.delta import DeltaFeed, inventory_delta_export, sales_delta_export
 from storefeed.incremental.merges import LatestInventory, SalesTotals
 from storefeed.operators import spreading
@@ -146,3 +146,17 @@ def test_a_single_pending_delta_is_read_without_a_shuffle(spark, warehouse_of, r
     changes = inventory_delta_export(spark, warehouse_of(inventory_fact=[{}, dict(loaded_at="2024-03-20")]), root)
     assert "Exchange" not in plan_of(changes)
     assert values(changes, "change_type", "old_Cantidad", "Cantidad") == [("update", 10, 20)]
+
+
+def test_only_the_rows_of_changed_products_are_shuffled_for_a_delta(spark, warehouse_of, root, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(delta, "tasks_for", lambda _, count: shuffled.append(count) or 2)
+    feed = DeltaFeed(spark, root, INVENTORY)
+    feed.set_baseline(stock_of_six_products(warehouse_of))
+    old = feed.state.read()
+    changes = feed.advance(stock_of_six_products(warehouse_of, dict(product_id=4)))
+    assert values(changes, "CodProducto", "old_Cantidad", "Cantidad") == [("P4", 10, 20)]
+
+    monkeypatch.setattr(delta, "CHECKSUM_BUCKETS", 1)
+    assert values(delta.extract_changes(old, feed.state.read(), INVENTORY)) == values(changes)
+    assert shuffled == [20, 120]
