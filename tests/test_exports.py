@@ -220,3 +220,20 @@ def test_rows_get_the_text_of_a_large_catalogue_after_their_last_shuffle(spark,
     assert_matches_sql(getattr(extracts, name)(spark, sample), sample, getattr(sql, name.upper()))
     shuffled = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plans[0]) if "Cantidad" in columns]
     assert len(shuffled) == 1 and "_task" in shuffled[0] and "product_name" not in shuffled[0]
+
+
+def test_a_refresh_without_broadcasts_stores_no_cells_and_replaces_only_its_period(warehouse_of, root, monkeypatch):
+    keys = (20240201, 20240301, 20240302, 20240303)
+    facts = [dict(day_key=key, loaded_at=moment) for key in keys for moment in ("2024-03-06", "2024-04-02")]
+    warehouse = warehouse_of(dim_day=days(*keys), sales_fact=facts)
+    export_periods(warehouse.as_of(CLOCK), SALES, None, root, 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr("storefeed.plans.extracts.materialize", lambda _: pytest.fail("the cells were stored"))
+    store = export_periods(warehouse, SALES, ["202403"], root, 2).store
+    assert values(store.current().rows(), "Periodo", "RowNum", "chunk_number", "Cantidad") == [
+        ("202402", 1, 1, 10),
+        ("202403", 1, 1, 20),
+        ("202403", 2, 1, 20),
+        ("202403", 3, 2, 20),
+    ]
+    assert export_periods(warehouse, SALES, ["202401"], root, 2).rows().isEmpty()
