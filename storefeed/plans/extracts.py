@@ -133,7 +133,7 @@ class RankedExtract:
 
     def numbered(self) -> DataFrame:
         """The rows as the partner sees them, with ``RowNum`` from 1 in each period."""
-        return self._finish(self._ranks.label(self._number(self._cells)))
+        return self._finish(self._ranks.label(self._number(self._cells), self._tasks))
 
     def in_chunks(
         self, chunk_size: int, narrow: Callable[[DataFrame], DataFrame], per_supplier_group: bool = False
@@ -158,7 +158,7 @@ class RankedExtract:
         first, last, skipped = spanned.agg(F.min("day_key"), F.max("day_key"), F.min(before)).first()
         rows = self._number(cells.where(F.col("day_key").between(first, last)))
         rows = rows.withColumn(ROW_NUMBER, F.col(ROW_NUMBER) + (skipped or 0)).where(in_page(offset, size))
-        return self._finish(self._ranks.label(rows))
+        return self._finish(self._ranks.label(rows, self._tasks))
 
     def _finish(self, labelled: DataFrame) -> DataFrame:
         return labelled.select(*self._dataset.partner_columns(), ROW_NUMBER)

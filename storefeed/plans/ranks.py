@@ -89,9 +89,12 @@ class LabelRanks:
             ranked = ranked.join(dimension.side(*dimension.ranks()), dimension.key)
         return ranked
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Ranked rows with their labels."""
-        return self._label_others(self._products.label(self._label_others(rows, broadcast=False)), broadcast=True)
+    def label(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Ranked rows with their labels. A catalogue too large to broadcast is joined in so many ``tasks``."""
+        rows, products = self._label_others(rows, broadcast=False), self._products
+        if not products.small:
+            rows = rows.repartition(tasks, max(products.runs))
+        return self._label_others(products.label(rows), broadcast=True)
 
     def label_in_chunks(self, rows: DataFrame, chunk_size: int, within: Sequence[str], tasks: int) -> DataFrame:
         """Numbered rows with their labels, and each chunk whole in one task.

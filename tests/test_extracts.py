@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from storefeed.operators import joins, ordering
+from storefeed.operators import joins, ordering, spreading
 from storefeed.plans import dimensions, extracts, ranks, sql
 from storefeed.plans.datasets import INVENTORY, SALES, SALES_IN_FULL_CASES
 from storefeed.plans.dimensions import Barcodes
@@ -213,3 +213,11 @@ def test_equal_labels_share_a_rank_across_slices_without_a_shuffle_join(spark, m
     lines, barcodes = ([row[column] for row in found[::2]] for column in (2, 3))
     assert lines[::2] == lines[1::2] == sorted(set(lines))
     assert barcodes == sorted(set(barcodes))
+
+
+def test_the_rows_that_a_task_numbers_do_not_grow_with_the_extract(spark, sample, stored, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 30_000)
+    extract = extracts.sales_extract_unique_barcode(spark, sample)
+    assert max(values(stored[-1][1].groupBy("_slice").count(), "count")) < 2000
+    assert_matches_sql(extract, sample, sql.SALES_EXTRACT_UNIQUE_BARCODE)
