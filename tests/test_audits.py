@@ -1,11 +1,14 @@
 """Audits of the facts, the extracts and the master data."""
 
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from storefeed.audits import dropped_facts, extract_values, feeds, master_data, sql
+from storefeed.operators import spreading
 from storefeed.storage.tables import VersionedTable
 from tests.brute_force import edit_distance
 from tests.building import days
@@ -96,3 +99,14 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark, tables):
             expected.append((supplier, name, group, distance, len(near)))
     assert any(row[-1] for row in expected)
     assert values(master_data.supplier_group_suggestions(spark, tables)) == sorted(expected)
+
+
+def test_the_rows_that_a_task_profiles_do_not_grow_with_the_extract(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(extract_values, "profile_columns", lambda rows, by: rows.select(F.spark_partition_id()))
+    warehouse = warehouse_of(
+        dim_product=[dict(product_id=number, product_code=f"P{number}") for number in range(1000)],
+        sales_fact=[dict(product_id=number) for number in range(1000)],
+    )
+    loads = Counter(values(extract_values.extract_column_profile(spark, warehouse)))
+    assert loads.total() == 1000 and max(loads.values()) < 100
