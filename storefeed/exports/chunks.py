@@ -30,6 +30,7 @@ from storefeed.session import session_setting
 from storefeed.settings import require_at_least
 from storefeed.storage import files
 from storefeed.storage.scratch import materialize
+from storefeed.storage.small_files import MOUNTED, write_small_files
 
 # The name under which the partner receives a chunk, and the form of the time stamp in it.
 FILE_NAME = "%s_data_%s_chunk_%d.parquet"
@@ -41,6 +42,8 @@ RECIPIENT_FOLDER = "export_recipient"
 ADDED_COLUMNS = (ROW_NUMBER, "chunk_number", PERIOD_FOLDER, RECIPIENT_FOLDER)
 
 _MANIFEST, _LAYOUT = "_export/manifest", "_export/layout.json"
+_RECIPIENT_FILE = f"{PERIOD_FOLDER}=%s/{RECIPIENT_FOLDER}=%s/part-%05d.snappy.parquet"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 MANIFEST_SCHEMA = """
     tipo string, periodo string, recipient string, chunk_number bigint, total_chunks bigint,
@@ -155,7 +158,8 @@ class ChunkStore:
         draft = files.OwnFolder(self.spark, f"{self.history}/_drafts", datetime.now().strftime(STAMP_FORMAT))
         self._write_chunks(rows, chunk_size, split_by, draft.path)
         written = self._periods_in(draft.path)
-        contents = self._contents(draft, written, rows.schema, split_by)
+        with _listing_in_few_tasks(self.spark) if split_by else nullcontext():
+            contents = self._contents(draft, written, rows.schema, split_by)
         manifest = self._manifest(contents, chunk_size, clock or datetime.now())
         by_period = manifest.withColumn(PERIOD_FOLDER, F.col("periodo")).write.partitionBy(PERIOD_FOLDER)
         by_period.parquet(f"{draft.path}/_manifests")
@@ -195,10 +199,17 @@ class ChunkStore:
         """Write one file per chunk, in row order.
 
         A task has whole chunks and sorts them, so a folder's one short chunk comes last. Starting a
-        new file every ``chunk_size`` rows then cuts exactly between chunks.
+        new file every ``chunk_size`` rows then cuts exactly between chunks. Most recipients have few
+        rows, so their files take the cheaper writer for small files wherever that can serve.
         """
         folders = {PERIOD_FOLDER: self._period} | ({RECIPIENT_FOLDER: column(split_by)} if split_by else {})
         in_order = rows.withColumns(folders).sortWithinPartitions(*folders, ROW_NUMBER)
+        if split_by and path.startswith(MOUNTED) and not _has_instants(rows):
+            names = (F.coalesce(F.url_encode(F.col(name).cast("string")), F.lit(_NULL_FOLDER)) for name in folders)
+            file = F.format_string(_RECIPIENT_FILE, *names, chunk_of(F.lit(chunk_size)))
+            named = in_order.withColumn("_file", file).drop(*folders)
+            write_small_files(named, path)
+            return
         with _instants_in_milliseconds(rows):
             in_order.write.option("maxRecordsPerFile", chunk_size).parquet(path, "append", list(folders))
 
@@ -250,8 +261,18 @@ def _period_folder(home: str, period: str) -> str:
     return f"{home}/{PERIOD_FOLDER}={period}"
 
 
+def _listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """By default Spark lists each folder in a task of its own, and every recipient has one."""
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def _has_instants(rows: DataFrame) -> bool:
+    return any(isinstance(field.dataType, TimestampType) for field in rows.schema)
+
+
 def _instants_in_milliseconds(rows: DataFrame) -> AbstractContextManager:
     """Store instants as UTC milliseconds, which Spark offers as a session setting only."""
-    if not any(isinstance(field.dataType, TimestampType) for field in rows.schema):
+    if not _has_instants(rows):
         return nullcontext()
     return session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS")

@@ -17,6 +17,7 @@ from storefeed.exports.extracts import chunk_store, export_periods
 from storefeed.exports.tables import export_table
 from storefeed.operators import joins, spreading
 from storefeed.plans.datasets import DATASETS, SALES
+from storefeed.session import session_setting
 from storefeed.sources.schemas import SchemaError
 from storefeed.sources.warehouse import Warehouse
 from storefeed.storage.tables import VersionedTable
@@ -237,3 +238,22 @@ def test_a_refresh_without_broadcasts_stores_no_cells_and_replaces_only_its_peri
         ("202403", 3, 2, 20),
     ]
     assert export_periods(warehouse, SALES, ["202401"], root, 2).rows().isEmpty()
+
+
+def test_small_files_of_many_recipients_are_whole_chunks_in_the_usual_types(spark, root):
+    columns = ("id % 100 AS partner", "id div 100 + 1 AS RowNum", "CAST(id / 4 AS decimal(18,2)) AS amount")
+    rows = spark.range(300).selectExpr("'202403' AS Periodo", "DATE '2024-03-05' AS day", *columns)
+    split, whole = (ChunkStore(spark, root, tipo, "venta", rows.schema) for tipo in ("split", "whole"))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        export = split.export(rows, chunk_size=2, split_by="partner")
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= max(8, 4 * spark.sparkContext.defaultParallelism)
+
+    assert values(export.rows(), *rows.columns) == values(rows)
+    assert values(export.manifest(), "chunk_number", "row_count") == [(1, 2)] * 100 + [(2, 1)] * 100
+    paths = [local(values(done.manifest(), "path")[0]) for done in (export, whole.export(rows.where("partner = 0"), 2))]
+    ours, usual = ([(c.name, c.physical_type, str(c.logical_type)) for c in pq.ParquetFile(p).schema] for p in paths)
+    assert ours == usual
