@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storefeed.operators.ordering import ROW_NUMBER, in_page, number_groups, running_totals
 from storefeed.operators.spreading import Spread, tasks_for
-from storefeed.plans.datasets import INVENTORY, SALES, Dataset
+from storefeed.plans.datasets import INVENTORY, ROW_ID, SALES, Dataset
 from storefeed.plans.dimensions import (
     Barcodes,
     own_and_shared_labels,
@@ -78,22 +78,31 @@ def extract_rows(
     out of the shuffle. ``more`` adds aggregates over the cells behind each row.
 
     A row's cells are already in one task, unless several products share its labels. Only those
-    products' cells are shuffled again.
+    products' cells are shuffled again, to as many tasks as their number calls for.
     """
-    keys = dataset.grain if labels is None else [*dataset.row_id(), *labels]
+    keys = dataset.grain if labels is None else [*ROW_ID, *labels]
     measures = [measure.over_cells() for measure in dataset.measures]
+    facts = warehouse.read(dataset.fact_table, periods)
     steps = (
         lambda: own_and_shared_labels(warehouse, dataset.barcodes, dataset.needs_world),
-        lambda: cells_by_product(warehouse.read(dataset.fact_table, periods), dataset),
+        lambda: cells_by_product(facts, dataset),
     )
     products, cells = side_by_side(warehouse.spark, lambda step: step(), steps)
-    own, shared = (_with_day_and_place(cells.join(part), warehouse, dataset) for part in products)
-    merged = shared.groupBy("period", *keys).agg(*measures, *more)
+    labelled = (_with_day_and_place(cells.join(part), warehouse, dataset) for part in products)
+    own, shared = (part.select("*", *dataset.row_id()) for part in labelled)
+    dealt = shared.repartition(_tasks_for_products(facts, products[1]), "period", *keys)
+    merged = dealt.groupBy("period", *keys).agg(*measures, *more)
     task = [name for name in cells.columns if name not in (labels or ())]
     in_place = own.groupBy(*task, "period", *keys).agg(*measures, *more).drop(*task)
     return in_place.union(merged)
 
 
+def _tasks_for_products(facts: DataFrame, labels: DataFrame) -> int:
+    """Enough tasks for the facts of some products, each fact counted once per set of ``labels``."""
+    (total,) = facts.groupBy("product_id").count().join(labels, "product_id").select(F.sum("count")).first()
+    return tasks_for(facts.sparkSession, total or 0)
+
+
 class RankedExtract:
     """An extract on its way from cells to numbered rows, with ranks in place of its labels.
 

@@ -110,3 +110,17 @@ def test_the_rows_that_a_task_profiles_do_not_grow_with_the_extract(spark, wareh
     )
     loads = Counter(values(extract_values.extract_column_profile(spark, warehouse)))
     assert loads.total() == 1000 and max(loads.values()) < 100
+
+
+def test_products_that_share_their_labels_are_profiled_in_bounded_tasks_too(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 50)
+    warehouse = warehouse_of(
+        dim_product=[dict(product_id=number, product_code=f"P{number // 2}") for number in range(1200)],
+        sales_fact=[dict(product_id=number) for number in range(1200)],
+    )
+    monkeypatch.setattr(
+        extract_values, "profile_columns", lambda rows, by: rows.select(F.spark_partition_id(), "Cantidad")
+    )
+    tasks, quantities = zip(*values(extract_values.extract_column_profile(spark, warehouse)))
+    assert quantities == (20,) * 600
+    assert max(Counter(tasks).values()) <= 50
